@@ -7,6 +7,7 @@ statement may start with ``-- uses: a, b`` to read the results of the statements
 
 import inspect
 from collections.abc import Callable
+from functools import cache
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,20 +31,26 @@ def named_queries() -> dict[str, Query]:
 
 def specifications() -> dict[str, str]:
     """Self-contained SQL for each named query whose result SQL can state."""
-    statements = {
+    return {name: statement(name) for name in named_queries() if name in _sql_files()}
+
+
+def statement(name: str) -> str:
+    """The statement ``<name>.sql`` together with all that it uses."""
+    steps = ",\n".join(f"{step} AS (\n{_sql_files()[step]})" for step in dict.fromkeys(_steps_to(name)))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+def _steps_to(name: str) -> list[str]:
+    first_line = _sql_files()[name].partition("\n")[0]
+    used = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
+    return [*(step for other in used for step in _steps_to(other)), name]
+
+
+@cache
+def _sql_files() -> dict[str, str]:
+    return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for package in PACKAGES
         if (folder := resources.files(f"rainfare.{package}") / "sql").is_dir()
         for file in folder.iterdir()
     }
-
-    def used_by(name: str) -> list[str]:
-        first_line = statements[name].partition("\n")[0]
-        direct = first_line.removeprefix(_USES).replace(",", " ").split() if first_line.startswith(_USES) else []
-        return [step for used in direct for step in (*used_by(used), used)]
-
-    def self_contained(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{statements[step]})" for step in dict.fromkeys([*used_by(name), name]))
-        return f"WITH {steps}\nSELECT * FROM {name}"
-
-    return {name: self_contained(name) for name in named_queries() if name in statements}
