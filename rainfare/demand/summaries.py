@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions import clock
 from rainfare.operators.ranks import exact_median
-from rainfare.policy import DEFAULT_PERIOD, NEW_YORK, Period
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.weather.enrichment import weather_category
 
+# The share of trips that found a temperature; null without trips.
+COVERAGE_PERCENT = "100 * (1 - try_divide(unmatched_trips, accepted_trips))"
+
 
 def summarize_by_weather(enriched: DataFrame) -> DataFrame:
     """Trip count, mean amount and mean distance (to two places) per weather category, in category order."""
@@ -17,9 +19,9 @@ def summarize_by_weather(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("weather_category").agg(F.count("*").alias("trip_count"), *means).sort("weather_category")
 
 
-def hourly_profile(trips: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def hourly_profile(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips per local pickup hour over all dates, for each hour from 0 to 23 in order."""
-    hour = F.hour(clock.to_wall_clock("pickup_time", zone))
+    hour = period.clock.hour_of_day("pickup_time")
     pickups = trips.select(hour.alias("pickup_hour_of_day"), F.lit(1).alias("trips"))
     axis = trips.sparkSession.range(24, numPartitions=1).selectExpr("int(id)", "0")
     totals = pickups.union(axis).groupBy("pickup_hour_of_day").agg(F.sum("trips").alias("trip_count"))
@@ -35,17 +37,12 @@ def daily_match_coverage(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -
     dates = enriched.sparkSession.range((end - first).days, numPartitions=1).select(
         F.date_add(F.lit(period.start_date), F.col("id").cast("int")).alias("pickup_date")
     )
-    days = enriched.groupBy(clock.local_date("pickup_time", period.time_zone).alias("pickup_date")).agg(
+    days = enriched.groupBy(period.clock.date("pickup_time").alias("pickup_date")).agg(
         F.count("*").alias("accepted_trips"),
         F.count_if(F.isnull("temperature_2m")).alias("unmatched_trips"),
         F.count_if(F.isnull("precipitation")).alias("missing_precipitation_trips"),
     )
-    return dates.join(days, "pickup_date", "left").fillna(0).withColumn("coverage_percent", coverage_percent())
-
-
-def coverage_percent():
-    """The share of ``accepted_trips`` that are not ``unmatched_trips``; null without trips."""
-    return 100 * (1 - F.try_divide("unmatched_trips", "accepted_trips"))
+    return dates.join(days, "pickup_date", "left").fillna(0).withColumn("coverage_percent", F.expr(COVERAGE_PERCENT))
 
 
 def timing_impact(enriched: DataFrame, observations: DataFrame) -> DataFrame:
@@ -71,7 +68,9 @@ def metrics_by_conditions(enriched: DataFrame, band_degrees: float = 5.0) -> Dat
         "trip_distance": "average_trip_distance",
         "trip_duration_seconds": "average_duration_seconds",
     }
-    band = F.floor(F.col("temperature_2m") / band_degrees) * float(band_degrees)
+    # Validation sets no limit on temperatures, and floor gives a 64-bit integer. Larger doubles are whole already.
+    bands = F.col("temperature_2m") / band_degrees
+    band = F.when(F.abs(bands) < 2**53, F.floor(bands)).otherwise(bands) * band_degrees
     breakdown = F.get(F.lit(["band_and_code", "band", "code", "all"]), F.grouping_id().cast("int"))
     return (
         enriched.groupBy(band.alias("temperature_band"), "weather_code")

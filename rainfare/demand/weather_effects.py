@@ -6,11 +6,11 @@ week. These comparisons start from ``calendar``, the complete table of a period'
 a *slot*: the same weekday and hour of day. Trips are counted per hour before they meet the calendar.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions.numeric import sum_or_zero
-from rainfare.policy import NEW_YORK
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.weather.enrichment import with_pickup_hour
 
 SLOT = ("weekday", "hour_of_day")
@@ -19,21 +19,21 @@ SLOT = ("weekday", "hour_of_day")
 _COLLINEAR_WITHIN = 1e-12
 
 
-def zone_hour_counts(trips: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def zone_hour_counts(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """``trips`` per known pickup zone and hour that has any."""
-    located = with_pickup_hour(trips.where("pu_location_id IS NOT NULL"), zone)
+    located = with_pickup_hour(trips.where("pu_location_id IS NOT NULL"), period)
     return located.groupBy("pu_location_id", "pickup_hour").agg(F.count("*").alias("trips"))
 
 
-def demand_calendar(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def demand_calendar(trips: DataFrame, calendar: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The calendar with each hour's ``trip_count`` and ``total_amount``, both 0 without trips."""
-    totals = with_pickup_hour(trips, zone).groupBy("pickup_hour").agg(
-        F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_amount")
-    )
+    hours = with_pickup_hour(trips, period).groupBy("pickup_hour")
+    totals = hours.agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_amount"))
+    demand = ["trip_count", "total_amount"]
     return (
         calendar.join(totals, "pickup_hour", "left")
-        .fillna(0, ["trip_count", "total_amount"])
-        .select("pickup_hour", *SLOT, "trip_count", "total_amount", "temperature_2m", "precipitation", "weather_category")
+        .fillna(0, demand)
+        .select("pickup_hour", *SLOT, *demand, "temperature_2m", "precipitation", "weather_category")
     )
 
 
@@ -47,14 +47,14 @@ def wet_dry_rates(demand: DataFrame) -> DataFrame:
     return rates.withColumn("wet_to_dry_ratio", F.try_divide("trips_per_wet_hour", "trips_per_dry_hour"))
 
 
-def precipitation_lift(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def precipitation_lift(trips: DataFrame, calendar: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Each zone's pickups in wet hours, against those that its dry hours in the same slots would predict."""
     slot = Window.partitionBy(*SLOT)
     wet, dry = F.col("precipitation") > 0, F.col("precipitation") <= 0
     wet_per_dry = F.try_divide(F.count_if(wet).over(slot), F.count_if(dry).over(slot))
     comparable = calendar.withColumn("wet_per_dry", wet_per_dry).where("wet_per_dry > 0")
     return (
-        zone_hour_counts(trips, zone)
+        zone_hour_counts(trips, period)
         .join(comparable, "pickup_hour", "left")
         .groupBy("pu_location_id")
         .agg(
@@ -65,7 +65,7 @@ def precipitation_lift(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YO
     )
 
 
-def weather_effects(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def weather_effects(trips: DataFrame, calendar: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per zone, the least-squares effect of a wet hour and of a degree on hourly pickups, slots held fixed.
 
     Centring both regressors within their slot removes the slots' intercepts (Frisch-Waugh-Lovell). All zones
@@ -74,7 +74,7 @@ def weather_effects(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YORK)
     """
     slot = Window.partitionBy(*SLOT)
 
-    def centred(value):
+    def centred(value: Column) -> Column:
         constant = F.min(value).over(slot) == F.max(value).over(slot)
         return F.when(constant, 0.0).otherwise(value - F.mean(value).over(slot))
 
@@ -92,7 +92,7 @@ def weather_effects(trips: DataFrame, calendar: DataFrame, zone: str = NEW_YORK)
 
     by_wet, by_warm = sum_or_zero(F.col("trips") * wet), sum_or_zero(F.col("trips") * warm)
     return (
-        zone_hour_counts(trips, zone)
+        zone_hour_counts(trips, period)
         .join(hours, "pickup_hour", "left")
         .groupBy("pu_location_id")
         .agg(

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from rainfare.functions import clock
 from rainfare.operators.graphs import shortest_paths, stationary_shares
 from rainfare.operators.ranks import exact_median
-from rainfare.policy import NEW_YORK
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.sinks.workspace import materialize, materialize_measured
 
 # A median of durations is a whole number of half microseconds, and whole numbers add up exactly.
 _TICKS_PER_SECOND = 2 * clock.MICROS
 
 
-def peak_ranking(trips: DataFrame, zones: DataFrame, top: int = 5, time_zone: str = NEW_YORK) -> DataFrame:
+def peak_ranking(trips: DataFrame, zones: DataFrame, top: int = 5, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The busiest pickup zones of each weekday and hour, with their share of that slot's trips."""
     slot = Window.partitionBy("weekday", "hour_of_day")
     names = zones.selectExpr("zone_id AS pu_location_id", "zone_name")
     return (
         trips.where("pu_location_id IS NOT NULL")
-        .withColumns(clock.week_slot("pickup_time", time_zone))
+        .withColumns(period.clock.week_slot("pickup_time"))
         .groupBy("weekday", "hour_of_day", "pu_location_id")
         .agg(F.count("*").alias("trip_count"))
         .withColumn("share", F.col("trip_count") / F.sum("trip_count").over(slot))
@@ -33,12 +33,12 @@ def peak_ranking(trips: DataFrame, zones: DataFrame, top: int = 5, time_zone: st
     )
 
 
-def hourly_net_flow(trips: DataFrame, time_zone: str = NEW_YORK) -> DataFrame:
+def hourly_net_flow(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Pickups and drop-offs per zone and local hour, with the balance of vehicles since midnight."""
     ends = trips.selectExpr(
         "stack(2, pu_location_id, pickup_time, -1, do_location_id, dropoff_time, 1) AS (zone_id, instant, inflow)"
     )
-    local_hour = clock.to_wall_clock(clock.floor_local_hour("instant", time_zone), time_zone)
+    local_hour = period.clock.wall_clock_hour("instant")
     since_midnight = Window.partitionBy("zone_id", F.col("local_hour").cast("date")).orderBy("local_hour")
     return (
         ends.where("zone_id IS NOT NULL")

@@ -1,31 +1,42 @@
-"""Location, trip and payment evidence on each trip, and the decision that follows from it."""
+"""Location, trip and payment evidence on each trip, and the decision that follows from it.
+
+The evidence has a fixed size and can be merged in any order, so the same aggregate serves a table of past
+events and the state of a live stream.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import of_type
-from rainfare.fleet.tracks import FIX_COLUMNS, with_track
-from rainfare.fleet.trips import RECORD_COLUMNS, latest_records
+from rainfare.fleet.tracks import is_impossible
+from rainfare.fleet.trips import LATEST_RECORD, RECORD_COLUMNS, is_trip_record, judge_records
+from rainfare.functions import clock
+from rainfare.functions.geo import great_circle_miles, is_fix
 from rainfare.functions.numeric import amounts_differ, is_finite
+from rainfare.operators.columns import union_by_name
+from rainfare.operators.keyed import lowest
 from rainfare.operators.rules import Rule, is_rejected, tag
 from rainfare.policy import DEFAULT_LIMITS, Limits
 
-EVIDENCE_COLUMNS = tuple(dict.fromkeys((*RECORD_COLUMNS, *FIX_COLUMNS, "card_token")))
+EVIDENCE_COLUMNS = (*RECORD_COLUMNS, "delivery_id", "latitude", "longitude", "card_token")
 CARD_WINDOW = ["card_token", "window_start"]
 
+PADDED_METER = "padded_meter"
+CARD_BURST = "card_burst"
+
 
 @dataclass(frozen=True)
 class FraudPolicy:
     """Thresholds of the fraud signals.
 
-    Roads make a trip longer than its track of straight lines, though seldom ``padded_ratio`` times as long.
-    The ratio is trusted only if the track spans ``track_coverage`` of the trip's duration.
+    Roads make a trip longer than the straight line across its fixes, though seldom ``padded_ratio`` times as
+    long. The ratio is trusted only if the fixes span ``fix_coverage`` of the trip's duration.
     """
 
     padded_ratio: float = 2.0
-    track_coverage: float = 0.8
+    fix_coverage: float = 0.8
     burst_payments: int = 3
     limits: Limits = DEFAULT_LIMITS
 
@@ -33,66 +44,95 @@ class FraudPolicy:
 DEFAULT_FRAUD_POLICY = FraudPolicy()
 
 
-def card_windows(events: DataFrame) -> DataFrame:
-    """Each card payment in its three half-hour windows, which start every ten minutes."""
-    payments = events.where(of_type("payment") & F.isnotnull("card_token"))
-    windowed = payments.withColumn("window", F.window("event_time", "30 minutes", "10 minutes"))
-    return windowed.selectExpr("card_token", "window.start AS window_start", "event_id", "trip_id")
-
-
-def trip_evidence(
-    events: DataFrame, card_activity: DataFrame | None = None, policy: FraudPolicy = DEFAULT_FRAUD_POLICY
-) -> DataFrame:
-    """Each trip's latest record with its track and its payments. Refunds and chargebacks play no part.
+def trip_evidence(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each trip's latest record, judged, with the extent of its fixes and the sum of its payments.
 
-    If ``events`` covers only some trips, ``card_activity`` must hold the whole ``card_windows`` that their
-    payments lie in, since a burst also counts the card's payments for other trips.
+    Repeated deliveries change nothing. Refunds and chargebacks play no part.
     """
-    windows = card_windows(events) if card_activity is None else card_activity
-    bursts = windows.groupBy(*CARD_WINDOW).count().where(F.col("count") >= policy.burst_payments)
-    in_burst = windows.join(bursts, CARD_WINDOW, "left_semi").selectExpr("trip_id", "true AS burst")
-    payments = (
-        events.where(of_type("payment"))
-        .select("trip_id", "event_id", "card_token", "total_amount")
-        .unionByName(in_burst, allowMissingColumns=True)
+    of_trips = deliveries.where("trip_id IS NOT NULL")
+    payments = of_trips.where(of_type("payment")).selectExpr(
+        "trip_id", "event_id AS payment_id", "card_token", "total_amount AS paid"
+    )
+    sightings = of_trips.where(is_trip_record() | is_fix()).drop("card_token")
+    record = F.struct(*(name for name in RECORD_COLUMNS if name != "trip_id"))
+    precedence = F.when(is_trip_record(), F.struct(*LATEST_RECORD, lowest("delivery_id")))
+    fix_bounds = [
+        bound(F.when(is_fix(), F.col(name))).alias(f"{bound.__name__}_{name}")
+        for name in ("event_time", "latitude", "longitude")
+        for bound in (F.min, F.max)
+    ]
+    evidence = (
+        union_by_name(sightings, payments.dropDuplicates())
         .groupBy("trip_id")
         .agg(
-            F.count("event_id").alias("payment_count"),
+            F.max_by(record, precedence).alias("record"),
+            F.count("payment_id").alias("payment_count"),
             F.count("card_token").alias("card_payments"),
-            F.sum(F.when(is_finite("total_amount"), F.col("total_amount"))).alias("paid_amount"),
-            F.bool_or("burst").alias("card_burst"),
+            F.sum(F.when(is_finite("paid"), F.col("paid"))).alias("paid_amount"),
+            *fix_bounds,
+        )
+        .where("record IS NOT NULL")
+        .select(
+            "trip_id",
+            "record.*",
+            "payment_count",
+            "card_payments",
+            "paid_amount",
+            great_circle_miles("min_latitude", "min_longitude", "max_latitude", "max_longitude").alias("extent_miles"),
+            clock.seconds_between("min_event_time", "max_event_time").alias("extent_seconds"),
         )
     )
-    tracked = with_track(latest_records(events, policy.limits), events, policy.limits)
-    return tracked.join(payments, "trip_id", "left").fillna(
-        {"payment_count": 0, "card_payments": 0, "card_burst": False, "track_jumps": False}
+    return judge_records(evidence, limits).withColumns(
+        {
+            "meter_ratio": F.try_divide("trip_distance", "extent_miles"),
+            "jumps": is_impossible("extent_miles", "extent_seconds", limits).eqNullSafe(True),
+        }
     )
 
 
-def decide(evidence: DataFrame, cities: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY) -> DataFrame:
-    """Each trip's ``signals`` and its ``decision``.
+def card_windows(deliveries: DataFrame) -> DataFrame:
+    """Each card payment in its three half-hour windows, which start every ten minutes."""
+    payments = deliveries.where(of_type("payment") & F.isnotnull("card_token"))
+    windowed = payments.withColumn("window", F.window("event_time", "30 minutes", "10 minutes"))
+    return windowed.selectExpr("card_token", "window.start AS window_start", "event_id", "trip_id")
 
-    A padded meter or a card in a burst of payments points at someone's gain, so the payout is put on 'hold'.
-    The other signals are mostly faults of equipment or data, and send the trip to 'review'. The rest 'pass'.
-    """
-    covered = F.col("track_seconds") >= policy.track_coverage * F.col("trip_duration_seconds")
-    holding = [
-        Rule("padded_meter", ~is_rejected() & covered & (F.col("meter_ratio") > policy.padded_ratio)),
-        Rule("card_burst", "card_burst"),
-    ]
-    doubtful = [
+
+def trips_in_bursts(windows: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY) -> DataFrame:
+    """The ``trip_id`` of each trip with a payment in one of the ``card_windows`` that hold too many."""
+    payments = windows.groupBy(*CARD_WINDOW).agg(F.count_distinct("event_id").alias("payments"))
+    bursts = payments.where(F.col("payments") >= policy.burst_payments)
+    return windows.join(bursts, CARD_WINDOW, "left_semi").select("trip_id").dropna().distinct()
+
+
+def decide(evidence: DataFrame, cities: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY) -> DataFrame:
+    """Each trip's ``signals`` and ``decision``, as far as its own evidence goes."""
+    covered = F.col("extent_seconds") >= policy.fix_coverage * F.col("trip_duration_seconds")
+    signals = [
+        Rule(PADDED_METER, ~is_rejected() & covered & (F.col("meter_ratio") > policy.padded_ratio)),
         Rule("implausible_record", is_rejected()),
-        Rule("impossible_move", "track_jumps"),
+        Rule("impossible_move", "jumps"),
         Rule("payment_mismatch", amounts_differ(F.col("paid_amount"), F.col("total_amount"))),
         Rule("unlisted_city", "city_currency IS NULL"),
         Rule("foreign_currency", "currency != city_currency"),
     ]
-    decision = (
-        F.when(F.arrays_overlap("signals", F.lit([rule.name for rule in holding])), "hold")
-        .when(F.size("signals") > 0, "review")
-        .otherwise("pass")
-    )
     located = evidence.join(cities.selectExpr("city", "currency AS city_currency"), "city", "left")
-    return tag(located, holding + doubtful, into="signals").select(
-        "trip_id", "vehicle_id", "city", decision.alias("decision"), "signals", "meter_ratio", "total_amount", "paid_amount"
+    return tag(located, signals, into="signals").select(
+        "trip_id", "vehicle_id", "city", _decision(), "signals", "meter_ratio", "total_amount", "paid_amount"
     )
+
+
+def with_card_holds(decided: DataFrame, burst_trips: DataFrame) -> DataFrame:
+    """Put on hold those of the decided trips that were paid in a burst."""
+    held = burst_trips.selectExpr("trip_id", "true AS held").distinct()
+    signals = F.when(F.col("held"), F.array_append("signals", CARD_BURST)).otherwise(F.col("signals"))
+    marked = decided.join(held, "trip_id", "left").withColumn("signals", signals)
+    return marked.withColumn("decision", _decision()).drop("held")
+
+
+def _decision() -> Column:
+    """A padded meter or a burst points at someone's gain, so the payout is put on 'hold'.
+
+    The other signals are mostly faults of equipment or data, and send the trip to 'review'. The rest 'pass'.
+    """
+    holds = F.arrays_overlap("signals", F.lit([PADDED_METER, CARD_BURST]))
+    return F.when(holds, "hold").when(F.size("signals") > 0, "review").otherwise("pass").alias("decision")

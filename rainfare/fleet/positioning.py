@@ -19,7 +19,7 @@ from rainfare.functions import clock
 from rainfare.functions.geo import great_circle_miles, is_fix, on_globe
 from rainfare.operators.keyed import best_per_key, lowest
 from rainfare.operators.rules import passing
-from rainfare.weather.validation import measurement_rules
+from rainfare.weather.validation import MEASUREMENT_RULES
 
 _PLAN = ["issued_at", "city"]
 _ZONE_AT_TICK = ["issued_at", "zone_id"]
@@ -130,7 +130,7 @@ def _expected_pickups(history: DataFrame, places: DataFrame, city_weather: DataF
     )
     later_days = [clock.plus_seconds("started_hour", days * clock.DAY) for days in range(1, policy.history_days + 1)]
     wet_ticks = (
-        passing(city_weather, measurement_rules())
+        passing(city_weather, MEASUREMENT_RULES)
         .where("precipitation > 0")
         .select("city", F.explode(policy.ticks_of_hour_from("observed_at")).alias("issued_at"))
         .distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainfare.fleet import monitoring, receipts, tracks, trips
 from rainfare.policy import Period
 from rainfare.sources import gateway_messages
-from rainfare.sources.catalog import read_table
+from rainfare.sources.catalog import read_table, read_texts
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,9 @@ def city_trips_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "cities"),
         read_table(spark, data_dir, "city_weather"),
     )
-    return enriched.select("trip_id", "city", "local_pickup", "pickup_hour", "temperature_2m", "precipitation", "weather_category")
+    return enriched.select(
+        "trip_id", "city", "local_pickup", "pickup_hour", "temperature_2m", "precipitation", "weather_category"
+    )
 
 
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that each message schema version really carries."""
-    return gateway_messages.schema_drift(read_table(spark, data_dir, "gateway_messages"))
+    return gateway_messages.schema_drift(read_texts(spark, data_dir, "gateway_messages"))
 
 
 def ingestion_delay_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,10 +47,11 @@ def count_shift_activity(shifts: DataFrame, activity: DataFrame) -> DataFrame:
     """The distinct events and completed trips of each shift, found by an equi-join on its slots."""
     slots = F.sequence(*(clock.time_block(bound, LONGEST_GAP_SECONDS) for bound in ("shift_start", "shift_end")))
     return (
-        shifts.select(*SHIFT)
-        .distinct()
-        .withColumn("slot", F.explode(slots))
+        shifts.withColumn("slot", F.explode(slots))
         .join(activity, ["vehicle_id", "slot"])
         .groupBy(*SHIFT)
-        .agg(F.count_distinct("event_id").alias("event_count"), F.count_distinct("completed_trip").alias("completed_trips"))
+        .agg(
+            F.count_distinct("event_id").alias("event_count"),
+            F.count_distinct("completed_trip").alias("completed_trips"),
+        )
     )

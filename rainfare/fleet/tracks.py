@@ -28,10 +28,10 @@ def legs(fixes: DataFrame, key: str) -> DataFrame:
     )
 
 
-def is_impossible(limits: Limits = DEFAULT_LIMITS) -> Column:
-    """Whether a leg is faster than a trip may be. The elapsed time may be 0, so nothing is divided."""
-    miles = F.col("miles")
-    return (miles > POSITION_NOISE_MILES) & (miles * clock.HOUR > float(limits.max_speed_mph) * F.col("elapsed_seconds"))
+def is_impossible(miles: str, seconds: str, limits: Limits = DEFAULT_LIMITS) -> Column:
+    """Whether a move is faster than a trip may be. The elapsed time may be 0, so nothing is divided."""
+    too_fast = F.col(miles) * clock.HOUR > float(limits.max_speed_mph) * F.col(seconds)
+    return (F.col(miles) > POSITION_NOISE_MILES) & too_fast
 
 
 def impossible_moves(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -39,35 +39,25 @@ def impossible_moves(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     fixes = first_deliveries(deliveries, ["vehicle_id", *FIX_COLUMNS], is_fix())
     return (
         legs(fixes, "vehicle_id")
-        .where(is_impossible(limits))
-        .selectExpr("event_id", "vehicle_id", "event_time", "previous.event_id AS previous_event_id", "miles", "elapsed_seconds")
+        .where(is_impossible("miles", "elapsed_seconds", limits))
+        .withColumn("previous_event_id", F.col("previous.event_id"))
+        .select("event_id", "vehicle_id", "event_time", "previous_event_id", "miles", "elapsed_seconds")
     )
 
 
-def trip_tracks(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Per trip with fixes: their number and, from two on, the track's length, duration and plausibility."""
-    fixes = events.where(is_fix() & F.isnotnull("trip_id")).select("trip_id", "event_id", *FIX_COLUMNS)
-    return (
-        legs(fixes, "trip_id")
+def meter_versus_track(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each valid trip's billed distance beside the length of its recorded track, and the ratio of the two."""
+    on_track = is_fix() & F.isnotnull("trip_id")
+    events = first_deliveries(deliveries, [*RECORD_COLUMNS, *FIX_COLUMNS], is_trip_record() | on_track)
+    tracks = (
+        legs(events.where(on_track).select("trip_id", "event_id", *FIX_COLUMNS), "trip_id")
         .groupBy("trip_id")
-        .agg(
-            F.count("*").alias("fix_count"),
-            F.sum("miles").alias("track_miles"),
-            F.sum("elapsed_seconds").alias("track_seconds"),
-            F.bool_or(is_impossible(limits)).alias("track_jumps"),
-        )
+        .agg(F.count("*").alias("fix_count"), F.sum("miles").alias("track_miles"))
+    )
+    return (
+        accepted(latest_records(events, limits))
+        .join(tracks, "trip_id", "left")
+        .fillna(0, ["fix_count"])
+        .withColumn("meter_ratio", F.try_divide("trip_distance", "track_miles"))
+        .select("trip_id", "vehicle_id", "trip_distance", "fix_count", "track_miles", "meter_ratio")
     )
-
-
-def with_track(trips: DataFrame, events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Add each trip's track, and ``meter_ratio``: billed miles per mile of track."""
-    tracked = trips.join(trip_tracks(events, limits), "trip_id", "left").fillna(0, ["fix_count"])
-    return tracked.withColumn("meter_ratio", F.try_divide("trip_distance", "track_miles"))
-
-
-def meter_versus_track(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Each valid trip's billed distance beside the length of its recorded track."""
-    relevant = is_trip_record() | (is_fix() & F.isnotnull("trip_id"))
-    events = first_deliveries(deliveries, [*RECORD_COLUMNS, *FIX_COLUMNS], relevant)
-    tracked = with_track(accepted(latest_records(events, limits)), events, limits)
-    return tracked.select("trip_id", "vehicle_id", "trip_distance", "fix_count", "track_miles", "meter_ratio")

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import first_deliveries, of_type
-from rainfare.functions import clock
+from rainfare.functions.clock import LocalClock
 from rainfare.functions.numeric import is_finite, sum_or_zero
 from rainfare.operators import rules
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.keyed import best_per_key
 from rainfare.policy import DEFAULT_LIMITS, Limits
 from rainfare.trips.validation import trip_rules, with_duration_and_speed
-from rainfare.weather.enrichment import attach_weather, weather_by_pickup_hour, with_pickup_hour
-from rainfare.weather.validation import measurement_rules
+from rainfare.weather.enrichment import attach_weather, weather_by_pickup_hour
+from rainfare.weather.validation import MEASUREMENT_RULES
 
 RECORD_COLUMNS = (
     "trip_id",
@@ -35,10 +36,15 @@ def is_trip_record() -> Column:
     return of_type("trip_completed", "trip_corrected") & F.isnotnull("trip_id")
 
 
+def judge_records(records: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Add duration, speed and ``rejection_reasons`` by the rules of the trip files, but for any period."""
+    return rules.tag(with_duration_and_speed(records), trip_rules(limits))
+
+
 def latest_records(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each trip's latest record with its ``rejection_reasons``. An invalid latest record still wins."""
     records = events.where(is_trip_record()).select("event_id", *RECORD_COLUMNS)
-    return _judged(best_per_key(records, ["trip_id"], LATEST_RECORD), limits)
+    return judge_records(best_per_key(records, ["trip_id"], LATEST_RECORD), limits)
 
 
 def valid_trips(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -60,10 +66,10 @@ def enrich_city_trips(trips: DataFrame, cities: DataFrame, city_weather: DataFra
 
     Trips of unlisted cities stay, without local times or weather.
     """
-    zone = F.col("time_zone")
-    zoned = trips.join(listed_cities(cities).select("city", zone), "city", "left")
-    local = with_pickup_hour(zoned.withColumn("local_pickup", clock.to_wall_clock("pickup_time", zone)), zone)
-    hourly = weather_by_pickup_hour(rules.passing(city_weather, measurement_rules()), ["city"])
+    own_clock = LocalClock(F.col("time_zone"))
+    times = {"local_pickup": own_clock.wall_clock("pickup_time"), "pickup_hour": own_clock.hour_start("pickup_time")}
+    local = trips.join(listed_cities(cities).select("city", "time_zone"), "city", "left").withColumns(times)
+    hourly = weather_by_pickup_hour(rules.passing(city_weather, MEASUREMENT_RULES), ["city"])
     return attach_weather(local.drop("time_zone"), hourly, ["city"])
 
 
@@ -81,11 +87,11 @@ def city_daily_revenue(
         events, ["trip_id"], [is_trip_record(), *LATEST_RECORD], refunded=F.sum(F.when(refund, F.col("total_amount")))
     )
     totals = (
-        rules.accepted(_judged(with_refunds.where(is_trip_record()), limits))
+        rules.accepted(judge_records(with_refunds.where(is_trip_record()), limits))
         .join(listed_cities(cities).withColumnRenamed("currency", "city_currency"), "city")
         .groupBy(
             "city",
-            clock.local_date("pickup_time", F.col("time_zone")).alias("local_date"),
+            LocalClock(F.col("time_zone")).date("pickup_time").alias("local_date"),
             F.coalesce("currency", "city_currency").alias("currency"),
         )
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("refunded").alias("refunds"))
@@ -102,10 +108,6 @@ def city_daily_revenue(
     )
 
 
-def _judged(records: DataFrame, limits: Limits) -> DataFrame:
-    return rules.tag(with_duration_and_speed(records), trip_rules(limits))
-
-
 def _with_rate(totals: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """An as-of lookup on one timeline per currency, which holds one row per day and city at most."""
     rates = fx_rates.where(is_finite("usd_per_unit") & (fx_rates.usd_per_unit > 0)).selectExpr(
@@ -114,7 +116,7 @@ def _with_rate(totals: DataFrame, fx_rates: DataFrame) -> DataFrame:
     # The default frame reaches to the last row of the same date, so a day's own rate is included.
     latest = F.last("usd_per_unit", ignorenulls=True).over(Window.partitionBy("currency").orderBy("local_date"))
     return (
-        totals.unionByName(rates, allowMissingColumns=True)
+        union_by_name(totals, rates)
         .withColumn("rate", F.when(F.col("currency") == REPORTING_CURRENCY, 1.0).otherwise(latest))
         .where("usd_per_unit IS NULL")
     )

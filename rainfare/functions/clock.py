@@ -3,6 +3,12 @@
 An *instant* is a ``timestamp``. A *wall clock* is a ``timestamp_ntz``. A *label* is a wall clock as text.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+from itertools import groupby
+from typing import NamedTuple, Self
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
@@ -20,41 +26,106 @@ LABEL_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-2][0-9]:[0-5][0-9](
 # which is a conversion in UTC at no cost. tests/test_clock.py pins this in several session zones.
 _KEEP_MICROS = "yyyy"
 
+# Offsets are worked out in advance for about two years at most, and only from 1980 to 2100, where the zone
+# databases of Python and Java agree. Both count days, the latter from the epoch.
+_MAX_STEADY_DAYS = 740
+_MODERN_DAYS = range(3_652, 47_482)
 
-def _read_as_utc(wall_clock: Column | str) -> Column:
-    return F.to_timestamp_ltz(wall_clock, F.lit(_KEEP_MICROS))
 
+class SteadyOffset(NamedTuple):
+    """A stretch of time that is at least a day away from any clock change, all in microseconds."""
 
-def _utc_wall_clock(instant: Column | str) -> Column:
-    return F.to_timestamp_ntz(instant, F.lit(_KEEP_MICROS))
+    first: int
+    last: int
+    offset: int
 
 
-def parse_label(label: Column) -> Column:
-    """The wall clock of a well-formed label that names a real time, else null."""
-    return F.when(label.rlike(LABEL_PATTERN), label.try_cast(TimestampNTZType()))
+class LocalClock:
+    """The wall clock of a time zone, given by name or as a column.
 
+    Looking up a zone's rules costs more than all other work on a trip together. Within the ``steady`` stretches
+    a conversion is therefore one addition. Everywhere else the rules are used, with the same result.
+    """
 
-def to_instant(wall_clock: Column | str, zone: Column | str) -> Column:
-    """A time that a clock change skips moves forward; one that it repeats takes its first occurrence."""
-    return F.to_utc_timestamp(_read_as_utc(wall_clock), zone)
+    def __init__(self, zone: Column | str, steady: Sequence[SteadyOffset] = ()) -> None:
+        self._zone = zone
+        self._steady = steady
+
+    @classmethod
+    def around(cls, zone: str, start: datetime, end: datetime) -> Self:
+        """A clock that is right at all times, and fast from two days before ``start`` to two days after ``end``."""
+        rules = ZoneInfo(zone)
+
+        def lasting_offset(day: int) -> int | None:
+            offsets = {datetime.fromtimestamp(near * DAY, rules).utcoffset() for near in range(day - 1, day + 3)}
+            return int(offsets.pop().total_seconds()) if len(offsets) == 1 else None
+
+        days = range(int(start.timestamp()) // DAY - 2, int(end.timestamp()) // DAY + 3)[:_MAX_STEADY_DAYS]
+        steady = []
+        for offset, run in groupby((day for day in days if day in _MODERN_DAYS), lasting_offset):
+            if offset is not None:
+                midnights = [day * DAY * MICROS for day in run]
+                steady.append(SteadyOffset(midnights[0], midnights[-1] + DAY * MICROS, offset * MICROS))
+        return cls(zone, steady)
+
+    def instant(self, wall_clock: Column | str) -> Column:
+        """A time that a clock change skips moves forward; one that it repeats takes its first occurrence."""
+        reading = _read_as_utc(wall_clock)
+        return self._shifted(reading, -1, F.to_utc_timestamp(reading, self._zone))
+
+    def wall_clock(self, instant: Column | str) -> Column:
+        """What the zone's clocks showed at the instant."""
+        return _utc_wall_clock(self._reading(instant))
+
+    def wall_clock_hour(self, instant: Column | str) -> Column:
+        """That wall clock without its minutes and seconds."""
+        return _utc_wall_clock(floor_utc(self._reading(instant), HOUR))
+
+    def hour_start(self, instant: Column | str) -> Column:
+        """The instant at which the local hour began, which in a half-hour zone is no whole UTC hour."""
+        into_hour = F.pmod(F.unix_micros(self._reading(instant)), F.lit(HOUR * MICROS))
+        return F.timestamp_micros(F.unix_micros(instant) - into_hour)
+
+    def date(self, instant: Column | str) -> Column:
+        """The local date at the instant."""
+        return utc_date(self._reading(instant))
+
+    def hour_of_day(self, instant: Column | str) -> Column:
+        """The local hour, from 0 to 23."""
+        return (F.pmod(F.unix_seconds(self._reading(instant)), F.lit(DAY)) / HOUR).cast("int")
+
+    def week_slot(self, instant: Column | str) -> dict[str, Column]:
+        """The local ``weekday`` (1 Monday to 7 Sunday) and ``hour_of_day``, ready for ``withColumns``."""
+        return {"weekday": F.weekday(self.date(instant)) + 1, "hour_of_day": self.hour_of_day(instant)}
+
+    def _reading(self, instant: Column | str) -> Column:
+        """The instant at which UTC clocks show what the zone's clocks showed."""
+        return self._shifted(instant, 1, F.from_utc_timestamp(instant, self._zone))
+
+    def _shifted(self, time: Column | str, direction: int, by_rules: Column) -> Column:
+        micros, shifted = F.unix_micros(time), by_rules
+        for first, last, offset in self._steady:
+            by_offset = F.timestamp_micros(micros + direction * offset)
+            shifted = F.when(micros.between(first, last), by_offset).otherwise(shifted)
+        return shifted
 
 
-def to_wall_clock(instant: Column | str, zone: Column | str) -> Column:
-    """What the clocks of ``zone`` showed at the instant."""
-    return _utc_wall_clock(F.from_utc_timestamp(instant, zone))
+def parse_label(label: Column) -> Column:
+    """The wall clock of a well-formed label that names a real time, else null."""
+    return F.when(label.rlike(LABEL_PATTERN), label.try_cast("timestamp_ntz"))
 
 
-def instant_of(rows: DataFrame, column: str, zone: str, utc_offset_seconds: Column | None = None) -> Column:
+def instant_of(rows: DataFrame, column: str, local: LocalClock, utc_offset_seconds: Column | None = None) -> Column:
     """A column of instants, wall clocks or labels as instants.
 
-    Wall clocks and labels are read at ``utc_offset_seconds`` if that is given, and in ``zone`` otherwise.
+    Wall clocks and labels are read at ``utc_offset_seconds`` if that is given, and on the local clock otherwise.
     """
     kind, value = rows.schema[column].dataType, F.col(column)
     if isinstance(kind, TimestampType):
         return value
     wall_clock = value if isinstance(kind, TimestampNTZType) else parse_label(value.cast("string"))
     if utc_offset_seconds is None:
-        return to_instant(wall_clock, zone)
+        return local.instant(wall_clock)
     return plus_seconds(_read_as_utc(wall_clock), -utc_offset_seconds.cast("long"))
 
 
@@ -68,34 +139,24 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS
 
 
-def floor_utc(instant: Column | str, seconds: int) -> Column:
-    """The start of the instant's interval, when time is cut into intervals of ``seconds`` from the epoch."""
-    micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS)))
-
-
 def time_block(instant: Column | str, seconds: int) -> Column:
-    """The number of that interval; successive intervals have successive numbers."""
-    return (F.unix_seconds(floor_utc(instant, seconds)) / seconds).cast("long")
-
+    """The number of the instant's interval, when time is cut into intervals of ``seconds`` from the epoch."""
+    return F.floor(F.unix_seconds(instant) / seconds)
 
-def floor_local_hour(instant: Column | str, zone: Column | str) -> Column:
-    """The instant at which the local hour began, which in a half-hour zone is no whole UTC hour."""
-    into_hour = F.pmod(F.unix_micros(F.from_utc_timestamp(instant, zone)), F.lit(HOUR * MICROS))
-    return F.timestamp_micros(F.unix_micros(instant) - into_hour)
 
-
-def local_date(instant: Column | str, zone: Column | str) -> Column:
-    """The date in ``zone`` at the instant."""
-    return to_wall_clock(instant, zone).cast("date")
+def floor_utc(instant: Column | str, seconds: int) -> Column:
+    """The instant at which that interval began."""
+    return F.timestamp_seconds(time_block(instant, seconds) * seconds)
 
 
 def utc_date(instant: Column | str) -> Column:
     """The date in UTC at the instant."""
-    return _utc_wall_clock(instant).cast("date")
+    return F.date_from_unix_date(time_block(instant, DAY).cast("int"))
 
 
-def week_slot(instant: Column | str, zone: str) -> dict[str, Column]:
-    """The local ``weekday`` (1 Monday to 7 Sunday) and ``hour_of_day``, ready for ``withColumns``."""
-    wall_clock = to_wall_clock(instant, zone)
-    return {"weekday": F.weekday(wall_clock) + 1, "hour_of_day": F.hour(wall_clock)}
+def _read_as_utc(wall_clock: Column | str) -> Column:
+    return F.to_timestamp_ltz(wall_clock, F.lit(_KEEP_MICROS))
+
+
+def _utc_wall_clock(instant: Column | str) -> Column:
+    return F.to_timestamp_ntz(instant, F.lit(_KEEP_MICROS))

@@ -21,7 +21,8 @@ def parse_object(text: Column | str) -> Column:
     # the text held one value and nothing more.
     wrapped = F.concat(F.lit("["), marked, F.lit(',{"end":""}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT)
-    return F.when(F.get(values, 1)["end"].isNotNull(), F.get(values, 0))
+    complete = F.filter(F.array(values), lambda parsed: F.get(parsed, 1)["end"].isNotNull())
+    return F.get(F.get(complete, 0), 0)
 
 
 def field(fields: Column, name: Column | str) -> Column:

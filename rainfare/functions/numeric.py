@@ -1,19 +1,23 @@
 """Expressions over doubles that may be null, NaN or infinite."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HALF_CENT = 0.005
 
 
-def is_finite(value: Column | str) -> Column:
-    """True for an ordinary number, and false (never null) for null, NaN and the infinities.
+def finite(*columns: str) -> str:
+    """SQL that is true if all columns hold ordinary numbers, and false (never null) for null, NaN or an infinity.
 
     Spark orders NaN above infinity, so one comparison excludes both.
     """
-    return (F.abs(value) < math.inf).eqNullSafe(True)
+    tests = " AND ".join(f"abs(`{name}`) < double('inf')" for name in columns)
+    return f"(({tests}) IS TRUE)"
+
+
+def is_finite(*columns: str) -> Column:
+    """``finite`` as a column."""
+    return F.expr(finite(*columns))
 
 
 def amounts_differ(left: Column, right: Column) -> Column:

@@ -7,21 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import first_deliveries, of_type
-from rainfare.fleet.fraud import EVIDENCE_COLUMNS, trip_evidence
+from rainfare.fleet.fraud import EVIDENCE_COLUMNS, card_windows, trip_evidence, trips_in_bursts
 from rainfare.models.linear import feature_vector, linear_score
 from rainfare.operators.rules import accepted
 from rainfare.sinks.workspace import materialize
 
 # Features over fleet.fraud.trip_evidence. None depends on the currency, and all are bounded or logarithmic.
-# Comparing speeds rather than distances allows for a track whose first or last fixes were lost.
+# Comparing speeds rather than distances allows for a trip whose first or last fixes were lost.
 FEATURES = {
-    "padding": "ln(least(greatest(try_divide(average_speed_mph * track_seconds, 3600 * track_miles), 1), 4))",
-    "untracked": "coalesce(track_miles, 0) = 0",
-    "track_jumps": "track_jumps",
+    "padding": "ln(least(greatest(try_divide(average_speed_mph * extent_seconds, 3600 * extent_miles), 1), 4))",
+    "untracked": "coalesce(extent_miles, 0) = 0",
+    "jumps": "jumps",
     "log_speed": "log1p(average_speed_mph)",
     "log_miles": "log1p(trip_distance)",
     "log_payments": "ln(payment_count)",
-    "card_burst": "card_burst",
+    "card_burst": "card_burst IS TRUE",
     "payment_gap": "least(abs(try_divide(paid_amount, total_amount) - 1), 1)",
 }
 
@@ -29,16 +29,18 @@ FEATURES = {
 def labelled_card_trips(deliveries: DataFrame) -> DataFrame:
     """The valid trips with a card payment, with their features and whether they were ``charged_back``."""
     events = materialize(first_deliveries(deliveries, EVIDENCE_COLUMNS, F.isnotnull("trip_id")))
+    bursts = trips_in_bursts(card_windows(events)).withColumn("card_burst", F.lit(True))
     chargebacks = events.where(of_type("chargeback")).selectExpr("trip_id", "true AS charged_back").distinct()
     return (
         accepted(trip_evidence(events))
         .where("card_payments > 0")
+        .join(bursts, "trip_id", "left")
         .join(chargebacks, "trip_id", "left")
         .selectExpr(
             "trip_id",
             "vehicle_id",
             "pickup_time",
-            "coalesce(charged_back, false) AS charged_back",
+            "charged_back IS TRUE AS charged_back",
             *(f"double({expression}) AS {name}" for name, expression in FEATURES.items()),
         )
     )

@@ -40,18 +40,16 @@ def forecast_zone_demand(
     trips: DataFrame, calendar: DataFrame, train_until: datetime, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """Actual and predicted pickups for each zone with a training trip, in every hour from ``train_until``."""
-    counts = materialize(zone_hour_counts(trips, period.time_zone))
+    counts = materialize(zone_hour_counts(trips, period))
     training = F.col("pickup_hour") < train_until
-    city_hours = (
-        calendar.join(counts.groupBy("pickup_hour").agg(F.sum("trips").alias("trips")), "pickup_hour", "left")
-        .withColumns(
-            {
-                "training": training,
-                "weekend": F.col("weekday") > 5,
-                "part_of_day": F.floor(F.col("hour_of_day") / 4),
-                "predicted": F.lit(1.0),
-            }
-        )
+    city_counts = counts.groupBy("pickup_hour").agg(F.sum("trips").alias("trips"))
+    city_hours = calendar.join(city_counts, "pickup_hour", "left").withColumns(
+        {
+            "training": training,
+            "weekend": F.col("weekday") > 5,
+            "part_of_day": F.floor(F.col("hour_of_day") / 4),
+            "predicted": F.lit(1.0),
+        }
     )
     city_curve = hour_lookup(_apply_factors(city_hours, CITY_FACTORS).drop("trips"), period)
 
@@ -67,7 +65,8 @@ def forecast_zone_demand(
     return (
         _apply_factors(zone_hours, ZONE_FACTORS)
         .where("NOT training")
-        .selectExpr("pu_location_id", "pickup_hour", "coalesce(trips, 0) AS actual_trips", "predicted AS predicted_trips")
+        .fillna(0, ["trips"])
+        .selectExpr("pu_location_id", "pickup_hour", "trips AS actual_trips", "predicted AS predicted_trips")
     )
 
 

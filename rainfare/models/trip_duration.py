@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions import clock
 from rainfare.models.linear import feature_vector, linear_score
-from rainfare.policy import NEW_YORK
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.sinks.workspace import materialize
 
 Levels = Sequence[tuple[Sequence[str], float]]
@@ -40,20 +40,20 @@ class DurationModel:
     base: Column
     time_offsets: DataFrame
     route_offsets: DataFrame
-    zone: str
+    period: Period
 
     def predict(self, enriched: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``. A part that is missing or was never seen adds no offset."""
-        scored = _with_inputs(enriched, self.zone).withColumn("estimate", self.base)
+        scored = _with_inputs(enriched, self.period).withColumn("estimate", self.base)
         scored = _add_offsets(scored, self.time_offsets, TIME_LEVELS)
         scored = _add_offsets(scored, self.route_offsets, ROUTE_LEVELS)
         bounded = F.least(F.greatest("estimate", F.lit(0.0)), F.lit(math.log(clock.DAY)))
         return scored.select(*enriched.columns, F.exp(bounded).alias("predicted_seconds"))
 
 
-def fit_duration_model(enriched: DataFrame, zone: str = NEW_YORK) -> DurationModel:
+def fit_duration_model(enriched: DataFrame, period: Period = DEFAULT_PERIOD) -> DurationModel:
     """Fit on accepted, enriched trips, in two passes over them."""
-    trips = _with_inputs(enriched, zone).withColumn("label", F.log("trip_duration_seconds"))
+    trips = _with_inputs(enriched, period).withColumn("label", F.log("trip_duration_seconds"))
     band = F.floor(F.col("log_miles") * _BANDS_PER_LOG_MILE).alias("band")
     cells = materialize(
         trips.groupBy(*SLOT, "wet", "freezing", band).agg(
@@ -63,13 +63,13 @@ def fit_duration_model(enriched: DataFrame, zone: str = NEW_YORK) -> DurationMod
     base = _fit_base(cells)
     time_offsets = _fit_offsets(cells.withColumn("estimate", base), TIME_LEVELS)
     timed = _add_offsets(trips.withColumns({"estimate": base, "trips": F.lit(1)}), time_offsets, TIME_LEVELS)
-    return DurationModel(base, time_offsets, _fit_offsets(timed, ROUTE_LEVELS), zone)
+    return DurationModel(base, time_offsets, _fit_offsets(timed, ROUTE_LEVELS), period)
 
 
-def _with_inputs(enriched: DataFrame, zone: str) -> DataFrame:
+def _with_inputs(enriched: DataFrame, period: Period) -> DataFrame:
     return enriched.withColumns(
         {
-            **clock.week_slot("pickup_time", zone),
+            **period.clock.week_slot("pickup_time"),
             "log_miles": F.log("trip_distance"),
             "wet": F.expr("IF(precipitation > 0, 1D, 0D)"),
             "freezing": F.expr("IF(precipitation > 0 AND temperature_2m <= 0, 1D, 0D)"),

@@ -7,8 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions import clock
-from rainfare.policy import NEW_YORK
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.sinks.workspace import materialize
 
 Centres = list[list[float]]
@@ -17,18 +16,18 @@ _HOURS = 24
 _SETTLED_WITHIN = 1e-9
 
 
-def demand_profiles(trips: DataFrame, min_trips: int = _HOURS, zone: str = NEW_YORK) -> DataFrame:
+def demand_profiles(trips: DataFrame, min_trips: int = _HOURS, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Per pickup zone with enough trips: their number, the ``peak_hour`` and the 24 hourly shares."""
-    hour = F.hour(clock.to_wall_clock("pickup_time", zone))
     return (
         trips.where("pu_location_id IS NOT NULL")
-        .groupBy("pu_location_id", hour.alias("hour"))
+        .groupBy("pu_location_id", period.clock.hour_of_day("pickup_time").alias("hour"))
         .count()
         .groupBy("pu_location_id")
         .agg(F.sum("count").alias("trip_count"), F.expr("map_from_entries(collect_list((hour, count))) AS by_hour"))
         .where(F.col("trip_count") >= min_trips)
         .withColumn("profile", F.expr("transform(sequence(0, 23), h -> coalesce(by_hour[h], 0) / trip_count)"))
-        .selectExpr("pu_location_id", "trip_count", "int(array_position(profile, array_max(profile))) - 1 AS peak_hour", "profile")
+        .withColumn("peak_hour", F.expr("int(array_position(profile, array_max(profile))) - 1"))
+        .select("pu_location_id", "trip_count", "peak_hour", "profile")
     )
 
 
@@ -41,7 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     profiles = materialize(profiles)
     if profiles.isEmpty():
         return _assign(profiles, [[0.0] * _HOURS])
-    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0).fit(profiles.select(array_to_vector("profile").alias("features")))
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0).fit(points)
     return _assign(profiles, _settle(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters))
 
 

@@ -13,9 +13,16 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     that mentions it, so ten rules on a parsed time would parse it ten times. It cannot do that to the
     output of a generator, and a generator of one row stays inside whole-stage code generation.
     """
+    replaced = ", ".join(f"`{name}`" for name in columns if name in rows.columns)
     values = F.struct(*(expression.alias(name) for name, expression in columns.items()))
-    generated = rows.withColumn("_costly", F.explode(F.array(values)))
-    return generated.withColumns({name: F.col(f"_costly.{name}") for name in columns}).drop("_costly")
+    return rows.select(F.expr(f"* EXCEPT ({replaced})" if replaced else "*"), F.inline(F.array(values)))
+
+
+def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of all tables, with columns matched by name. A column that a table lacks is null."""
+    for other in others:
+        first = first.unionByName(other, allowMissingColumns=True)
+    return first
 
 
 def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:

@@ -1,57 +1,61 @@
-"""Graph algorithms as repeated joins over a table of edges with the columns ``source`` and ``target``.
+"""Graph algorithms over a table of edges with the columns ``source`` and ``target``.
 
 Each pass is written to the shared working folder. That cuts the lineage, so a lost executor costs one pass at
 most, and gives the next pass true sizes to choose its joins by. Every loop runs until it has converged.
 """
 
+import math
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.sinks.workspace import materialize, materialize_measured
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 12
+_EDGES_PER_TASK = 1_000_000
+
+# At Spark's default of 10,000 rows per Arrow batch, a chunk is a million edges and needs about 100 MB.
+_BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest member) for every linked node but that smallest member.
+    """``node`` and ``component`` (its smallest member) for every node that is linked to another.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), so even a long chain needs few passes. Edges are undirected, and their
-    number never grows.
+    Edges are undirected, between 64-bit integers. Tasks each join up a bounded chunk of them. Where a node got
+    different roots in different chunks, those roots are linked, and that smaller graph is solved in the same way.
+    Chunks are ranges of nodes, so even a long chain shrinks quickly, and a hub's edges are spread over many.
     """
-    downward = edges.where("source != target").select(
-        F.greatest("source", "target").alias("node"), F.least("source", "target").alias("neighbour")
-    )
-    links = materialize(downward.distinct())
-    while not _forms_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("neighbour", "component")
-
-
-def _both_directions(links: DataFrame) -> DataFrame:
-    return links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-
-
-def _with_smallest_around(links: DataFrame) -> DataFrame:
-    smallest = links.groupBy("node").agg(F.least(F.min("neighbour"), F.col("node")).alias("smallest"))
-    return links.join(smallest, "node")
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    around = _with_smallest_around(_both_directions(links))
-    return around.where("neighbour > node").selectExpr("neighbour AS node", "smallest AS neighbour").distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    members = F.explode(F.array("node", "neighbour")).alias("member")
-    moved = _with_smallest_around(links).select(members, "smallest").toDF("node", "neighbour")
-    return moved.where("node != neighbour").distinct()
-
-
-def _forms_stars(links: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other link."""
-    degrees = _both_directions(links).groupBy("node").agg(F.min("neighbour").alias("least"), F.count("*").alias("degree"))
-    return degrees.where("least < node AND degree > 1").isEmpty()
+    ordered = edges.where("source != target").selectExpr("greatest(source, target) AS a", "least(source, target) AS b")
+    links = materialize(ordered)
+    if links.isEmpty():
+        return links.toDF("node", "component")
+    roots = materialize(_roots_within_chunks(links.sort("a", "b")))
+    smallest = roots.groupBy("node").agg(F.min("root").alias("smallest"))
+    between_chunks = roots.join(smallest, "node").selectExpr("root AS source", "smallest AS target").distinct()
+    merged = connected_components(between_chunks).toDF("smallest", "merged")
+    return smallest.join(merged, "smallest", "left").selectExpr("node", "coalesce(merged, smallest) AS component")
+
+
+def _roots_within_chunks(links: DataFrame) -> DataFrame:
+    """Each chunk's nodes with their ``root``, the smallest node that the chunk's own edges connect them to."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            nodes, ends = np.unique([column.to_numpy() for column in pa.Table.from_batches(chunk)], return_inverse=True)
+            root = np.arange(len(nodes))
+            left, right = ends.reshape(2, -1)
+            while (left != right).any():
+                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+                while (root != root[root]).any():
+                    root = root[root]
+                left, right = root[left], root[right]
+            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+
+    return links.mapInArrow(find_roots, "node bigint, root bigint")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     ``edges`` has one row per directed edge, with a positive integer ``cost``. A pass extends only the paths
     that the pass before improved, but by whole best paths, so the number of edges covered doubles each time.
     """
-    best = materialize(edges.where("source != target").select("source", "target", "cost", F.lit(True).alias("improved")))
+    best = materialize(edges.where("source != target").selectExpr("source", "target", "cost", "true AS improved"))
     while True:
         onward = best.selectExpr("source AS target", "target AS destination", "cost AS onward_cost")
         extended = (
@@ -96,10 +100,12 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
         "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("chance"), F.lit(None).alias("jump")
     )
     # A loop of chance 0 keeps every node in each step, and carries its chance of jumping.
-    loops = nodes.select(
-        "source", "source", F.lit(0.0), F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0)
+    loops = nodes.select("source", "source", F.lit(0.0), F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0))
+    moves, graph = materialize_measured(
+        follows.union(loops), moves=F.count("*"), nodes=F.count("jump"), jumping=F.sum("jump")
     )
-    moves, graph = materialize_measured(follows.union(loops), nodes=F.count("jump"), jumping=F.sum("jump"))
+    # Steps are many and light, so tasks are sized by the graph. A small one then needs no shuffles at all.
+    moves = moves.coalesce(math.ceil((graph.moves + 1) / _EDGES_PER_TASK))
 
     scores = moves.where("jump IS NOT NULL").select("source", F.lit(1.0).alias("score"))
     jumping, total = graph.jumping, graph.nodes

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_VALUES_IN_FILTER = 1000
+
 
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], **aggregates: Column
@@ -25,16 +27,29 @@ def lowest(column: str) -> Column:
     return F.bitwise_not(column)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which a null key matches a null key. The key columns appear once."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. A null key matches a null key."""
-    return _match_keys(rows, wanted, keys, "left_semi")
+    return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")
 
 
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. A null key matches a null key."""
-    return _match_keys(rows, unwanted, keys, "left_anti")
+    return join_null_safe(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
 
 
-def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other_keys = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    return rows.join(other_keys, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+def pruned_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Let the scan of ``rows`` skip what has none of the non-null values that ``wanted`` has in a coarse column.
+
+    This only saves work for a join that follows. If there are too many values for a filter, all rows are read.
+    """
+    values = wanted.select(column).distinct().take(_MAX_VALUES_IN_FILTER + 1)
+    if len(values) > _MAX_VALUES_IN_FILTER:
+        return rows
+    return rows.where(F.col(column).isin([value for (value,) in values]))

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions.numeric import is_finite
+from rainfare.operators.columns import union_by_name
+
+# At this size an estimate's rank is off by less than 0.0001 of the values, with 99% confidence.
+_SKETCH_SIZE = 32_768
+_MERGE_GROUPS = 512
 
 
 def screen_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,26 +33,29 @@ def screen_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.agg(F.array(*map(screen, columns)).alias("screens")).select(F.inline("screens"))
 
 
-def positive_quantiles(
-    rows: DataFrame, measures: Sequence[str], per_milles: Sequence[int], accuracy: int = 10_000
-) -> DataFrame:
-    """Quantile estimates over the finite, positive values of each measure.
+def positive_quantiles(rows: DataFrame, measures: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
+    """Quantile estimates over the finite, positive values of each measure. An estimate is one of those values.
 
-    An estimate is one of the values, and its rank is off by at most ``value_count / accuracy``.
+    Every task makes one KLL sketch per measure. They are merged in two steps, since no single task could take
+    in those of a very large scan.
     """
-    fractions = [per_mille / 1000 for per_mille in per_milles]
 
     def sketch(name: str) -> Column:
         usable = F.when(is_finite(name) & (F.col(name) > 0), F.col(name).cast("double"))
-        return F.struct(
-            F.lit(name).alias("measure"),
-            F.count(usable).alias("value_count"),
-            F.percentile_approx(usable, fractions, accuracy).alias("estimates"),
-        )
+        return F.kll_sketch_agg_double(usable, _SKETCH_SIZE).alias(name)
 
+    sketches = [sketch(name) for name in measures]
+    partial = rows.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")).agg(*sketches)
+    # Sketches of no rows keep every measure in the result even when the input is empty.
+    empty = rows.where("false").agg(*sketches)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([per_mille / 1000 for per_mille in per_milles]))
     return (
-        rows.agg(F.array(*map(sketch, measures)).alias("sketches"))
-        .select(F.inline("sketches"))
+        union_by_name(partial, empty)
+        .unpivot("merge_group", list(measures), "measure", "sketch")
+        .groupBy("measure")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .select("measure", "value_count", F.when(F.col("value_count") > 0, estimates).alias("estimates"))
         .select("*", F.posexplode(F.lit(list(per_milles))).alias("position", "per_mille"))
         .select("measure", "per_mille", "value_count", F.get("estimates", "position").alias("estimate"))
     )

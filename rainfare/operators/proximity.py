@@ -1,57 +1,101 @@
 """Chains of close points in the plane, found without comparing points pair by pair.
 
 Two points of a group are linked if both their coordinates differ by at most ``reach``. On a grid of that width
-all points of one cell are linked, so only neighbouring cells remain to be tested, and the graph that is left
-has at most four edges per cell however crowded the cells are.
+all points of one cell are linked, so a cell is one row however crowded it is. Only neighbouring cells remain
+to be tested, which leaves a graph with at most four edges per cell.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.operators.graphs import connected_components
+from rainfare.operators.keyed import join_null_safe
+from rainfare.sinks.workspace import materialize
 
 # Each pair of neighbouring cells is a near cell and one of these steps to the far cell.
 _STEPS = "inline(array((1, 0), (0, 1), (1, 1), (1, -1))) AS (step_x, step_y)"
 
+_COLUMNS_PER_STRIP = 60
+
 
-def chain_clusters(points: DataFrame, group: str, x: str, y: str, reach: int) -> DataFrame:
-    """Add ``cluster``, which is equal for points that a chain of links connects.
+def clustered_cells(points: DataFrame, group: Sequence[str], reach: int, **aggregates: Column) -> DataFrame:
+    """The grid cells of all clusters of two or more points; cells of one cluster have the same ``cluster``.
 
-    ``x`` and ``y`` are integer columns, and none of the three columns may be null. ``points`` is read twice.
+    ``points`` has the non-null integer columns ``x`` and ``y``, and is read twice. A cell has the group's
+    columns, its number of ``points``, their ``min_x``, ``max_x``, ``min_y`` and ``max_y``, and the given
+    aggregates. A few points that are linked to nothing are returned too, as clusters of their own.
     """
-    offset_x, offset_y = F.pmod(x, F.lit(reach)), F.pmod(y, F.lit(reach))
-    placed = points.withColumn("_cell", _cell(F.col(group), F.col(x) - offset_x, F.col(y) - offset_y))
-    links = _linked_cells(placed.select("_cell", offset_x.alias("offset_x"), offset_y.alias("offset_y")), reach)
-    merged = connected_components(links).toDF("_cell", "_merged_into")
-    return placed.join(merged, "_cell", "left").select(*points.columns, F.coalesce("_merged_into", "_cell").alias("cluster"))
+    cell = [*group, "cell_x", "cell_y"]
+    placed = points.selectExpr("*", *(f"({axis} - pmod({axis}, {reach})) div {reach} AS cell_{axis}" for axis in "xy"))
+    bounds = [F.expr(f"{bound}({axis}) AS {bound}_{axis}") for axis in "xy" for bound in ("min", "max")]
+    cells = placed.groupBy(*cell).agg(
+        F.count("*").alias("points"), *bounds, *(value.alias(name) for name, value in aggregates.items())
+    )
+    cells = materialize(_without_loners(cells, group).withColumn("node", F.monotonically_increasing_id()))
+
+    pairs = materialize(_pairs_with_close_bounds(cells, cell, reach))
+    links = pairs.where("settled").select("source", "target")
+    links = links.union(_pairs_with_close_points(pairs.where("NOT settled"), placed, cell, reach))
+    merged = cells.join(connected_components(links), "node", "left")
+    return merged.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component", "cell_x", "cell_y")
 
 
-def _cell(group: Column, x: Column, y: Column) -> Column:
-    return F.struct(group.alias("group"), x.alias("x"), y.alias("y"))
+def _without_loners(cells: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Leave out the great majority: single points with nothing else in their own or an adjacent column.
+
+    Neighbours are sought within strips of columns, which splits a hot group. A cell on the edge of its strip
+    might have one on the other side, and stays.
+    """
+    column = F.col("cell_x")
+    strip_start = column - F.pmod(column, F.lit(_COLUMNS_PER_STRIP))
+    in_strip = Window.partitionBy(*group, strip_start).orderBy(column)
+    nearest = F.least(
+        column - F.coalesce(F.lag(column).over(in_strip), strip_start - 1),
+        F.coalesce(F.lead(column).over(in_strip), strip_start + _COLUMNS_PER_STRIP) - column,
+    )
+    return cells.withColumn("nearest", nearest).where("nearest <= 1 OR points > 1").drop("nearest")
 
 
-def _linked_cells(points: DataFrame, reach: int) -> DataFrame:
-    """The pairs of neighbouring cells that hold a linked pair of points.
+def _pairs_with_close_bounds(cells: DataFrame, cell: Sequence[str], reach: int) -> DataFrame:
+    """The neighbouring cells whose bounding boxes are within reach, each pair at the position of its far cell.
 
-    Along an axis on which the cells differ, a point of the far cell is within reach of one in the near cell
-    exactly if it lies no further into its own cell. Sweeping along the first axis with a running minimum of
-    the second tests both axes at once.
+    That has ``settled`` the link if the cells differ on one axis only, or if all corners of both boxes are points.
     """
+    box = F.expr("struct(min_x, max_x, min_y, max_y, min_x = max_x OR min_y = max_y AS thin)")
+    near = cells.select(*cell, F.col("node").alias("source"), box.alias("near")).selectExpr("*", _STEPS)
+    far = cells.select(*cell, F.col("node").alias("target"), box.alias("far"))
+    return (
+        join_null_safe(_stepped(near, "1"), far, cell)
+        .where(f"greatest(far.min_x - near.max_x, far.min_y - near.max_y, near.min_y - far.max_y) <= {reach}")
+        .withColumn("settled", F.expr("step_x * step_y = 0 OR (near.thin AND far.thin)"))
+        .drop("near", "far")
+    )
+
 
-    def stepped(cell: str, steps: Column | int) -> Column:
-        start = F.col(cell)
-        return _cell(start["group"], start["x"] + F.col("step_x") * steps, start["y"] + F.col("step_y") * steps)
+def _pairs_with_close_points(pairs: DataFrame, placed: DataFrame, cell: Sequence[str], reach: int) -> DataFrame:
+    """Those diagonal pairs of cells that hold a linked pair of points.
 
-    sides = points.selectExpr("*", _STEPS).selectExpr("*", "explode(array(false, true)) AS far")
-    sweep = Window.partitionBy("source", "step_x", "step_y").orderBy("first_axis")
+    On each axis, a point of the far cell is within reach of one in the near cell exactly if it lies no further
+    into its own cell. Sweeping along x with a running minimum of y tests both axes at once.
+    """
+    ends = _stepped(pairs.selectExpr("*", "explode(array(false, true)) AS is_far"), "IF(is_far, 0, -1)")
+    depth = f"pmod(y, {reach}) * step_y"
+    sweep = Window.partitionBy("source", "target").orderBy("along")
     return (
-        sides.withColumn("source", stepped("_cell", F.col("far").cast("long") * -reach))
-        .groupBy("source", "step_x", "step_y", F.expr("offset_x * step_x AS first_axis"))
+        join_null_safe(placed.select(*cell, "x", "y"), ends, cell)
+        .groupBy("source", "target", F.pmod("x", F.lit(reach)).alias("along"))
         .agg(
-            F.expr("min(offset_y * step_y) FILTER (WHERE far) AS far_least"),
-            F.expr("max(offset_y * step_y) FILTER (WHERE NOT far) AS near_greatest"),
+            F.expr(f"min({depth}) FILTER (WHERE is_far) AS far_least"),
+            F.expr(f"max({depth}) FILTER (WHERE NOT is_far) AS near_greatest"),
         )
         .withColumn("linked", F.min("far_least").over(sweep) <= F.col("near_greatest"))
         .where("linked")
-        .select("source", stepped("source", reach).alias("target"))
+        .select("source", "target")
+        .distinct()
     )
+
+
+def _stepped(cells: DataFrame, steps: str) -> DataFrame:
+    return cells.withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + step_{axis} * {steps}") for axis in "xy"})

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.operators.keyed import join_null_safe
+
 RankOfCount = Callable[[Column], Column]
 
 # A bin spans about 1.6% of its values' magnitude.
@@ -24,7 +26,7 @@ def nearest_rank(percent: int) -> RankOfCount:
 def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankOfCount]) -> DataFrame:
     """One row per group: ``value_count``, and under each name in ``ranks`` the value at that rank.
 
-    Ranks count from 1 in ascending order. Keys must not be null, and values must be finite.
+    Ranks count from 1 in ascending order. Values must be finite.
     """
     counted = (
         rows.groupBy(*keys, value)
@@ -48,11 +50,12 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
 
     wanted_bins = bins.where(F.array_max(F.array(*(covers(rank, "_before_bin", "_size") for rank in ranks.values()))))
     in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
+    at_rank = {name: F.when(covers(rank, "_before", "_copies"), F.col(value)) for name, rank in ranks.items()}
     return (
-        counted.join(wanted_bins, [*keys, "_bin"])
+        join_null_safe(counted, wanted_bins, [*keys, "_bin"])
         .withColumn("_before", F.col("_before_bin") + F.sum("_copies").over(in_bin) - F.col("_copies"))
         .groupBy(*keys, "value_count")
-        .agg(*(F.max(F.when(covers(rank, "_before", "_copies"), F.col(value))).alias(name) for name, rank in ranks.items()))
+        .agg(*(F.max(candidate).alias(name) for name, candidate in at_rank.items()))
     )
 
 

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.operators.columns import union_by_name, with_costly_columns
+
 REASONS = "rejection_reasons"
 
 
@@ -25,16 +27,22 @@ def _conditions(rules: Sequence[Rule]) -> dict[str, Column]:
     return conditions
 
 
+def _any_fires(conditions: Mapping[str, Column]) -> Column:
+    return reduce(or_, conditions.values(), F.lit(False)).eqNullSafe(True)
+
+
 def tag(rows: DataFrame, rules: Sequence[Rule], into: str = REASONS) -> DataFrame:
     """Add the array of all rules that fire, in the order given. No row is dropped."""
-    names = [F.when(condition, name).otherwise("") for name, condition in _conditions(rules).items()]
-    # array_compact would take the whole projection out of code generation; array_remove does not.
-    return rows.withColumn(into, F.array_remove(F.array(*names or [F.lit("")]), ""))
+    conditions = _conditions(rules)
+    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+    # Most rows break no rule, and share one constant instead of building an array each.
+    tags = F.when(_any_fires(conditions), F.split(names, ",")).otherwise(F.expr("array()"))
+    return with_costly_columns(rows, {into: tags})
 
 
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows on which no rule fires, without the cost of building their tags."""
-    return rows.where(~reduce(or_, _conditions(rules).values(), F.lit(False)).eqNullSafe(True))
+    return rows.where(~_any_fires(_conditions(rules)))
 
 
 def is_rejected() -> Column:
@@ -76,16 +84,14 @@ def reason_counts(tagged: DataFrame) -> DataFrame:
 
 def reconciled_reason_counts(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Reason counts of several tagged inputs beside each input's totals, from one pass over each."""
-    sets = reduce(
-        DataFrame.unionByName,
-        (reason_sets(tagged).withColumn("source_table", F.lit(name)) for name, tagged in inputs.items()),
-    )
+    sets = [reason_sets(tagged).withColumn("source_table", F.lit(name)) for name, tagged in inputs.items()]
     source = Window.partitionBy("source_table")
     raw_rows = F.sum("row_count").over(source)
     rejected_rows = F.sum(F.when(is_rejected(), F.col("row_count"))).over(source)
     totals = {"raw_rows": raw_rows, "accepted_rows": raw_rows - rejected_rows, "rejected_rows": rejected_rows}
     return (
-        sets.withColumns(totals)
+        union_by_name(*sets)
+        .withColumns(totals)
         .withColumn("reason", F.explode(REASONS))
         .groupBy("source_table", "reason")
         .agg(F.sum("row_count").alias("flagged_rows"), *(F.max(name).alias(name) for name in totals))

@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.functions import clock
 from rainfare.policy import TripPolicy
 from rainfare.sinks.datasets import Dataset
-from rainfare.sinks.workspace import materialize
 from rainfare.sources.weather_exports import parse_exports
 from rainfare.trips.validation import RAW_TIMES
 from rainfare.weather.enrichment import accept_and_enrich
@@ -26,12 +24,10 @@ class EnrichedTripTable:
         This is both the first load and a backfill, and repeating it gives the same table. Overlapping
         downloads of the series are resolved, and its gaps give unknown weather instead of stopping the job.
         """
-        zone = policy.period.time_zone
-        lines = accepted_weather(parse_exports(exports.where(F.col("series") == series)), zone)
-        enriched = accept_and_enrich(trips, materialize(resolve_conflicts(lines)), policy).drop(*RAW_TIMES)
-        self.dataset.replace_partitions(
-            enriched.withColumns({"series": F.lit(series), "pickup_date": clock.local_date("pickup_time", zone)})
-        )
+        lines = accepted_weather(parse_exports(exports.where(F.col("series") == series)), policy.period)
+        enriched = accept_and_enrich(trips, resolve_conflicts(lines), policy, checked=True).drop(*RAW_TIMES)
+        pickup_date = policy.period.clock.date("pickup_time")
+        self.dataset.replace_partitions(enriched.withColumns({"series": F.lit(series), "pickup_date": pickup_date}))
 
     def daily_summary(self) -> DataFrame:
         """Stored trips and their mean amount per date and weather category, with the series in use."""

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.fleet.trips import RECORD_COLUMNS, is_trip_record, latest_records
+from rainfare.fleet.trips import LATEST_RECORD, RECORD_COLUMNS, is_trip_record, judge_records, latest_records
 from rainfare.operators.keyed import having_keys, lowest
 from rainfare.policy import DEFAULT_LIMITS, Limits
 from rainfare.sinks.tables import KeyedTable
@@ -14,9 +14,9 @@ from rainfare.sinks.tables import KeyedTable
 class CurrentTrips:
     """One row per trip, from its latest record, with the reasons against it if it is invalid.
 
-    A ledger keeps the first delivery of every event, with content only for trip records. A batch recomputes
-    just the trips whose ledger entries it changed. The table therefore ends the same however the log is cut,
-    in whatever order the pieces come, and however often one of them is applied.
+    A ledger keeps the first delivery of every event, with content only for trip records, and a batch merges
+    just the records that are new to it. The table ends the same however the log is cut, in whatever order the
+    pieces come, and however often one of them is applied.
     """
 
     def __init__(
@@ -34,9 +34,20 @@ class CurrentTrips:
     def apply(self, deliveries: DataFrame, batch: int | None = None) -> None:
         """Merge a piece of the log as the next batch. After a stop, apply the same piece again."""
         batch = self.table.next_batch() if batch is None else batch
-        content = [F.when(is_trip_record(), F.col(name)).alias(name) for name in RECORD_COLUMNS]
-        self.ledger.merge(deliveries.select("event_id", "delivery_id", *content), batch, [lowest("delivery_id")])
-
-        touched = self.ledger.changed_in(batch).where(is_trip_record())
-        trips = latest_records(having_keys(self.ledger.read(), touched, ["trip_id"]), self._limits)
+        record = F.when(is_trip_record(), F.struct(*RECORD_COLUMNS)).alias("record")
+        self.ledger.merge(deliveries.select("event_id", "delivery_id", record), batch, [lowest("delivery_id")])
+        if self.ledger.replaced_any(batch):
+            self._recompute(batch)
+        else:
+            arrived = judge_records(_records(self.ledger.stored_in(batch)), self._limits)
+            self.table.merge(self._enrich(arrived), batch, LATEST_RECORD)
+
+    def _recompute(self, batch: int) -> None:
+        """An event's first delivery came after a copy, whose record may have to be taken back from its trip."""
+        touched = _records(self.ledger.changed_in(batch))
+        trips = latest_records(having_keys(_records(self.ledger.read()), touched, ["trip_id"]), self._limits)
         self.table.upsert(self._enrich(trips), batch, removing=touched)
+
+
+def _records(ledger_entries: DataFrame) -> DataFrame:
+    return ledger_entries.where("record IS NOT NULL").select("event_id", "record.*")

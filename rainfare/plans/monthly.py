@@ -6,23 +6,22 @@ the quarantine, and a second, of five columns, feeds all summaries.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.demand.summaries import coverage_percent
-from rainfare.functions import clock
-from rainfare.functions.numeric import sum_or_zero
+from rainfare.demand.summaries import COVERAGE_PERCENT
 from rainfare.operators import rules
+from rainfare.operators.columns import union_by_name
 from rainfare.plans.quarantine import REJECTED_TRIPS, REJECTED_WEATHER, quarantine
-from rainfare.policy import DEFAULT_POLICY, TripPolicy
+from rainfare.policy import DEFAULT_POLICY, Period, TripPolicy
+from rainfare.session import run_together
 from rainfare.sinks.datasets import Dataset
-from rainfare.sinks.workspace import cached
+from rainfare.sinks.workspace import cached, materialize
 from rainfare.sources.weather_exports import read_weather
 from rainfare.trips.validation import OUT_OF_PERIOD, validate_trips
 from rainfare.weather.enrichment import accept_and_enrich
-from rainfare.weather.series import require_coverage
+from rainfare.weather.gates import require_usable_series
 from rainfare.weather.validation import validate_weather
 
 
@@ -44,70 +43,76 @@ def run_month(
     accepted weather, a gap in the period's hours or a repeated hour. Whatever happens, the run releases what
     it cached and leaves the session open.
     """
-    zone = policy.period.time_zone
-    trips = spark.read.parquet(trips_path)
-    with cached(validate_weather(read_weather(spark, weather_path), zone)) as lines:
-        require_coverage(rules.accepted(lines), policy.period)
-        enriched = accept_and_enrich(trips, rules.accepted(lines), policy)
-
-        rejected_trips = quarantine(validate_trips(trips, policy), output_dir, REJECTED_TRIPS)
-        rejected_weather = quarantine(lines, output_dir, REJECTED_WEATHER)
+    with cached(validate_weather(read_weather(spark, weather_path), policy.period)) as lines:
+        observations = rules.accepted(lines)
+        require_usable_series(observations, policy.period)
+        trips = spark.read.parquet(trips_path)
+        validated = validate_trips(trips, policy)
+
+        rejected_trips, rejected_weather, totals = run_together(
+            spark,
+            lambda: quarantine(validated, output_dir, REJECTED_TRIPS),
+            lambda: quarantine(lines, output_dir, REJECTED_WEATHER),
+            lambda: _trip_totals(accept_and_enrich(trips, observations, policy, checked=True), policy.period),
+        )
+        figures = union_by_name(
+            _counts(trips, rejected_trips, lines, totals),
+            _reasons("trip_reasons", rejected_trips),
+            _reasons("weather_reasons", rejected_weather),
+            _weather_figures(totals),
+            _hourly_figures(totals),
+        )
         report = Dataset(spark, output_dir, "report")
-        with cached(_trip_totals(enriched, zone)) as totals:
-            sections = [
-                _counts(trips, rejected_trips, lines, totals),
-                _reasons("trip_reasons", rejected_trips),
-                _reasons("weather_reasons", rejected_weather),
-                _weather_figures(totals),
-                _hourly_figures(totals),
-            ]
-            report.replace(reduce(DataFrame.union, sections).toDF("section", "item", "figure").hint("rebalance"))
+        report.replace(figures.hint("rebalance").sortWithinPartitions("section", "item"))
     return MonthlyOutputs(report.read(), rejected_trips, rejected_weather)
 
 
-def _trip_totals(enriched: DataFrame, zone: str) -> DataFrame:
+def _trip_totals(enriched: DataFrame, period: Period) -> DataFrame:
     """Sums per weather category and hour of day: at most 72 rows, from which every trip figure follows."""
-    hour = F.hour(clock.to_wall_clock("pickup_time", zone))
-    return enriched.groupBy("weather_category", hour.alias("hour")).agg(
-        F.count("*").alias("trips"),
-        F.count_if(F.isnull("temperature_2m")).alias("unmatched"),
-        F.sum("total_amount").alias("amount"),
-        F.sum("trip_distance").alias("miles"),
+    return materialize(
+        enriched.groupBy("weather_category", period.clock.hour_of_day("pickup_time").alias("hour")).agg(
+            F.count("*").alias("trips"),
+            F.count_if(F.isnull("temperature_2m")).alias("unmatched"),
+            F.sum("total_amount").alias("amount"),
+            F.sum("trip_distance").alias("miles"),
+        )
     )
 
 
 def _counts(trips: DataFrame, rejected_trips: DataFrame, lines: DataFrame, totals: DataFrame) -> DataFrame:
+    """Accepted trips follow from the source and the stored quarantine, and enriched ones from the join.
+
+    That the two agree therefore shows that no trip was lost or multiplied on either way.
+    """
     out_of_period = F.count_if(F.array_contains(rules.REASONS, OUT_OF_PERIOD))
-    tallies = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [
-            trips.agg(F.count("*").alias("raw_trips")),
-            rejected_trips.agg(F.count("*").alias("rejected_trips"), out_of_period.alias("out_of_period_trips")),
-            lines.agg(F.count("*").alias("raw_weather"), F.count_if(rules.is_rejected()).alias("rejected_weather")),
-            totals.selectExpr("trips AS enriched_trips", "unmatched AS unmatched_trips"),
-        ],
+    tallies = union_by_name(
+        trips.agg(F.count("*").alias("raw_trips")),
+        rejected_trips.agg(F.count("*").alias("rejected_trips"), out_of_period.alias("out_of_period_trips")),
+        lines.agg(F.count("*").alias("raw_weather"), F.count_if(rules.is_rejected()).alias("rejected_weather")),
+        totals.selectExpr("trips AS enriched_trips", "unmatched AS unmatched_trips"),
     )
     counts = (
-        tallies.agg(*(sum_or_zero(name).alias(name) for name in tallies.columns))
-        .selectExpr("*", "raw_trips - rejected_trips AS accepted_trips", "raw_weather - rejected_weather AS accepted_weather")
-        .withColumn("coverage_percent", F.round(coverage_percent(), 4))
+        tallies.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in tallies.columns))
+        .withColumn("accepted_trips", F.expr("raw_trips - rejected_trips"))
+        .withColumn("accepted_weather", F.expr("raw_weather - rejected_weather"))
+        .withColumn("coverage_percent", F.round(F.expr(COVERAGE_PERCENT), 4))
     )
     return counts.unpivot(F.lit("counts").alias("section"), counts.columns, "item", "figure")
 
 
 def _reasons(section: str, rejected: DataFrame) -> DataFrame:
-    return rules.reason_counts(rejected).select(F.lit(section), "reason", "flagged_rows")
+    return rules.reason_counts(rejected).toDF("item", "figure").withColumn("section", F.lit(section))
 
 
 def _weather_figures(totals: DataFrame) -> DataFrame:
-    summary = totals.groupBy("weather_category").agg(
+    summary = totals.groupBy(F.col("weather_category").alias("item")).agg(
         F.sum("trips").alias("trip_count"),
         F.expr("round(sum(amount) / sum(trips), 2) AS average_total_amount"),
         F.expr("round(sum(miles) / sum(trips), 2) AS average_trip_distance"),
     )
-    return summary.unpivot("weather_category", None, "section", "figure").select("section", "weather_category", "figure")
+    return summary.unpivot("item", None, "section", "figure")
 
 
 def _hourly_figures(totals: DataFrame) -> DataFrame:
-    hours = totals.groupBy("hour").agg(F.sum("trips").alias("trips"))
-    return hours.select(F.lit("hourly_trips"), F.format_string("%02d", "hour"), "trips")
+    hours = totals.groupBy(F.format_string("%02d", "hour").alias("item")).agg(F.sum("trips").alias("figure"))
+    return hours.withColumn("section", F.lit("hourly_trips"))

@@ -19,10 +19,11 @@ from rainfare.plans.receipt_store import ReceiptStore
 from rainfare.policy import DEFAULT_POLICY, RELAXED_LIMITS, Period, TripPolicy
 from rainfare.sinks.datasets import Dataset
 from rainfare.sinks.workspace import materialize, working_folder
-from rainfare.sources.catalog import read_table, table_path
-from rainfare.sources.weather_exports import parse_exports, read_packed_exports, unpack_exports
+from rainfare.sources.catalog import read_table, read_texts, table_path
+from rainfare.sources.weather_exports import parse_exports, unpack_exports
 from rainfare.trips.validation import RAW_TIMES, validate_trips
-from rainfare.weather.series import MEASURES, PASS
+from rainfare.weather.gates import PASS
+from rainfare.weather.series import MEASURES
 from rainfare.weather.validation import validate_weather
 
 
@@ -60,7 +61,7 @@ def monthly_run_stop_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per rejection reason in each input, beside its raw, accepted and rejected totals."""
     inputs = {table: validate_trips(read_table(spark, data_dir, table)) for table in ("taxi_trips", "trip_uploads")}
-    inputs["weather_files"] = validate_weather(parse_exports(read_packed_exports(spark, data_dir)))
+    inputs["weather_files"] = validate_weather(parse_exports(read_texts(spark, data_dir, "weather_files")))
     return rules.reconciled_reason_counts(inputs)
 
 
@@ -84,7 +85,7 @@ def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected weather lines of all series, written to a quarantine and read back."""
-    validated = validate_weather(parse_exports(read_packed_exports(spark, data_dir)))
+    validated = validate_weather(parse_exports(read_texts(spark, data_dir, "weather_files")))
     return quarantine(validated, working_folder(spark, "quarantine"), REJECTED_WEATHER).select(
         "file_name",
         "line_number",

@@ -8,9 +8,15 @@ import re
 from contextlib import suppress
 from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime, time, timedelta
+from functools import cached_property
 from numbers import Real
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from rainfare.functions.clock import LocalClock
+
 NEW_YORK = "America/New_York"
 
 
@@ -45,6 +51,16 @@ class Period:
         """Elapsed hours, so a day with a clock change has 23 or 25."""
         return math.ceil((self.end - self.start) / timedelta(hours=1))
 
+    @cached_property
+    def clock(self) -> LocalClock:
+        """The clock of the period's zone. It converts times outside the period too, only more slowly."""
+        return LocalClock.around(self.time_zone, self.start, self.end)
+
+    def contains(self, column: str) -> Column:
+        """Whether a column's instant lies in the period; null if it is null."""
+        start, end = (f"timestamp_seconds({bound.timestamp():.0f})" for bound in (self.start, self.end))
+        return F.expr(f"`{column}` >= {start} AND `{column}` < {end}")
+
     def _midnight(self, day: str) -> datetime:
         return datetime.combine(date.fromisoformat(day), time(), ZoneInfo(self.time_zone)).astimezone(UTC)
 

@@ -1,9 +1,12 @@
 """Session helpers. The library works in any session; its results depend on none of these settings."""
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -42,3 +45,13 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Submit independent Spark actions at once, so that none leaves the cluster idle, and return their results.
+
+    A failure is raised once all actions have ended. They inherit the caller's job group and are cancelled with it.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

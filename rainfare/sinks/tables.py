@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.keyed import best_per_key, having_keys, lacking_keys
 from rainfare.sinks import folders
 from rainfare.sinks.datasets import Dataset
 
 BATCH = "batch"
 
+# Of a key's changes the newest counts, and within a batch a stored row beats a removal.
+_VERSION = (BATCH, "_present")
+
 
 class BatchTable:
     """A table to which batches of rows are appended."""
@@ -39,13 +43,12 @@ class BatchTable:
         """The number after the newest finished batch."""
         return max(self.batches(), default=-1) + 1
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store a new batch, or the newest one again, and return its rows as stored."""
+    def write(self, rows: DataFrame, batch: int) -> None:
+        """Store a new batch, or the newest one again."""
         if batch < self.next_batch() - 1:
             raise ValueError(f"{self.path} already holds batches after {batch}")
         self._batch(batch).replace(rows)
         self._schema = StructType([*rows.schema, StructField(BATCH, LongType())])
-        return self.read([batch])
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
@@ -93,30 +96,35 @@ class KeyedTable:
         if not recent:
             return self._snapshots.read(snapshot)
         changes = self._changes.read_numbered(recent)
-        newest = changes if len(recent) == 1 else best_per_key(changes, self.keys, [BATCH, "_present"])
-        current = newest.where("_present").drop(BATCH, "_present")
+        current = _present(changes if len(recent) == 1 else best_per_key(changes, self.keys, _VERSION))
         if not snapshot:
             return current
         return current.unionByName(lacking_keys(self._snapshots.read(snapshot), changes, self.keys))
 
+    def lookup(self, wanted: DataFrame, before: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+        """The part of ``read`` whose keys, or whose key columns ``by``, occur in ``wanted``."""
+        return _present(best_per_key(having_keys(self._versions(before), wanted, by or self.keys), self.keys, _VERSION))
+
+    def stored_in(self, batch: int) -> DataFrame:
+        """The rows that a batch stored."""
+        return _present(self._changes.read([batch]))
+
     def changed_in(self, batch: int) -> DataFrame:
         """The rows that a batch stored, together with those that it replaced or removed."""
-        changes = self._changes.read([batch])
-        stored = changes.where("_present").drop("_present")
         if not self.has_batches(before=batch):
-            return stored
-        return stored.unionByName(having_keys(self.read(before=batch), changes, self.keys))
+            return self.stored_in(batch)
+        return self.stored_in(batch).unionByName(self.lookup(self._changes.read([batch]), before=batch))
+
+    def replaced_any(self, batch: int) -> bool:
+        """Whether the ``merge`` of this batch replaced a stored row, rather than only adding new keys."""
+        return self.has_batches(before=batch) and not self._changes.read([batch]).where("_replaces").isEmpty()
 
     def upsert(self, rows: DataFrame, batch: int, removing: DataFrame | None = None) -> None:
         """Store ``rows``, which hold each key once. Keys in ``removing`` that get no new row disappear."""
-        _, recent = self._parts(before=batch)
-        if len(recent) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch), recent[-1])
-        changes = rows.withColumn("_present", F.lit(True))
+        changes = rows.selectExpr("*", "true AS _present", "boolean(NULL) AS _replaces")
         if removing is not None:
-            removals = removing.select(*self.keys, F.lit(False).alias("_present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._changes.write(changes, batch)
+            changes = union_by_name(changes, removing.select(*self.keys, F.lit(False).alias("_present")))
+        self._write(changes, batch)
 
     def merge(self, rows: DataFrame, batch: int, precedence: Sequence[Column | str]) -> None:
         """Upsert each key's best row, unless the stored one has the same or a greater precedence.
@@ -126,15 +134,35 @@ class KeyedTable:
         if not self.has_batches(before=batch):
             self.upsert(best_per_key(rows, self.keys, precedence), batch)
             return
-        rank = F.struct(*precedence).alias("_rank")
-        stored = having_keys(self.read(before=batch), rows, self.keys)
-        contenders = rows.select("*", rank, F.lit(False).alias("_stored")).unionByName(
-            stored.select(*self.keys, rank, F.lit(True).alias("_stored")), allowMissingColumns=True
+        rank = F.struct(*precedence)
+        rivals = having_keys(self._versions(batch), rows, self.keys).select(
+            *self.keys, F.struct(*_VERSION, F.when(F.col("_present"), rank).alias("rank")).alias("_rival")
         )
-        winners = best_per_key(contenders, self.keys, ["_rank", "_stored"])
-        self.upsert(winners.where("NOT _stored").drop("_rank", "_stored"), batch)
+        contenders = union_by_name(rows.withColumn("_rank", rank), rivals)
+        best = best_per_key(contenders, self.keys, ["_rank"], _rival=F.max("_rival"))
+        winners = best.where("_rival.rank IS NULL OR _rank > _rival.rank")
+        marks = [F.lit(True).alias("_present"), F.isnotnull("_rival.rank").alias("_replaces")]
+        self._write(winners.select(*rows.columns, *marks), batch)
+
+    def _write(self, changes: DataFrame, batch: int) -> None:
+        _, recent = self._parts(before=batch)
+        if len(recent) >= self._snapshot_every:
+            self._snapshots.write(self.read(before=batch), recent[-1])
+        self._changes.write(changes, batch)
+
+    def _versions(self, before: int | None) -> DataFrame:
+        """The rows of the latest snapshot and all changes since, so that a key may occur several times."""
+        snapshot, recent = self._parts(before)
+        parts = [self._changes.read_numbered(recent)] if recent or not snapshot else []
+        if snapshot:
+            parts.append(self._snapshots.read_numbered(snapshot).withColumn("_present", F.lit(True)))
+        return union_by_name(*parts)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot (in a list of at most one) and the batches of changes after it."""
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
+
+
+def _present(changes: DataFrame) -> DataFrame:
+    return changes.where("_present").drop(BATCH, "_present", "_replaces")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainfare.sinks import folders
+
 SCHEMAS = {
     "taxi_trips": """
         vendor_id bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz,
@@ -37,6 +39,9 @@ SCHEMAS = {
 # Trip files come from outside and differ in time types and optional columns, so they describe themselves.
 _READ_AS_STORED = {"taxi_trips", "trip_uploads"}
 
+# Spark gives a scan task at least this much, which for compressed text is a million lines or messages.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps a table."""
@@ -47,3 +52,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A lazy scan of one input table."""
     reader = spark.read if table in _READ_AS_STORED else spark.read.schema(SCHEMAS[table])
     return reader.parquet(table_path(data_dir, table))
+
+
+def read_texts(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of texts that are costly to parse, spread by its key if it is too small for Spark to split it."""
+    texts, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    if folders.size_in_bytes(spark, table_path(data_dir, table)) < cores * _SMALLEST_SPLIT_BYTES:
+        return texts.repartition(cores, texts.columns[0])
+    return texts

@@ -51,8 +51,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             "currency": F.when(version == 2, js.as_string(js.field(fare, "currency"))),
         }
     )
-    usable = F.col("status") == OK
-    return judged.select(*messages.columns, "status", *(F.when(usable, F.col(name)).alias(name) for name in DECODED_COLUMNS))
+    decoded = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in DECODED_COLUMNS]
+    return judged.select(*messages.columns, "status", *decoded)
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from rainfare.operators.columns import with_costly_columns
 from rainfare.operators.gates import GateError
 from rainfare.session import scoped_settings
-from rainfare.sinks import folders
-from rainfare.sources.catalog import read_table, table_path
 
 # The export format: the exact header with its units, and the fields of line 2 and of an observation line.
 HEADER = "time,temperature_2m (°C),weather_code (wmo code),precipitation (mm)"
@@ -23,36 +21,35 @@ METADATA_FIELDS = (
 )
 OBSERVATION_FIELDS = "raw_time string, temperature_2m double, weather_code int, precipitation double"
 
+BAD_HEADER = "bad_header"
+
 # Spark's CSV parser fails the task on a line of more than 20,480 fields. Fields that far out change
 # neither the values nor the verdict of a line, whose raw text is kept whole in any case.
 _PARSER_FIELD_LIMIT = 20_000
 
-# Spark gives a scan task at least this much, which for packed text is about a million lines.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-
+# Spark cannot choose the names of the files that it writes, so an unpacked export's folder carries its name.
 _UNPACKED_NAME = "export"
 
 
-def read_packed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``weather_files`` table, spread over the cores if it is too small for Spark to split it."""
-    exports = read_table(spark, data_dir, "weather_files")
-    cores = spark.sparkContext.defaultParallelism
-    if folders.size_in_bytes(spark, table_path(data_dir, "weather_files")) < cores * _SMALLEST_SPLIT_BYTES:
-        return exports.repartition(cores, "file_name")
-    return exports
-
-
-def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export as a text file of its own into a new folder, for ``read_export_folder``.
+def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
+    """The typed lines of the exports at a file, folder or glob path.
 
-    The writer ends a file with a line ending. CRLF is the one that cannot change the file's last line.
+    A strict read raises ``GateError`` if any file fails the header check. Otherwise such files are left out.
     """
-    named = exports.select("file_text", F.url_encode("file_name").alias(_UNPACKED_NAME))
-    named.write.partitionBy(_UNPACKED_NAME).text(folder, compression="none", lineSep="\r\n")
+    exports = read_export_folder(spark, path)
+    if strict:
+        audit = audit_headers(exports)
+        passed, example = audit.selectExpr("count_if(passes)", "min(IF(passes, NULL, file_name))").first()
+        # Spark reads no row from a file of zero bytes, so failures are counted against the listing.
+        if failed := len(exports.inputFiles()) - passed:
+            culprits = f"{failed} weather file(s), such as {example or 'an empty one'},"
+            raise GateError(BAD_HEADER, f"{culprits} lack the single header {HEADER!r}")
+    return parse_exports(exports)
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 exports at a file, folder or glob path. Spark skips files of zero bytes."""
+    """The UTF-8 exports at a file, folder or glob path, each as one row."""
+    # By default Spark would take a folder called 007 for a number, and start one listing task per folder.
     listing = {
         "spark.sql.sources.partitionColumnTypeInference.enabled": False,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
@@ -66,22 +63,13 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("file_text"))
 
 
-def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """The typed lines of the exports at ``path``.
+def unpack_exports(exports: DataFrame, folder: str) -> None:
+    """Write each export as a text file of its own into a new folder, for ``read_export_folder``.
 
-    A strict read raises ``GateError`` if any file fails the header check. Otherwise such files are left out.
+    The writer ends a file with a line ending. CRLF is the one that cannot change the file's last line.
     """
-    exports = read_export_folder(spark, path)
-    if strict:
-        audit = audit_headers(exports)
-        passed, example = audit.agg(F.count_if("passes"), F.min(F.when(~audit.passes, audit.file_name))).first()
-        failed = len(exports.inputFiles()) - passed
-        if failed:
-            raise GateError(
-                "bad_header",
-                f"{failed} weather file(s), such as {example or 'an empty one'}, lack the single header {HEADER!r}",
-            )
-    return parse_exports(exports)
+    named = exports.select("file_text", F.url_encode("file_name").alias(_UNPACKED_NAME))
+    named.write.partitionBy(_UNPACKED_NAME).text(folder, compression="none", lineSep="\r\n")
 
 
 def audit_headers(exports: DataFrame) -> DataFrame:
@@ -91,7 +79,7 @@ def audit_headers(exports: DataFrame) -> DataFrame:
 
 def export_metadata(exports: DataFrame) -> DataFrame:
     """Replace each export's text with the fields of its second line. An unreadable field is null."""
-    return exports.withColumn("_fields", _metadata()).select("*", "_fields.*").drop("_fields", "file_text")
+    return exports.select("*", F.inline(F.array(_metadata()))).drop("file_text")
 
 
 def parse_exports(exports: DataFrame) -> DataFrame:
@@ -101,35 +89,38 @@ def parse_exports(exports: DataFrame) -> DataFrame:
     and its readable fields. Only empty and space-only lines are skipped.
     """
     kept = [name for name in exports.columns if name != "file_text"]
+    offset = _metadata()["utc_offset_seconds"].alias("utc_offset_seconds")
     lines = (
         _split_and_audit(exports)
         .where("passes")
-        .select(*kept, "header_line", "_lines", _metadata()["utc_offset_seconds"].alias("utc_offset_seconds"))
-        .select(*kept, "header_line", "utc_offset_seconds", F.posexplode("_lines").alias("_index", "raw_weather_row"))
+        .select(*kept, "header_line", "_lines", offset)
+        .selectExpr("* EXCEPT (_lines)", "posexplode(_lines) AS (_index, raw_weather_row)")
         .where("_index >= header_line AND trim(raw_weather_row) != ''")
     )
     fields = _csv_fields(F.col("raw_weather_row"), f"{OBSERVATION_FIELDS}, _unparsed string")
-    return (
-        lines.withColumn("_fields", fields)
-        .select(*kept, (F.col("_index") + 1).alias("line_number"), "raw_weather_row", "utc_offset_seconds", "_fields.*")
-        .withColumn("malformed", F.isnotnull("_unparsed"))
-        .drop("_unparsed")
+    typed = with_costly_columns(lines, {"_fields": fields}).select(
+        *kept,
+        F.expr("_index + 1 AS line_number"),
+        "raw_weather_row",
+        "utc_offset_seconds",
+        "_fields.*",
+        F.expr("_fields._unparsed IS NOT NULL AS malformed"),
     )
+    return typed.drop("_unparsed")
 
 
 def _split_and_audit(exports: DataFrame) -> DataFrame:
-    split = with_costly_columns(exports, {"_lines": F.split("file_text", r"\r?\n")})
-    return split.withColumns(
-        {
-            "header_line": F.nullif(F.array_position("_lines", HEADER).cast("int"), F.lit(0)),
-            "time_line_count": F.size(F.filter("_lines", lambda line: line.startswith(HEADER_START))),
-        }
-    ).withColumn("passes", F.expr("header_line IS NOT NULL AND time_line_count = 1"))
+    lines = F.expr(r"split(replace(file_text, '\r\n', '\n'), '\n')")
+    audit = {
+        "header_line": F.nullifzero(F.array_position("_lines", HEADER).cast("int")),
+        "time_line_count": F.size(F.filter("_lines", lambda line: line.startswith(HEADER_START))),
+    }
+    audited = with_costly_columns(exports, {"_lines": lines}).withColumns(audit)
+    return audited.withColumn("passes", F.expr("header_line IS NOT NULL AND time_line_count = 1"))
 
 
 def _metadata() -> Column:
-    second_line = F.get(F.split("file_text", r"\r?\n", 3), 1)
-    return _csv_fields(second_line, METADATA_FIELDS)
+    return _csv_fields(F.expr(r"get(split(file_text, '\r?\n', 3), 1)"), METADATA_FIELDS)
 
 
 def _csv_fields(line: Column, schema: str) -> Column:

@@ -9,7 +9,6 @@ from rainfare.functions import clock
 from rainfare.functions.geo import is_fix
 from rainfare.operators.keyed import best_per_key, having_keys, lowest
 from rainfare.sinks.tables import BatchTable, KeyedTable
-from rainfare.sinks.workspace import cached
 from rainfare.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 10 * clock.MINUTE
@@ -58,9 +57,9 @@ class VehicleState(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A position stamped after its own arrival has a wrong clock, and would block all honest ones.
-        positions = stream.where(of_type("position") & is_fix() & F.expr("event_time <= ingested_at")).select(
-            "vehicle_id", "event_id", "event_time", "city", "zone_id", "latitude", "longitude", "available", "delivery_id"
-        )
+        trusted = stream.where(of_type("position") & is_fix() & F.expr("event_time <= ingested_at"))
+        whereabouts = ["city", "zone_id", "latitude", "longitude", "available"]
+        positions = trusted.select("vehicle_id", "event_id", "event_time", *whereabouts, "delivery_id")
         latest = best_per_key(positions, self.vehicles.keys, ["event_time", "event_id", lowest("delivery_id")])
         return latest.drop("delivery_id")
 
@@ -75,8 +74,9 @@ class VehicleState(StreamJob):
 class VehicleShifts(StreamJob):
     """Group each vehicle's events into shifts. A late event joins its shift, and may merge two.
 
-    Spark's session windows need a watermark and cannot count distinct values. Here a batch joins its own
-    spans with the stored shifts of the same vehicles, and recounts only the shifts that it reached.
+    Spark's session windows need a watermark and cannot count distinct values. Here a batch joins its own spans
+    with the stored shifts of the same vehicles, and never reads earlier events. Distinct counts cannot be added
+    up across batches, so they are taken when the shifts are read.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -84,17 +84,21 @@ class VehicleShifts(StreamJob):
         self.activity = BatchTable(spark, output_dir, "shift_activity")
         self.shifts = KeyedTable(spark, output_dir, "shifts", ["vehicle_id", "shift_start"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return shifts.shift_activity(stream)
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.activity.write(shifts.shift_activity(rows), batch)
+        self.activity.write(rows, batch)
+        arrived = self.activity.read([batch])
         spans = shifts.slot_spans(arrived).withColumn("is_new", F.lit(True))
         if self.shifts.has_batches(before=batch):
-            known = having_keys(self.shifts.read(before=batch), arrived, ["vehicle_id"])
+            known = self.shifts.lookup(arrived, before=batch, by=["vehicle_id"])
             spans = spans.union(known.select(*shifts.SHIFT, F.lit(False)))
         reached = F.bool_or("is_new").over(Window.partitionBy(*self.shifts.keys))
-        with cached(shifts.join_spans(spans).withColumn("reached", reached).where("reached")) as changed:
-            absorbed = changed.where("NOT is_new").selectExpr("vehicle_id", "span_start AS shift_start")
-            self.shifts.upsert(shifts.count_shift_activity(changed, self.activity.read()), batch, removing=absorbed)
+        changed = shifts.join_spans(spans).withColumn("reached", reached).where("reached")
+        absorbed = changed.where("NOT is_new").selectExpr("vehicle_id", "span_start AS shift_start")
+        self.shifts.upsert(changed.select(*shifts.SHIFT).distinct(), batch, removing=absorbed)
 
     def result(self) -> DataFrame:
         """Every shift, open ones included, with its distinct events and completed trips."""
-        return self.shifts.read()
+        return shifts.count_shift_activity(self.shifts.read(), self.activity.read())

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.fleet import fraud, positioning
-from rainfare.fleet.fraud import CARD_WINDOW, DEFAULT_FRAUD_POLICY, FraudPolicy, card_windows
+from rainfare.fleet.fraud import CARD_WINDOW, DEFAULT_FRAUD_POLICY, FraudPolicy
 from rainfare.fleet.positioning import DEFAULT_POSITIONING_POLICY, PositioningPolicy
 from rainfare.functions import clock
-from rainfare.operators.keyed import having_keys, lowest
+from rainfare.operators.columns import union_by_name
+from rainfare.operators.keyed import having_keys, pruned_to
 from rainfare.sinks.tables import BatchTable, KeyedTable
 from rainfare.sinks.workspace import cached
 from rainfare.streaming.job import StreamJob
@@ -16,37 +17,42 @@ from rainfare.streaming.job import StreamJob
 class FraudDecisions(StreamJob):
     """Decide to pass, hold or review each trip as soon as its record arrives, and revise that on new evidence.
 
-    A batch decides again on the trips that it has events for, and on those paid with the same card at about
-    the same time. The table always equals ``fleet.fraud.decide`` over everything that has arrived.
+    A trip's own evidence is streaming state, and every change to it stores a new decision. A burst of payments
+    with one card also concerns trips that have no news, so it stores holds of its own, which overrule those
+    decisions. Neither step reads more history than the days that the batch's payments lie in.
     """
 
     static_tables = ("cities",)
+    output_mode = "update"
 
     def __init__(
         self, spark: SparkSession, output_dir: str, cities: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY
     ) -> None:
         super().__init__(spark, output_dir)
-        self.evidence = KeyedTable(spark, output_dir, "evidence", ["event_id"])
-        self.decisions = KeyedTable(spark, output_dir, "decisions", ["trip_id"])
+        self.decisions = KeyedTable(spark, output_dir, "trip_decisions", ["trip_id"])
+        self.card_payments = BatchTable(spark, output_dir, "card_payments")
+        self.card_holds = BatchTable(spark, output_dir, "card_holds")
         self._cities, self._policy = cities, policy
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        evidence = fraud.trip_evidence(stream, self._policy.limits).selectExpr("struct(*) AS evidence")
+        return union_by_name(evidence, fraud.card_windows(stream).selectExpr("struct(*) AS payment"))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        relevant = F.expr("trip_id IS NOT NULL OR card_token IS NOT NULL")
-        content = [F.when(relevant, F.col(name)).alias(name) for name in fraud.EVIDENCE_COLUMNS]
-        self.evidence.merge(rows.select("event_id", "delivery_id", *content), batch, [lowest("delivery_id")])
-
-        events, changed = self.evidence.read(), self.evidence.changed_in(batch)
-        windows = card_windows(events)
-        same_card = having_keys(windows, card_windows(changed), CARD_WINDOW)
-        touched = changed.select("trip_id").union(same_card.select("trip_id")).dropna().distinct()
-        with cached(having_keys(events, touched, ["trip_id"])) as of_touched:
-            card_activity = having_keys(windows, card_windows(of_touched), CARD_WINDOW)
-            evidence = fraud.trip_evidence(of_touched, card_activity, self._policy)
-            self.decisions.upsert(fraud.decide(evidence, self._cities, self._policy), batch, removing=touched)
+        with cached(rows):
+            evidence = rows.where("evidence IS NOT NULL").select("evidence.*")
+            self.decisions.upsert(fraud.decide(evidence, self._cities, self._policy), batch)
+            day = clock.time_block("payment.window_start", clock.DAY).alias("day")
+            payments = rows.where("payment IS NOT NULL").select("payment.*", day)
+            self.card_payments.write(payments.sortWithinPartitions("day"), batch)
+
+        arrived = self.card_payments.read([batch])
+        same_windows = having_keys(pruned_to(self.card_payments.read(), arrived, "day"), arrived, CARD_WINDOW)
+        self.card_holds.write(fraud.trips_in_bursts(same_windows, self._policy), batch)
 
     def result(self) -> DataFrame:
         """The current decision on every trip, with the signals behind it."""
-        return self.decisions.read()
+        return fraud.with_card_holds(self.decisions.read(), self.card_holds.read())
 
 
 class VehiclePositioning(StreamJob):
@@ -82,16 +88,20 @@ class VehiclePositioning(StreamJob):
         return {}
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        arrived = self.signals.write(positioning.positioning_signals(rows, self._policy), batch)
-        since = self.open_ticks.read([batch - 1]).first().tick if batch else 0
-        newest = arrived.agg(F.greatest(F.max("tick"), F.lit(since)).alias("tick"))
-        until = self.open_ticks.write(newest, batch).first().tick
+        self.signals.write(positioning.positioning_signals(rows, self._policy), batch)
+        since = self._open_tick_after(batch - 1) if batch else 0
+        newest = self.signals.read([batch]).agg(F.greatest(F.max("tick"), F.lit(since)).alias("tick"))
+        self.open_ticks.write(newest, batch)
 
-        tick = F.col("tick")
-        history = self.signals.read().where((tick > since - (self._policy.history_days + 1) * clock.DAY) & (tick < until))
+        tick, remembered_from = F.col("tick"), since - (self._policy.history_days + 1) * clock.DAY
+        history = self.signals.read().where((tick > remembered_from) & (tick < self._open_tick_after(batch)))
         commands = positioning.plan_commands(history.where(tick >= since), history, *self._context, self._policy)
         self.commands.write(commands, batch)
 
     def result(self) -> DataFrame:
         """All commands issued so far, each with its identifier, target zone and expiry."""
         return self.commands.read()
+
+    def _open_tick_after(self, batch: int) -> int:
+        """The first tick that was still unplanned after a batch, because more signals could arrive for it."""
+        return self.open_ticks.read([batch]).first().tick

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators import rules
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.gates import require_same_rows
-from rainfare.operators.keyed import having_keys, lowest
+from rainfare.operators.keyed import lowest
 from rainfare.policy import DEFAULT_POLICY, TripPolicy
+from rainfare.session import run_together
 from rainfare.sinks.tables import BatchTable, KeyedTable
 from rainfare.sinks.workspace import cached
 from rainfare.sources.gateway_messages import DECODED_COLUMNS, OK, decode_messages
@@ -32,19 +34,23 @@ class TripIntake(StreamJob):
         super().__init__(spark, output_dir)
         self.enriched = BatchTable(spark, output_dir, "enriched_trips")
         self.quarantine = BatchTable(spark, output_dir, "rejected_trips")
-        self._weather = usable_city_weather(city_weather)
+        self._weather = usable_city_weather(city_weather, period=policy.period)
         self._policy = policy
 
     def arrival_position(self) -> Column:
-        return F.unix_micros(clock.to_instant(SOURCE_DROPOFF, "UTC"))
+        return F.unix_micros(self._policy.period.clock.instant(SOURCE_DROPOFF))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.enriched.write(accept_and_enrich(rows, self._weather, self._policy).drop(*RAW_TIMES), batch)
-        self.quarantine.write(rules.rejected(validate_trips(rows, self._policy)), batch)
+        enriched = accept_and_enrich(rows, self._weather, self._policy).drop(*RAW_TIMES)
+        run_together(
+            self.spark,
+            lambda: self.enriched.write(enriched, batch),
+            lambda: self.quarantine.write(rules.rejected(validate_trips(rows, self._policy)), batch),
+        )
 
     def result(self) -> DataFrame:
         """Stored trips per sink, pickup date and label: the weather category, or the reasons for rejection."""
-        pickup_date = clock.local_date("pickup_time", self._policy.period.time_zone)
+        pickup_date = self._policy.period.clock.date("pickup_time")
         enriched = self.enriched.read().select(F.lit("enriched"), pickup_date, "weather_category")
         quarantined = self.quarantine.read().select(F.lit("quarantine"), pickup_date, rules.reasons_text())
         routed = enriched.union(quarantined).toDF("sink", "pickup_date", "label")
@@ -67,23 +73,21 @@ class WeatherIntake(StreamJob):
         return F.unix_micros("fetched_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.received.write(rows.drop("file_text"), batch)
-        self.dead_letters.write(audit_headers(rows).where("NOT passes"), batch)
-        # Packed text is so small that a batch is seldom split, although parsing it is the bulk of the work.
-        spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "file_name")
-        with cached(validate_weather(parse_exports(spread))) as lines:
-            self.quarantine.write(rules.rejected(lines), batch)
-            hours = resolve_conflicts(rules.accepted(lines))
-            if self.hours.has_batches(before=batch):
-                rivals = having_keys(self.hours.read(before=batch), rules.accepted(lines), SERIES_HOUR)
-                hours = resolve_conflicts(hours.unionByName(rivals))
-            self.hours.upsert(hours, batch)
+        run_together(
+            self.spark,
+            lambda: self.received.write(rows.drop("file_text"), batch),
+            lambda: self.dead_letters.write(audit_headers(rows).where("NOT passes"), batch),
+            lambda: self._store_lines(_spread(rows, "file_name"), batch),
+        )
 
     def result(self) -> DataFrame:
         """Per series: what was set aside, and what the stored hours hold."""
-        stored = self.hours.read().select(*SERIES_HOUR, "precipitation")
-        for table, mark in ((self.received, "received"), (self.dead_letters, "refused"), (self.quarantine, "quarantined")):
-            stored = stored.unionByName(table.read().select("series", F.lit(True).alias(mark)), allowMissingColumns=True)
+        stored = union_by_name(
+            self.received.read().select("series"),
+            self.dead_letters.read().selectExpr("series", "true AS refused"),
+            self.quarantine.read().selectExpr("series", "true AS quarantined"),
+            self.hours.read().select(*SERIES_HOUR, "precipitation"),
+        )
         return stored.groupBy("series").agg(
             F.count("refused").alias("refused_files"),
             F.count("quarantined").alias("quarantined_lines"),
@@ -93,6 +97,14 @@ class WeatherIntake(StreamJob):
             F.max("observed_at").alias("last_observed_at"),
         )
 
+    def _store_lines(self, exports: DataFrame, batch: int) -> None:
+        with cached(validate_weather(parse_exports(exports))) as lines:
+            self.quarantine.write(rules.rejected(lines), batch)
+            contenders = rules.accepted(lines).withColumn("candidate_count", F.lit(1))
+            if self.hours.has_batches(before=batch):
+                contenders = union_by_name(contenders, self.hours.lookup(contenders, before=batch))
+            self.hours.upsert(resolve_conflicts(contenders), batch)
+
 
 class MessageIntake(StreamJob):
     """Archive every gateway message, decode both schema versions into one table and dead-letter the rest."""
@@ -109,10 +121,11 @@ class MessageIntake(StreamJob):
         return F.unix_micros("received_at")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.archive.write(rows.withColumn("arrival_date", clock.utc_date("received_at")), batch)
-        with cached(decode_messages(rows)) as judged:
-            self.decoded.write(self._usable(judged), batch)
-            self.dead_letters.write(judged.where(judged.status != OK).drop(*DECODED_COLUMNS), batch)
+        run_together(
+            self.spark,
+            lambda: self.archive.write(rows.withColumn("arrival_date", clock.utc_date("received_at")), batch),
+            lambda: self._route(_spread(rows, "message_id"), batch),
+        )
 
     def verify_against_archive(self) -> None:
         """Decode the archive afresh, and raise ``GateError`` unless that gives the stored decoded rows."""
@@ -124,6 +137,11 @@ class MessageIntake(StreamJob):
         both = self.decoded.read().unionByName(self.dead_letters.read(), allowMissingColumns=True)
         return both.select("message_id", "status", *DECODED_COLUMNS)
 
+    def _route(self, messages: DataFrame, batch: int) -> None:
+        with cached(decode_messages(messages)) as judged:
+            self.decoded.write(self._usable(judged), batch)
+            self.dead_letters.write(judged.where(judged.status != OK).drop(*DECODED_COLUMNS), batch)
+
     @staticmethod
     def _usable(judged: DataFrame) -> DataFrame:
         return judged.where(judged.status == OK).select("message_id", "received_at", "status", *DECODED_COLUMNS)
@@ -146,3 +164,8 @@ class EventDeduplication(StreamJob):
     def result(self) -> DataFrame:
         """Each event once, with all columns."""
         return self.events.read()
+
+
+def _spread(texts: DataFrame, key: str) -> DataFrame:
+    """Compressed text is so small that a batch is seldom split, although parsing it is the bulk of the work."""
+    return texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, key)

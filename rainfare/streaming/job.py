@@ -1,12 +1,13 @@
 """What all streaming jobs share: an inbox of Parquet files, a checkpoint and tables written by batch.
 
 No job sets a watermark. Vehicles replay their buffers days late and their clocks jump by years, so a watermark
-would drop real rows. State is kept in RocksDB or in the jobs' own tables instead of on the heap.
+would drop real rows. State has a fixed size per key, and is kept in RocksDB or in the jobs' own tables instead
+of on the heap.
 """
 
 import math
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,17 @@ from rainfare.operators.batches import in_arrival_order
 from rainfare.session import scoped_settings
 from rainfare.sinks import folders
 from rainfare.sinks.workspace import working_folder
-from rainfare.sources.catalog import SCHEMAS
+from rainfare.sources.catalog import SCHEMAS, read_table
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Counting the keys would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
 _MEGABYTE = 2**20
+_BYTES_PER_CORE = 512 * _MEGABYTE
 
 
 class StreamJob(ABC):
@@ -34,17 +39,21 @@ class StreamJob(ABC):
 
     source_table: ClassVar[str] = "fleet_events"
     static_tables: ClassVar[tuple[str, ...]] = ()
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
 
+    @classmethod
+    def from_data_folder(cls, spark: SparkSession, data_dir: str, output_dir: str) -> Self:
+        """The job under its default policy, with its ``static_tables`` read from a data folder."""
+        return cls(spark, output_dir, **{table: read_table(spark, data_dir, table) for table in cls.static_tables})
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally. By default, batches arrive unchanged."""
         return stream
 
-    output_mode: ClassVar[str] = "append"
-
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
         """Write one micro-batch of ``transform`` to the job's tables."""
@@ -59,7 +68,7 @@ class StreamJob(ABC):
 
     def source_options(self) -> dict[str, str]:
         """Options of the file source. A backlog is worked off in batches of a few splits per core."""
-        return {"maxBytesPerTrigger": str(512 * _MEGABYTE * self.spark.sparkContext.defaultParallelism)}
+        return {"maxBytesPerTrigger": str(_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)}
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Start or resume. The job looks for new files at an interval, or works off the inbox and stops."""
@@ -77,14 +86,14 @@ class StreamJob(ABC):
     def replay(self, archive: DataFrame, deliveries: int = 2) -> None:
         """Feed an archived table through a new job in arrival order, stopping after each delivery of files."""
         inbox = working_folder(self.spark, "inbox")
-        for delivery in in_arrival_order(archive, self.arrival_position(), deliveries):
+        for number, delivery in enumerate(in_arrival_order(archive, self.arrival_position(), deliveries), 1):
             delivery.write.mode("append").parquet(inbox)
-            size = deliveries * folders.size_in_bytes(self.spark, inbox)
-            with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": self._state_partitions(size)}):
+            expected_bytes = folders.size_in_bytes(self.spark, inbox) * deliveries / number
+            with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": self._state_partitions(expected_bytes)}):
                 query = self.start(inbox)
             query.awaitTermination()
 
-    def _state_partitions(self, input_bytes: int) -> int:
+    def _state_partitions(self, input_bytes: float) -> int:
         """The first start fixes this for good, and every partition commits files in every batch."""
         busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _MEGABYTE))
-        return max(1, busy_cores, math.ceil(input_bytes / (512 * _MEGABYTE)))
+        return max(1, busy_cores, math.ceil(input_bytes / _BYTES_PER_CORE))

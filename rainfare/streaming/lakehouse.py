@@ -9,6 +9,7 @@ from rainfare.operators.gates import require_same_rows
 from rainfare.operators.keyed import having_keys
 from rainfare.operators.rules import accepted
 from rainfare.plans.current_trips import CurrentTrips
+from rainfare.session import run_together
 from rainfare.sinks.tables import BatchTable, KeyedTable
 from rainfare.sinks.workspace import materialize
 from rainfare.streaming.job import StreamJob
@@ -34,7 +35,7 @@ class FleetLakehouse(StreamJob):
         self.gold = KeyedTable(spark, output_dir, "gold_weather_metrics", GOLD_GROUP)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._trips.apply(self.bronze.write(rows, batch), batch)
+        run_together(self.spark, lambda: self.bronze.write(rows, batch), lambda: self._trips.apply(rows, batch))
         touched = accepted(self.silver.changed_in(batch)).select(*GOLD_GROUP).distinct()
         self.gold.upsert(_metrics(having_keys(self.silver.read(), touched, GOLD_GROUP)), batch, removing=touched)
 
@@ -50,8 +51,11 @@ class FleetLakehouse(StreamJob):
         The means are left out, since their last digits depend on the order of summation.
         """
         silver, gold = self.rebuild()
-        require_same_rows(silver, self.silver.read(), "the silver table")
-        require_same_rows(gold.select(*GOLD_GROUP, "trip_count"), self.gold.read(), "the gold table")
+        run_together(
+            self.spark,
+            lambda: require_same_rows(silver, self.silver.read(), "the silver table"),
+            lambda: require_same_rows(gold.select(*GOLD_GROUP, "trip_count"), self.gold.read(), "the gold table"),
+        )
 
     def result(self) -> DataFrame:
         """The gold table: valid trips and their means per city, local date and weather category."""

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from rainfare.fleet.events import of_type
 from rainfare.fleet.fraud import CARD_WINDOW, DEFAULT_FRAUD_POLICY, FraudPolicy, card_windows
 from rainfare.functions import clock
+from rainfare.operators.columns import union_by_name
+from rainfare.operators.keyed import lacking_keys
 from rainfare.sinks.tables import BatchTable, KeyedTable
 from rainfare.streaming.job import StreamJob
 
@@ -29,7 +31,9 @@ class PaymentMatching(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         of_trips = stream.where("trip_id IS NOT NULL")
-        completions = of_trips.where(of_type("trip_completed")).select("trip_id", "event_id", "event_time").toDF(*_COMPLETION)
+        completions = of_trips.where(of_type("trip_completed")).selectExpr(
+            "trip_id", "event_id AS completion_event_id", "event_time AS completed_at"
+        )
         payments = of_trips.where(of_type("payment")).selectExpr(
             "trip_id", "event_id AS payment_event_id", "event_time AS paid_at", "total_amount AS paid_amount"
         )
@@ -37,15 +41,15 @@ class PaymentMatching(StreamJob):
         # long as the allowed range, so that range always ends in the block after the one it starts in.
         length = LATEST_LAG_SECONDS - EARLIEST_LAG_SECONDS
         first_block = clock.time_block(clock.plus_seconds("completed_at", EARLIEST_LAG_SECONDS), length)
+        waiting = completions.dropDuplicates().withColumn("block", F.explode(F.array(first_block, first_block + 1)))
+        paid = payments.dropDuplicates().withColumn("block", clock.time_block("paid_at", length))
         pairs = (
-            completions.dropDuplicates()
-            .withColumn("block", F.explode(F.array(first_block, first_block + 1)))
-            .join(payments.dropDuplicates().withColumn("block", clock.time_block("paid_at", length)), ["trip_id", "block"])
+            waiting.join(paid, ["trip_id", "block"])
             .withColumn("lag_seconds", clock.seconds_between("completed_at", "paid_at"))
             .where(F.col("lag_seconds").between(EARLIEST_LAG_SECONDS, LATEST_LAG_SECONDS))
             .select(*_COMPLETION, "payment_event_id", "lag_seconds", "paid_amount")
         )
-        return pairs.unionByName(completions, allowMissingColumns=True)
+        return union_by_name(pairs, completions)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.entries.write(rows, batch)
@@ -54,7 +58,7 @@ class PaymentMatching(StreamJob):
         """Each pair once, and one row without a payment for every completion that has none."""
         entries = self.entries.read()
         pairs = entries.where("payment_event_id IS NOT NULL")
-        unpaid = entries.where("payment_event_id IS NULL").join(pairs.select(*_COMPLETION).distinct(), _COMPLETION, "left_anti")
+        unpaid = lacking_keys(entries.where("payment_event_id IS NULL"), pairs, _COMPLETION)
         return pairs.unionByName(unpaid).drop("completed_at").distinct()
 
 

@@ -3,8 +3,6 @@
 The table arrives in two deliveries of files. The job stops after the first and resumes from its checkpoint.
 """
 
-from typing import TypeVar
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.operators.rules import reasons_text
@@ -13,12 +11,9 @@ from rainfare.sources.catalog import read_table
 from rainfare.streaming import activity, decisions, intake, lakehouse, payments
 from rainfare.streaming.job import StreamJob
 
-Job = TypeVar("Job", bound=StreamJob)
-
 
-def _replayed(kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
-    static = (read_table(spark, data_dir, table) for table in kind.static_tables)
-    job = kind(spark, working_folder(spark, kind.__name__), *static)
+def _replayed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
+    job = kind.from_data_folder(spark, data_dir, working_folder(spark, kind.__name__))
     job.replay(read_table(spark, data_dir, kind.source_table))
     return job
 
@@ -43,7 +38,9 @@ def stream_message_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-least-once log as a table that holds each event once."""
     events = _replayed(intake.EventDeduplication, spark, data_dir).result()
-    return events.select("event_id", "delivery_id", "vehicle_id", "event_type", "event_time", "ingested_at", "trip_id", "total_amount")
+    return events.select(
+        "event_id", "delivery_id", "vehicle_id", "event_type", "event_time", "ingested_at", "trip_id", "total_amount"
+    )
 
 
 def stream_fleet_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,44 @@
--- uses: latest_trip_records, trip_tracks, card_payment_windows
-WITH bursts AS (
-    SELECT trip_id
-    FROM card_payment_windows SEMI JOIN first_deliveries USING (delivery_id)
-    QUALIFY count(*) OVER (PARTITION BY card_token, window_start) >= 3
+-- uses: card_payment_windows
+WITH records AS (
+    SELECT *, (epoch_us(dropoff_time) - epoch_us(pickup_time)) / 1e6 AS duration,
+        (duration > 0 AND duration <= 86400 AND trip_distance > 0 AND trip_distance <= 200
+            AND trip_distance * 3600 / duration <= 100 AND isfinite(total_amount) AND total_amount >= 0
+            AND (passenger_count IS NULL OR isfinite(passenger_count) AND passenger_count >= 0)) IS TRUE AS plausible
+    FROM fleet_events
+    WHERE event_type IN ('trip_completed', 'trip_corrected') AND trip_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY event_time DESC, event_id DESC, delivery_id) = 1
+), extents AS (
+    SELECT trip_id, (epoch_us(max(event_time)) - epoch_us(min(event_time))) / 1e6 AS extent_seconds,
+        2 * 3958.8 * asin(least(1, sqrt(
+            pow(sin(radians(max(latitude) - min(latitude)) / 2), 2)
+            + cos(radians(min(latitude))) * cos(radians(max(latitude)))
+                * pow(sin(radians(max(longitude) - min(longitude)) / 2), 2)))) AS extent_miles
+    FROM fleet_events
+    WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
+    GROUP BY trip_id
 ), paid AS (
     SELECT trip_id, sum(total_amount) AS paid_amount
-    FROM first_deliveries
-    WHERE event_type = 'payment' AND isfinite(total_amount)
+    FROM (SELECT DISTINCT trip_id, event_id, card_token, total_amount FROM fleet_events WHERE event_type = 'payment')
+    WHERE isfinite(total_amount)
     GROUP BY trip_id
+), bursts AS (
+    SELECT trip_id
+    FROM card_payment_windows
+    QUALIFY count(DISTINCT event_id) OVER (PARTITION BY card_token, window_start) >= 3
 ), signalled AS (
-    SELECT trip_id, vehicle_id, city, trip_distance / nullif(track_miles, 0) AS meter_ratio, total_amount, paid_amount,
+    SELECT trip_id, vehicle_id, city, trip_distance / nullif(extent_miles, 0) AS meter_ratio, total_amount, paid_amount,
         concat_ws(',',
-            CASE WHEN rejection_reasons = '' AND track_seconds >= 0.8::DOUBLE * duration AND meter_ratio > 2
+            CASE WHEN plausible AND extent_seconds >= 0.8::DOUBLE * duration AND meter_ratio > 2
                 THEN 'padded_meter' END,
-            CASE WHEN trip_id IN (SELECT trip_id FROM bursts) THEN 'card_burst' END,
-            CASE WHEN rejection_reasons <> '' THEN 'implausible_record' END,
-            CASE WHEN track_jumps THEN 'impossible_move' END,
+            CASE WHEN NOT plausible THEN 'implausible_record' END,
+            CASE WHEN extent_miles > 0.5 AND extent_miles * 3600 > 100 * extent_seconds THEN 'impossible_move' END,
             CASE WHEN abs(paid_amount - total_amount) > 0.005 THEN 'payment_mismatch' END,
             CASE WHEN c.currency IS NULL THEN 'unlisted_city' END,
-            CASE WHEN t.currency <> c.currency THEN 'foreign_currency' END
+            CASE WHEN t.currency <> c.currency THEN 'foreign_currency' END,
+            CASE WHEN trip_id IN (SELECT trip_id FROM bursts) THEN 'card_burst' END
         ) AS signals
-    FROM latest_trip_records t
-    LEFT JOIN trip_tracks USING (trip_id)
+    FROM records t
+    LEFT JOIN extents USING (trip_id)
     LEFT JOIN paid USING (trip_id)
     LEFT JOIN cities c USING (city)
 )

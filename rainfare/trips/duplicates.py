@@ -1,58 +1,36 @@
 """Records that are probably one trip sent several times, in a source without trip identifiers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions import clock
-from rainfare.operators.proximity import chain_clusters
-from rainfare.policy import NEW_YORK
-from rainfare.sinks.workspace import materialize
+from rainfare.functions.clock import MICROS
+from rainfare.operators.proximity import clustered_cells
+from rainfare.policy import DEFAULT_PERIOD, Period
 
 # A re-sent record keeps these fields while its times drift.
 SHARED_FIELDS = ("vendor_id", "pu_location_id", "do_location_id", "trip_distance")
 
 
-def duplicate_clusters(trips: DataFrame, zone: str = NEW_YORK, drift_seconds: int = 60) -> DataFrame:
+def duplicate_clusters(trips: DataFrame, period: Period = DEFAULT_PERIOD, drift_seconds: int = 60) -> DataFrame:
     """One row per cluster of two or more accepted trips that are linked, directly or through others.
 
     Records are linked if their shared fields are equal and both their times differ by at most the drift.
     """
-    reach = drift_seconds * clock.MICROS
-    records = trips.groupBy(
-        *SHARED_FIELDS, F.unix_micros("pickup_time").alias("pickup"), F.unix_micros("dropoff_time").alias("dropoff")
-    ).agg(F.count("*").alias("copies"), F.max("total_amount").alias("amount"))
-    suspects = materialize(_without_loners(records, reach)).withColumn("shared", F.struct(*SHARED_FIELDS))
 
-    def local(micros):
-        return clock.to_wall_clock(F.timestamp_micros(micros), zone)
+    def local(micros: Column) -> Column:
+        return period.clock.wall_clock(F.timestamp_micros(micros))
 
+    points = trips.withColumns({"x": F.unix_micros("pickup_time"), "y": F.unix_micros("dropoff_time")})
     return (
-        chain_clusters(suspects, "shared", "pickup", "dropoff", reach)
-        .groupBy("cluster")
+        clustered_cells(points, SHARED_FIELDS, drift_seconds * MICROS, amount=F.max("total_amount"))
+        .groupBy("cluster", *SHARED_FIELDS)
         .agg(
-            local(F.min("pickup")).alias("first_pickup"),
-            local(F.max("pickup")).alias("last_pickup"),
-            local(F.max("dropoff")).alias("last_dropoff"),
-            F.sum("copies").alias("record_count"),
+            local(F.min("min_x")).alias("first_pickup"),
+            local(F.max("max_x")).alias("last_pickup"),
+            local(F.max("max_y")).alias("last_dropoff"),
+            F.sum("points").alias("record_count"),
             F.max("amount").alias("highest_amount"),
         )
         .where("record_count > 1")
-        .select("cluster.group.*", "*")
         .drop("cluster")
     )
-
-
-def _without_loners(records: DataFrame, reach: int) -> DataFrame:
-    """Leave out the great majority: single records that provably have no other pickup within reach.
-
-    Neighbours are sought within the pickup hour, which splits a hot group. A record near the edge of its hour
-    might have one on the other side, and stays.
-    """
-    pickup, hour = F.col("pickup"), clock.HOUR * clock.MICROS
-    hour_start = pickup - F.pmod(pickup, F.lit(hour))
-    in_hour = Window.partitionBy(*SHARED_FIELDS, hour_start).orderBy(pickup)
-    nearest = F.least(
-        pickup - F.coalesce(F.lag(pickup).over(in_hour), hour_start),
-        F.coalesce(F.lead(pickup).over(in_hour), hour_start + hour) - pickup,
-    )
-    return records.withColumn("crowded", nearest <= reach).where("crowded OR copies > 1").drop("crowded")

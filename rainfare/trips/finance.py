@@ -1,15 +1,11 @@
 """Fare checks, refunds and takings. Validation rejects negative amounts; these reports account for them."""
 
-from functools import reduce
-from operator import add, and_
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.functions import clock
-from rainfare.functions.numeric import amounts_differ, is_finite, sum_or_zero
+from rainfare.functions.numeric import amounts_differ, finite, is_finite, sum_or_zero
 from rainfare.operators.rules import REASONS, Rule, is_rejected
-from rainfare.policy import NEW_YORK
+from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.trips.validation import INVALID_AMOUNT, SOURCE_DROPOFF, SOURCE_PICKUP
 
 FARE_PARTS = (
@@ -29,14 +25,10 @@ _MIRRORED_FIELDS = ("vendor_id", SOURCE_PICKUP, SOURCE_DROPOFF, "pu_location_id"
 
 def fare_rules() -> list[Rule]:
     """Consistency checks for ``operators.rules.tag``. A rule with a non-finite operand does not fire."""
-
-    def all_finite(*names: str) -> Column:
-        return reduce(and_, map(is_finite, names))
-
-    parts_total = reduce(add, map(F.col, FARE_PARTS))
+    adds_up_wrongly = amounts_differ(F.col("total_amount"), F.expr(" + ".join(FARE_PARTS)))
     return [
-        Rule("total_mismatch", amounts_differ(F.col("total_amount"), parts_total) & all_finite("total_amount", *FARE_PARTS)),
-        Rule("tip_above_fare", F.expr("tip_amount > greatest(fare_amount, 0)") & all_finite("tip_amount", "fare_amount")),
+        Rule("total_mismatch", adds_up_wrongly & is_finite("total_amount", *FARE_PARTS)),
+        Rule("tip_above_fare", f"tip_amount > greatest(fare_amount, 0) AND {finite('tip_amount', 'fare_amount')}"),
         Rule("no_passengers", "passenger_count = 0"),
     ]
 
@@ -49,13 +41,16 @@ def match_refunds(trips: DataFrame) -> DataFrame:
     return (
         trips.where(is_finite("total_amount") & (F.col("total_amount") != 0))
         .groupBy(*_MIRRORED_FIELDS, F.abs("total_amount").alias("amount"))
-        .agg(F.expr("count_if(total_amount < 0) AS refund_count"), F.expr("count_if(total_amount > 0) AS charge_count"))
+        .agg(
+            F.expr("count_if(total_amount < 0) AS refund_count"),
+            F.expr("count_if(total_amount > 0) AS charge_count"),
+        )
         .where("refund_count > 0")
         .withColumn("unmatched_refunds", F.expr("greatest(refund_count - charge_count, 0)"))
     )
 
 
-def daily_revenue(validated: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+def daily_revenue(validated: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Charges, refunds and net takings per pickup date and payment type, with the running net.
 
     Charges are the accepted trips. Refunds are trips whose only fault is a finite, negative amount. Each
@@ -64,12 +59,12 @@ def daily_revenue(validated: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     amount = F.col("total_amount")
     refund = amount < 0
     only_amount_is_wrong = F.col(REASONS) == F.array(F.lit(INVALID_AMOUNT))
-    booked = validated.where(is_finite(amount) & F.when(refund, only_amount_is_wrong).otherwise(~is_rejected()))
+    booked = validated.where(is_finite("total_amount") & (only_amount_is_wrong | ~is_rejected()))
 
     # Validation sets no upper limit on amounts. One too large for the decimal has no cents to round.
     cents = F.abs(amount).try_cast("decimal(18,2)")
     oversized = F.when(cents.isNull(), F.abs(amount))
-    days = booked.groupBy(clock.local_date("pickup_time", zone).alias("pickup_date"), "payment_type").agg(
+    days = booked.groupBy(period.clock.date("pickup_time").alias("pickup_date"), "payment_type").agg(
         F.count_if(~refund).alias("charge_count"),
         F.count_if(refund).alias("refund_count"),
         sum_or_zero(F.when(~refund, cents)).alias("gross"),

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators import rules
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.sampling import sample_per_group
-from rainfare.policy import DEFAULT_PERIOD, NEW_YORK, Limits, Period, TripPolicy
+from rainfare.policy import DEFAULT_PERIOD, Limits, Period, TripPolicy
+from rainfare.sinks.workspace import materialize
 from rainfare.trips.validation import RAW_TIMES, validate_trips
 
 
@@ -42,7 +44,7 @@ def limit_sensitivity(
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"), F.sum("trip_distance").alias("miles"))
     )
     # A total of no trips makes every combination appear even when the input is empty.
-    totals = totals.unionByName(trips.sparkSession.sql("SELECT 0L AS trips"), allowMissingColumns=True)
+    totals = union_by_name(totals, trips.sparkSession.sql("SELECT 0L AS trips"))
 
     passes = ~F.col("always_rejected")
     for name, (_, _, limits) in axes.items():
@@ -58,10 +60,10 @@ def limit_sensitivity(
 
 
 def daily_rejection_rates(
-    validated: DataFrame, zone: str = NEW_YORK, baseline_days: int = 7, alert_factor: float = 2
+    validated: DataFrame, period: Period = DEFAULT_PERIOD, baseline_days: int = 7, alert_factor: float = 2
 ) -> DataFrame:
     """Each vendor's daily rejection rate, with an alert where it jumps above that of the preceding days."""
-    days = validated.groupBy("vendor_id", clock.local_date("pickup_time", zone).alias("pickup_date")).agg(
+    days = validated.groupBy("vendor_id", period.clock.date("pickup_time").alias("pickup_date")).agg(
         F.count("*").alias("raw_trips"), F.count_if(rules.is_rejected()).alias("rejected_trips")
     )
     preceding = Window.partitionBy("vendor_id").orderBy(F.unix_date("pickup_date")).rangeBetween(-baseline_days, -1)
@@ -77,9 +79,9 @@ def daily_rejection_rates(
 
 def review_sample(validated: DataFrame, per_reason: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random draw of rejected trips for each reason, beside the reason's total."""
-    flagged = validated.select(
-        F.explode(rules.REASONS).alias("reason"), *RAW_TIMES, "trip_distance", "total_amount", rules.reasons_text()
-    )
-    totals = rules.reason_counts(validated).withColumnRenamed("flagged_rows", "reason_total")
+    shown = [*RAW_TIMES, "trip_distance", "total_amount"]
+    rejected = materialize(rules.rejected(validated).select(*shown, rules.REASONS))
+    flagged = rejected.select(F.explode(rules.REASONS).alias("reason"), *shown, rules.reasons_text())
+    totals = rules.reason_counts(rejected).withColumnRenamed("flagged_rows", "reason_total")
     drawn = sample_per_group(flagged, "reason", per_reason, seed).join(totals, "reason")
     return drawn.select("reason", "sample_number", "reason_total", *flagged.columns[1:])

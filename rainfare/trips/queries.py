@@ -6,7 +6,7 @@ from rainfare.operators import profiling, rules
 from rainfare.policy import RELAXED_LIMITS, Period, TripPolicy
 from rainfare.sources.catalog import read_table
 from rainfare.trips import duplicates, finance, quality, validation
-from rainfare.trips.validation import RAW_TIMES
+from rainfare.trips.validation import RAW_TIMES, SOURCE_PICKUP
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def trip_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_time_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text times of uploaded trips as instants, beside the original labels."""
-    uploads = validation.with_duration(validation.normalize_times(read_table(spark, data_dir, "trip_uploads")))
+    uploads = validation.measure_trips(read_table(spark, data_dir, "trip_uploads"))
     return uploads.select("upload_id", *RAW_TIMES, "pickup_time", "dropoff_time", "trip_duration_seconds")
 
 
@@ -59,7 +59,7 @@ def trips_accepted_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_out_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips picked up outside the month, with all their reasons."""
-    outside = rules.carrying(_validated(spark, data_dir), validation.OUT_OF_PERIOD)
+    outside = validation.out_of_period_trips(read_table(spark, data_dir, "taxi_trips"))
     return outside.select("vendor_id", *RAW_TIMES, "total_amount", rules.reasons_text())
 
 
@@ -72,7 +72,7 @@ def finite_value_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_rule_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips tagged by a rule list of the caller's own: here the fare consistency checks."""
     tagged = rules.tag(read_table(spark, data_dir, "taxi_trips"), finance.fare_rules(), into="rule_tags")
-    return tagged.select(validation.SOURCE_PICKUP, "fare_amount", "tip_amount", "total_amount", rules.reasons_text("rule_tags"))
+    return tagged.select(SOURCE_PICKUP, "fare_amount", "tip_amount", "total_amount", rules.reasons_text("rule_tags"))
 
 
 def rejection_reason_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and the tails of raw distance, duration, speed and amount, to ground the limits."""
     measures = ["trip_distance", "trip_duration_seconds", "average_speed_mph", "total_amount"]
-    return profiling.positive_quantiles(_validated(spark, data_dir), measures, per_milles=(10, 500, 900, 990, 999))
+    trips = validation.measure_trips(read_table(spark, data_dir, "taxi_trips"))
+    return profiling.positive_quantiles(trips, measures, per_milles=(10, 500, 900, 990, 999))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

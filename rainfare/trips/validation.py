@@ -4,18 +4,17 @@ Validation is a projection: it keeps every row and source column and needs no sh
 """
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
-from functools import reduce
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from rainfare.functions import clock
-from rainfare.functions.numeric import is_finite
-from rainfare.operators.columns import require_columns, with_costly_columns
-from rainfare.operators.rules import Rule, passing, tag
-from rainfare.policy import DEFAULT_POLICY, NEW_YORK, Limits, Period, TripPolicy
+from rainfare.functions.numeric import finite
+from rainfare.operators.columns import require_columns, union_by_name, with_costly_columns
+from rainfare.operators.rules import Rule, carrying, passing, tag
+from rainfare.policy import DEFAULT_PERIOD, DEFAULT_POLICY, Limits, Period, TripPolicy
 
 SOURCE_PICKUP = "tpep_pickup_datetime"
 SOURCE_DROPOFF = "tpep_dropoff_datetime"
@@ -25,61 +24,71 @@ RAW_TIMES = ("raw_pickup_datetime", "raw_dropoff_datetime")
 OUT_OF_PERIOD = "pickup_outside_analysis_period"
 INVALID_AMOUNT = "invalid_total_amount"
 
+# No zone's clocks are this far from UTC.
+_ANY_OFFSET = timedelta(hours=18)
 
-def normalize_times(trips: DataFrame, zone: str = NEW_YORK) -> DataFrame:
+
+def normalize_times(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Add ``pickup_time`` and ``dropoff_time`` as instants, and the source values as ``raw_*_datetime``.
 
-    The source may hold instants, wall clocks of ``zone`` or labels. An invalid label becomes null.
+    The source may hold instants, or wall clocks or labels in the period's zone. An invalid label becomes null.
     """
     instants = {
-        "pickup_time": clock.instant_of(trips, SOURCE_PICKUP, zone),
-        "dropoff_time": clock.instant_of(trips, SOURCE_DROPOFF, zone),
+        "pickup_time": clock.instant_of(trips, SOURCE_PICKUP, period.clock),
+        "dropoff_time": clock.instant_of(trips, SOURCE_DROPOFF, period.clock),
     }
-    raw = dict(zip(RAW_TIMES, map(F.col, (SOURCE_PICKUP, SOURCE_DROPOFF))))
+    raw = dict(zip(RAW_TIMES, (F.col(SOURCE_PICKUP), F.col(SOURCE_DROPOFF)), strict=True))
     return with_costly_columns(trips, instants).withColumns(raw)
 
 
-def with_duration(trips: DataFrame) -> DataFrame:
-    """Add the elapsed ``trip_duration_seconds``, which may be fractional or negative."""
-    return trips.withColumn("trip_duration_seconds", clock.seconds_between("pickup_time", "dropoff_time"))
-
-
 def with_duration_and_speed(trips: DataFrame) -> DataFrame:
-    """Add the duration, and ``average_speed_mph`` where the duration is positive."""
+    """Add the elapsed ``trip_duration_seconds``, and ``average_speed_mph`` where that is positive."""
+    timed = trips.withColumn("trip_duration_seconds", clock.seconds_between("pickup_time", "dropoff_time"))
     speed = F.expr("IF(trip_duration_seconds > 0, trip_distance * 3600D / trip_duration_seconds, NULL)")
-    return with_duration(trips).withColumn("average_speed_mph", speed)
+    return timed.withColumn("average_speed_mph", speed)
+
+
+def measure_trips(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Every trip with its instants, duration and speed. Refuses a table that lacks a required column."""
+    require_columns(trips, REQUIRED_COLUMNS, "the trip table")
+    return with_duration_and_speed(normalize_times(trips, period))
 
 
 def trip_rules(limits: Limits, period: Period | None = None) -> list[Rule]:
     """The quality rules in reporting order. Without a period, a pickup may be at any time."""
-    pickup, seconds = F.col("pickup_time"), F.col("trip_duration_seconds")
-    miles, amount, passengers = (
-        F.when(is_finite(name), F.col(name)) for name in ("trip_distance", "total_amount", "passenger_count")
-    )
-    in_time = [Rule(OUT_OF_PERIOD, (pickup < period.start) | (pickup >= period.end))] if period else []
+    real_distance = finite("trip_distance")
     return [
         Rule("invalid_pickup_timestamp", "pickup_time IS NULL"),
         Rule("invalid_dropoff_timestamp", "dropoff_time IS NULL"),
-        *in_time,
-        Rule("non_positive_duration", seconds <= 0),
-        Rule("excessive_duration", seconds > float(limits.max_duration_hours) * clock.HOUR),
-        Rule("invalid_trip_distance", F.ifnull(miles <= 0, F.lit(True))),
-        Rule("excessive_distance", miles > float(limits.max_distance_miles)),
-        Rule("excessive_speed", F.isnotnull(miles) & (F.col("average_speed_mph") > float(limits.max_speed_mph))),
-        Rule(INVALID_AMOUNT, F.ifnull(amount < 0, F.lit(True))),
-        Rule("invalid_passenger_count", F.ifnull(passengers < 0, F.isnotnull("passenger_count"))),
+        *([Rule(OUT_OF_PERIOD, ~period.contains("pickup_time"))] if period else []),
+        Rule("non_positive_duration", "trip_duration_seconds <= 0"),
+        Rule("excessive_duration", f"trip_duration_seconds > {float(limits.max_duration_hours)}D * 3600"),
+        Rule("invalid_trip_distance", f"NOT {real_distance} OR trip_distance <= 0"),
+        Rule("excessive_distance", f"trip_distance > {float(limits.max_distance_miles)}D AND {real_distance}"),
+        Rule("excessive_speed", f"average_speed_mph > {float(limits.max_speed_mph)}D AND {real_distance}"),
+        Rule(INVALID_AMOUNT, f"NOT {finite('total_amount')} OR total_amount < 0"),
+        # Spark orders NaN above infinity, and a missing count fires nothing.
+        Rule("invalid_passenger_count", "passenger_count < 0 OR passenger_count >= double('inf')"),
     ]
 
 
 def validate_trips(trips: DataFrame, policy: TripPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every trip with its instants, duration, speed and the array ``rejection_reasons``."""
-    return tag(_measured(trips, policy), trip_rules(policy.limits, policy.period))
+    return tag(measure_trips(trips, policy.period), trip_rules(policy.limits, policy.period))
 
 
 def accepted_trips(trips: DataFrame, policy: TripPolicy = DEFAULT_POLICY) -> DataFrame:
     """The trips that ``validate_trips`` gives no reason, found without reading other periods' row groups."""
-    near_period = _near_period(_measured(trips, policy), policy.period)
-    return passing(near_period, trip_rules(policy.limits, policy.period))
+    accepted = passing(measure_trips(trips, policy.period), trip_rules(policy.limits, policy.period))
+    near_period = _stored_pickup_within(trips, policy.period, margin=_ANY_OFFSET)
+    return accepted if near_period is None else accepted.where(near_period)
+
+
+def out_of_period_trips(trips: DataFrame, policy: TripPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The validated trips picked up outside the period, found without reading row groups that lie well inside."""
+    outside = carrying(validate_trips(trips, policy), OUT_OF_PERIOD)
+    well_inside = _stored_pickup_within(trips, policy.period, margin=-_ANY_OFFSET)
+    return outside if well_inside is None else outside.where(~well_inside)
 
 
 def accepted_from_sources(sources: Mapping[str, DataFrame], policy: TripPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -88,28 +97,18 @@ def accepted_from_sources(sources: Mapping[str, DataFrame], policy: TripPolicy =
     Columns are matched by name, and one that a source lacks is null. The source times are left out in favour
     of the instants, because their types differ between sources.
     """
+    parts = []
     for name, trips in sources.items():
         require_columns(trips, REQUIRED_COLUMNS, name)
-    parts = [
-        accepted_trips(trips, policy).drop(SOURCE_PICKUP, SOURCE_DROPOFF, *RAW_TIMES).withColumn("source_table", F.lit(name))
-        for name, trips in sources.items()
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+        accepted = accepted_trips(trips, policy).drop(SOURCE_PICKUP, SOURCE_DROPOFF, *RAW_TIMES)
+        parts.append(accepted.withColumn("source_table", F.lit(name)))
+    return union_by_name(*parts)
 
 
-def _measured(trips: DataFrame, policy: TripPolicy) -> DataFrame:
-    require_columns(trips, REQUIRED_COLUMNS, "the trip table")
-    return with_duration_and_speed(normalize_times(trips, policy.period.time_zone))
-
-
-def _near_period(trips: DataFrame, period: Period) -> DataFrame:
-    """A filter on the stored pickup that reaches the Parquet scan. A day's margin covers any UTC offset."""
+def _stored_pickup_within(trips: DataFrame, period: Period, margin: timedelta) -> Column | None:
+    """A test of the stored pickup that reaches the Parquet scan, which the rules cannot; none for labels."""
     kind = trips.schema[SOURCE_PICKUP].dataType
     if not isinstance(kind, TimestampNTZType | TimestampType):
-        return trips
-
-    def bound(instant: datetime):
-        return F.lit(instant.isoformat()).cast(kind.simpleString())
-
-    margin = timedelta(days=1)
-    return trips.where(F.col(SOURCE_PICKUP).between(bound(period.start - margin), bound(period.end + margin)))
+        return None
+    start, end = (F.lit(bound.isoformat()).cast(kind.simpleString()) for bound in (period.start, period.end))
+    return F.col(SOURCE_PICKUP).between(start - margin, end + margin)

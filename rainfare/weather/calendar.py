@@ -12,7 +12,7 @@ MAX_BROADCAST_HOURS = 175_320
 
 def hour_start(number: Column, period: Period) -> Column:
     """The instant at which the period's hour with this number begins."""
-    return clock.plus_seconds(F.lit(period.start), number.cast("long") * clock.HOUR)
+    return F.timestamp_seconds(number.cast("long") * clock.HOUR + int(period.start.timestamp()))
 
 
 def hour_number(instant: Column | str, period: Period) -> Column:
@@ -23,8 +23,8 @@ def hour_number(instant: Column | str, period: Period) -> Column:
 
 def period_hours(spark: SparkSession, period: Period) -> DataFrame:
     """One row per hour of the period: ``pickup_hour`` with its local ``weekday`` and ``hour_of_day``."""
-    hours = spark.range(period.hours).select(hour_start(F.col("id"), period).alias("pickup_hour"))
-    return hours.withColumns(clock.week_slot("pickup_hour", period.time_zone))
+    hours = spark.range(period.hours, numPartitions=1).select(hour_start(F.col("id"), period).alias("pickup_hour"))
+    return hours.withColumns(period.clock.week_slot("pickup_hour"))
 
 
 def hour_lookup(hours: DataFrame, period: Period) -> DataFrame:
@@ -32,5 +32,5 @@ def hour_lookup(hours: DataFrame, period: Period) -> DataFrame:
 
     The period bounds its size. It is broadcast if that bound is small, and left to Spark otherwise.
     """
-    within = hours.where((F.col("pickup_hour") >= period.start) & (F.col("pickup_hour") < period.end))
+    within = hours.where(period.contains("pickup_hour"))
     return F.broadcast(within) if period.hours <= MAX_BROADCAST_HOURS else within

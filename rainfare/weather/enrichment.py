@@ -11,16 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
-from rainfare.policy import DEFAULT_PERIOD, DEFAULT_POLICY, NEW_YORK, Period, TripPolicy
+from rainfare.policy import DEFAULT_PERIOD, DEFAULT_POLICY, Period, TripPolicy
 from rainfare.trips.validation import accepted_trips
 from rainfare.weather.calendar import hour_lookup, period_hours
-from rainfare.weather.series import require_unique_hours
+from rainfare.weather.gates import require_unique_hours
 
 # The weather categories of a pickup hour.
 WET = "Precipitation"
 DRY = "No precipitation"
 UNKNOWN = "Unknown"
 
+AT_STAMP = ("temperature_2m", "weather_code")
+
 
 def weather_category(precipitation: str = "precipitation") -> Column:
     """Wet above zero and otherwise dry. Missing precipitation is unknown, and never counted as dry."""
@@ -28,51 +30,59 @@ def weather_category(precipitation: str = "precipitation") -> Column:
     return F.when(amount > 0, WET).when(amount <= 0, DRY).otherwise(UNKNOWN)
 
 
-def weather_by_pickup_hour(observations: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def weather_by_pickup_hour(
+    observations: DataFrame, keys: Sequence[str] = (), at_stamp: Sequence[str] = AT_STAMP
+) -> DataFrame:
     """What a pickup gets in each hour, per location in ``keys``, so that trips need only one join.
 
-    Each observation is filed under the hour that it starts and under the hour that it ends.
+    Each observation is filed under the hour that it starts, which gets those columns of ``at_stamp`` that the
+    table has, and under the hour that it ends, which gets its precipitation.
     """
-    at_stamp = [name for name in ("temperature_2m", "weather_code") if name in observations.columns]
     hours = F.array("observed_at", clock.plus_seconds("observed_at", -clock.HOUR))
-    starts_hour = F.col("pickup_hour") == F.col("observed_at")
+    starts = F.expr("pickup_hour = observed_at")
     return (
         observations.withColumn("pickup_hour", F.explode(hours))
         .groupBy(*keys, "pickup_hour")
         .agg(
-            *(F.max(F.when(starts_hour, F.col(name))).alias(name) for name in at_stamp),
-            F.max(F.when(~starts_hour, F.col("pickup_hour"))).alias("precipitation_interval_start"),
-            F.max(F.when(~starts_hour, F.col("precipitation"))).alias("precipitation"),
+            *(F.max(F.when(starts, F.col(name))).alias(name) for name in at_stamp if name in observations.columns),
+            F.expr("max(pickup_hour) FILTER (WHERE pickup_hour < observed_at) AS precipitation_interval_start"),
+            F.expr("max(precipitation) FILTER (WHERE pickup_hour < observed_at) AS precipitation"),
         )
     )
 
 
-def with_pickup_hour(trips: DataFrame, zone: Column | str = NEW_YORK) -> DataFrame:
-    """Add ``pickup_hour``, the instant at which the pickup's local hour began."""
-    return trips.withColumn("pickup_hour", clock.floor_local_hour("pickup_time", zone))
+def with_pickup_hour(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Add ``pickup_hour``, the instant at which the pickup's hour began in the period's zone."""
+    return trips.withColumn("pickup_hour", period.clock.hour_start("pickup_time"))
 
 
 def attach_weather(rows: DataFrame, hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give rows with a ``pickup_hour`` their columns of ``weather_by_pickup_hour`` and a category."""
-    on = [*keys, "pickup_hour"]
-    added = [name for name in hourly.columns if name not in on]
-    return rows.join(hourly, on, "left").select(*rows.columns, *added, weather_category().alias("weather_category"))
+    return rows.join(hourly, [*keys, "pickup_hour"], "left").withColumn("weather_category", weather_category())
+
 
+def enrich_trips(
+    trips: DataFrame, observations: DataFrame, period: Period = DEFAULT_PERIOD, at_stamp: Sequence[str] = AT_STAMP
+) -> DataFrame:
+    """Every trip with a ``pickup_time``, in the period or not, with the weather of one location.
 
-def enrich_trips(trips: DataFrame, observations: DataFrame, zone: str = NEW_YORK) -> DataFrame:
-    """Every trip, from any period, with one location's weather. Refuses weather that holds an hour twice."""
+    Weather that holds an hour twice is refused. Its size is not known here, so Spark chooses the join.
+    """
     require_unique_hours(observations)
-    return attach_weather(with_pickup_hour(trips, zone), weather_by_pickup_hour(observations))
+    return attach_weather(with_pickup_hour(trips, period), weather_by_pickup_hour(observations, at_stamp=at_stamp))
 
 
-def accept_and_enrich(trips: DataFrame, observations: DataFrame, policy: TripPolicy = DEFAULT_POLICY) -> DataFrame:
-    """``enrich_trips`` over the accepted ones of raw trips.
+def accept_and_enrich(
+    trips: DataFrame, observations: DataFrame, policy: TripPolicy = DEFAULT_POLICY, checked: bool = False
+) -> DataFrame:
+    """``enrich_trips`` over the accepted ones of raw trips. ``checked`` vouches that no hour is repeated.
 
     Accepted pickups lie in the policy's period, which bounds the lookup, so the trips are never shuffled.
     """
-    require_unique_hours(observations)
-    hourly = hour_lookup(weather_by_pickup_hour(observations), policy.period)
-    return attach_weather(with_pickup_hour(accepted_trips(trips, policy), policy.period.time_zone), hourly)
+    accepted = with_pickup_hour(accepted_trips(trips, policy), policy.period)
+    if not checked:
+        require_unique_hours(observations)
+    return attach_weather(accepted, hour_lookup(weather_by_pickup_hour(observations), policy.period))
 
 
 def weather_calendar(observations: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -8,15 +8,14 @@ from rainfare.policy import DEFAULT_PERIOD, Period
 from rainfare.sinks.workspace import materialize
 from rainfare.sources.weather_exports import export_metadata, parse_exports
 from rainfare.weather.enrichment import attach_weather, weather_by_pickup_hour, with_pickup_hour
-from rainfare.weather.series import PASS, gate_verdicts
+from rainfare.weather.gates import PASS, gate_verdicts
 from rainfare.weather.validation import accepted_weather
 
 
 def usable_series(exports: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The series that pass every gate, each at the coordinates of its first file by name."""
-    located = export_metadata(exports).groupBy("series").agg(
-        *(F.min_by(name, "file_name").alias(name) for name in ("latitude", "longitude"))
-    )
+    coordinates = (F.min_by(name, "file_name").alias(name) for name in ("latitude", "longitude"))
+    located = export_metadata(exports).groupBy("series").agg(*coordinates)
     return located.join(gate_verdicts(exports, period).where(F.col("verdict") == PASS), "series", "left_semi")
 
 
@@ -25,23 +24,22 @@ def summarize_by_nearest_series(
 ) -> DataFrame:
     """Count and mean amount of accepted trips per pickup zone and the category of its nearest series.
 
-    Trips are totalled per zone and hour before any join. A zone without coordinates gets no series.
+    Trips are totalled per zone and hour before any join, and only the chosen series are parsed a second time.
+    A zone without coordinates gets no series.
     """
-    zone_hours = materialize(
-        with_pickup_hour(trips, period.time_zone)
+    places = zones.withColumnRenamed("zone_id", "pu_location_id")
+    candidates = materialize(usable_series(exports, period))
+    chosen = materialize(nearest_site(places, "pu_location_id", candidates, "series"))
+    lines = accepted_weather(parse_exports(exports.join(chosen, "series", "left_semi")), period)
+
+    zone_hours = (
+        with_pickup_hour(trips, period)
         .groupBy("pu_location_id", "pickup_hour")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("amount"))
+        .join(chosen, "pu_location_id", "left")
     )
-    used_zones = zones.withColumnRenamed("zone_id", "pu_location_id").join(
-        zone_hours.select("pu_location_id").distinct(), "pu_location_id", "left_semi"
-    )
-    candidates = materialize(usable_series(exports, period))
-    chosen = materialize(nearest_site(used_zones, "pu_location_id", candidates, "series"))
-
-    lines = accepted_weather(parse_exports(exports.join(chosen, "series", "left_semi")), period.time_zone)
-    hourly = weather_by_pickup_hour(lines, ["series"])
     return (
-        attach_weather(zone_hours.join(chosen, "pu_location_id", "left"), hourly, ["series"])
+        attach_weather(zone_hours, weather_by_pickup_hour(lines, ["series"]), ["series"])
         .groupBy("pu_location_id", "weather_category", "series")
-        .agg(F.sum("trips").alias("trip_count"), (F.sum("amount") / F.sum("trips")).alias("average_total_amount"))
+        .agg(F.sum("trips").alias("trip_count"), F.expr("sum(amount) / sum(trips) AS average_total_amount"))
     )

@@ -9,21 +9,25 @@ from rainfare.operators.rules import reasons_text
 from rainfare.policy import DEFAULT_PERIOD
 from rainfare.sinks.workspace import working_folder
 from rainfare.sources import weather_exports
-from rainfare.sources.catalog import read_table
-from rainfare.sources.weather_exports import parse_exports, read_packed_exports
+from rainfare.sources.catalog import read_table, read_texts
+from rainfare.sources.weather_exports import parse_exports
 from rainfare.trips.validation import accepted_trips
-from rainfare.weather import local, series
+from rainfare.weather import gates, local, series
 from rainfare.weather.validation import accepted_weather, validate_weather
 
 
+def _exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_texts(spark, data_dir, "weather_files")
+
+
 def _accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_weather(parse_exports(read_packed_exports(spark, data_dir)))
+    return accepted_weather(parse_exports(_exports(spark, data_dir)))
 
 
 def weather_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored downloads, unpacked into a folder of files and loaded from there as typed lines."""
     folder = working_folder(spark, "exports")
-    weather_exports.unpack_exports(read_packed_exports(spark, data_dir), folder)
+    weather_exports.unpack_exports(_exports(spark, data_dir), folder)
     return weather_exports.read_weather(spark, folder, strict=False)
 
 
@@ -43,7 +47,7 @@ def weather_file_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weather line with its instant and all the quality rules it breaks."""
-    validated = validate_weather(parse_exports(read_packed_exports(spark, data_dir)))
+    validated = validate_weather(parse_exports(_exports(spark, data_dir)))
     return validated.select("file_name", "line_number", "series", "observed_at", reasons_text())
 
 
@@ -59,7 +63,7 @@ def weather_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the monthly run could use each series, or which gate would stop it."""
-    return series.gate_verdicts(read_packed_exports(spark, data_dir))
+    return gates.gate_verdicts(_exports(spark, data_dir))
 
 
 def weather_conflict_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,5 +81,5 @@ def nearest_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return local.summarize_by_nearest_series(
         accepted_trips(read_table(spark, data_dir, "taxi_trips")),
         read_table(spark, data_dir, "taxi_zones"),
-        read_packed_exports(spark, data_dir),
+        _exports(spark, data_dir),
     )

@@ -9,18 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
-from rainfare.functions.numeric import sum_or_zero
-from rainfare.operators.gates import GateError, require_no_rows
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.keyed import best_per_key
 from rainfare.operators.sequences import with_previous
 from rainfare.policy import DEFAULT_PERIOD, Period
-from rainfare.sources.weather_exports import audit_headers, parse_exports
 from rainfare.weather.calendar import hour_number, hour_start
-from rainfare.weather.validation import accepted_weather
 
 SERIES_HOUR = ("series", "observed_at")
 MEASURES = ("temperature_2m", "weather_code", "precipitation")
-PASS = "pass"
 
 # Of several lines for one hour, the latest download wins, then the greatest file name, then the last line.
 SOURCE_PRECEDENCE = ("fetched_at", "file_name", "line_number")
@@ -62,7 +58,7 @@ def calendar_gaps(lines: DataFrame, all_series: DataFrame, period: Period = DEFA
     observed = lines.select("series", hour_number("observed_at", period).alias("number"))
     needed = F.sequence(F.lit(0), F.lit(period.hours))
     return (
-        observed.unionByName(all_series.select("series"), allowMissingColumns=True)
+        union_by_name(observed, all_series.select("series"))
         .groupBy("series")
         # The set holds at most the period's hours and one more.
         .agg(F.array_except(needed, F.collect_set("number")).alias("missing"))
@@ -88,51 +84,3 @@ def outages(lines: DataFrame) -> DataFrame:
             (F.floor(apart) - 1).alias("missing_hours"),
         )
     )
-
-
-def gate_verdicts(exports: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """For each series of the exports, the first gate that would stop a run over the period, or 'pass'."""
-    number = hour_number("observed_at", period)
-    needs_met = (number < period.hours).cast("int") + (number > 0).cast("int")
-    hours = (
-        accepted_weather(parse_exports(exports), period.time_zone)
-        .groupBy(*SERIES_HOUR)
-        .agg(F.count("*").alias("lines"))
-        .select("series", "lines", needs_met.alias("needs_met"))
-    )
-    counts = (
-        audit_headers(exports)
-        .select("series", "passes")
-        .unionByName(hours, allowMissingColumns=True)
-        .groupBy("series")
-        .agg(
-            F.count("passes").alias("file_count"),
-            F.count_if(~F.col("passes")).alias("bad_header_files"),
-            sum_or_zero("lines").alias("accepted_lines"),
-            (2 * period.hours - sum_or_zero("needs_met")).alias("calendar_gaps"),
-            F.count_if(F.col("lines") > 1).alias("duplicate_hours"),
-        )
-    )
-    verdict = (
-        F.when(counts.bad_header_files > 0, "bad_header")
-        .when(counts.accepted_lines == 0, "empty")
-        .when(counts.calendar_gaps > 0, "calendar_gap")
-        .when(counts.duplicate_hours > 0, "duplicate_hour")
-        .otherwise(PASS)
-    )
-    return counts.withColumn("verdict", verdict)
-
-
-def require_coverage(observations: DataFrame, period: Period = DEFAULT_PERIOD) -> None:
-    """Raise ``GateError`` unless the accepted observations of one location cover every hour of the period."""
-    if observations.isEmpty():
-        raise GateError("empty", "there is no accepted weather observation")
-    lines = observations.select(F.lit("").alias("series"), "observed_at")
-    gaps = calendar_gaps(lines, lines, period).select("pickup_hour", "kind")
-    require_no_rows(gaps, "calendar_gap", "pickup hours lack a weather observation")
-
-
-def require_unique_hours(observations: DataFrame) -> None:
-    """Raise ``GateError`` if the observations of one location hold an hour twice, even with equal values."""
-    repeated = observations.groupBy("observed_at").agg(F.count("*").alias("lines")).where("lines > 1")
-    require_no_rows(repeated, "duplicate_hour", "repeated weather hours would multiply trips")

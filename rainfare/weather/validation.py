@@ -4,45 +4,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
-from rainfare.functions.numeric import is_finite
+from rainfare.functions.numeric import finite
 from rainfare.operators.columns import require_columns, with_costly_columns
-from rainfare.operators.rules import REASONS, Rule, accepted, tag
-from rainfare.policy import NEW_YORK
+from rainfare.operators.rules import Rule, passing, tag
+from rainfare.policy import DEFAULT_PERIOD, Period
 
+# The rules on an observation's values. The weather code is optional and is not judged.
+MEASUREMENT_RULES = (
+    Rule("invalid_temperature", f"NOT {finite('temperature_2m')}"),
+    Rule("invalid_precipitation", f"NOT {finite('precipitation')} OR precipitation < 0"),
+)
 
-def measurement_rules() -> list[Rule]:
-    """The rules on an observation's values. The weather code is optional and is not judged."""
-    return [
-        Rule("invalid_temperature", ~is_finite("temperature_2m")),
-        Rule("invalid_precipitation", ~(is_finite("precipitation") & (F.col("precipitation") >= 0))),
-    ]
 
+def validate_weather(
+    observations: DataFrame, period: Period = DEFAULT_PERIOD, time_column: str = "raw_time"
+) -> DataFrame:
+    """Every observation, of any date, with its instant ``observed_at`` and the array ``rejection_reasons``.
 
-def validate_weather(observations: DataFrame, zone: str = NEW_YORK, time_column: str = "raw_time") -> DataFrame:
-    """Every observation with its instant ``observed_at`` and the array ``rejection_reasons``.
-
-    Labels are read at the row's ``utc_offset_seconds``, or as wall clocks of ``zone`` if there is no such
-    column. An observation must lie on a whole hour of ``zone``. Repeated hours are left to the gates.
+    Labels are read at the row's ``utc_offset_seconds``, or as wall clocks of the period's zone if there is no
+    such column. An observation must lie on a whole hour of that zone. Repeated hours are left to the gates.
     """
-    require_columns(observations, (time_column, "temperature_2m", "precipitation"), "the weather table")
-    offset = F.col("utc_offset_seconds") if "utc_offset_seconds" in observations.columns else None
-    timed = with_costly_columns(observations, {"observed_at": clock.instant_of(observations, time_column, zone, offset)})
-    return tag(
-        timed,
-        [
-            Rule("invalid_weather_timestamp", "observed_at IS NULL"),
-            Rule("weather_not_on_hour", clock.floor_local_hour("observed_at", zone) < F.col("observed_at")),
-            *measurement_rules(),
-            Rule("malformed_weather_row", "malformed" if "malformed" in observations.columns else "false"),
-        ],
-    )
+    return tag(_with_instant(observations, period, time_column), _weather_rules(observations, period))
 
 
-def accepted_weather(observations: DataFrame, zone: str = NEW_YORK, time_column: str = "raw_time") -> DataFrame:
-    """The observations that break no rule. One bad value rejects the whole observation."""
-    return accepted(validate_weather(observations, zone, time_column)).drop(REASONS)
+def accepted_weather(
+    observations: DataFrame, period: Period = DEFAULT_PERIOD, time_column: str = "raw_time"
+) -> DataFrame:
+    """The observations that ``validate_weather`` gives no reason. One bad value rejects the whole observation."""
+    return passing(_with_instant(observations, period, time_column), _weather_rules(observations, period))
 
 
-def usable_city_weather(city_weather: DataFrame, city: str = "new_york", zone: str = NEW_YORK) -> DataFrame:
+def usable_city_weather(city_weather: DataFrame, city: str = "new_york", period: Period = DEFAULT_PERIOD) -> DataFrame:
     """One city's accepted observations from the typed citywide feed."""
-    return accepted_weather(city_weather.where(F.col("city") == city), zone, time_column="observed_at")
+    return accepted_weather(city_weather.where(F.col("city") == city), period, time_column="observed_at")
+
+
+def _with_instant(observations: DataFrame, period: Period, time_column: str) -> DataFrame:
+    require_columns(observations, (time_column, "temperature_2m", "precipitation"), "the weather table")
+    offset = F.col("utc_offset_seconds") if "utc_offset_seconds" in observations.columns else None
+    observed_at = clock.instant_of(observations, time_column, period.clock, offset)
+    return with_costly_columns(observations, {"observed_at": observed_at})
+
+
+def _weather_rules(observations: DataFrame, period: Period) -> list[Rule]:
+    return [
+        Rule("invalid_weather_timestamp", "observed_at IS NULL"),
+        Rule("weather_not_on_hour", period.clock.hour_start("observed_at") < F.col("observed_at")),
+        *MEASUREMENT_RULES,
+        Rule("malformed_weather_row", "malformed" if "malformed" in observations.columns else "false"),
+    ]
