@@ -22,13 +22,14 @@ from rainfare.policy import DEFAULT_LIMITS, DEFAULT_PERIOD, Limits, Period, Trip
 from rainfare.registry import named_queries
 from rainfare.session import build_session
 from rainfare.sinks.datasets import Dataset
+from rainfare.sinks.tables import NothingWrittenError
 from rainfare.sources.catalog import read_table
 from rainfare.streaming.catalog import STREAM_JOBS
 
 STOPPED_BY_GATE = 3
 _ROWS_SHOWN = 100
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
 def monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,11 +82,15 @@ def issue_receipts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.outbox.read()
 
 
-def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Start or resume a streaming job on a folder of arriving Parquet files."""
     job = STREAM_JOBS[args.job].from_data_folder(spark, args.data, args.output)
     job.start(args.inbox, args.every).awaitTermination()
-    return job.result()
+    try:
+        return job.result()
+    except NothingWrittenError as empty:
+        print(f"no files have arrived yet, so {empty}", file=sys.stderr)
+        return None
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,7 +111,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     callers_session = SparkSession.getActiveSession()
     spark = callers_session or build_session(f"rainfare {args.command}")
     try:
-        args.run(spark, args).show(_ROWS_SHOWN, truncate=False)
+        if (result := args.run(spark, args)) is not None:
+            result.show(_ROWS_SHOWN, truncate=False)
     except GateError as stop:
         print(f"stopped by {stop}", file=sys.stderr)
         return STOPPED_BY_GATE

@@ -39,10 +39,13 @@ def demand_calendar(trips: DataFrame, calendar: DataFrame, period: Period = DEFA
 
 def wet_dry_rates(demand: DataFrame) -> DataFrame:
     """Trips per wet hour and per dry hour in each slot of a ``demand_calendar``."""
-    sides = {"wet": F.col("precipitation") > 0, "dry": F.col("precipitation") <= 0}
+    sides = {
+        "wet": F.expr("IF(precipitation > 0, trip_count, NULL)"),
+        "dry": F.expr("IF(precipitation <= 0, trip_count, NULL)"),
+    }
     rates = demand.groupBy(*SLOT).agg(
-        *(F.count_if(applies).alias(f"{side}_hours") for side, applies in sides.items()),
-        *(F.mean(F.when(applies, demand.trip_count)).alias(f"trips_per_{side}_hour") for side, applies in sides.items()),
+        *(F.count(trips).alias(f"{side}_hours") for side, trips in sides.items()),
+        *(F.mean(trips).alias(f"trips_per_{side}_hour") for side, trips in sides.items()),
     )
     return rates.withColumn("wet_to_dry_ratio", F.try_divide("trips_per_wet_hour", "trips_per_dry_hour"))
 

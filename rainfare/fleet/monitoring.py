@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rainfare.fleet.events import first_deliveries, of_type
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.ranks import nearest_rank, values_at_ranks
 from rainfare.operators.sequences import with_previous, with_running_total
 
@@ -31,8 +32,7 @@ def ingestion_delays(deliveries: DataFrame) -> DataFrame:
     arrivals = timed.groupBy(*day).agg(F.count("*").alias("arrivals"))
     ahead = F.col("ahead")
     return (
-        values_at_ranks(events, [*day, "ahead"], "delay", percentiles)
-        .unionByName(arrivals, allowMissingColumns=True)
+        union_by_name(values_at_ranks(events, [*day, "ahead"], "delay", percentiles), arrivals)
         .groupBy(*day)
         .agg(
             F.sum("arrivals").alias("deliveries"),
@@ -43,8 +43,8 @@ def ingestion_delays(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def acknowledgement_rates(commands: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Per city and UTC date of issue, the commands that their vehicle acknowledged in time, late or never."""
+def with_acknowledgement(commands: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add ``acked_at``: when the command's own vehicle first acknowledged it after its issue, if it did."""
     addressed = ["command_id", "vehicle_id"]
     acks = first_deliveries(deliveries, [*addressed, "event_time"], of_type("command_ack"))
     # An inner join, because Spark can split a flood of acknowledgements for one command only in that.
@@ -54,9 +54,14 @@ def acknowledgement_rates(commands: DataFrame, deliveries: DataFrame) -> DataFra
         .groupBy("command_id")
         .agg(F.min("event_time").alias("acked_at"))
     )
+    return commands.join(earliest, "command_id", "left")
+
+
+def acknowledgement_rates(commands: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per city and UTC date of issue, the commands that their vehicle acknowledged in time, late or never."""
     in_time = F.expr("acked_at <= expires_at")
     return (
-        commands.join(earliest, "command_id", "left")
+        with_acknowledgement(commands, deliveries)
         .groupBy("city", clock.utc_date("issued_at").alias("issue_date"))
         .agg(
             F.count("*").alias("commands"),
@@ -117,10 +122,12 @@ def active_vehicles(deliveries: DataFrame) -> DataFrame:
 
 def supply_and_demand(deliveries: DataFrame) -> DataFrame:
     """Distinct free vehicles and distinct started trips per zone and UTC hour."""
-    free_vehicle = F.when(of_type("position") & F.col("available"), F.col("vehicle_id"))
-    started_trip = F.when(of_type("trip_started"), F.col("trip_id"))
     marked = deliveries.withColumns(
-        {"hour_start": clock.floor_utc("event_time", clock.HOUR), "free_vehicle": free_vehicle, "started_trip": started_trip}
+        {
+            "hour_start": clock.floor_utc("event_time", clock.HOUR),
+            "free_vehicle": F.when(of_type("position") & F.col("available"), F.col("vehicle_id")),
+            "started_trip": F.when(of_type("trip_started"), F.col("trip_id")),
+        }
     )
     counts = F.expr("zone_id IS NOT NULL AND coalesce(free_vehicle, started_trip) IS NOT NULL")
     return (

@@ -119,7 +119,9 @@ def _free_vehicles(signals: DataFrame, other_commands: DataFrame, policy: Positi
     )
 
 
-def _expected_pickups(history: DataFrame, places: DataFrame, city_weather: DataFrame, policy: PositioningPolicy) -> DataFrame:
+def _expected_pickups(
+    history: DataFrame, places: DataFrame, city_weather: DataFrame, policy: PositioningPolicy
+) -> DataFrame:
     """The hourly pickups ``expected`` per zone and tick, from starts that had arrived when its hour began."""
     starts = (
         history.where(of_type("trip_started") & F.isnotnull("trip_id"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.fleet import monitoring, receipts, tracks, trips
+from rainfare.fleet import audits, monitoring, objectives, receipts, tracks, trips
+from rainfare.operators.rules import reasons_text
 from rainfare.policy import Period
 from rainfare.sources import gateway_messages
 from rainfare.sources.catalog import read_table, read_texts
@@ -73,3 +74,19 @@ def impossible_vehicle_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_versus_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's billed distance against the length of its recorded track."""
     return tracks.meter_versus_track(_log(spark, data_dir))
+
+
+def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were delivered again with other content, and the fields that differ."""
+    return audits.conflicting_copies(_log(spark, data_dir))
+
+
+def trip_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose start, completion or payment is lost, repeated or out of order."""
+    return audits.incomplete_trips(_log(spark, data_dir)).withColumn("findings", reasons_text("findings"))
+
+
+def service_objective_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingestion, validity, weather coverage, receipts and acknowledgements against their daily targets."""
+    tables = ("fleet_events", "receipts", "vehicle_commands", "cities", "city_weather")
+    return objectives.daily_attainment(*(read_table(spark, data_dir, table) for table in tables))

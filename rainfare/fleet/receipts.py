@@ -1,6 +1,6 @@
 """Receipts against the trips that they are for. Only a trip's highest receipt version is in force."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
@@ -18,11 +18,9 @@ def reconcile(trips: DataFrame, receipts: DataFrame) -> DataFrame:
 
     The findings are 'missing_receipt', 'no_valid_trip', 'amount_differs' and 'undelivered'.
     """
-    in_force = best_per_key(
-        receipts.selectExpr("trip_id", "receipt_version", "receipt_id", "total_amount AS receipt_amount", "delivered_at"),
-        ["trip_id"],
-        ["receipt_version", "receipt_id"],
-    )
+    newest = ["receipt_version", "receipt_id"]
+    issued = receipts.selectExpr("trip_id", *newest, "total_amount AS receipt_amount", "delivered_at")
+    in_force = best_per_key(issued, ["trip_id"], newest)
     stale = ~is_finite("receipt_amount") | amounts_differ(F.col("receipt_amount"), F.col("trip_amount"))
     finding = (
         F.when(F.isnull("receipt_version"), MISSING_RECEIPT)
@@ -46,7 +44,8 @@ def receipts_due(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     return (
         reconcile(trips, receipts)
         .where(F.col("finding").isin(MISSING_RECEIPT, AMOUNT_DIFFERS))
-        .selectExpr("trip_id", "coalesce(receipt_version, 0) + 1 AS receipt_version", "city", "trip_amount AS total_amount")
+        .withColumn("receipt_version", F.expr("coalesce(receipt_version, 0) + 1"))
+        .selectExpr("trip_id", "receipt_version", "city", "trip_amount AS total_amount")
         .withColumn("idempotency_key", F.concat_ws("-", F.lit("receipt"), "trip_id", "receipt_version"))
     )
 
@@ -58,7 +57,7 @@ def hourly_backlog(receipts: DataFrame, period: Period) -> DataFrame:
     leaves after its last, and running totals over a city's checks give the rest.
     """
 
-    def first_check_from(instant: str):
+    def first_check_from(instant: str) -> Column:
         return F.ceil(clock.seconds_between(F.lit(period.start), instant) / clock.HOUR)
 
     # least ignores the null of an undelivered receipt, which therefore stays to the end.
@@ -74,14 +73,19 @@ def hourly_backlog(receipts: DataFrame, period: Period) -> DataFrame:
     every_check = F.explode(F.sequence(F.lit(0), F.lit(period.hours - 1)))
     checks = receipts.select("city").distinct().select("city", every_check, F.lit(0), F.lit(0), F.lit(None))
 
-    earlier, later = Window.partitionBy("city").orderBy("number"), Window.partitionBy("city").orderBy(F.desc("number"))
+    earlier = Window.partitionBy("city").orderBy("number")
+    later = Window.partitionBy("city").orderBy(F.desc("number"))
     pending = F.sum(F.expr("entering - leaving")).over(earlier) + F.col("leaving")
     # If anything is pending, so is the oldest of all receipts that have not left yet.
     oldest_age = clock.seconds_between(F.min("created_at").over(later), hour_start(F.col("number"), period))
     return (
         moves.union(checks)
         .groupBy("city", "number")
-        .agg(F.sum("entering").alias("entering"), F.sum("leaving").alias("leaving"), F.min("created_at").alias("created_at"))
+        .agg(
+            F.sum("entering").alias("entering"),
+            F.sum("leaving").alias("leaving"),
+            F.min("created_at").alias("created_at"),
+        )
         .select(
             "city",
             hour_start(F.col("number"), period).alias("checked_at"),

@@ -1,17 +1,9 @@
--- uses: first_deliveries
-WITH answered AS (
-    SELECT *, (
-        SELECT min(event_time) FROM first_deliveries e
-        WHERE event_type = 'command_ack' AND e.command_id = c.command_id AND e.vehicle_id = c.vehicle_id
-            AND event_time >= issued_at
-    ) AS acked_at
-    FROM vehicle_commands c
-)
+-- uses: answered_commands
 SELECT city, timezone('UTC', issued_at)::DATE AS issue_date, count(*) AS commands,
     count(*) FILTER (acked_at <= expires_at) AS acked_in_time,
     count(*) FILTER (acked_at > expires_at) AS acked_after_expiry,
     count(*) FILTER (acked_at IS NULL) AS never_acked,
     acked_in_time / count(*) AS ack_rate,
     avg((epoch_us(acked_at) - epoch_us(issued_at)) / 1e6) FILTER (acked_at <= expires_at) AS average_ack_seconds
-FROM answered
+FROM answered_commands
 GROUP BY 1, 2

@@ -9,9 +9,8 @@ from itertools import groupby
 from typing import NamedTuple, Self
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
 
 MINUTE = 60
 HOUR = 3600
@@ -115,17 +114,8 @@ def parse_label(label: Column) -> Column:
     return F.when(label.rlike(LABEL_PATTERN), label.try_cast("timestamp_ntz"))
 
 
-def instant_of(rows: DataFrame, column: str, local: LocalClock, utc_offset_seconds: Column | None = None) -> Column:
-    """A column of instants, wall clocks or labels as instants.
-
-    Wall clocks and labels are read at ``utc_offset_seconds`` if that is given, and on the local clock otherwise.
-    """
-    kind, value = rows.schema[column].dataType, F.col(column)
-    if isinstance(kind, TimestampType):
-        return value
-    wall_clock = value if isinstance(kind, TimestampNTZType) else parse_label(value.cast("string"))
-    if utc_offset_seconds is None:
-        return local.instant(wall_clock)
+def instant_at_offset(wall_clock: Column | str, utc_offset_seconds: Column) -> Column:
+    """The instant at which a clock that runs a fixed time ahead of UTC showed the wall clock."""
     return plus_seconds(_read_as_utc(wall_clock), -utc_offset_seconds.cast("long"))
 
 

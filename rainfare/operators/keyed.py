@@ -9,7 +9,7 @@ _MAX_VALUES_IN_FILTER = 1000
 
 
 def best_per_key(
-    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], **aggregates: Column
+    rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], /, **aggregates: Column
 ) -> DataFrame:
     """Each key's row with the greatest precedence, beside any further aggregates over the key's rows.
 

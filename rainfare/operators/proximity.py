@@ -20,7 +20,7 @@ _STEPS = "inline(array((1, 0), (0, 1), (1, 1), (1, -1))) AS (step_x, step_y)"
 _COLUMNS_PER_STRIP = 60
 
 
-def clustered_cells(points: DataFrame, group: Sequence[str], reach: int, **aggregates: Column) -> DataFrame:
+def clustered_cells(points: DataFrame, group: Sequence[str], reach: int, /, **aggregates: Column) -> DataFrame:
     """The grid cells of all clusters of two or more points; cells of one cluster have the same ``cluster``.
 
     ``points`` has the non-null integer columns ``x`` and ``y``, and is read twice. A cell has the group's

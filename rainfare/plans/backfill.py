@@ -1,13 +1,15 @@
 """Enriched trips stored by pickup date, so that a range of dates can be redone with better weather."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.policy import TripPolicy
+from rainfare.functions.numeric import sum_or_zero
+from rainfare.policy import DEFAULT_POLICY, Period, TripPolicy
 from rainfare.sinks.datasets import Dataset
 from rainfare.sources.weather_exports import parse_exports
-from rainfare.trips.validation import RAW_TIMES
-from rainfare.weather.enrichment import accept_and_enrich
+from rainfare.trips.validation import RAW_TIMES, accepted_trips
+from rainfare.weather.calendar import hour_lookup, period_hours
+from rainfare.weather.enrichment import accept_and_enrich, weather_by_pickup_hour, with_pickup_hour
 from rainfare.weather.series import resolve_conflicts
 from rainfare.weather.validation import accepted_weather
 
@@ -24,8 +26,8 @@ class EnrichedTripTable:
         This is both the first load and a backfill, and repeating it gives the same table. Overlapping
         downloads of the series are resolved, and its gaps give unknown weather instead of stopping the job.
         """
-        lines = accepted_weather(parse_exports(exports.where(F.col("series") == series)), policy.period)
-        enriched = accept_and_enrich(trips, resolve_conflicts(lines), policy, checked=True).drop(*RAW_TIMES)
+        observations = _resolved(exports, series, policy.period)
+        enriched = accept_and_enrich(trips, observations, policy, checked=True).drop(*RAW_TIMES)
         pickup_date = policy.period.clock.date("pickup_time")
         self.dataset.replace_partitions(enriched.withColumns({"series": F.lit(series), "pickup_date": pickup_date}))
 
@@ -36,3 +38,35 @@ class EnrichedTripTable:
             .groupBy("pickup_date", "weather_category", "series")
             .agg(F.count("*").alias("trip_count"), F.mean("total_amount").alias("average_total_amount"))
         )
+
+
+def revision_impact(
+    trips: DataFrame, exports: DataFrame, in_use: str, revised: str, policy: TripPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """What replacing one weather series by another would do to the categories of each date's accepted trips.
+
+    A date is ``worth_backfilling`` if more of its trips would be corrected or gain weather than would lose theirs.
+    """
+    period = policy.period
+    counts = with_pickup_hour(accepted_trips(trips, policy), period).groupBy("pickup_hour").count()
+    hours = period_hours(trips.sparkSession, period).join(counts, "pickup_hour", "left")
+    for name, series in (("before", in_use), ("after", revised)):
+        hourly = weather_by_pickup_hour(_resolved(exports, series, period))
+        wetness = hourly.select("pickup_hour", (F.col("precipitation") > 0).alias(f"wet_{name}"))
+        hours = hours.join(hour_lookup(wetness, period), "pickup_hour", "left")
+
+    def trips_where(condition: str) -> Column:
+        return sum_or_zero(F.when(F.expr(condition), F.col("count")))
+
+    days = hours.groupBy(period.clock.date("pickup_hour").alias("pickup_date")).agg(
+        sum_or_zero("count").alias("trip_count"),
+        F.expr("count_if(wet_before IS DISTINCT FROM wet_after) AS changed_hours"),
+        trips_where("wet_before != wet_after").alias("reclassified_trips"),
+        trips_where("wet_before IS NULL AND wet_after IS NOT NULL").alias("newly_known_trips"),
+        trips_where("wet_before IS NOT NULL AND wet_after IS NULL").alias("newly_unknown_trips"),
+    )
+    return days.withColumn("worth_backfilling", F.expr("reclassified_trips + newly_known_trips > newly_unknown_trips"))
+
+
+def _resolved(exports: DataFrame, series: str, period: Period) -> DataFrame:
+    return resolve_conflicts(accepted_weather(parse_exports(exports.where(F.col("series") == series)), period))

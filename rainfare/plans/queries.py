@@ -11,7 +11,7 @@ from rainfare.operators import rules
 from rainfare.operators.batches import in_arrival_order
 from rainfare.operators.gates import GateError
 from rainfare.plans.archive import EventArchive
-from rainfare.plans.backfill import EnrichedTripTable
+from rainfare.plans.backfill import EnrichedTripTable, revision_impact
 from rainfare.plans.current_trips import CurrentTrips
 from rainfare.plans.monthly import MonthlyOutputs, run_month
 from rainfare.plans.quarantine import REJECTED_TRIPS, REJECTED_WEATHER, QuarantineHistory, TripStore, quarantine
@@ -52,10 +52,10 @@ def monthly_run_stop_and_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
             verdict = PASS
         except GateError as stop:
             verdict = stop.verdict
-        runs.append((number, series, verdict, *(stored.read().count() if stored.exists() else 0 for stored in quarantines)))
-    return spark.createDataFrame(
-        runs, "run_number int, series string, verdict string, stored_rejected_trips bigint, stored_rejected_weather bigint"
-    )
+        sizes = [stored.read().count() if stored.exists() else 0 for stored in quarantines]
+        runs.append((number, series, verdict, *sizes))
+    stored_sizes = "stored_rejected_trips bigint, stored_rejected_weather bigint"
+    return spark.createDataFrame(runs, f"run_number int, series string, verdict string, {stored_sizes}")
 
 
 def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +118,12 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.census()
 
 
+def weather_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the trips whose category the revised weather would change, to choose the dates to backfill."""
+    trips, exports = read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "weather_files")
+    return revision_impact(trips, exports, in_use="nyc_provisional", revised="nyc_revised")
+
+
 def enriched_trips_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month stored with provisional weather, after two weeks were redone, twice, with revised weather."""
     trips, exports = read_table(spark, data_dir, "taxi_trips"), read_table(spark, data_dir, "weather_files")
@@ -167,7 +173,8 @@ def gold_city_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receipt_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipt store after two runs that add missing receipts and new versions for corrected trips."""
-    trips = materialize(valid_trips(read_table(spark, data_dir, "fleet_events")).select("trip_id", "city", "total_amount"))
+    log = read_table(spark, data_dir, "fleet_events")
+    trips = materialize(valid_trips(log).select("trip_id", "city", "total_amount"))
     store = ReceiptStore(spark, working_folder(spark, "receipts"))
     store.start_from(read_table(spark, data_dir, "receipts"))
     store.issue(trips)

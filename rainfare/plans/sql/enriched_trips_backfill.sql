@@ -5,7 +5,8 @@ WITH assigned AS (
     FROM accepted_trips
 )
 SELECT pickup_date,
-    CASE sign(precipitation) WHEN 1 THEN 'Precipitation' WHEN 0 THEN 'No precipitation' ELSE 'Unknown' END AS weather_category,
+    CASE sign(precipitation) WHEN 1 THEN 'Precipitation' WHEN 0 THEN 'No precipitation' ELSE 'Unknown' END
+        AS weather_category,
     series, count(*) AS trip_count, avg(total_amount) AS average_total_amount
 FROM assigned LEFT JOIN weather_conflict_resolution USING (series, observed_at)
 GROUP BY ALL

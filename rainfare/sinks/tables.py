@@ -22,6 +22,10 @@ BATCH = "batch"
 _VERSION = (BATCH, "_present")
 
 
+class NothingWrittenError(FileNotFoundError):
+    """A table was read before its first batch had finished."""
+
+
 class BatchTable:
     """A table to which batches of rows are appended."""
 
@@ -57,7 +61,7 @@ class BatchTable:
     def read_numbered(self, batches: Sequence[int]) -> DataFrame:
         """The rows of the given batches, each with its ``batch`` number."""
         if not batches:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
+            raise NothingWrittenError(f"nothing has been written to {self.path}")
         reader = self.spark.read.option("basePath", self.path)
         if self._schema is not None:
             reader = reader.schema(self._schema)

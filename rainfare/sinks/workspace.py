@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
     """``materialize``, together with one row of aggregates over what was written."""
     stored = materialize(rows)
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()

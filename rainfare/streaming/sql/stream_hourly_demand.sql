@@ -5,6 +5,7 @@ WITH trips AS (
     WHERE event_type = 'trip_started' AND trip_id IS NOT NULL
     GROUP BY ALL
 )
-SELECT city, hour_start, count(*) AS trip_count, count(*) FILTER (arrived > hour_start + INTERVAL 70 MINUTE) AS late_trips
+SELECT city, hour_start, count(*) AS trip_count,
+    count(*) FILTER (arrived > hour_start + INTERVAL 70 MINUTE) AS late_trips
 FROM trips
 GROUP BY city, hour_start

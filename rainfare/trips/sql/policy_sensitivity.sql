@@ -1,5 +1,7 @@
 -- uses: validated_trips
-WITH by_distance AS (SELECT *, unnest([50, 200, 500]) AS max_distance_miles FROM validated_trips),
+-- The added row neither passes nor fails, and keeps every policy in the result when the table is empty.
+WITH padded AS (SELECT * FROM validated_trips UNION ALL BY NAME SELECT NULL AS rejection_reasons),
+by_distance AS (SELECT *, unnest([50, 200, 500]) AS max_distance_miles FROM padded),
 by_duration AS (SELECT *, unnest([3, 24, 48]) AS max_duration_hours FROM by_distance),
 by_speed AS (SELECT *, unnest([60, 100, 150]) AS max_speed_mph FROM by_duration),
 judged AS (

@@ -12,8 +12,9 @@ from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from rainfare.functions import clock
 from rainfare.functions.numeric import finite
-from rainfare.operators.columns import require_columns, union_by_name, with_costly_columns
+from rainfare.operators.columns import require_columns, union_by_name
 from rainfare.operators.rules import Rule, carrying, passing, tag
+from rainfare.operators.times import with_instants
 from rainfare.policy import DEFAULT_PERIOD, DEFAULT_POLICY, Limits, Period, TripPolicy
 
 SOURCE_PICKUP = "tpep_pickup_datetime"
@@ -33,12 +34,9 @@ def normalize_times(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFr
 
     The source may hold instants, or wall clocks or labels in the period's zone. An invalid label becomes null.
     """
-    instants = {
-        "pickup_time": clock.instant_of(trips, SOURCE_PICKUP, period.clock),
-        "dropoff_time": clock.instant_of(trips, SOURCE_DROPOFF, period.clock),
-    }
-    raw = dict(zip(RAW_TIMES, (F.col(SOURCE_PICKUP), F.col(SOURCE_DROPOFF)), strict=True))
-    return with_costly_columns(trips, instants).withColumns(raw)
+    sources = {"pickup_time": SOURCE_PICKUP, "dropoff_time": SOURCE_DROPOFF}
+    raw = dict(zip(RAW_TIMES, map(F.col, sources.values()), strict=True))
+    return with_instants(trips, sources, period.clock.instant).withColumns(raw)
 
 
 def with_duration_and_speed(trips: DataFrame) -> DataFrame:

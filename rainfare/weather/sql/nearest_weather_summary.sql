@@ -9,14 +9,16 @@ WITH candidates AS (
     SELECT zone_id, (
         SELECT series FROM candidates c
         ORDER BY sin(radians(c.latitude - z.latitude) / 2) ^ 2
-            + cos(radians(z.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - z.longitude) / 2) ^ 2, series
+            + cos(radians(z.latitude)) * cos(radians(c.latitude)) * sin(radians(c.longitude - z.longitude) / 2) ^ 2,
+            series
         LIMIT 1
     ) AS series
     FROM taxi_zones z
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 )
 SELECT pu_location_id,
-    CASE sign(precipitation) WHEN 1 THEN 'Precipitation' WHEN 0 THEN 'No precipitation' ELSE 'Unknown' END AS weather_category,
+    CASE sign(precipitation) WHEN 1 THEN 'Precipitation' WHEN 0 THEN 'No precipitation' ELSE 'Unknown' END
+        AS weather_category,
     chosen.series, count(*) AS trip_count, avg(total_amount) AS average_total_amount
 FROM accepted_trips
 LEFT JOIN chosen ON zone_id = pu_location_id

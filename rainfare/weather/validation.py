@@ -1,12 +1,15 @@
 """Turn weather labels into instants and judge each observation against the quality rules."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
 from rainfare.functions.numeric import finite
-from rainfare.operators.columns import require_columns, with_costly_columns
+from rainfare.operators.columns import require_columns
 from rainfare.operators.rules import Rule, passing, tag
+from rainfare.operators.times import with_instants
 from rainfare.policy import DEFAULT_PERIOD, Period
 
 # The rules on an observation's values. The weather code is optional and is not judged.
@@ -41,9 +44,9 @@ def usable_city_weather(city_weather: DataFrame, city: str = "new_york", period:
 
 def _with_instant(observations: DataFrame, period: Period, time_column: str) -> DataFrame:
     require_columns(observations, (time_column, "temperature_2m", "precipitation"), "the weather table")
-    offset = F.col("utc_offset_seconds") if "utc_offset_seconds" in observations.columns else None
-    observed_at = clock.instant_of(observations, time_column, period.clock, offset)
-    return with_costly_columns(observations, {"observed_at": observed_at})
+    at_offset = partial(clock.instant_at_offset, utc_offset_seconds=F.col("utc_offset_seconds"))
+    read = at_offset if "utc_offset_seconds" in observations.columns else period.clock.instant
+    return with_instants(observations, {"observed_at": time_column}, read)
 
 
 def _weather_rules(observations: DataFrame, period: Period) -> list[Rule]:
