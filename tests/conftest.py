@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from rainfare.session import build_session, scoped_settings
-from tests.distorted import write_distorted_tables
+from tests.distorted import write_distorted_tables, write_empty_tables
 from tests.support import Tables
 
 
@@ -56,6 +56,13 @@ def distorted(small, tmp_path_factory) -> Tables:
     return Tables(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(small, tmp_path_factory) -> Tables:
+    folder = str(tmp_path_factory.mktemp("empty"))
+    write_empty_tables(small.folder, folder)
+    return Tables(folder)
+
+
 @pytest.fixture(scope="session", params=["medium", "distorted"])
 def tables(request) -> Tables:
     """Ordinary tables, and then tables with nulls, copies and hot keys."""

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from rainfare.sources.catalog import SCHEMAS, table_path
 from tests.support import INF, NAN, export_text, hourly_lines, trip, utc, wall
 
+ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -1.0]
 NEVER_NULL = {
     "taxi_trips": "",
     "trip_uploads": "upload_id",
@@ -36,19 +37,25 @@ def write_distorted_tables(source: str, target: str, seed: int = 7) -> None:
         for row in rows:
             for column, value in row.items():
                 if column not in NEVER_NULL[name].split() and chance.random() < 0.02:
-                    row[column] = chance.choice([None, NAN, INF, -INF, 0.0, -1.0]) if isinstance(value, float) else None
+                    row[column] = chance.choice(ODD_NUMBERS) if isinstance(value, float) else None
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), table_path(target, name), row_group_size=500)
 
 
+def write_empty_tables(source: str, target: str) -> None:
+    for name in SCHEMAS:
+        pq.write_table(pq.read_schema(table_path(source, name)).empty_table(), table_path(target, name))
+
+
 def _trips(rows: list[dict], chance: random.Random) -> None:
     for row in chance.sample(rows, len(rows) // 3):
         row.update(pu_location_id=chance.choice([1, 1, 1, 2, 3, 4]), do_location_id=chance.choice([2, 2, 2, 3, 4, 5]))
     for _ in range(400):
         pickup = wall("2024-01-17 09:30") + timedelta(seconds=chance.randrange(0, 3600, 5))
-        rows.append(trip(pickup.isoformat(), chance.randrange(600, 1200, 5), total_amount=chance.randrange(50_000) / 1000))
+        seconds = chance.randrange(600, 1200, 5)
+        rows.append(trip(pickup.isoformat(), seconds, total_amount=chance.randrange(50_000) / 1000))
     rows.extend(trip("2024-01-31 23:59:59.999999") for _ in range(60))
-    rows.extend(trip(pickup) for pickup in ("2023-11-05 01:50", "2024-03-10 02:10", "2024-03-10 01:55", "1969-12-31 23:50"))
+    rows.extend(map(trip, ["2023-11-05 01:50", "2024-03-10 02:10", "2024-03-10 01:55", "1969-12-31 23:50"]))
 
 
 def _exports(rows: list[dict], _: random.Random) -> None:

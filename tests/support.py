@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,9 @@ from rainfare.sources.catalog import SCHEMAS, table_path
 from rainfare.sources.weather_exports import HEADER
 
 NAN, INF = math.nan, math.inf
+NEW_YORK_CITY = ("new_york", "americas", "America/New_York", "USD")
+
+Rows = DataFrame | pa.Table | list
 
 
 class Tables:
@@ -29,6 +33,10 @@ class Tables:
     def arrow(self, sql: str) -> pa.Table:
         return self._database.sql(sql).to_arrow_table()
 
+    def specified(self, query: str) -> pa.Table:
+        """What the SQL specification of a named query makes of these tables."""
+        return self.arrow(statement(query))
+
     def rows(self, sql: str, *uses: str) -> list[tuple]:
         """The result of a statement, which may read the library's statements that ``uses`` names."""
         steps = ", ".join(f"{name} AS ({statement(name)})" for name in uses)
@@ -61,11 +69,12 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
-def assert_same_rows(found: DataFrame | pa.Table | list, expected: DataFrame | pa.Table | list, within: float = 1e-9) -> None:
+def assert_same_rows(found: Rows, expected: Rows, within: float = 1e-9) -> None:
     """Compare in any order, with repeats. Doubles may differ slightly, and NaN equals NaN."""
-    found, expected = (sorted(side if isinstance(side, list) else rows_of(side), key=_order) for side in (found, expected))
-    for left, right in zip(found, expected):
-        assert left == right or all(_alike(a, b, within) for a, b in zip(left, right, strict=True)), f"{left} != {right}"
+    found, expected = (side if isinstance(side, list) else rows_of(side) for side in (found, expected))
+    for left, right in zip(sorted(found, key=_order), sorted(expected, key=_order), strict=False):
+        alike = left == right or all(_alike(a, b, within) for a, b in zip(left, right, strict=True))
+        assert alike, f"{left} != {right}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
@@ -125,17 +134,34 @@ def event(delivery_id: int, event_type: str, minute: float = 0, **fields) -> dic
     }
 
 
-def record(delivery_id: int, trip_id: int | None, minute: float = 0, event_type: str = "trip_completed", **fields) -> dict:
-    """An event that carries a valid trip record."""
+def record(delivery_id: int, trip_id: int | None, minute: float = 0, **fields) -> dict:
+    """A completion with a valid trip record, unless the arguments say otherwise."""
     content = {"pickup_time": after(-20), "dropoff_time": NOON, "trip_distance": 4.0, "total_amount": 20.0}
-    return event(delivery_id, event_type, minute, trip_id=trip_id, **{**content, **fields})
+    return {**event(delivery_id, "trip_completed", minute, trip_id=trip_id, **content), **fields}
 
 
-def export_text(lines: list[str], offset: object = 0, header: str = HEADER, ending: str = "\n", at: str = "40.7,-74.0") -> str:
+def export_text(
+    lines: list[str], offset: object = 0, header: str = HEADER, ending: str = "\n", at: str = "40.7,-74.0"
+) -> str:
     """A weather export with these observation lines."""
-    preamble = ["latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation", f"{at},12.0,{offset},GMT,GMT", ""]
-    return ending.join([*preamble, header, *lines])
+    names = "latitude,longitude,elevation,utc_offset_seconds,timezone,timezone_abbreviation"
+    return ending.join([names, f"{at},12.0,{offset},GMT,GMT", "", header, *lines])
 
 
 def hourly_lines(first: str, hours: int, precipitation: float = 0.0) -> list[str]:
-    return [f"{wall(first) + timedelta(hours=hour):%Y-%m-%dT%H:%M},{hour % 9}.5,3,{precipitation}" for hour in range(hours)]
+    stamps = (wall(first) + timedelta(hours=hour) for hour in range(hours))
+    return [f"{stamp:%Y-%m-%dT%H:%M},{stamp.hour % 9}.5,3,{precipitation}" for stamp in stamps]
+
+
+def export(file_name: str, lines: list[str], series: str = "park", fetched_at: str = "2024-02-02", **layout) -> tuple:
+    """A row of ``weather_files``."""
+    return file_name, series, utc(fetched_at), export_text(lines, **layout)
+
+
+def observation(stamp: str, temperature: float | None = 1.0, precipitation: float | None = 0.0) -> tuple:
+    """A New York row of ``city_weather``, stamped in UTC."""
+    return "new_york", utc(stamp), temperature, 3, precipitation
+
+
+def data_files(folder: Path) -> set[Path]:
+    return set(folder.rglob("*.parquet"))

@@ -39,7 +39,8 @@ def test_forecast_covers_every_trained_zone_and_hour(spark, tables):
 
     found = rows_of(queries.zone_demand_forecast(spark, tables.folder))
 
-    assert sorted(row[:3] for row in found) == sorted((zone, hour, counts[zone, hour]) for zone in trained for hour in week)
+    expected = [(zone, hour, counts[zone, hour]) for zone in trained for hour in week]
+    assert sorted(row[:3] for row in found) == sorted(expected)
     assert all(0 <= row[3] < math.inf for row in found)
 
 
@@ -81,12 +82,12 @@ def test_duration_model_scores_every_trip_of_the_last_week(spark, tables):
 
 
 def test_duration_model_clearly_beats_the_median_pace(spark, ample):
-    [(pace,)] = ample.rows(
-        "SELECT median(trip_duration_seconds / trip_distance) FROM accepted_trips WHERE day(pickup_date) < 25", "accepted_trips"
-    )
+    median_pace = "SELECT median(trip_duration_seconds / trip_distance) FROM accepted_trips WHERE day(pickup_date) < 25"
+    [(pace,)] = ample.rows(median_pace, "accepted_trips")
 
-    miles, actual, predicted = np.array([row[3:] for row in rows_of(queries.trip_duration_model(spark, ample.folder))]).T
+    scored = rows_of(queries.trip_duration_model(spark, ample.folder))
 
+    miles, actual, predicted = np.array([row[3:] for row in scored]).T
     assert np.median(abs(actual - predicted)) <= 0.85 * np.median(abs(actual - miles * pace))
 
 
@@ -96,8 +97,9 @@ def test_duration_model_copes_with_hardly_any_training(spark, training):
     scored = [trip(), trip("2024-01-27 03:00", pu_location_id=None, do_location_id=999)]
 
     model = fit_duration_model(accept_and_enrich(frame(spark, "taxi_trips", training), no_weather))
-    predictions = values_of(model.predict(accept_and_enrich(frame(spark, "taxi_trips", scored), no_weather)), "predicted_seconds")
+    predicted = model.predict(accept_and_enrich(frame(spark, "taxi_trips", scored), no_weather))
 
+    predictions = values_of(predicted, "predicted_seconds")
     assert len(predictions) == 2
     assert all(800 < seconds < 1300 for seconds in predictions)
 
@@ -122,7 +124,8 @@ def test_zone_clusters_are_stable_and_numbered_by_lowest_zone(spark, tables):
 
 
 @pytest.mark.parametrize(
-    ("peak_hours", "clusters"), [([], []), ([5], [1]), ([9, 5, 9, 5, 9], [1, 2, 1, 2, 1]), ([3] * 40 + [2, 1, 0], [1] * 40 + [2, 3, 4])]
+    ("peak_hours", "clusters"),
+    [([], []), ([5], [1]), ([9, 5, 9, 5, 9], [1, 2, 1, 2, 1]), ([3] * 40 + [2, 1, 0], [1] * 40 + [2, 3, 4])],
 )
 def test_there_is_one_cluster_per_distinct_profile_up_to_four(spark, peak_hours, clusters):
     trips = [trip(f"2024-01-10 {hour:02}:00", pu_location_id=zone) for zone, hour in enumerate(peak_hours)]

@@ -1,17 +1,49 @@
 """Every named query that has a SQL specification returns exactly what DuckDB makes of it."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from rainfare.registry import named_queries, specifications
 from tests.support import assert_same_rows
 
+QUERIES, SPECIFICATIONS = named_queries(), specifications()
+
+
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results that this module's selected tests need. A small query leaves most cores idle, so several run."""
+
+    def run(name: str, folder: str) -> pa.Table:
+        return QUERIES[name](spark.newSession(), folder).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    folders = {case["data"]: request.getfixturevalue(case["data"]).folder for case in selected}
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["data"]): pool.submit(run, case["name"], folders[case["data"]]) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", specifications())
-def test_query_equals_its_specification(spark, tables, name):
-    found = named_queries()[name](spark, tables.folder).toArrow()
-    expected = tables.arrow(specifications()[name])
+
+@pytest.mark.parametrize("name", SPECIFICATIONS)
+@pytest.mark.parametrize("data", ["medium", "distorted", "empty"])
+def test_query_equals_its_specification(request, results, data, name):
+    found = results[name, data].result()
+    expected = request.getfixturevalue(data).specified(name)
 
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
-    assert expected.num_rows > 0
+    assert expected.num_rows > 0 or data == "empty"
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SPECIFICATIONS])
+@pytest.mark.parametrize("data", ["empty"])
+def test_other_queries_find_nothing_in_empty_tables(results, data, name):
+    found = results[name, data].result().to_pylist()
+
+    if name == "approx_trip_quantiles":
+        assert [(row["value_count"], row["estimate"]) for row in found] == [(0, None)] * 20
+    else:
+        assert found == []
