@@ -19,13 +19,20 @@ from rainfare.sinks import folders
 from rainfare.sinks.workspace import working_folder
 from rainfare.sources.catalog import SCHEMAS, read_table
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     # Counting the keys would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
+# On a mounted file system a plain rename is atomic and Hadoop writes checksums already. Spark's defaults would
+# start dozens of shell commands there for every checkpoint file.
+_PLAIN_RENAME = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+_MOUNTED_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAME,
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+}
 _MEGABYTE = 2**20
 _BYTES_PER_CORE = 512 * _MEGABYTE
 
@@ -80,7 +87,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with scoped_settings(self.spark, _STATE_SETTINGS):
+        storage_settings = _MOUNTED_SETTINGS if folders.is_mounted(self.spark, self.output_dir) else {}
+        with scoped_settings(self.spark, _STATE_SETTINGS | storage_settings):
             return writer.start()
 
     def replay(self, archive: DataFrame, deliveries: int = 2) -> None:
