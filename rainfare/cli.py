@@ -18,6 +18,7 @@ from rainfare.plans.current_trips import CurrentTrips
 from rainfare.plans.monthly import run_month
 from rainfare.plans.quarantine import TripStore
 from rainfare.plans.receipt_store import ReceiptStore
+from rainfare.plans.reporting import REVENUE_INPUTS, publish_city_revenue
 from rainfare.policy import DEFAULT_LIMITS, DEFAULT_PERIOD, Limits, Period, TripPolicy
 from rainfare.registry import named_queries
 from rainfare.session import build_session
@@ -82,6 +83,11 @@ def issue_receipts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.outbox.read()
 
 
+def publish_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the reporting table of daily revenue and refunds per city, in dollars."""
+    return publish_city_revenue(*(read_table(spark, args.data, table) for table in REVENUE_INPUTS), args.output)
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Start or resume a streaming job on a folder of arriving Parquet files."""
     job = STREAM_JOBS[args.job].from_data_folder(spark, args.data, args.output)
@@ -159,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     add(archive_events, data)
     add(merge_trips, data)
     add(issue_receipts, data)
+    add(publish_revenue, data)
     streaming = add(stream, inbox, data)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--every", help="keep running and look for files this often, for example '1 minute'")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import first_deliveries, of_type
+from rainfare.functions import clock
 from rainfare.operators.rules import Rule, tag
 from rainfare.sinks.workspace import materialize
 
@@ -22,27 +23,27 @@ LIFECYCLE_RULES = (
 )
 
 
-def conflicting_copies(deliveries: DataFrame) -> DataFrame:
-    """The events whose deliveries disagree, with the ``differing_fields`` in column order.
+def redelivered_events(deliveries: DataFrame) -> DataFrame:
+    """The events with several deliveries: how far apart those arrived, and their ``differing_fields``.
 
-    Deduplication keeps the first delivery, so these are the events of which it discards something. One hash per
-    event finds them, and only their own rows are then compared field by field.
+    The former is how long deduplication must remember an event, and the latter is what it discards. Identifiers
+    alone find these events, and only their own rows are then compared field by field.
     """
-    content = [name for name in deliveries.columns if name not in _DELIVERY_COLUMNS]
 
-    def varies(*names: str) -> Column:
-        digest = F.xxhash64(*names, *map(F.isnull, names))
-        return F.min(digest) != F.max(digest)
+    def name_if_it_varies(name: str) -> Column:
+        digest = F.xxhash64(name, F.isnull(name))
+        return F.when(F.min(digest) != F.max(digest), name)
 
-    suspects = materialize(deliveries.groupBy("event_id").agg(varies(*content).alias("varies")).where("varies"))
+    content = [name for name in deliveries.columns if name not in _DELIVERY_COLUMNS]
+    repeated = materialize(deliveries.groupBy("event_id").count().where("count > 1").drop("count"))
     return (
-        deliveries.join(suspects, "event_id", "left_semi")
+        deliveries.join(repeated, "event_id", "left_semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("deliveries"),
             F.min("delivery_id").alias("first_delivery_id"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.concat_ws(",", *(F.when(varies(name), name) for name in content)).alias("differing_fields"),
+            clock.seconds_between(F.min("ingested_at"), F.max("ingested_at")).alias("spread_seconds"),
+            F.concat_ws(",", *map(name_if_it_varies, content)).alias("differing_fields"),
         )
     )
 

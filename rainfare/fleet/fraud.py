@@ -49,7 +49,7 @@ def trip_evidence(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
 
     Repeated deliveries change nothing. Refunds and chargebacks play no part.
     """
-    of_trips = deliveries.where("trip_id IS NOT NULL")
+    of_trips = deliveries.where(F.isnotnull("trip_id") & ~of_type("refund", "chargeback"))
     payments = of_trips.where(of_type("payment")).selectExpr(
         "trip_id", "event_id AS payment_id", "card_token", "total_amount AS paid"
     )

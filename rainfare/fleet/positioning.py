@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rainfare.fleet.events import of_type
 from rainfare.functions import clock
 from rainfare.functions.geo import great_circle_miles, is_fix, on_globe
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.keyed import best_per_key, lowest
 from rainfare.operators.rules import passing
 from rainfare.weather.validation import MEASUREMENT_RULES
@@ -45,9 +46,13 @@ class PositioningPolicy:
         """The first tick after the instant."""
         return clock.plus_seconds(clock.floor_utc(instant, self.tick_seconds), self.tick_seconds)
 
+    def first_tick_from(self, instant: str) -> Column:
+        """The first tick at or after the instant."""
+        return self.next_tick(F.timestamp_micros(F.unix_micros(instant) - 1))
+
     def ticks_of_hour_from(self, instant: str) -> Column:
         """The array of ticks in the hour that begins at the instant."""
-        first = self.next_tick(F.timestamp_micros(F.unix_micros(instant) - 1))
+        first = self.first_tick_from(instant)
         return F.array(*(clock.plus_seconds(first, offset) for offset in range(0, clock.HOUR, self.tick_seconds)))
 
 
@@ -111,7 +116,9 @@ def _free_vehicles(signals: DataFrame, other_commands: DataFrame, policy: Positi
         F.col("event_time").between(clock.plus_seconds("issued_at", -policy.tick_seconds), F.col("ingested_at"))
     )
     latest = best_per_key(fresh, ["issued_at", "vehicle_id"], ["event_time", "event_id", lowest("delivery_id")])
-    orders = other_commands.selectExpr("vehicle_id AS ordered", "issued_at AS since", "expires_at AS until")
+    # However many commands a vehicle has, one row per tick is left of them.
+    since = policy.first_tick_from("issued_at")
+    orders = other_commands.groupBy("vehicle_id", since).agg(F.max("expires_at")).toDF("ordered", "since", "until")
     return (
         latest.where(of_type("position") & F.col("available") & is_fix())
         .join(orders, F.expr("vehicle_id = ordered AND since <= issued_at AND issued_at < until"), "left_anti")
@@ -154,7 +161,7 @@ def _spare_vehicles_and_open_places(free: DataFrame, demand: DataFrame, policy:
     """Rows with a ``vehicle_id`` are spare vehicles. The others are open places, with their ``unmet_pickups``."""
     zone = Window.partitionBy(*_ZONE_AT_TICK)
     capacity = policy.pickups_per_vehicle_hour
-    balanced = free.unionByName(demand, allowMissingColumns=True).withColumns(
+    balanced = union_by_name(free, demand).withColumns(
         {
             "wanted": F.coalesce(F.ceil(F.max("expected").over(zone) / capacity), F.lit(0)),
             "present": F.count("vehicle_id").over(zone),

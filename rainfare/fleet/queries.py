@@ -76,9 +76,9 @@ def meter_versus_track(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.meter_versus_track(_log(spark, data_dir))
 
 
-def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events that were delivered again with other content, and the fields that differ."""
-    return audits.conflicting_copies(_log(spark, data_dir))
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were delivered more than once: how long after, and whether the copies differ."""
+    return audits.redelivered_events(_log(spark, data_dir))
 
 
 def trip_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH by_field AS (
     SELECT event_id, field, count(*) AS deliveries, min(delivery_id) AS first_delivery_id,
-        max(ingested_at) AS last_ingested_at, count(DISTINCT coalesce(content, 'absent')) AS versions,
+        (epoch_us(max(ingested_at)) - epoch_us(min(ingested_at))) / 1e6 AS spread_seconds,
+        count(DISTINCT coalesce(content, 'absent')) AS versions,
         list_position(
             ['vehicle_id', 'city', 'schema_version', 'event_type', 'event_time', 'trip_id', 'command_id', 'zone_id',
             'latitude', 'longitude', 'available', 'pickup_time', 'dropoff_time', 'passenger_count', 'trip_distance',
@@ -11,8 +12,8 @@ WITH by_field AS (
     ) UNPIVOT INCLUDE NULLS (content FOR field IN (COLUMNS(* EXCLUDE (event_id, delivery_id, ingested_at))))
     GROUP BY event_id, field
 )
-SELECT event_id, deliveries, first_delivery_id, last_ingested_at,
-    string_agg(field, ',' ORDER BY place) AS differing_fields
+SELECT event_id, deliveries, first_delivery_id, spread_seconds,
+    coalesce(string_agg(field, ',' ORDER BY place) FILTER (versions > 1), '') AS differing_fields
 FROM by_field
-WHERE versions > 1
+WHERE deliveries > 1
 GROUP BY ALL

@@ -6,7 +6,7 @@ Jobs that must be safe to repeat are repeated here, so that the result also show
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.fleet.trips import city_daily_revenue, valid_trips
+from rainfare.fleet.trips import valid_trips
 from rainfare.operators import rules
 from rainfare.operators.batches import in_arrival_order
 from rainfare.operators.gates import GateError
@@ -16,6 +16,7 @@ from rainfare.plans.current_trips import CurrentTrips
 from rainfare.plans.monthly import MonthlyOutputs, run_month
 from rainfare.plans.quarantine import REJECTED_TRIPS, REJECTED_WEATHER, QuarantineHistory, TripStore, quarantine
 from rainfare.plans.receipt_store import ReceiptStore
+from rainfare.plans.reporting import REVENUE_INPUTS, publish_city_revenue
 from rainfare.policy import DEFAULT_POLICY, RELAXED_LIMITS, Period, TripPolicy
 from rainfare.sinks.datasets import Dataset
 from rainfare.sinks.workspace import materialize, working_folder
@@ -165,10 +166,8 @@ def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_city_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue and refunds per city in dollars, published as a reporting table."""
-    inputs = (read_table(spark, data_dir, table) for table in ("fleet_events", "cities", "fx_rates"))
-    published = Dataset(spark, working_folder(spark, "gold"), "city_daily_revenue")
-    published.replace(city_daily_revenue(*inputs))
-    return published.read()
+    inputs = (read_table(spark, data_dir, table) for table in REVENUE_INPUTS)
+    return publish_city_revenue(*inputs, working_folder(spark, "gold"))
 
 
 def receipt_issue(spark: SparkSession, data_dir: str) -> DataFrame:

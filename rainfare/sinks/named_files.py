@@ -1,0 +1,48 @@
+"""Write each row of a table as a text file of its own, under a name that can be read back from its path."""
+
+from pathlib import Path
+from urllib.parse import urlparse
+
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from rainfare.sinks import folders
+
+# A name stands between a key and a suffix, since Spark skips a file whose name starts with '_' or '.'. It is
+# URL-encoded with '~' for '%', so that nothing escapes it a second time.
+_KEY = "named"
+_WRITTEN_PATH = rf"/{_KEY}=([^/]*)\.txt(?:/part-[^/]*)?$"
+
+
+def write_named_files(rows: DataFrame, name: str, text: str, folder: str) -> None:
+    """Write the column ``text`` of each row into a new folder, as UTF-8. The tasks do the writing."""
+    if folders.exists(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} exists already")
+    encoded = F.expr(f"translate(replace(url_encode(`{name}`), '*', '%2A'), '%', '~') || '.txt'")
+    files = rows.select(encoded.alias(_KEY), F.col(text).alias("text"))
+    if folders.is_mounted(rows.sparkSession, folder):
+        _write_directly(files, Path(urlparse(folder).path if folder.startswith("file:") else folder).absolute())
+    else:
+        # Spark's writer can name only a folder per file, and adds a line ending. CRLF cannot alter the last line.
+        files.write.partitionBy(_KEY).text(folder, compression="none", lineSep="\r\n")
+
+
+def name_in_path(path: Column) -> Column:
+    """The name that ``write_named_files`` was given for the file at a URI, and any other file's own name."""
+    given = F.translate(F.regexp_extract(path, _WRITTEN_PATH, 1), "~", "%")
+    own = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(F.when(path.rlike(_WRITTEN_PATH), given).otherwise(own))
+
+
+def _write_directly(files: DataFrame, folder: Path) -> None:
+    """On a mounted file system this is far faster than Spark's writer, which starts shell commands per file."""
+
+    def write(file: Row) -> None:
+        # The rename keeps a lost or repeated task from leaving half a file.
+        unfinished = folder / f".attempt-{TaskContext.get().taskAttemptId()}"
+        unfinished.write_bytes(file.text.encode())
+        unfinished.replace(folder / f"{_KEY}={file[_KEY]}")
+
+    folder.mkdir(parents=True)
+    files.foreach(write)

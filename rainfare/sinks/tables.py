@@ -2,7 +2,7 @@
 
 Each batch has a folder of its own and counts once its write has finished. Writing a batch again replaces only
 that folder, so an at-least-once caller such as ``foreachBatch`` stores every row exactly once. A table has one
-writer, which writes its batches in ascending order.
+writer, which numbers its batches one after the other.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,7 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store a new batch, or the newest one again."""
-        if batch < self.next_batch() - 1:
+        if self._batch(batch + 1).exists():
             raise ValueError(f"{self.path} already holds batches after {batch}")
         self._batch(batch).replace(rows)
         self._schema = StructType([*rows.schema, StructField(BATCH, LongType())])

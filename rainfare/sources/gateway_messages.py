@@ -1,8 +1,9 @@
 """Completed-trip messages as the regional gateways receive them: JSON bodies in two schema versions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions import clock
 from rainfare.functions import json_fields as js
 from rainfare.operators.columns import with_costly_columns
 
@@ -10,9 +11,8 @@ OK = "ok"
 IDENTIFIERS = ("event_id", "trip_id", "vehicle_id")
 DECODED_COLUMNS = (*IDENTIFIERS, "city", "event_time", "trip_distance", "total_amount", "currency")
 
-_TIME_WITH_OFFSET = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-2][0-9]:[0-5][0-9]:[0-5][0-9](?:Z|[+-][0-9]{2}:[0-5][0-9])\z"
-)
+# A label to the second, as YYYY-MM-DDTHH:mm:ss, and then Z or an offset.
+_TIME_WITH_OFFSET = r"\A.{10}T.{8}(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])\z"
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -23,7 +23,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``fare``. An optional field of the wrong JSON type is null and spoils no other.
     """
     body, version = F.col("_body"), F.col("_version")
-    stamp = js.as_string(js.field(body, "event_time"))
     parsed = with_costly_columns(messages, {"_body": js.parse_object("body")})
     typed = with_costly_columns(
         parsed,
@@ -32,7 +31,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             "_fare": js.as_object(js.field(body, "fare")),
             **{name: js.as_integer(js.field(body, name)) for name in IDENTIFIERS},
             "city": js.as_string(js.field(body, "city")),
-            "event_time": F.when(stamp.rlike(_TIME_WITH_OFFSET), stamp.try_cast("timestamp_ltz")),
+            "_stamp": js.as_string(js.field(body, "event_time")),
             "trip_distance": js.as_number(js.field(body, "trip_distance")),
         },
     )
@@ -44,7 +43,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(F.isnull("event_time"), "bad_time")
         .otherwise(OK)
     )
-    judged = typed.withColumns(
+    judged = with_costly_columns(typed, {"event_time": _instant(F.col("_stamp"))}).withColumns(
         {
             "status": status,
             "total_amount": js.as_number(js.field(F.when(version == 1, body).otherwise(fare), "total_amount")),
@@ -69,3 +68,11 @@ def schema_drift(messages: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_seen"),
         )
     )
+
+
+def _instant(stamp: Column) -> Column:
+    """The instant of a real time with its offset, and null for any other text."""
+    offset_minutes = F.substr(stamp, F.lit(20)).try_cast("interval hour to minute").cast("long")
+    offset = F.when(stamp.endswith("Z"), 0).otherwise(offset_minutes * clock.MINUTE)
+    instant = clock.instant_at_offset(clock.parse_label(F.substring(stamp, 1, 19)), offset)
+    return F.when(stamp.rlike(_TIME_WITH_OFFSET), instant)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainfare.operators.columns import with_costly_columns
 from rainfare.operators.gates import GateError
 from rainfare.session import scoped_settings
+from rainfare.sinks.named_files import name_in_path, write_named_files
 
 # The export format: the exact header with its units, and the fields of line 2 and of an observation line.
 HEADER = "time,temperature_2m (°C),weather_code (wmo code),precipitation (mm)"
@@ -27,9 +28,6 @@ BAD_HEADER = "bad_header"
 # neither the values nor the verdict of a line, whose raw text is kept whole in any case.
 _PARSER_FIELD_LIMIT = 20_000
 
-# Spark cannot choose the names of the files that it writes, so an unpacked export's folder carries its name.
-_UNPACKED_NAME = "export"
-
 
 def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The typed lines of the exports at a file, folder or glob path.
@@ -48,28 +46,17 @@ def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFra
 
 
 def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 exports at a file, folder or glob path, each as one row."""
-    # By default Spark would take a folder called 007 for a number, and start one listing task per folder.
-    listing = {
-        "spark.sql.sources.partitionColumnTypeInference.enabled": False,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
+    """The UTF-8 exports at a file, folder or glob path, each as one row. Subfolders are included."""
+    # By default Spark would start one listing task per subfolder.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with scoped_settings(spark, listing):
-        files = spark.read.text(path, wholetext=True)
-    if _UNPACKED_NAME in files.columns:
-        encoded_name = F.coalesce(_UNPACKED_NAME, F.lit(""))
-    else:
-        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return files.select(F.url_decode(encoded_name).alias("file_name"), F.col("value").alias("file_text"))
+        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return files.select(name_in_path(F.col("_metadata.file_path")), "value").toDF("file_name", "file_text")
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Write each export as a text file of its own into a new folder, for ``read_export_folder``.
-
-    The writer ends a file with a line ending. CRLF is the one that cannot change the file's last line.
-    """
-    named = exports.select("file_text", F.url_encode("file_name").alias(_UNPACKED_NAME))
-    named.write.partitionBy(_UNPACKED_NAME).text(folder, compression="none", lineSep="\r\n")
+    """Restore packed downloads as the files that they were, in a new folder."""
+    write_named_files(exports, "file_name", "file_text", folder)
 
 
 def audit_headers(exports: DataFrame) -> DataFrame:

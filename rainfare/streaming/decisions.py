@@ -1,5 +1,7 @@
 """Jobs that act on the live log: fraud decisions on trips, and positioning commands to vehicles."""
 
+from bisect import bisect
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,8 @@ class VehiclePositioning(StreamJob):
     """
 
     static_tables = ("taxi_zones", "city_weather", "vehicle_commands")
+    # All waiting files form one batch, because a part of them could close ticks too early.
+    splits_backlog = False
 
     def __init__(
         self,
@@ -83,10 +87,6 @@ class VehiclePositioning(StreamJob):
     def arrival_position(self) -> Column:
         return F.unix_micros("ingested_at")
 
-    def source_options(self) -> dict[str, str]:
-        """All waiting files form one batch, because a part of them could close ticks too early."""
-        return {}
-
     def store(self, rows: DataFrame, batch: int) -> None:
         self.signals.write(positioning.positioning_signals(rows, self._policy), batch)
         since = self._open_tick_after(batch - 1) if batch else 0
@@ -94,7 +94,8 @@ class VehiclePositioning(StreamJob):
         self.open_ticks.write(newest, batch)
 
         tick, remembered_from = F.col("tick"), since - (self._policy.history_days + 1) * clock.DAY
-        history = self.signals.read().where((tick > remembered_from) & (tick < self._open_tick_after(batch)))
+        recent = self.signals.read(range(bisect(range(batch), remembered_from, key=self._open_tick_after), batch + 1))
+        history = recent.where((tick > remembered_from) & (tick < self._open_tick_after(batch)))
         commands = positioning.plan_commands(history.where(tick >= since), history, *self._context, self._policy)
         self.commands.write(commands, batch)
 

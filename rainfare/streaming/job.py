@@ -47,6 +47,7 @@ class StreamJob(ABC):
     source_table: ClassVar[str] = "fleet_events"
     static_tables: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
+    splits_backlog: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -73,13 +74,9 @@ class StreamJob(ABC):
         """An integer that rises with the arrival of a source row."""
         return F.col("delivery_id")
 
-    def source_options(self) -> dict[str, str]:
-        """Options of the file source. A backlog is worked off in batches of a few splits per core."""
-        return {"maxBytesPerTrigger": str(_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism)}
-
-    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume. The job looks for new files at an interval, or works off the inbox and stops."""
-        source = self.spark.readStream.schema(SCHEMAS[self.source_table]).options(**self.source_options())
+        source = self.spark.readStream.schema(SCHEMAS[self.source_table]).options(**self._batch_size(files_per_batch))
         writer = (
             self.transform(source.parquet(inbox))
             .writeStream.outputMode(self.output_mode)
@@ -91,17 +88,38 @@ class StreamJob(ABC):
         with scoped_settings(self.spark, _STATE_SETTINGS | storage_settings):
             return writer.start()
 
-    def replay(self, archive: DataFrame, deliveries: int = 2) -> None:
-        """Feed an archived table through a new job in arrival order, stopping after each delivery of files."""
+    def replay(self, archive_path: str, batches: int = 2) -> None:
+        """Feed an archived Parquet table through a new job in several batches.
+
+        A folder of enough files is streamed where it lies. Anything smaller is cut into deliveries in arrival
+        order, and the job is stopped and resumed between them.
+        """
+        archive = self.spark.read.schema(SCHEMAS[self.source_table]).parquet(archive_path)
+        settings = {"spark.sql.shuffle.partitions": self._state_partitions(archive_path)}
+
+        def work_off(inbox: str, files_per_batch: int | None = None) -> None:
+            with scoped_settings(self.spark, settings):
+                query = self.start(inbox, files_per_batch=files_per_batch)
+            query.awaitTermination()
+
+        if (files := len(archive.inputFiles())) >= max(batches, 2):
+            work_off(archive_path, math.ceil(files / batches))
+            return
         inbox = working_folder(self.spark, "inbox")
-        for number, delivery in enumerate(in_arrival_order(archive, self.arrival_position(), deliveries), 1):
+        for delivery in in_arrival_order(archive, self.arrival_position(), batches):
             delivery.write.mode("append").parquet(inbox)
-            expected_bytes = folders.size_in_bytes(self.spark, inbox) * deliveries / number
-            with scoped_settings(self.spark, {"spark.sql.shuffle.partitions": self._state_partitions(expected_bytes)}):
-                query = self.start(inbox)
-            query.awaitTermination()
+            work_off(inbox)
+
+    def _batch_size(self, files: int | None) -> dict[str, int]:
+        """Unless a number of files is given, a backlog is worked off in batches of a few splits per core."""
+        if not self.splits_backlog:
+            return {}
+        if files:
+            return {"maxFilesPerTrigger": files}
+        return {"maxBytesPerTrigger": _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
 
-    def _state_partitions(self, input_bytes: float) -> int:
+    def _state_partitions(self, archive_path: str) -> int:
         """The first start fixes this for good, and every partition commits files in every batch."""
+        input_bytes = folders.size_in_bytes(self.spark, archive_path)
         busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _MEGABYTE))
         return max(1, busy_cores, math.ceil(input_bytes / _BYTES_PER_CORE))

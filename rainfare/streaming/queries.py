@@ -1,20 +1,20 @@
 """Named queries that replay a table of a data folder through a streaming job and return its final result.
 
-The table arrives in two deliveries of files. The job stops after the first and resumes from its checkpoint.
+The table arrives in two batches. If it is a single file, the job also stops between them and resumes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.operators.rules import reasons_text
 from rainfare.sinks.workspace import working_folder
-from rainfare.sources.catalog import read_table
+from rainfare.sources.catalog import table_path
 from rainfare.streaming import activity, decisions, intake, lakehouse, payments
 from rainfare.streaming.job import StreamJob
 
 
 def _replayed[Job: StreamJob](kind: type[Job], spark: SparkSession, data_dir: str) -> Job:
     job = kind.from_data_folder(spark, data_dir, working_folder(spark, kind.__name__))
-    job.replay(read_table(spark, data_dir, kind.source_table))
+    job.replay(table_path(data_dir, kind.source_table))
     return job
 
 

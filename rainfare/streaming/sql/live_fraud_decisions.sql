@@ -15,6 +15,7 @@ WITH records AS (
                 * pow(sin(radians(max(longitude) - min(longitude)) / 2), 2)))) AS extent_miles
     FROM fleet_events
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180 AND NOT (latitude = 0 AND longitude = 0)
+        AND event_type NOT IN ('refund', 'chargeback')
     GROUP BY trip_id
 ), paid AS (
     SELECT trip_id, sum(total_amount) AS paid_amount

@@ -13,6 +13,7 @@ from rainfare.sources.catalog import SCHEMAS, table_path
 from tests.support import INF, NAN, export_text, hourly_lines, trip, utc, wall
 
 ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -1.0]
+CHANGED_IN_COPIES = ["trip_id", "event_type", "total_amount", "vehicle_id", "zone_id", "city", "event_time"]
 NEVER_NULL = {
     "taxi_trips": "",
     "trip_uploads": "upload_id",
@@ -89,7 +90,7 @@ def _events(rows: list[dict], chance: random.Random) -> None:
             row["city"] = chance.choice(["test_depot", "hill_town", "kaldrapur", "New_York "])
     for original in chance.choices(rows, k=len(rows) // 4) + [rows[0]] * 100:
         copy = {**original, "ingested_at": original["ingested_at"] + timedelta(minutes=chance.randrange(3000))}
-        changed = chance.choice(["trip_id", "event_type", "total_amount", "vehicle_id", "zone_id", "city", "event_time"])
+        changed = chance.choice(CHANGED_IN_COPIES)
         copy[changed] = chance.choice(rows)[changed]
         rows.append(copy)
     for delivery_id, row in zip(chance.sample(range(-len(rows), len(rows)), len(rows)), rows):
@@ -108,6 +109,7 @@ def _messages(rows: list[dict], _: random.Random) -> None:
         f'{{"schema_version":3,"schema_version":1,{ids},"city":5,"total_amount":"7"}}',
         f'{{"schema_version":2,{ids},"fare":[1],"total_amount":9,"city":"a\\"b\\u00e9"}}',
         f'{{"schema_version":2,{ids},"trip_id":9223372036854775808}}',
+        f'{{"schema_version":2,{ids},"event_time":"2024-01-05T10:00:00-00:30"}}',
     ]
     for row, body in zip(rows, bodies):
         row["body"] = body

@@ -40,6 +40,7 @@ def test_a_query_is_stored_under_its_name(spark, small, tmp_path):
         (["archive-events"], "events_by_region"),
         (["merge-trips"], "silver_trips"),
         (["issue-receipts"], "receipt_outbox"),
+        (["publish-revenue"], "city_daily_revenue"),
     ],
 )
 def test_a_batch_job_fills_its_table(small, tmp_path, command, table):

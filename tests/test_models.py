@@ -132,7 +132,8 @@ def test_there_is_one_cluster_per_distinct_profile_up_to_four(spark, peak_hours,
 
     clustered = cluster_profiles(demand_profiles(accepted_trips(frame(spark, "taxi_trips", trips)), min_trips=1))
 
-    assert rows_of(clustered.sort("pu_location_id"), "cluster_id", "centre_distance") == [(cluster, 0) for cluster in clusters]
+    found = rows_of(clustered.sort("pu_location_id"), "cluster_id", "centre_distance")
+    assert found == [(cluster, 0) for cluster in clusters]
 
 
 def test_risk_model_scores_every_later_card_trip(spark, tables):

@@ -66,6 +66,16 @@ def test_random_order_and_a_crash_before_the_commit_change_nothing(spark, distor
     assert_same_rows(found.select(columns), expected)
 
 
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, distorted, tmp_path):
+    read_table(spark, distorted.folder, "fleet_events").repartition(5).write.parquet(str(tmp_path / "archive"))
+    job = STREAM_JOBS["vehicle-state"](spark, str(tmp_path / "job"))
+
+    job.replay(str(tmp_path / "archive"), batches=3)
+
+    assert job.vehicles.next_batch() == 3
+    assert_same_rows(job.result(), distorted.specified("stream_vehicle_state"))
+
+
 def test_older_downloads_that_arrive_last_leave_the_resolved_hours(spark, distorted, deliver):
     exports = read_table(spark, distorted.folder, "weather_files")
 

@@ -3,6 +3,7 @@
 import pytest
 
 from rainfare import GateError
+from rainfare.sinks import folders
 from rainfare.sources.weather_exports import (
     HEADER,
     audit_headers,
@@ -93,8 +94,10 @@ def test_header_audit_and_metadata_do_not_depend_on_each_other(any_session):
     ]
 
 
-def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path):
-    names = ["007", "", "_hidden", ".dotted", "a/b=c ü%41+*.csv", "Twin.csv", "twin.csv"]
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
+def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(folders, "is_mounted", lambda *_: mounted)
+    names = ["007", "", "_hidden", ".dotted", "a/b=c: ü%25+*.csv", "part-0", "Twin.csv", "twin.csv"]
     packed = [export(name, [GOOD_LINE, "ends in a return\r"]) for name in names]
     exports = frame(spark, "weather_files", [*packed, ("empty", "park", utc("2024-02-02"), "")])
 
@@ -103,3 +106,5 @@ def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path):
     from_files = read_weather(spark, str(tmp_path / "files"), strict=False)
     assert_same_rows(from_files, parse_exports(exports).select(from_files.columns))
     assert from_files.count() == 2 * len(names)
+    with pytest.raises(FileExistsError):
+        unpack_exports(exports, str(tmp_path / "files"))
