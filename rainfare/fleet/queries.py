@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.fleet import audits, monitoring, objectives, receipts, tracks, trips
+from rainfare.fleet import audits, monitoring, objectives, receipts, settlement, tracks, trips
 from rainfare.operators.rules import reasons_text
 from rainfare.policy import Period
 from rainfare.sources import gateway_messages
@@ -31,6 +31,11 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.reconcile(valid, read_table(spark, data_dir, "receipts")).drop("city")
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips that were paid too little or too much, or had more given back than was paid."""
+    return settlement.reconcile_payments(_log(spark, data_dir))
+
+
 def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undelivered receipts per city at every UTC hour of the month, with the age of the oldest."""
     return receipts.hourly_backlog(read_table(spark, data_dir, "receipts"), Period(time_zone="UTC"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.functions.numeric import is_finite
+from rainfare.functions.numeric import finite, is_finite
 from rainfare.operators.columns import union_by_name
 
 # At this size an estimate's rank is off by less than 0.0001 of the values, with 99% confidence.
@@ -17,18 +17,17 @@ def screen_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its null, NaN, infinite, finite and negative values, and the finite range."""
 
     def screen(name: str) -> Column:
-        finite = F.when(is_finite(name), F.col(name).cast("double"))
-        present, nans, finites = F.count(name), F.count_if(F.isnan(name)), F.count(finite)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - present).alias("null_count"),
-            nans.alias("nan_count"),
-            (present - nans - finites).alias("infinite_count"),
-            finites.alias("finite_count"),
-            F.count_if(finite < 0).alias("negative_count"),
-            F.min(finite).alias("finite_min"),
-            F.max(finite).alias("finite_max"),
-        )
+        value, only_finite = f"double(`{name}`)", f"FILTER (WHERE {finite(name)})"
+        figures = [
+            f"count_if({value} IS NULL) AS null_count",
+            f"count_if(isnan({value})) AS nan_count",
+            f"count_if(abs({value}) = double('inf')) AS infinite_count",
+            f"count(*) {only_finite} AS finite_count",
+            f"count_if({value} < 0) {only_finite} AS negative_count",
+            f"min({value}) {only_finite} AS finite_min",
+            f"max({value}) {only_finite} AS finite_max",
+        ]
+        return F.struct(F.lit(name).alias("column_name"), *map(F.expr, figures))
 
     return rows.agg(F.array(*map(screen, columns)).alias("screens")).select(F.inline("screens"))
 

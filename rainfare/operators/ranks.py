@@ -5,62 +5,54 @@ counted first and the counts are added up in narrow logarithmic bins. The bins,
 most, tell where a wanted rank lies, and only the values of that one bin are then sorted.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.operators.keyed import join_null_safe
 
-RankOfCount = Callable[[Column], Column]
-
 # A bin spans about 1.6% of its values' magnitude.
 _BINS_PER_LOG_UNIT = 64
 
 
-def nearest_rank(percent: int) -> RankOfCount:
-    """The rank ``ceiling(percent * n / 100)`` among n values."""
-    return lambda count: F.ceil(count * percent / 100)
+def nearest_rank(percent: int) -> str:
+    """The rank of a percentile without interpolation, for ``values_at_ranks``."""
+    return f"ceil(value_count * {percent} / 100)"
 
 
-def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, RankOfCount]) -> DataFrame:
+def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]) -> DataFrame:
     """One row per group: ``value_count``, and under each name in ``ranks`` the value at that rank.
 
-    Ranks count from 1 in ascending order. Values must be finite.
+    A rank is SQL over ``value_count``, and counts from 1 in ascending order. Values must be finite.
     """
     counted = (
-        rows.groupBy(*keys, value)
+        rows.groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_bin", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_LOG_UNIT))
+        .withColumn("_bin", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_BINS_PER_LOG_UNIT})"))
     )
     group = Window.partitionBy(*keys)
-    bins = (
+    wanted_bins = (
         counted.groupBy(*keys, "_bin")
         .agg(F.sum("_copies").alias("_size"))
-        .withColumns(
-            {
-                "value_count": F.sum("_size").over(group),
-                "_before_bin": F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"),
-            }
-        )
+        .withColumn("_before_bin", F.sum("_size").over(group.orderBy("_bin")) - F.col("_size"))
+        .withColumn("value_count", F.sum("_size").over(group))
+        .where(" OR ".join(f"({rank}) - _before_bin BETWEEN 1 AND _size" for rank in ranks.values()))
     )
-
-    def covers(rank: RankOfCount, before: str, size: str) -> Column:
-        return (rank(F.col("value_count")) - F.col(before)).between(1, F.col(size))
-
-    wanted_bins = bins.where(F.array_max(F.array(*(covers(rank, "_before_bin", "_size") for rank in ranks.values()))))
-    in_bin = Window.partitionBy(*keys, "_bin").orderBy(value)
-    at_rank = {name: F.when(covers(rank, "_before", "_copies"), F.col(value)) for name, rank in ranks.items()}
+    in_bin = Window.partitionBy(*keys, "_bin").orderBy("_value")
+    at_ranks = [
+        F.expr(f"max(_value) FILTER (WHERE ({rank}) - _before BETWEEN 1 AND _copies)").alias(name)
+        for name, rank in ranks.items()
+    ]
     return (
         join_null_safe(counted, wanted_bins, [*keys, "_bin"])
-        .withColumn("_before", F.col("_before_bin") + F.sum("_copies").over(in_bin) - F.col("_copies"))
+        .withColumn("_before", F.sum("_copies").over(in_bin) + F.expr("_before_bin - _copies"))
         .groupBy(*keys, "value_count")
-        .agg(*(F.max(candidate).alias(name) for name, candidate in at_rank.items()))
+        .agg(*at_ranks)
     )
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``value_count`` and ``median`` per group. An even count takes the mean of the two middle values."""
-    middle = {"_low": nearest_rank(50), "_high": lambda count: F.floor(count / 2) + 1}
-    found = values_at_ranks(rows, keys, value, middle)
-    return found.select(*keys, "value_count", ((F.col("_low") + F.col("_high")) / 2).alias("median"))
+    found = values_at_ranks(rows, keys, value, {"_low": nearest_rank(50), "_high": "value_count div 2 + 1"})
+    return found.select(*keys, "value_count", F.expr("(_low + _high) / 2 AS median"))

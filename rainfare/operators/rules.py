@@ -20,29 +20,26 @@ class Rule(NamedTuple):
     condition: Column | str
 
 
-def _conditions(rules: Sequence[Rule]) -> dict[str, Column]:
-    conditions = {name: F.expr(test) if isinstance(test, str) else test for name, test in rules}
-    if len(conditions) < len(rules) or any(not name or "," in name for name in conditions):
-        raise ValueError("rule names must be distinct, non-empty and free of commas")
-    return conditions
-
-
-def _any_fires(conditions: Mapping[str, Column]) -> Column:
-    return reduce(or_, conditions.values(), F.lit(False)).eqNullSafe(True)
-
-
 def tag(rows: DataFrame, rules: Sequence[Rule], into: str = REASONS) -> DataFrame:
     """Add the array of all rules that fire, in the order given. No row is dropped."""
-    conditions = _conditions(rules)
-    names = F.concat_ws(",", *(F.when(condition, name) for name, condition in conditions.items()))
+    names = [name for name, _ in rules]
+    if len(set(names)) < len(names) or any(not name or "," in name for name in names):
+        raise ValueError("rule names must be distinct, non-empty and free of commas")
+    fired = F.concat_ws(",", *(F.when(F.expr(test) if isinstance(test, str) else test, name) for name, test in rules))
     # Most rows break no rule, and share one constant instead of building an array each.
-    tags = F.when(_any_fires(conditions), F.split(names, ",")).otherwise(F.expr("array()"))
+    tags = F.when(_any_fires(rules), F.split(fired, ",")).otherwise(F.expr("array()"))
     return with_costly_columns(rows, {into: tags})
 
 
 def passing(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows on which no rule fires, without the cost of building their tags."""
-    return rows.where(~_any_fires(_conditions(rules)))
+    return rows.where(~_any_fires(rules))
+
+
+def _any_fires(rules: Sequence[Rule]) -> Column:
+    in_sql = " OR ".join(f"({test})" for _, test in rules if isinstance(test, str))
+    others = (test for _, test in rules if not isinstance(test, str))
+    return reduce(or_, others, F.expr(in_sql or "false")).eqNullSafe(True)
 
 
 def is_rejected() -> Column:
