@@ -41,7 +41,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if profiles.isEmpty():
         return _assign(profiles, [[0.0] * _HOURS])
     points = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0).fit(points)
+    # The block solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=300, tol=0, solver="row").fit(points)
     return _assign(profiles, _settle(profiles, [centre.tolist() for centre in model.clusterCenters()], clusters))
 
 

@@ -107,14 +107,16 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     # Steps are many and light, so tasks are sized by the graph. A small one then needs no shuffles at all.
     moves = moves.coalesce(math.ceil((graph.moves + 1) / _EDGES_PER_TASK))
 
+    step = [
+        F.expr("1 + sum(score * chance) AS score"),
+        F.expr("max(score) FILTER (WHERE jump IS NOT NULL) AS before"),
+        F.expr("max(jump) AS own_jump"),
+    ]
     scores = moves.where("jump IS NOT NULL").select("source", F.lit(1.0).alias("score"))
     jumping, total = graph.jumping, graph.nodes
     while graph.nodes:
-        step = [
-            (jumping / graph.nodes + F.sum(F.col("score") * F.col("chance"))).alias("score"),
-            F.max(F.when(F.isnotnull("jump"), F.col("score"))).alias("before"),
-            F.max("jump").alias("own_jump"),
-        ]
+        # Scores are scaled so that jumps bring each node exactly 1.
+        scores = scores.withColumn("score", F.col("score") * (graph.nodes / jumping))
         for _ in range(_STEPS_PER_PASS):
             scores = scores.join(moves, "source").groupBy(F.col("target").alias("source")).agg(*step)
         scores, (jumping, total, change) = materialize_measured(
