@@ -6,23 +6,22 @@ most, and gives the next pass true sizes to choose its joins by. Every loop runs
 
 import math
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.sinks.workspace import materialize, materialize_measured
+from rainfare.session import share_package
+from rainfare.sinks.workspace import materialize, materialize_measured, release
 
 _STEPS_PER_PASS = 12
-_EDGES_PER_TASK = 1_000_000
 
-# At Spark's default of 10,000 rows per Arrow batch, a chunk is a million edges and needs about 100 MB.
-_BATCHES_PER_CHUNK = 100
+# A task needs about 100 MB for so many edges.
+_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_chunk: int = _EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node that is linked to another.
 
     Edges are undirected, between 64-bit integers. Tasks each join up a bounded chunk of them. Where a node got
@@ -31,30 +30,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.where("source != target").selectExpr("greatest(source, target) AS a", "least(source, target) AS b")
     links = materialize(ordered)
-    if links.isEmpty():
-        return links.toDF("node", "component")
-    roots = materialize(_roots_within_chunks(links.sort("a", "b")))
+    if links.count() <= edges_per_chunk:
+        return _roots_within_chunks(links.coalesce(1), edges_per_chunk).toDF("node", "component")
+    roots = materialize(_roots_within_chunks(links.distinct().sort("a", "b"), edges_per_chunk))
+    release(links)
     smallest = roots.groupBy("node").agg(F.min("root").alias("smallest"))
     between_chunks = roots.join(smallest, "node").selectExpr("root AS source", "smallest AS target").distinct()
-    merged = connected_components(between_chunks).toDF("smallest", "merged")
+    merged = connected_components(between_chunks, edges_per_chunk).toDF("smallest", "merged")
     return smallest.join(merged, "smallest", "left").selectExpr("node", "coalesce(merged, smallest) AS component")
 
 
-def _roots_within_chunks(links: DataFrame) -> DataFrame:
+def smallest_reachable(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of a graph that fits in memory, in ascending order, and the smallest node that each is connected to."""
+    nodes, ends = np.unique([sources, targets], return_inverse=True)
+    root = np.arange(len(nodes))
+    left, right = ends.reshape(2, -1)
+    while (left != right).any():
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while (root != root[root]).any():
+            root = root[root]
+        left, right = root[left], root[right]
+    return nodes, nodes[root]
+
+
+def _roots_within_chunks(links: DataFrame, edges_per_chunk: int) -> DataFrame:
     """Each chunk's nodes with their ``root``, the smallest node that the chunk's own edges connect them to."""
 
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CHUNK):
-            nodes, ends = np.unique([column.to_numpy() for column in pa.Table.from_batches(chunk)], return_inverse=True)
-            root = np.arange(len(nodes))
-            left, right = ends.reshape(2, -1)
-            while (left != right).any():
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while (root != root[root]).any():
-                    root = root[root]
-                left, right = root[left], root[right]
-            yield pa.record_batch({"node": nodes, "root": nodes[root]})
+    def roots_of(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        nodes, roots = smallest_reachable(*(column.to_numpy() for column in pa.Table.from_batches(chunk)))
+        return pa.record_batch({"node": nodes, "root": roots})
 
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= edges_per_chunk:
+                yield roots_of(chunk)
+                chunk = []
+        if chunk:
+            yield roots_of(chunk)
+
+    share_package(links.sparkSession)
     return links.mapInArrow(find_roots, "node bigint, root bigint")
 
 
@@ -80,7 +96,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .groupBy("source", "target")
             .agg(F.min("cost").alias("cost"), (~F.min("cost").eqNullSafe(F.min("known_cost"))).alias("improved"))
         )
+        superseded = best
         best, measured = materialize_measured(relaxed, improved=F.bool_or("improved"))
+        release(superseded)
         if not measured.improved:
             return best.drop("improved")
 
@@ -115,6 +133,7 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
     scores = moves.where("jump IS NOT NULL").select("source", F.lit(1.0).alias("score"))
     jumping, total = graph.jumping, graph.nodes
     while graph.nodes:
+        superseded = scores
         # Scores are scaled so that jumps bring each node exactly 1.
         scores = scores.withColumn("score", F.col("score") * (graph.nodes / jumping))
         for _ in range(_STEPS_PER_PASS):
@@ -125,6 +144,7 @@ def stationary_shares(edges: DataFrame, damping: float = 0.85, tolerance: float
             total=F.sum("score"),
             change=F.sum(F.abs(F.col("score") - F.col("before"))),
         )
+        release(superseded)
         # A step shrinks the error by the damping factor at least, and normalising at most doubles it.
         if 2 * change * damping / (1 - damping) < tolerance * total:
             break

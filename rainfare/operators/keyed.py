@@ -34,6 +34,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
+def join_hot_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that stays parallel when one key holds a large share of ``rows``.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle made for the join.
+    A second, redundant join key keeps Spark from reusing the partitioning of an aggregate on either side.
+    """
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    redundant = F.hash(*renamed) == F.hash(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), [*equal, redundant], how).drop(*renamed.values())
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. A null key matches a null key."""
     return join_null_safe(rows, wanted.select(*keys).distinct(), keys, "left_semi")

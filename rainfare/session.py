@@ -1,10 +1,13 @@
 """Session helpers. The library works in any session; its results depend on none of these settings."""
 
+import os
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,7 +22,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_settings_lock = threading.RLock()
+_settings_locks: WeakKeyDictionary[SparkSession, Any] = WeakKeyDictionary()
 
 
 def build_session(
@@ -30,10 +33,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where this process found it, if they can see that folder.
+
+    Executors on other machines need it installed, or shipped with ``--py-files``.
+    """
+    environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    known = [entry for entry in environment.get("PYTHONPATH", "").split(os.pathsep) if entry]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*known, home]))
+
+
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply SQL settings that Spark reads while a scan or stream is set up, then restore the caller's."""
-    with _settings_lock:
+    with _settings_locks.setdefault(spark, threading.RLock()):
         before = {key: spark.conf.get(key, None) for key in settings}
         try:
             for key, value in settings.items():

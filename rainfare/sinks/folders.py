@@ -3,26 +3,27 @@
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a plain path of the operating system, rather than one in HDFS or an object store."""
-    file_system, _ = _locate(spark, path)
+    file_system, _ = locate(spark, path)
     return file_system.getUri().getScheme() == "file"
 
 
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names directly inside ``folder`` that match a glob pattern; none if the folder is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
@@ -31,5 +32,5 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or under ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()

@@ -4,36 +4,49 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 
+from rainfare.sinks import folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under the folder that ``spark.checkpoint.dir`` names.
 
-    Lazy results keep reading from it, so it is left to the retention rule of that folder.
+    Lazy results keep reading from it, so it is left to the retention rule of that folder. Only a session that
+    runs in one process may do without the setting.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rainfare-"))
-        shared = context.getCheckpointDir()
+        shared = _single_process_folder()
     return f"{shared.rstrip('/')}/rainfare-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_process_folder() -> str:
+    return tempfile.mkdtemp(prefix="rainfare-")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and read that from then on.
 
-    Unlike a cache it survives the loss of executors and needs no release, and unlike ``checkpoint()`` it
-    tells the optimizer its true size and lets readers skip columns.
+    Unlike a cache it survives the loss of executors, and unlike ``checkpoint()`` it tells the optimizer its true
+    size and lets readers skip columns.
     """
     path = working_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_folders[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Row]:
@@ -42,6 +55,14 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, stored.agg(*(value.alias(name) for name, value in aggregates.items())).first()
 
 
+def release(*steps: DataFrame) -> None:
+    """Delete working tables that ``materialize`` returned and nothing will read again. Other tables are ignored."""
+    for step in steps:
+        if path := _step_folders.pop(step, None):
+            file_system, location = folders.locate(step.sparkSession, path)
+            file_system.delete(location, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block, and release them however it ends."""

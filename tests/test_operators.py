@@ -40,7 +40,7 @@ def test_components_are_joined_across_many_chunks(spark):
     edges = [*pairwise(chain), *((2**62, leaf) for leaf in range(2000, 2400)), *scattered, (7000, 7000)]
 
     with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1}):
-        found = graphs.connected_components(frame(spark, "source bigint, target bigint", edges * 2))
+        found = graphs.connected_components(frame(spark, "source long, target long", edges * 2), edges_per_chunk=100)
 
     assert_same_rows(found, list(smallest_members(edges).items()))
 
