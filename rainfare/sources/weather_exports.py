@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from rainfare.operators.columns import with_costly_columns
 from rainfare.operators.gates import GateError
+from rainfare.operators.keyed import join_hot_keys
 from rainfare.session import scoped_settings
-from rainfare.sinks.named_files import name_in_path, write_named_files
+from rainfare.sinks.text_files import content_key, write_text_files
 
 # The export format: the exact header with its units, and the fields of line 2 and of an observation line.
 HEADER = "time,temperature_2m (°C),weather_code (wmo code),precipitation (mm)"
@@ -24,9 +25,8 @@ OBSERVATION_FIELDS = "raw_time string, temperature_2m double, weather_code int,
 
 BAD_HEADER = "bad_header"
 
-# Spark's CSV parser fails the task on a line of more than 20,480 fields. Fields that far out change
-# neither the values nor the verdict of a line, whose raw text is kept whole in any case.
-_PARSER_FIELD_LIMIT = 20_000
+# A CSV field and its comma. Commas within quotes belong to the field, and an unclosed quote runs to the line's end.
+_FIELD_PATTERN = r'(?:"(?:[^"\\]++|\\.?|"")*+"?+)?+[^,]*+,'
 
 
 def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
@@ -51,12 +51,19 @@ def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with scoped_settings(spark, listing):
         files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(name_in_path(F.col("_metadata.file_path")), "value").toDF("file_name", "file_text")
+    name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return files.select(name, "value").toDF("file_name", "file_text")
 
 
-def unpack_exports(exports: DataFrame, folder: str) -> None:
-    """Restore packed downloads as the files that they were, in a new folder."""
-    write_named_files(exports, "file_name", "file_text", folder)
+def unpack_exports(exports: DataFrame, folder: str) -> DataFrame:
+    """Restore packed downloads as files in a new folder, and return those files under their original names."""
+    write_text_files(exports, "file_text", folder)
+    files = read_export_folder(exports.sparkSession, folder)
+    distinct = files.groupBy(content_key("file_text", written=True)).agg(F.first("file_text").alias("file_text"))
+    names = exports.select("file_name", content_key("file_text", written=False))
+    named = join_hot_keys(names, distinct, ["content_key"]).drop("content_key")
+    # Compressed text is so small that Spark would parse it all in one task.
+    return named.repartition(max(exports.sparkSession.sparkContext.defaultParallelism, files.rdd.getNumPartitions()))
 
 
 def audit_headers(exports: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def parse_exports(exports: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (_lines)", "posexplode(_lines) AS (_index, raw_weather_row)")
         .where("_index >= header_line AND trim(raw_weather_row) != ''")
     )
-    fields = _csv_fields(F.col("raw_weather_row"), f"{OBSERVATION_FIELDS}, _unparsed string")
+    fields = _csv_fields(F.col("raw_weather_row"), OBSERVATION_FIELDS)
     typed = with_costly_columns(lines, {"_fields": fields}).select(
         *kept,
         F.expr("_index + 1 AS line_number"),
@@ -107,9 +114,13 @@ def _split_and_audit(exports: DataFrame) -> DataFrame:
 
 
 def _metadata() -> Column:
-    return _csv_fields(F.expr(r"get(split(file_text, '\r?\n', 3), 1)"), METADATA_FIELDS)
+    return _csv_fields(F.expr(r"get(split(file_text, '\r?\n', 3), 1)"), METADATA_FIELDS).dropFields("_unparsed")
 
 
 def _csv_fields(line: Column, schema: str) -> Column:
-    within_limit = F.substring_index(line, ",", _PARSER_FIELD_LIMIT)
-    return F.from_csv(within_limit, schema, {"columnNameOfCorruptRecord": "_unparsed"})
+    """Spark's CSV parser fails the task on very many fields, so all surplus ones are handed to it as a single one."""
+    wanted = schema.count(",") + 1
+    has_more = F.substring_index(line, ",", wanted + 1) != line
+    shortened = F.regexp_replace(line, rf"(?s)\A((?:{_FIELD_PATTERN}){{{wanted}}}).*", "$1surplus")
+    options = {"columnNameOfCorruptRecord": "_unparsed"}
+    return F.from_csv(F.when(has_more, shortened).otherwise(line), f"{schema}, _unparsed string", options)

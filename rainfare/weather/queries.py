@@ -26,9 +26,7 @@ def _accepted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_export_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored downloads, unpacked into a folder of files and loaded from there as typed lines."""
-    folder = working_folder(spark, "exports")
-    weather_exports.unpack_exports(_exports(spark, data_dir), folder)
-    return weather_exports.read_weather(spark, folder, strict=False)
+    return parse_exports(weather_exports.unpack_exports(_exports(spark, data_dir), working_folder(spark, "exports")))
 
 
 def weather_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 import pytest
 
 from rainfare import GateError
-from rainfare.sinks import folders
 from rainfare.sources.weather_exports import (
     HEADER,
     audit_headers,
@@ -94,17 +93,28 @@ def test_header_audit_and_metadata_do_not_depend_on_each_other(any_session):
     ]
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mounted", "remote"])
-def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path, monkeypatch, mounted):
-    monkeypatch.setattr(folders, "is_mounted", lambda *_: mounted)
-    names = ["007", "", "_hidden", ".dotted", "a/b=c: ü%25+*.csv", "part-0", "Twin.csv", "twin.csv"]
-    packed = [export(name, [GOOD_LINE, "ends in a return\r"]) for name in names]
-    exports = frame(spark, "weather_files", [*packed, ("empty", "park", utc("2024-02-02"), "")])
+def test_a_quoted_field_of_any_length_keeps_the_other_values(spark):
+    commas = "," * 50_000
+    lines = [f'"{commas}",1.5,3,0.2', f'"{commas}",1.5,3,0.2{commas}', f't,"{commas}",3,0.2']
 
-    unpack_exports(exports, str(tmp_path / "files"))
+    found = parse_exports(frame(spark, "weather_files", [export("a.csv", lines, at=f'"{commas}",0')]))
+
+    assert rows_of(found.sort("line_number"), *FIELDS, "utc_offset_seconds") == [
+        (commas, 1.5, 3, 0.2, False, 0),
+        (commas, 1.5, 3, 0.2, True, 0),
+        ("t", None, 3, 0.2, True, 0),
+    ]
+
+
+def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path):
+    names = ["007", "", "_hidden", ".dotted", "a/b=c: ü%25+*.csv", "part-0", "Twin.csv", "twin.csv", "天気" * 500]
+    packed = [export(name, [GOOD_LINE, f"{len(name)} ends in a return\r"]) for name in names]
+    exports = frame(spark, "weather_files", [*packed, ("empty", "park", utc("2024-02-02"), "")]).repartition(2)
+
+    from_files = parse_exports(unpack_exports(exports, str(tmp_path / "files")))
 
-    from_files = read_weather(spark, str(tmp_path / "files"), strict=False)
     assert_same_rows(from_files, parse_exports(exports).select(from_files.columns))
-    assert from_files.count() == 2 * len(names)
+    assert read_weather(spark, str(tmp_path / "files"), strict=False).count() == 2 * len(names)
+    assert len({file.parent for file in tmp_path.rglob("*.txt")}) == 2
     with pytest.raises(FileExistsError):
         unpack_exports(exports, str(tmp_path / "files"))
