@@ -1,8 +1,4 @@
-"""Location, trip and payment evidence on each trip, and the decision that follows from it.
-
-The evidence has a fixed size and can be merged in any order, so the same aggregate serves a table of past
-events and the state of a live stream.
-"""
+"""Location, trip and payment evidence on each trip, and the decision that follows from it."""
 
 from dataclasses import dataclass
 
@@ -10,17 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import of_type
-from rainfare.fleet.tracks import is_impossible
-from rainfare.fleet.trips import LATEST_RECORD, RECORD_COLUMNS, is_trip_record, judge_records
-from rainfare.functions import clock
-from rainfare.functions.geo import great_circle_miles, is_fix
+from rainfare.fleet.tracks import trusted_tracks
+from rainfare.fleet.trips import RECORD_COLUMNS, is_trip_record, latest_records
+from rainfare.functions.geo import is_fix
 from rainfare.functions.numeric import amounts_differ, is_finite
-from rainfare.operators.columns import union_by_name
-from rainfare.operators.keyed import lowest
 from rainfare.operators.rules import Rule, is_rejected, tag
 from rainfare.policy import DEFAULT_LIMITS, Limits
 
-EVIDENCE_COLUMNS = (*RECORD_COLUMNS, "delivery_id", "latitude", "longitude", "card_token")
+EVIDENCE_COLUMNS = (*RECORD_COLUMNS, "latitude", "longitude", "card_token")
 CARD_WINDOW = ["card_token", "window_start"]
 
 PADDED_METER = "padded_meter"
@@ -31,7 +24,7 @@ CARD_BURST = "card_burst"
 class FraudPolicy:
     """Thresholds of the fraud signals.
 
-    Roads make a trip longer than the straight line across its fixes, though seldom ``padded_ratio`` times as
+    Roads make a trip longer than the straight lines between its fixes, though seldom ``padded_ratio`` times as
     long. The ratio is trusted only if the fixes span ``fix_coverage`` of the trip's duration.
     """
 
@@ -44,49 +37,28 @@ class FraudPolicy:
 DEFAULT_FRAUD_POLICY = FraudPolicy()
 
 
-def trip_evidence(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Each trip's latest record, judged, with the extent of its fixes and the sum of its payments.
+def is_evidence() -> Column:
+    """Whether an event bears on a decision. Refunds and chargebacks come too late to."""
+    on_track = is_fix() & F.isnotnull("trip_id") & ~of_type("refund", "chargeback")
+    return is_trip_record() | on_track | of_type("payment")
+
+
+def trip_evidence(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Each trip's latest record, judged, with its trusted track and the sum of its payments.
 
-    Repeated deliveries change nothing. Refunds and chargebacks play no part.
+    ``events`` holds first deliveries only, and is read more than once.
     """
-    of_trips = deliveries.where(F.isnotnull("trip_id") & ~of_type("refund", "chargeback"))
-    payments = of_trips.where(of_type("payment")).selectExpr(
-        "trip_id", "event_id AS payment_id", "card_token", "total_amount AS paid"
-    )
-    sightings = of_trips.where(is_trip_record() | is_fix()).drop("card_token")
-    record = F.struct(*(name for name in RECORD_COLUMNS if name != "trip_id"))
-    precedence = F.when(is_trip_record(), F.struct(*LATEST_RECORD, lowest("delivery_id")))
-    fix_bounds = [
-        bound(F.when(is_fix(), F.col(name))).alias(f"{bound.__name__}_{name}")
-        for name in ("event_time", "latitude", "longitude")
-        for bound in (F.min, F.max)
-    ]
-    evidence = (
-        union_by_name(sightings, payments.dropDuplicates())
-        .groupBy("trip_id")
-        .agg(
-            F.max_by(record, precedence).alias("record"),
-            F.count("payment_id").alias("payment_count"),
-            F.count("card_token").alias("card_payments"),
-            F.sum(F.when(is_finite("paid"), F.col("paid"))).alias("paid_amount"),
-            *fix_bounds,
-        )
-        .where("record IS NOT NULL")
-        .select(
-            "trip_id",
-            "record.*",
-            "payment_count",
-            "card_payments",
-            "paid_amount",
-            great_circle_miles("min_latitude", "min_longitude", "max_latitude", "max_longitude").alias("extent_miles"),
-            clock.seconds_between("min_event_time", "max_event_time").alias("extent_seconds"),
-        )
+    payments = events.where(of_type("payment")).groupBy("trip_id").agg(
+        F.count("*").alias("payment_count"),
+        F.count("card_token").alias("card_payments"),
+        F.sum(F.when(is_finite("total_amount"), F.col("total_amount"))).alias("paid_amount"),
     )
-    return judge_records(evidence, limits).withColumns(
-        {
-            "meter_ratio": F.try_divide("trip_distance", "extent_miles"),
-            "jumps": is_impossible("extent_miles", "extent_seconds", limits).eqNullSafe(True),
-        }
+    return (
+        latest_records(events, limits)
+        .join(payments, "trip_id", "left")
+        .join(trusted_tracks(events.where(is_evidence()), limits), "trip_id", "left")
+        .fillna({"payment_count": 0, "card_payments": 0, "jumps": False})
+        .withColumn("meter_ratio", F.try_divide("trip_distance", "track_miles"))
     )
 
 
@@ -98,15 +70,15 @@ def card_windows(deliveries: DataFrame) -> DataFrame:
 
 
 def trips_in_bursts(windows: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY) -> DataFrame:
-    """The ``trip_id`` of each trip with a payment in one of the ``card_windows`` that hold too many."""
+    """Those ``card_windows`` that hold too many payments, once for each ``trip_id`` that was paid in them."""
     payments = windows.groupBy(*CARD_WINDOW).agg(F.count_distinct("event_id").alias("payments"))
     bursts = payments.where(F.col("payments") >= policy.burst_payments)
-    return windows.join(bursts, CARD_WINDOW, "left_semi").select("trip_id").dropna().distinct()
+    return windows.join(bursts, CARD_WINDOW, "left_semi").select(*CARD_WINDOW, "trip_id").dropna().distinct()
 
 
 def decide(evidence: DataFrame, cities: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY) -> DataFrame:
     """Each trip's ``signals`` and ``decision``, as far as its own evidence goes."""
-    covered = F.col("extent_seconds") >= policy.fix_coverage * F.col("trip_duration_seconds")
+    covered = F.col("track_seconds") >= policy.fix_coverage * F.col("trip_duration_seconds")
     signals = [
         Rule(PADDED_METER, ~is_rejected() & covered & (F.col("meter_ratio") > policy.padded_ratio)),
         Rule("implausible_record", is_rejected()),

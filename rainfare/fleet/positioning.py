@@ -28,9 +28,10 @@ _ZONE_AT_TICK = ["issued_at", "zone_id"]
 
 @dataclass(frozen=True)
 class PositioningPolicy:
-    """How often plans are made, how long their commands hold, and how demand becomes vehicles."""
+    """How often plans are made, how long they wait for signals and then hold, and how demand becomes vehicles."""
 
     tick_seconds: int = 15 * clock.MINUTE
+    allowed_delay_seconds: int = clock.MINUTE
     valid_seconds: int = 10 * clock.MINUTE
     history_days: int = 7
     wet_uplift: float = 1.2
@@ -73,9 +74,11 @@ SIGNAL_COLUMNS = (
 )
 
 
-def positioning_signals(deliveries: DataFrame, policy: PositioningPolicy = DEFAULT_POSITIONING_POLICY) -> DataFrame:
+def positioning_signals(
+    deliveries: DataFrame, policy: PositioningPolicy = DEFAULT_POSITIONING_POLICY, *more: str
+) -> DataFrame:
     """Positions and trip starts, each with the ``tick`` (in epoch seconds) that is the first to know it."""
-    signals = deliveries.where(of_type("position", "trip_started")).select(*SIGNAL_COLUMNS)
+    signals = deliveries.where(of_type("position", "trip_started")).select(*SIGNAL_COLUMNS, *more)
     return signals.withColumn("tick", F.unix_seconds(policy.next_tick("ingested_at")))
 
 

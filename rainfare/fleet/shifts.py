@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from rainfare.fleet.events import of_type
 from rainfare.functions import clock
+from rainfare.operators.columns import union_by_name
 
 LONGEST_GAP_SECONDS = 30 * clock.MINUTE
 SHIFT = ["vehicle_id", "shift_start", "shift_end"]
+MARK = ["vehicle_id", "is_trip", "id"]
+
+_COUNTS = {"event_count": "NOT is_trip", "completed_trips": "is_trip"}
 
 
 def shift_activity(deliveries: DataFrame) -> DataFrame:
@@ -25,33 +29,42 @@ def shift_activity(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def slot_spans(activity: DataFrame) -> DataFrame:
-    """``span_start`` and ``span_end`` of each vehicle's activity in each slot."""
-    slots = activity.groupBy("vehicle_id", "slot")
-    return slots.agg(F.min("event_time").alias("span_start"), F.max("event_time").alias("span_end")).drop("slot")
+def marks(activity: DataFrame) -> DataFrame:
+    """What is counted: the ``id`` of each event, and of each completed trip (``is_trip``), in its slot."""
+    both = "stack(2, false, event_id, true, completed_trip) AS (is_trip, id)"
+    return activity.selectExpr("vehicle_id", "slot", both).where("id IS NOT NULL")
+
 
+def slot_spans(activity: DataFrame, new_marks: DataFrame) -> DataFrame:
+    """Each vehicle's activity in each slot as a shift of its own, with the counts of its new marks and its UTC day."""
+    spans = union_by_name(activity, new_marks).groupBy("vehicle_id", "slot").agg(
+        F.min("event_time").alias("shift_start"),
+        F.max("event_time").alias("shift_end"),
+        *(F.expr(f"count_if({counted}) AS {name}") for name, counted in _COUNTS.items()),
+    )
+    return spans.drop("slot").withColumn("day", clock.utc_date("shift_start"))
 
-def join_spans(spans: DataFrame) -> DataFrame:
-    """Add the ``shift_start`` and ``shift_end`` of the shift to which each span belongs. Spans may overlap."""
-    in_order = Window.partitionBy("vehicle_id").orderBy("span_start", "span_end")
-    active_until = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = clock.seconds_between(active_until, "span_start") <= LONGEST_GAP_SECONDS
+
+def join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the shifts of a key that overlap or follow each other closely enough, and add up their counts."""
+    in_order = Window.partitionBy(keys).orderBy("shift_start", "shift_end")
+    active_until = F.max("shift_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = clock.seconds_between(active_until, "shift_start") <= LONGEST_GAP_SECONDS
     return (
-        spans.withColumn("shift_start", F.when(continues, None).otherwise(F.col("span_start")))
-        .withColumn("shift_start", F.max("shift_start").over(in_order))
-        .withColumn("shift_end", F.max("span_end").over(Window.partitionBy("vehicle_id", "shift_start")))
+        spans.withColumn("opening", F.when(continues, None).otherwise(F.col("shift_start")))
+        .withColumn("shift_start", F.max("opening").over(in_order))
+        .groupBy(*keys, "shift_start")
+        .agg(F.max("shift_end").alias("shift_end"), *(F.sum(name).alias(name) for name in _COUNTS))
     )
 
 
-def count_shift_activity(shifts: DataFrame, activity: DataFrame) -> DataFrame:
-    """The distinct events and completed trips of each shift, found by an equi-join on its slots."""
+def without_double_counts(shifts: DataFrame, spread_marks: DataFrame) -> DataFrame:
+    """Correct the counts for the few marks that have several ``slots``, where those lie in one shift."""
     slots = F.sequence(*(clock.time_block(bound, LONGEST_GAP_SECONDS) for bound in ("shift_start", "shift_end")))
-    return (
+    excess = (
         shifts.withColumn("slot", F.explode(slots))
-        .join(activity, ["vehicle_id", "slot"])
-        .groupBy(*SHIFT)
-        .agg(
-            F.count_distinct("event_id").alias("event_count"),
-            F.count_distinct("completed_trip").alias("completed_trips"),
-        )
+        .join(spread_marks.withColumn("slot", F.explode("slots")), ["vehicle_id", "slot"])
+        .groupBy(*SHIFT, "is_trip", "id")
+        .agg(*(F.expr(f"IF({counted}, 1 - count(*), 0) AS {name}") for name, counted in _COUNTS.items()))
     )
+    return union_by_name(shifts, excess).groupBy(SHIFT).agg(*(F.sum(name).alias(name) for name in _COUNTS))

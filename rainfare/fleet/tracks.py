@@ -7,6 +7,8 @@ from rainfare.fleet.events import first_deliveries
 from rainfare.fleet.trips import RECORD_COLUMNS, is_trip_record, latest_records
 from rainfare.functions import clock
 from rainfare.functions.geo import great_circle_miles, is_fix
+from rainfare.operators.columns import union_by_name
+from rainfare.operators.keyed import join_hot_keys
 from rainfare.operators.rules import accepted
 from rainfare.operators.sequences import with_previous
 from rainfare.policy import DEFAULT_LIMITS, Limits
@@ -16,6 +18,9 @@ FIX_COLUMNS = ("event_time", "latitude", "longitude")
 # Shorter moves can be the receiver's own scatter, however quickly they follow each other.
 POSITION_NOISE_MILES = 0.5
 
+# Distances that differ by less than this are equal but for rounding.
+_SAME_MILES = 1e-6
+
 
 def legs(fixes: DataFrame, key: str) -> DataFrame:
     """Each fix with the ``previous`` one of its key, and the ``miles`` and ``elapsed_seconds`` since."""
@@ -45,6 +50,31 @@ def impossible_moves(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     )
 
 
+def trusted_tracks(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Per trip: whether it ``jumps``, and the ``track_miles`` and ``track_seconds`` between its trusted fixes.
+
+    Of the two ends of an impossible move, the one further from the middle of the trip's fixes is taken to be false.
+    It is left out of the track, where it would pass for distance driven.
+    """
+    fixes = events.where(is_fix() & F.isnotnull("trip_id")).select("trip_id", "event_id", *FIX_COLUMNS)
+    impossible = is_impossible("miles", "elapsed_seconds", limits)
+    middles = fixes.groupBy("trip_id").agg(F.mean("latitude").alias("north"), F.mean("longitude").alias("east"))
+    start, end = (great_circle_miles("north", "east", f"{fix}latitude", f"{fix}longitude") for fix in ("previous.", ""))
+    false_end = F.when(start > end + _SAME_MILES, F.col("previous.event_id")).otherwise(F.col("event_id"))
+    moves = legs(fixes, "trip_id").where(impossible)
+    false = join_hot_keys(moves, middles, ["trip_id"]).select("trip_id", false_end.alias("event_id"))
+    driven = legs(fixes.join(false, ["trip_id", "event_id"], "left_anti"), "trip_id").where(~impossible)
+    return (
+        union_by_name(driven.select("trip_id", "miles", "elapsed_seconds"), false)
+        .groupBy("trip_id")
+        .agg(
+            (F.count("event_id") > 0).alias("jumps"),
+            F.sum("miles").alias("track_miles"),
+            F.sum("elapsed_seconds").alias("track_seconds"),
+        )
+    )
+
+
 def meter_versus_track(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each valid trip's billed distance beside the length of its recorded track, and the ratio of the two."""
     on_track = is_fix() & F.isnotnull("trip_id")

@@ -15,8 +15,8 @@ from rainfare.sinks.workspace import materialize
 # Features over fleet.fraud.trip_evidence. None depends on the currency, and all are bounded or logarithmic.
 # Comparing speeds rather than distances allows for a trip whose first or last fixes were lost.
 FEATURES = {
-    "padding": "ln(least(greatest(try_divide(average_speed_mph * extent_seconds, 3600 * extent_miles), 1), 4))",
-    "untracked": "coalesce(extent_miles, 0) = 0",
+    "padding": "ln(least(greatest(try_divide(average_speed_mph * track_seconds, 3600 * track_miles), 1), 4))",
+    "untracked": "coalesce(track_miles, 0) = 0",
     "jumps": "jumps",
     "log_speed": "log1p(average_speed_mph)",
     "log_miles": "log1p(trip_distance)",
@@ -29,7 +29,7 @@ FEATURES = {
 def labelled_card_trips(deliveries: DataFrame) -> DataFrame:
     """The valid trips with a card payment, with their features and whether they were ``charged_back``."""
     events = materialize(first_deliveries(deliveries, EVIDENCE_COLUMNS, F.isnotnull("trip_id")))
-    bursts = trips_in_bursts(card_windows(events)).withColumn("card_burst", F.lit(True))
+    bursts = trips_in_bursts(card_windows(events)).selectExpr("trip_id", "true AS card_burst").distinct()
     chargebacks = events.where(of_type("chargeback")).selectExpr("trip_id", "true AS charged_back").distinct()
     return (
         accepted(trip_evidence(events))

@@ -25,6 +25,16 @@ def union_by_name(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first
 
 
+def bundled(**tables: DataFrame) -> DataFrame:
+    """Several tables as one, each row a struct under its table's name, so that one stream can carry them all."""
+    return union_by_name(*(rows.select(F.struct("*").alias(name)) for name, rows in tables.items()))
+
+
+def unbundled(rows: DataFrame, name: str) -> DataFrame:
+    """One of the tables in ``bundled``."""
+    return rows.where(F.isnotnull(name)).select(f"{name}.*")
+
+
 def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> None:
     """Raise a ``ValueError`` that names every required column which ``rows`` lacks."""
     missing = [name for name in required if name not in rows.columns]

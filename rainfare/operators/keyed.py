@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_VALUES_IN_FILTER = 1000
-
 
 def best_per_key(
     rows: DataFrame, keys: Sequence[str], precedence: Sequence[Column | str], /, **aggregates: Column
@@ -54,14 +52,3 @@ def having_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
 def lacking_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. A null key matches a null key."""
     return join_null_safe(rows, unwanted.select(*keys).distinct(), keys, "left_anti")
-
-
-def pruned_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Let the scan of ``rows`` skip what has none of the non-null values that ``wanted`` has in a coarse column.
-
-    This only saves work for a join that follows. If there are too many values for a filter, all rows are read.
-    """
-    values = wanted.select(column).distinct().take(_MAX_VALUES_IN_FILTER + 1)
-    if len(values) > _MAX_VALUES_IN_FILTER:
-        return rows
-    return rows.where(F.col(column).isin([value for (value,) in values]))

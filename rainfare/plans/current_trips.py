@@ -1,53 +1,50 @@
 """The stored table of current fleet trips, kept up to date from batches of the event log."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainfare.fleet.trips import LATEST_RECORD, RECORD_COLUMNS, is_trip_record, judge_records, latest_records
-from rainfare.operators.keyed import having_keys, lowest
+from rainfare.fleet.trips import RECORD_COLUMNS, is_trip_record, latest_records
+from rainfare.functions import clock
 from rainfare.policy import DEFAULT_LIMITS, Limits
-from rainfare.sinks.tables import KeyedTable
+from rainfare.sinks.tables import DailyTable
+from rainfare.streaming.job import StreamJob
+from rainfare.streaming.ledger import TripLedger
 
 
-class CurrentTrips:
+class CurrentTrips(StreamJob):
     """One row per trip, from its latest record, with the reasons against it if it is invalid.
 
-    A ledger keeps the first delivery of every event, with content only for trip records, and a batch merges
-    just the records that are new to it. The table ends the same however the log is cut, in whatever order the
-    pieces come, and however often one of them is applied.
+    A batch decides anew on the trips that it touches, and reads only their days. The table ends the same however
+    the log is cut, in whatever order the pieces come, and however often one of them is applied.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        limits: Limits = DEFAULT_LIMITS,
-        enrich: Callable[[DataFrame], DataFrame] = lambda trips: trips,
-    ) -> None:
-        self.ledger = KeyedTable(spark, output_dir, "event_ledger", ["event_id"])
-        self.table = KeyedTable(spark, output_dir, "silver_trips", ["trip_id"])
-        self._limits = limits
-        self._enrich = enrich
-
-    def apply(self, deliveries: DataFrame, batch: int | None = None) -> None:
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, output_dir: str, limits: Limits = DEFAULT_LIMITS) -> None:
+        super().__init__(spark, output_dir)
+        self.ledger = TripLedger(spark, output_dir, RECORD_COLUMNS)
+        self.table = DailyTable(spark, output_dir, "silver_trips", ["trip_id"])
+        self.limits = limits
+
+    def apply(self, deliveries: DataFrame) -> None:
         """Merge a piece of the log as the next batch. After a stop, apply the same piece again."""
-        batch = self.table.next_batch() if batch is None else batch
-        record = F.when(is_trip_record(), F.struct(*RECORD_COLUMNS)).alias("record")
-        self.ledger.merge(deliveries.select("event_id", "delivery_id", record), batch, [lowest("delivery_id")])
-        if self.ledger.replaced_any(batch):
-            self._recompute(batch)
-        else:
-            arrived = judge_records(_records(self.ledger.stored_in(batch)), self._limits)
-            self.table.merge(self._enrich(arrived), batch, LATEST_RECORD)
-
-    def _recompute(self, batch: int) -> None:
-        """An event's first delivery came after a copy, whose record may have to be taken back from its trip."""
-        touched = _records(self.ledger.changed_in(batch))
-        trips = latest_records(having_keys(_records(self.ledger.read()), touched, ["trip_id"]), self._limits)
-        self.table.upsert(self._enrich(trips), batch, removing=touched)
-
-
-def _records(ledger_entries: DataFrame) -> DataFrame:
-    return ledger_entries.where("record IS NOT NULL").select("event_id", "record.*")
+        inbox = f"{self.output_dir}/applied_pieces"
+        records = [F.when(is_trip_record(), F.col(name)).alias(name) for name in RECORD_COLUMNS]
+        deliveries.select("event_id", "delivery_id", *records).write.mode("append").parquet(inbox)
+        self.start(inbox).awaitTermination()
+
+    def dated(self, records: DataFrame) -> DataFrame:
+        """Add the ``day`` under which a record is filed: the UTC date of its pickup, or failing that its own."""
+        return records.withColumn("day", clock.utc_date(F.coalesce("pickup_time", "event_time")))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self.ledger.track(self.dated(stream).withColumn("day", F.when(is_trip_record(), F.col("day"))))
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        with self.ledger.revising(rows, batch) as revision:
+            trips = self.dated(latest_records(revision.trip_events, self.limits))
+            self.table.upsert(trips, batch, removing=revision.filed.select(self.table.keys).distinct())
+
+    def result(self) -> DataFrame:
+        """The current row of every trip."""
+        return self.table.read()

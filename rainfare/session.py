@@ -22,6 +22,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For callers whose stream checkpoints lie on a mounted file system. There a plain rename is atomic and Hadoop writes
+# checksums already, while Spark's defaults start dozens of shell commands for every checkpoint file.
+MOUNTED_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _settings_locks: WeakKeyDictionary[SparkSession, Any] = WeakKeyDictionary()
 
 

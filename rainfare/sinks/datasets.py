@@ -1,10 +1,12 @@
-"""Plain Parquet datasets that a job replaces, whole or partition by partition."""
+"""Plain Parquet datasets that a job appends to or replaces, whole or partition by partition."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rainfare.sinks import folders
+from rainfare.sinks.workspace import materialize, release
 
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -37,20 +39,43 @@ class Dataset:
         return self.spark.read.schema(self._schema).parquet(self.path).select(*self._schema.names)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, even if there are none."""
-        self._write(rows, "static")
+        """Make ``rows`` the whole content, even if there are none.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that occur in ``rows``, and leave the files of all others as they are."""
+        An earlier content is not touched until all new rows are safely stored in the working folder.
+        """
+        if not self.exists():
+            self._write(rows, "overwrite", "static")
+            return
+        staged = materialize(rows)
+        self._write(staged, "overwrite", "static")
+        release(staged)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in files of their own."""
+        self._write(rows, "append", "static")
+
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[date] = ()) -> None:
+        """Replace the partitions that occur in ``rows``, and leave the files of all others as they are.
+
+        In a dataset divided by date, the dates in ``covering`` are replaced even if that leaves them empty.
+        """
         if not self._partition_by:
             raise ValueError(f"{self.path} has no partitions")
-        self._write(rows, "dynamic")
+        covered = [Dataset(self.spark, self.path, f"{self._partition_by[0]}={day}") for day in covering]
+        files_before = [partition._file_names() for partition in covered]
+        self._write(rows, "overwrite", "dynamic")
+        for partition, before in zip(covered, files_before, strict=True):
+            if before and before == partition._file_names():
+                partition.replace(rows.drop(*self._partition_by).limit(0))
+
+    def _file_names(self) -> set[str]:
+        return set(folders.names_matching(self.spark, self.path, "*.parquet"))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, overwrite_mode: str) -> None:
         # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
         placed = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
         (
-            placed.write.mode("overwrite")
+            placed.write.mode(mode)
             .option("partitionOverwriteMode", overwrite_mode)
             .option("maxRecordsPerFile", self._max_rows_per_file)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -15,12 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_mounted(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a plain path of the operating system, rather than one in HDFS or an object store."""
-    file_system, _ = locate(spark, path)
-    return file_system.getUri().getScheme() == "file"
-
-
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The names directly inside ``folder`` that match a glob pattern; none if the folder is missing."""
     file_system, location = locate(spark, folder)

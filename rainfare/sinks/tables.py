@@ -1,22 +1,23 @@
 """Parquet tables that grow by numbered batches, for jobs that must be safe to stop and repeat.
 
-Each batch has a folder of its own and counts once its write has finished. Writing a batch again replaces only
-that folder, so an at-least-once caller such as ``foreachBatch`` stores every row exactly once. A table has one
+Each batch has folders of its own and counts once its write has finished. Writing a batch again replaces only
+those, so an at-least-once caller such as ``foreachBatch`` stores every row exactly once. A table has one
 writer, which numbers its batches one after the other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from rainfare.operators.columns import union_by_name
-from rainfare.operators.keyed import best_per_key, having_keys, lacking_keys
+from rainfare.operators.keyed import best_per_key, lacking_keys
 from rainfare.sinks import folders
 from rainfare.sinks.datasets import Dataset
 
 BATCH = "batch"
+DAY = "day"
 
 # Of a key's changes the newest counts, and within a batch a stored row beats a removal.
 _VERSION = (BATCH, "_present")
@@ -54,6 +55,11 @@ class BatchTable:
         self._batch(batch).replace(rows)
         self._schema = StructType([*rows.schema, StructField(BATCH, LongType())])
 
+    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Store, as the next batch, those of ``rows`` whose non-null keys are in no finished batch."""
+        missing = rows.join(self.read(), list(keys), "left_anti").select(rows.columns) if self.batches() else rows
+        self.write(missing, self.next_batch())
+
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         return self.read_numbered(self.batches() if batches is None else batches).drop(BATCH)
@@ -67,6 +73,10 @@ class BatchTable:
             reader = reader.schema(self._schema)
         return reader.parquet(*(self._batch(batch).path for batch in batches))
 
+    def size_in_bytes(self, batches: Sequence[int]) -> int:
+        """The total size of the given batches' files."""
+        return sum(folders.size_in_bytes(self.spark, self._batch(batch).path) for batch in batches)
+
     def _batch(self, batch: int) -> Dataset:
         return Dataset(self.spark, self.path, f"{BATCH}={batch}", self._partition_by)
 
@@ -74,8 +84,9 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key, changed by batches of upserts and removals.
 
-    A batch writes only the rows that it changes. Readers lay the recent changes over the latest snapshot, and
-    a new snapshot is taken after every ``snapshot_every`` batches so that there are never many of them.
+    A batch writes the rows that it changes and reads nothing. Readers lay the changes over the latest snapshot. Every
+    ``snapshot_every`` batches a new one is taken, but only if the changes have outgrown it, so that all snapshots
+    together cost no more than twice the changes.
     """
 
     def __init__(
@@ -90,10 +101,6 @@ class KeyedTable:
         """The number after the newest finished batch."""
         return self._changes.next_batch()
 
-    def has_batches(self, before: int) -> bool:
-        """Whether any batch before this one has been written."""
-        return any(self._parts(before))
-
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch."""
         snapshot, recent = self._parts(before)
@@ -105,62 +112,13 @@ class KeyedTable:
             return current
         return current.unionByName(lacking_keys(self._snapshots.read(snapshot), changes, self.keys))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None, by: Sequence[str] = ()) -> DataFrame:
-        """The part of ``read`` whose keys, or whose key columns ``by``, occur in ``wanted``."""
-        return _present(best_per_key(having_keys(self._versions(before), wanted, by or self.keys), self.keys, _VERSION))
-
-    def stored_in(self, batch: int) -> DataFrame:
-        """The rows that a batch stored."""
-        return _present(self._changes.read([batch]))
-
-    def changed_in(self, batch: int) -> DataFrame:
-        """The rows that a batch stored, together with those that it replaced or removed."""
-        if not self.has_batches(before=batch):
-            return self.stored_in(batch)
-        return self.stored_in(batch).unionByName(self.lookup(self._changes.read([batch]), before=batch))
-
-    def replaced_any(self, batch: int) -> bool:
-        """Whether the ``merge`` of this batch replaced a stored row, rather than only adding new keys."""
-        return self.has_batches(before=batch) and not self._changes.read([batch]).where("_replaces").isEmpty()
-
     def upsert(self, rows: DataFrame, batch: int, removing: DataFrame | None = None) -> None:
         """Store ``rows``, which hold each key once. Keys in ``removing`` that get no new row disappear."""
-        changes = rows.selectExpr("*", "true AS _present", "boolean(NULL) AS _replaces")
-        if removing is not None:
-            changes = union_by_name(changes, removing.select(*self.keys, F.lit(False).alias("_present")))
-        self._write(changes, batch)
-
-    def merge(self, rows: DataFrame, batch: int, precedence: Sequence[Column | str]) -> None:
-        """Upsert each key's best row, unless the stored one has the same or a greater precedence.
-
-        Of the stored rows, only the key and precedence columns are read.
-        """
-        if not self.has_batches(before=batch):
-            self.upsert(best_per_key(rows, self.keys, precedence), batch)
-            return
-        rank = F.struct(*precedence)
-        rivals = having_keys(self._versions(batch), rows, self.keys).select(
-            *self.keys, F.struct(*_VERSION, F.when(F.col("_present"), rank).alias("rank")).alias("_rival")
-        )
-        contenders = union_by_name(rows.withColumn("_rank", rank), rivals)
-        best = best_per_key(contenders, self.keys, ["_rank"], _rival=F.max("_rival"))
-        winners = best.where("_rival.rank IS NULL OR _rank > _rival.rank")
-        marks = [F.lit(True).alias("_present"), F.isnotnull("_rival.rank").alias("_replaces")]
-        self._write(winners.select(*rows.columns, *marks), batch)
-
-    def _write(self, changes: DataFrame, batch: int) -> None:
-        _, recent = self._parts(before=batch)
-        if len(recent) >= self._snapshot_every:
-            self._snapshots.write(self.read(before=batch), recent[-1])
-        self._changes.write(changes, batch)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        """The rows of the latest snapshot and all changes since, so that a key may occur several times."""
-        snapshot, recent = self._parts(before)
-        parts = [self._changes.read_numbered(recent)] if recent or not snapshot else []
-        if snapshot:
-            parts.append(self._snapshots.read_numbered(snapshot).withColumn("_present", F.lit(True)))
-        return union_by_name(*parts)
+        if batch % self._snapshot_every == 0:
+            snapshot, recent = self._parts(before=batch)
+            if self._changes.size_in_bytes(recent) > self._snapshots.size_in_bytes(snapshot):
+                self._snapshots.write(self.read(before=batch), recent[-1])
+        self._changes.write(_changes(rows, removing, self.keys), batch)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot (in a list of at most one) and the batches of changes after it."""
@@ -168,5 +126,69 @@ class KeyedTable:
         return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
 
 
+class DailyLog:
+    """Appended rows filed under their non-null ``day``, for jobs that must look back but not at everything.
+
+    Reading some days neither lists nor opens anything of the others. A batch that stopped while its days were being
+    moved into place is completed by writing it again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str) -> None:
+        self._spark = spark
+        self._days = Dataset(spark, f"{folder}/{name}", "days", partition_by=[DAY, BATCH])
+        self._columns = Dataset(spark, f"{folder}/{name}", "columns")
+
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return self._columns.exists()
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Store a new batch, or the newest one again."""
+        numbered = rows.withColumn(BATCH, F.lit(batch).cast("long"))
+        self._days.replace_partitions(numbered)
+        if not self.exists():
+            self._columns.replace(numbered.limit(0))
+
+    def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some ``days_in`` a table or of all days, with their ``batch``; perhaps only of earlier ones."""
+        if not self.exists():
+            raise NothingWrittenError(f"nothing has been written to {self._days.path}")
+        rows, root = self._columns.read(), self._days.path
+        wanted = [root] if days is None else [f"{root}/{DAY}={day}" for day in sorted(days)]
+        if paths := [path for path in wanted if folders.exists(self._spark, path)]:
+            rows = self._spark.read.schema(rows.schema).option("basePath", root).parquet(*paths)
+        return rows if before is None else rows.where(F.col(BATCH) < before)
+
+
+class DailyTable:
+    """A ``DailyLog`` of upserts and removals, with one current row per day and key."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str]) -> None:
+        self.keys = [DAY, *keys]
+        self._log = DailyLog(spark, folder, name)
+
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return self._log.exists()
+
+    def read(self, days: Iterable[str] | None = None, before: int | None = None) -> DataFrame:
+        """The current rows of some or all days, or those that were current before a batch."""
+        return _present(best_per_key(self._log.read(days, before), self.keys, _VERSION))
+
+    def upsert(self, rows: DataFrame, batch: int, removing: DataFrame | None = None) -> None:
+        """Store ``rows``, which hold each day and key once. Those in ``removing`` that get no new row disappear."""
+        self._log.append(_changes(rows, removing, self.keys), batch)
+
+
+def days_in(rows: DataFrame) -> set[str]:
+    """The dates in the column ``day``. The calendar bounds their number."""
+    return {day for (day,) in rows.select(DAY).distinct().select(F.col(DAY).cast("string")).collect()}
+
+
+def _changes(rows: DataFrame, removing: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    removals = [] if removing is None else [removing.select(*keys, F.lit(False).alias("_present"))]
+    return union_by_name(rows.withColumn("_present", F.lit(True)), *removals)
+
+
 def _present(changes: DataFrame) -> DataFrame:
-    return changes.where("_present").drop(BATCH, "_present", "_replaces")
+    return changes.where("_present").drop(BATCH, "_present")

@@ -1,14 +1,16 @@
 """Live views of demand and supply by event time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.fleet import shifts
 from rainfare.fleet.events import of_type
 from rainfare.functions import clock
 from rainfare.functions.geo import is_fix
+from rainfare.operators.columns import bundled, unbundled
 from rainfare.operators.keyed import best_per_key, lowest
-from rainfare.sinks.tables import BatchTable, KeyedTable
+from rainfare.sinks.tables import DailyTable, KeyedTable, days_in
+from rainfare.sinks.workspace import cached
 from rainfare.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = 10 * clock.MINUTE
@@ -74,31 +76,35 @@ class VehicleState(StreamJob):
 class VehicleShifts(StreamJob):
     """Group each vehicle's events into shifts. A late event joins its shift, and may merge two.
 
-    Spark's session windows need a watermark and cannot count distinct values. Here a batch joins its own spans
-    with the stored shifts of the same vehicles, and never reads earlier events. Distinct counts cannot be added
-    up across batches, so they are taken when the shifts are read.
+    Spark's session windows need a watermark and cannot count distinct values. Here state lets each event and trip
+    count once per slot, which makes counts additive. A batch joins its spans with the stored shifts of the same vehicle
+    and day, and never reads earlier events. Reading only has to join shifts across midnight.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.activity = BatchTable(spark, output_dir, "shift_activity")
-        self.shifts = KeyedTable(spark, output_dir, "shifts", ["vehicle_id", "shift_start"])
+        self.shifts = DailyTable(spark, output_dir, "shifts", ["vehicle_id", "shift_start"])
+        self.spread_marks = KeyedTable(spark, output_dir, "spread_marks", shifts.MARK)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return shifts.shift_activity(stream)
+        activity = shifts.shift_activity(stream)
+        marks = shifts.marks(activity)
+        spread = marks.groupBy(shifts.MARK).agg(F.collect_set("slot").alias("slots")).where("size(slots) > 1")
+        return bundled(activity=activity, new_mark=marks.dropDuplicates(), spread_mark=spread)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.activity.write(rows, batch)
-        arrived = self.activity.read([batch])
-        spans = shifts.slot_spans(arrived).withColumn("is_new", F.lit(True))
-        if self.shifts.has_batches(before=batch):
-            known = self.shifts.lookup(arrived, before=batch, by=["vehicle_id"])
-            spans = spans.union(known.select(*shifts.SHIFT, F.lit(False)))
-        reached = F.bool_or("is_new").over(Window.partitionBy(*self.shifts.keys))
-        changed = shifts.join_spans(spans).withColumn("reached", reached).where("reached")
-        absorbed = changed.where("NOT is_new").selectExpr("vehicle_id", "span_start AS shift_start")
-        self.shifts.upsert(changed.select(*shifts.SHIFT).distinct(), batch, removing=absorbed)
+        vehicle_day, known = ["vehicle_id", "day"], None
+        with cached(rows):
+            self.spread_marks.upsert(unbundled(rows, "spread_mark"), batch)
+            spans = shifts.slot_spans(unbundled(rows, "activity"), unbundled(rows, "new_mark"))
+            if self.shifts.exists():
+                known = self.shifts.read(days_in(spans), before=batch).join(spans, vehicle_day, "left_semi")
+                spans = spans.unionByName(known)
+            self.shifts.upsert(shifts.join_spans(spans, vehicle_day), batch, removing=known)
 
     def result(self) -> DataFrame:
         """Every shift, open ones included, with its distinct events and completed trips."""
-        return shifts.count_shift_activity(self.shifts.read(), self.activity.read())
+        whole = shifts.join_spans(self.shifts.read(), ["vehicle_id"])
+        return shifts.without_double_counts(whole, self.spread_marks.read())

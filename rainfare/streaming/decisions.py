@@ -1,7 +1,5 @@
 """Jobs that act on the live log: fraud decisions on trips, and positioning commands to vehicles."""
 
-from bisect import bisect
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +8,20 @@ from rainfare.fleet.fraud import CARD_WINDOW, DEFAULT_FRAUD_POLICY, FraudPolicy
 from rainfare.fleet.positioning import DEFAULT_POSITIONING_POLICY, PositioningPolicy
 from rainfare.functions import clock
 from rainfare.operators.columns import union_by_name
-from rainfare.operators.keyed import having_keys, pruned_to
-from rainfare.sinks.tables import BatchTable, KeyedTable
-from rainfare.sinks.workspace import cached
+from rainfare.operators.keyed import having_keys
+from rainfare.session import run_together
+from rainfare.sinks.tables import BatchTable, DailyLog, KeyedTable, days_in
+from rainfare.sinks.workspace import materialize, release
 from rainfare.streaming.job import StreamJob
+from rainfare.streaming.ledger import TripLedger
 
 
 class FraudDecisions(StreamJob):
     """Decide to pass, hold or review each trip as soon as its record arrives, and revise that on new evidence.
 
-    A trip's own evidence is streaming state, and every change to it stores a new decision. A burst of payments
-    with one card also concerns trips that have no news, so it stores holds of its own, which overrule those
-    decisions. Neither step reads more history than the days that the batch's payments lie in.
+    A batch decides anew on the trips that it touches, from the first deliveries of all their events. A burst of
+    payments with one card also concerns trips that have no news, so it stores holds of its own, which overrule those
+    decisions. Neither step reads more than the days of those trips and payments, and the days next to them.
     """
 
     static_tables = ("cities",)
@@ -31,26 +31,25 @@ class FraudDecisions(StreamJob):
         self, spark: SparkSession, output_dir: str, cities: DataFrame, policy: FraudPolicy = DEFAULT_FRAUD_POLICY
     ) -> None:
         super().__init__(spark, output_dir)
+        self.ledger = TripLedger(spark, output_dir, fraud.EVIDENCE_COLUMNS, margin_days=1)
         self.decisions = KeyedTable(spark, output_dir, "trip_decisions", ["trip_id"])
-        self.card_payments = BatchTable(spark, output_dir, "card_payments")
-        self.card_holds = BatchTable(spark, output_dir, "card_holds")
+        self.card_holds = KeyedTable(spark, output_dir, "card_holds", [*CARD_WINDOW, "trip_id"])
         self._cities, self._policy = cities, policy
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        evidence = fraud.trip_evidence(stream, self._policy.limits).selectExpr("struct(*) AS evidence")
-        return union_by_name(evidence, fraud.card_windows(stream).selectExpr("struct(*) AS payment"))
+        return self.ledger.track(stream.withColumn("day", F.when(fraud.is_evidence(), clock.utc_date("event_time"))))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            evidence = rows.where("evidence IS NOT NULL").select("evidence.*")
-            self.decisions.upsert(fraud.decide(evidence, self._cities, self._policy), batch)
-            day = clock.time_block("payment.window_start", clock.DAY).alias("day")
-            payments = rows.where("payment IS NOT NULL").select("payment.*", day)
-            self.card_payments.write(payments.sortWithinPartitions("day"), batch)
-
-        arrived = self.card_payments.read([batch])
-        same_windows = having_keys(pruned_to(self.card_payments.read(), arrived, "day"), arrived, CARD_WINDOW)
-        self.card_holds.write(fraud.trips_in_bursts(same_windows, self._policy), batch)
+        with self.ledger.revising(rows, batch) as revision:
+            evidence = fraud.trip_evidence(revision.trip_events, self._policy.limits)
+            decided = fraud.decide(evidence, self._cities, self._policy)
+            windows = fraud.card_windows(revision.copies).select(self.card_holds.keys).distinct()
+            payments = having_keys(fraud.card_windows(revision.events), windows, CARD_WINDOW)
+            run_together(
+                self.spark,
+                lambda: self.decisions.upsert(decided, batch, removing=revision.copies.select("trip_id").distinct()),
+                lambda: self.card_holds.upsert(fraud.trips_in_bursts(payments, self._policy), batch, removing=windows),
+            )
 
     def result(self) -> DataFrame:
         """The current decision on every trip, with the signals behind it."""
@@ -58,15 +57,14 @@ class FraudDecisions(StreamJob):
 
 
 class VehiclePositioning(StreamJob):
-    """Append the positioning commands of each tick once the log has moved past it.
+    """Append a city's positioning commands for each tick once that city's own log has moved past it.
 
-    A plan reads only the signals of its last few days. Files are expected in order of arrival: a position
-    that turns up after its tick was planned is too old to act on, and only a late pickup still counts.
+    A tick waits for the policy's allowed delay. A signal that comes later still is too old to act on, and is listed
+    in ``late_signals``; a late pickup counts towards later demand all the same. A plan reads only the signals of its
+    last few days. A replay closes no tick for which an unread file has signals, and ends by planning all open ticks.
     """
 
     static_tables = ("taxi_zones", "city_weather", "vehicle_commands")
-    # All waiting files form one batch, because a part of them could close ticks too early.
-    splits_backlog = False
 
     def __init__(
         self,
@@ -78,31 +76,77 @@ class VehiclePositioning(StreamJob):
         policy: PositioningPolicy = DEFAULT_POSITIONING_POLICY,
     ) -> None:
         super().__init__(spark, output_dir)
-        self.signals = BatchTable(spark, output_dir, "signals")
-        self.open_ticks = BatchTable(spark, output_dir, "open_ticks")
+        self.signals = DailyLog(spark, output_dir, "signals")
+        self.late_signals = BatchTable(spark, output_dir, "late_signals")
+        self.progress = BatchTable(spark, output_dir, "city_progress")
         self.commands = BatchTable(spark, output_dir, "commands")
+        self._zone_cities = taxi_zones.selectExpr("zone_id", "city AS zone_city")
         self._context = (taxi_zones, city_weather, vehicle_commands)
         self._policy = policy
+        self._unread: DataFrame | None = None
 
     def arrival_position(self) -> Column:
         return F.unix_micros("ingested_at")
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.signals.write(positioning.positioning_signals(rows, self._policy), batch)
-        since = self._open_tick_after(batch - 1) if batch else 0
-        newest = self.signals.read([batch]).agg(F.greatest(F.max("tick"), F.lit(since)).alias("tick"))
-        self.open_ticks.write(newest, batch)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        signals = positioning.positioning_signals(stream, self._policy, "_metadata.file_path")
+        day = clock.utc_date(F.timestamp_seconds("tick"))
+        return signals.join(self._zone_cities, "zone_id", "left").withColumn("day", day)
 
-        tick, remembered_from = F.col("tick"), since - (self._policy.history_days + 1) * clock.DAY
-        recent = self.signals.read(range(bisect(range(batch), remembered_from, key=self._open_tick_after), batch + 1))
-        history = recent.where((tick > remembered_from) & (tick < self._open_tick_after(batch)))
-        commands = positioning.plan_commands(history.where(tick >= since), history, *self._context, self._policy)
-        self.commands.write(commands, batch)
+    def store(self, rows: DataFrame, batch: int) -> None:
+        signals = materialize(rows)
+        self.signals.append(signals.drop("file_path"), batch)
+        closed = F.col("heard_until") - self._policy.allowed_delay_seconds
+        news = signals.selectExpr("zone_city", "tick AS first_tick", "unix_seconds(ingested_at) AS heard_until")
+        if (unread := self._unread) is not None:
+            self._unread = materialize(unread.join(signals.select("file_path").distinct(), "file_path", "left_anti"))
+            release(unread)
+            news = union_by_name(news, self._unread)
+        progress = self._plan(news, closed, batch)
+        late = signals.join(progress, "zone_city").where("tick <= planned_before")
+        self.late_signals.write(late.select(signals.columns), batch)
+        release(signals)
+
+    def replay_inbox(self, inbox: str, batches: int) -> None:
+        files = self.transform(self.read_files(inbox)).groupBy("file_path", "zone_city")
+        self._unread = materialize(files.agg(F.min("tick").alias("unread_tick")))
+        try:
+            super().replay_inbox(inbox, batches)
+        finally:
+            self._unread = None
+        self.finish()
+
+    def finish(self) -> None:
+        """Plan the ticks that are still open at the end of a finite log. A job that resumes plans them again."""
+        batch = self.late_signals.next_batch()
+        nothing_new = self.progress.read(self.progress.batches(before=batch)[-1:]).limit(0)
+        self._plan(nothing_new, F.col("heard_until") + self._policy.tick_seconds, batch)
 
     def result(self) -> DataFrame:
         """All commands issued so far, each with its identifier, target zone and expiry."""
         return self.commands.read()
 
-    def _open_tick_after(self, batch: int) -> int:
-        """The first tick that was still unplanned after a batch, because more signals could arrive for it."""
-        return self.open_ticks.read([batch]).first().tick
+    def _plan(self, news: DataFrame, closed: Column, batch: int) -> DataFrame:
+        """Move each city on to the epoch second ``closed``, plan the ticks on the way, and return its progress."""
+        earlier = [self.progress.read([batch - 1])] if batch else []
+        unknown = self.spark.range(0).selectExpr("id AS planned_until", "id AS unread_tick")
+        cities = union_by_name(news, unknown, *earlier).where("zone_city IS NOT NULL").groupBy("zone_city").agg(
+            *(F.min(name).alias(name) for name in ("first_tick", "unread_tick")),
+            F.max("heard_until").alias("heard_until"),
+            F.max("planned_until").alias("planned_before"),
+        )
+        until = F.greatest("planned_before", F.least(closed, F.col("unread_tick") - 1))
+        self.progress.write(cities.withColumn("planned_until", until).drop("unread_tick"), batch)
+        progress = self.progress.read([batch])
+
+        due = progress.selectExpr("zone_city", "greatest(planned_before + 1, first_tick) AS since", "planned_until")
+        first_day, last_day = (clock.utc_date(F.timestamp_seconds(name)) for name in ("since", "planned_until"))
+        days = F.explode(F.sequence(first_day - self._policy.history_days - 1, last_day)).alias("day")
+        history = self.signals.read(days_in(due.where("since <= planned_until").select(days)))
+        ticks = history.select("zone_city", "tick").distinct().join(due, "zone_city")
+        ticks = ticks.where("tick BETWEEN since AND planned_until")
+        current = history.join(ticks, "tick", "left_semi")
+        plans = ticks.selectExpr("zone_city AS city", "timestamp_seconds(tick) AS issued_at")
+        commands = positioning.plan_commands(current, history, *self._context, self._policy)
+        self.commands.write(commands.join(plans, plans.columns, "left_semi").select(commands.columns), batch)
+        return progress

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators import rules
-from rainfare.operators.columns import union_by_name
+from rainfare.operators.columns import bundled, unbundled, union_by_name
 from rainfare.operators.gates import require_same_rows
-from rainfare.operators.keyed import lowest
+from rainfare.operators.keyed import best_per_key, lowest
 from rainfare.policy import DEFAULT_POLICY, TripPolicy
 from rainfare.session import run_together
 from rainfare.sinks.tables import BatchTable, KeyedTable
@@ -58,9 +58,13 @@ class TripIntake(StreamJob):
 
 
 class WeatherIntake(StreamJob):
-    """Set aside bad exports and lines, and keep the winning observation of every series and hour."""
+    """Set aside bad exports and lines, and keep the winning observation of every series and hour.
+
+    The winners are streaming state, so a batch writes the hours that it touches and reads no table.
+    """
 
     source_table = "weather_files"
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
@@ -72,13 +76,21 @@ class WeatherIntake(StreamJob):
     def arrival_position(self) -> Column:
         return F.unix_micros("fetched_at")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        lines = rules.accepted(validate_weather(parse_exports(_spread(stream, "file_name"))))
+        return bundled(export=stream, hour=resolve_conflicts(lines))
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self.received.write(rows.drop("file_text"), batch),
-            lambda: self.dead_letters.write(audit_headers(rows).where("NOT passes"), batch),
-            lambda: self._store_lines(_spread(rows, "file_name"), batch),
-        )
+        with cached(rows):
+            exports = unbundled(rows, "export")
+            rejected = rules.rejected(validate_weather(parse_exports(_spread(exports, "file_name"))))
+            self.hours.upsert(unbundled(rows, "hour"), batch)
+            run_together(
+                self.spark,
+                lambda: self.received.write(exports.drop("file_text"), batch),
+                lambda: self.dead_letters.write(audit_headers(exports).where("NOT passes"), batch),
+                lambda: self.quarantine.write(rejected, batch),
+            )
 
     def result(self) -> DataFrame:
         """Per series: what was set aside, and what the stored hours hold."""
@@ -97,14 +109,6 @@ class WeatherIntake(StreamJob):
             F.max("observed_at").alias("last_observed_at"),
         )
 
-    def _store_lines(self, exports: DataFrame, batch: int) -> None:
-        with cached(validate_weather(parse_exports(exports))) as lines:
-            self.quarantine.write(rules.rejected(lines), batch)
-            contenders = rules.accepted(lines).withColumn("candidate_count", F.lit(1))
-            if self.hours.has_batches(before=batch):
-                contenders = union_by_name(contenders, self.hours.lookup(contenders, before=batch))
-            self.hours.upsert(resolve_conflicts(contenders), batch)
-
 
 class MessageIntake(StreamJob):
     """Archive every gateway message, decode both schema versions into one table and dead-letter the rest."""
@@ -150,16 +154,23 @@ class MessageIntake(StreamJob):
 class EventDeduplication(StreamJob):
     """Keep the first delivery of every event, however long after it a copy arrives.
 
-    ``dropDuplicates`` would keep whichever copy it met first. Merging by ``delivery_id`` keeps the right one,
-    and the table itself serves as the memory of what has been seen.
+    ``dropDuplicates`` would keep whichever copy it met first. Here the state is each event's lowest
+    ``delivery_id``, and a delivery is stored only if it is that one.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.events = KeyedTable(spark, output_dir, "events", ["event_id"])
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        remembered = stream.groupBy("event_id").agg(F.min("delivery_id").alias("delivery_id"))
+        return union_by_name(stream.withColumn("arrived", F.lit(True)), remembered)
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.events.merge(rows, batch, [lowest("delivery_id")])
+        firsts = best_per_key(rows, ["event_id"], [lowest("delivery_id"), "arrived"])
+        self.events.upsert(firsts.where("arrived").drop("arrived"), batch)
 
     def result(self) -> DataFrame:
         """Each event once, with all columns."""

@@ -1,12 +1,13 @@
 """What all streaming jobs share: an inbox of Parquet files, a checkpoint and tables written by batch.
 
 No job sets a watermark. Vehicles replay their buffers days late and their clocks jump by years, so a watermark
-would drop real rows. State has a fixed size per key, and is kept in RocksDB or in the jobs' own tables instead
-of on the heap.
+would drop real rows. State is small per key and kept in RocksDB. A batch reads only the state of its own keys and
+the stored days that it touches, so its cost does not grow with the stream's history.
 """
 
 import math
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,15 +27,9 @@ _STATE_SETTINGS = {
     # Counting the keys would cost a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
 }
-# On a mounted file system a plain rename is atomic and Hadoop writes checksums already. Spark's defaults would
-# start dozens of shell commands there for every checkpoint file.
-_PLAIN_RENAME = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-_MOUNTED_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAME,
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
-}
 _MEGABYTE = 2**20
 _BYTES_PER_CORE = 512 * _MEGABYTE
+_FOREVER_DAYS = 36_500
 
 
 class StreamJob(ABC):
@@ -47,7 +42,6 @@ class StreamJob(ABC):
     source_table: ClassVar[str] = "fleet_events"
     static_tables: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
-    splits_backlog: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -76,50 +70,60 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Start or resume. The job looks for new files at an interval, or works off the inbox and stops."""
-        source = self.spark.readStream.schema(SCHEMAS[self.source_table]).options(**self._batch_size(files_per_batch))
         writer = (
-            self.transform(source.parquet(inbox))
+            self.transform(self.arriving(self.source_table, inbox, files_per_batch))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        storage_settings = _MOUNTED_SETTINGS if folders.is_mounted(self.spark, self.output_dir) else {}
-        with scoped_settings(self.spark, _STATE_SETTINGS | storage_settings):
+        with scoped_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
 
-    def replay(self, archive_path: str, batches: int = 2) -> None:
-        """Feed an archived Parquet table through a new job in several batches.
+    def arriving(self, table: str, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of an inbox as a stream, however old, in batches of so many files or of a few splits per core."""
+        size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": self._batch_bytes}
+        source = self.spark.readStream.schema(SCHEMAS[table]).options(maxFileAge=f"{_FOREVER_DAYS}d", **size)
+        return source.parquet(inbox)
+
+    def read_files(self, path: str) -> DataFrame:
+        """An archive or an inbox as an ordinary table."""
+        return self.spark.read.schema(SCHEMAS[self.source_table]).parquet(path)
 
-        A folder of enough files is streamed where it lies. Anything smaller is cut into deliveries in arrival
-        order, and the job is stopped and resumed between them.
+    def replay(self, archive_path: str, batches: int = 2) -> str:
+        """Feed an archived Parquet table through a new job in at least so many batches, and return their inbox.
+
+        The archive is streamed where it lies. Spark never divides a file between batches, so an archive with too few
+        files is first cut into deliveries in arrival order.
         """
-        archive = self.spark.read.schema(SCHEMAS[self.source_table]).parquet(archive_path)
-        settings = {"spark.sql.shuffle.partitions": self._state_partitions(archive_path)}
-
-        def work_off(inbox: str, files_per_batch: int | None = None) -> None:
-            with scoped_settings(self.spark, settings):
-                query = self.start(inbox, files_per_batch=files_per_batch)
-            query.awaitTermination()
-
-        if (files := len(archive.inputFiles())) >= max(batches, 2):
-            work_off(archive_path, math.ceil(files / batches))
-            return
-        inbox = working_folder(self.spark, "inbox")
-        for delivery in in_arrival_order(archive, self.arrival_position(), batches):
-            delivery.write.mode("append").parquet(inbox)
-            work_off(inbox)
-
-    def _batch_size(self, files: int | None) -> dict[str, int]:
-        """Unless a number of files is given, a backlog is worked off in batches of a few splits per core."""
-        if not self.splits_backlog:
-            return {}
-        if files:
-            return {"maxFilesPerTrigger": files}
-        return {"maxBytesPerTrigger": _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
-
-    def _state_partitions(self, archive_path: str) -> int:
-        """The first start fixes this for good, and every partition commits files in every batch."""
+        inbox, archive = archive_path, self.read_files(archive_path)
+        if len(archive.inputFiles()) < max(batches, 2):
+            inbox = working_folder(self.spark, "inbox")
+            for delivery in in_arrival_order(archive, self.arrival_position(), batches):
+                delivery.write.mode("append").parquet(inbox)
+        with self.sized_for(archive_path):
+            self.replay_inbox(inbox, batches)
+        return inbox
+
+    def replay_inbox(self, inbox: str, batches: int) -> None:
+        """Work off a complete inbox. The job stops after its first batch, and resumes from its checkpoint."""
+        batches = max(batches, folders.size_in_bytes(self.spark, inbox) / self._batch_bytes)
+        files_per_batch = math.ceil(len(self.read_files(inbox).inputFiles()) / batches)
+        first_run = self.start(inbox, f"{_FOREVER_DAYS} days", files_per_batch)
+        try:
+            while not first_run.awaitTermination(0.05) and not first_run.lastProgress:
+                pass
+        finally:
+            first_run.stop()
+        self.start(inbox, files_per_batch=files_per_batch).awaitTermination()
+
+    def sized_for(self, archive_path: str) -> AbstractContextManager:
+        """Within this block, a first start gets as many state partitions as suit an archive. It keeps them for good."""
         input_bytes = folders.size_in_bytes(self.spark, archive_path)
         busy_cores = min(self.spark.sparkContext.defaultParallelism, math.ceil(input_bytes / _MEGABYTE))
-        return max(1, busy_cores, math.ceil(input_bytes / _BYTES_PER_CORE))
+        partitions = max(1, busy_cores, math.ceil(input_bytes / _BYTES_PER_CORE))
+        return scoped_settings(self.spark, {"spark.sql.shuffle.partitions": partitions})
+
+    @property
+    def _batch_bytes(self) -> int:
+        return _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism

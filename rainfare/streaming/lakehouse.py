@@ -2,77 +2,131 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rainfare.fleet.events import first_deliveries
-from rainfare.fleet.trips import RECORD_COLUMNS, enrich_city_trips, is_trip_record, latest_records
-from rainfare.operators.gates import require_same_rows
-from rainfare.operators.keyed import having_keys
+from rainfare.fleet.trips import RECORD_COLUMNS, enrich_city_trips, is_trip_record, latest_records, listed_cities
+from rainfare.functions import clock
+from rainfare.functions.clock import LocalClock
+from rainfare.operators.columns import bundled, unbundled
+from rainfare.operators.gates import require_no_rows, require_same_rows
 from rainfare.operators.rules import accepted
 from rainfare.plans.current_trips import CurrentTrips
 from rainfare.session import run_together
-from rainfare.sinks.tables import BatchTable, KeyedTable
-from rainfare.sinks.workspace import materialize
-from rainfare.streaming.job import StreamJob
+from rainfare.sinks.datasets import Dataset
+from rainfare.sinks.tables import BatchTable, DailyLog, KeyedTable, days_in
+from rainfare.sinks.workspace import cached, materialize, release
+from rainfare.streaming.ledger import Revision
 
 GOLD_GROUP = ["city", "local_date", "weather_category"]
 
+_MEANS = {"average_total_amount": "total_amount", "average_trip_distance": "trip_distance"}
 
-class FleetLakehouse(StreamJob):
-    """Keep all three layers current as deliveries arrive.
+# The last digits of a mean depend on the order of summation.
+_MEAN_TOLERANCE = 1e-9
 
-    A batch recomputes the gold groups that one of its trips entered or left. A correction therefore replaces
-    its trip's earlier contribution, and no rounding error builds up as it would with running sums.
+
+class FleetLakehouse(CurrentTrips):
+    """Keep all three layers current as deliveries and weather arrive, in any order.
+
+    No trip waits for its weather, which is stamped at the end of the hour. It is stored with what is known, and
+    enriched again when an observation for its hour arrives. Weather is a second stream, from the folder
+    ``weather_inbox``. Each start puts there whatever ``city_weather`` has gained, and a feed may add files itself.
+
+    Silver and the weather are filed by local date. A batch recomputes the gold rows of the dates that it touches, so a
+    correction replaces its trip's earlier contribution, and no rounding error builds up as it would with running sums.
     """
 
     static_tables = ("cities", "city_weather")
 
     def __init__(self, spark: SparkSession, output_dir: str, cities: DataFrame, city_weather: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self._cities, self._city_weather = cities, city_weather
-        self._trips = CurrentTrips(spark, output_dir, enrich=self._enrich)
+        self._time_zones, self._city_weather = listed_cities(cities).select("city", "time_zone"), city_weather
+        self.weather_inbox = Dataset(spark, output_dir, "weather_inbox")
+        self.weather = DailyLog(spark, output_dir, "weather_by_date")
         self.bronze = BatchTable(spark, output_dir, "bronze_events")
-        self.silver = self._trips.table
-        self.gold = KeyedTable(spark, output_dir, "gold_weather_metrics", GOLD_GROUP)
+        self.silver = self.table
+        self.gold = KeyedTable(spark, output_dir, "gold_weather_metrics", ["day", *GOLD_GROUP])
+
+    def receive_weather(self, observations: DataFrame) -> None:
+        """Deliver those rows of a ``city_weather`` table that have not arrived before."""
+        if self.weather_inbox.exists():
+            observations = observations.subtract(self.weather_inbox.read().select(observations.columns))
+            if observations.isEmpty():
+                return
+        self.weather_inbox.append(observations)
+
+    def start(self, inbox: str, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+        self.receive_weather(self._city_weather)
+        return super().start(inbox, every, files_per_batch)
+
+    def dated(self, records: DataFrame) -> DataFrame:
+        """Add the pickup's ``local_date``. That is also its ``day``, except in a city that is not listed."""
+        located = super().dated(records).join(self._time_zones, "city", "left")
+        local_date = LocalClock(F.col("time_zone")).date("pickup_time")
+        return located.withColumns({"local_date": local_date, "day": F.coalesce(local_date, "day")}).drop("time_zone")
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        hours = F.explode(F.array("observed_at", clock.plus_seconds("observed_at", -clock.HOUR)))
+        weather = (
+            self.arriving("city_weather", self.weather_inbox.path)
+            .join(self._time_zones, "city")
+            .withColumn("pickup_hour", hours)
+            .withColumn("day", LocalClock(F.col("time_zone")).date("pickup_hour"))
+        )
+        return bundled(delivery=stream, entry=super().transform(stream), weather=weather.drop("time_zone"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        run_together(self.spark, lambda: self.bronze.write(rows, batch), lambda: self._trips.apply(rows, batch))
-        touched = accepted(self.silver.changed_in(batch)).select(*GOLD_GROUP).distinct()
-        self.gold.upsert(_metrics(having_keys(self.silver.read(), touched, GOLD_GROUP)), batch, removing=touched)
+        with cached(rows), self.ledger.revising(unbundled(rows, "entry"), batch) as revision:
+            weather = unbundled(rows, "weather")
+            run_together(
+                self.spark,
+                lambda: self.bronze.write(unbundled(rows, "delivery"), batch),
+                lambda: self.weather.append(weather, batch),
+            )
+            self._store_trips(revision, weather, batch)
 
     def rebuild(self) -> tuple[DataFrame, DataFrame]:
-        """Silver and gold computed from bronze alone."""
-        records = first_deliveries(self.bronze.read(), RECORD_COLUMNS, is_trip_record())
-        silver = materialize(self._enrich(latest_records(records)))
-        return silver, _metrics(silver)
+        """Silver and gold computed from bronze and the weather inbox alone."""
+        trips = latest_records(first_deliveries(self.bronze.read(), RECORD_COLUMNS, is_trip_record()), self.limits)
+        silver = materialize(enrich_city_trips(self.dated(trips), self._time_zones, self.weather_inbox.read()))
+        return silver, _metrics(silver, GOLD_GROUP)
 
     def verify_against_bronze(self) -> None:
-        """Raise ``GateError`` unless a rebuild gives the stored silver rows and gold counts.
-
-        The means are left out, since their last digits depend on the order of summation.
-        """
+        """Raise ``GateError`` unless a rebuild gives the stored silver rows, and the stored gold counts and means."""
         silver, gold = self.rebuild()
+        figures = [f"max({name}) - min({name}) <= {_MEAN_TOLERANCE} * max({name})" for name in _MEANS]
+        agrees = F.expr(" AND ".join(["count(*) = 2", "min(trip_count) = max(trip_count)", *figures]))
+        differing = gold.union(self.result()).groupBy(GOLD_GROUP).agg(agrees.alias("agrees")).where("NOT agrees")
         run_together(
             self.spark,
             lambda: require_same_rows(silver, self.silver.read(), "the silver table"),
-            lambda: require_same_rows(gold.select(*GOLD_GROUP, "trip_count"), self.gold.read(), "the gold table"),
+            lambda: require_no_rows(differing.drop("agrees"), "rows_differ", "gold groups differ from a rebuild"),
         )
+        release(silver)
 
     def result(self) -> DataFrame:
-        """The gold table: valid trips and their means per city, local date and weather category."""
-        return self.gold.read()
-
-    def _enrich(self, trips: DataFrame) -> DataFrame:
-        enriched = enrich_city_trips(trips, self._cities, self._city_weather)
-        return enriched.withColumn("local_date", F.col("local_pickup").cast("date"))
-
-
-def _metrics(silver: DataFrame) -> DataFrame:
-    return (
-        accepted(silver)
-        .groupBy(*GOLD_GROUP)
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.mean("total_amount").alias("average_total_amount"),
-            F.mean("trip_distance").alias("average_trip_distance"),
-        )
-    )
+        """The gold table: valid trips and their means per city, local date and weather category.
+
+        An unlisted city has no local dates, so its stored days are added up here.
+        """
+        means = [F.expr(f"sum({name} * trip_count) / sum(trip_count) AS {name}") for name in _MEANS]
+        return self.gold.read().groupBy(GOLD_GROUP).agg(F.sum("trip_count").alias("trip_count"), *means)
+
+    def _store_trips(self, revision: Revision, new_weather: DataFrame, batch: int) -> None:
+        superseded = materialize(revision.filed.select(self.silver.keys).distinct())
+        days = days_in(superseded.select("day").union(new_weather.select("day")))
+        trips, old_groups = self.dated(latest_records(revision.trip_events, self.limits)), None
+        if self.silver.exists():
+            stored = self.silver.read(days, before=batch)
+            waiting = stored.join(new_weather, ["city", "pickup_hour"], "left_semi")
+            trips = trips.union(waiting.join(superseded, self.silver.keys, "left_anti").select(trips.columns))
+            old_groups = stored.select(self.gold.keys).distinct()
+        self.silver.upsert(enrich_city_trips(trips, self._time_zones, self.weather.read(days)), batch, superseded)
+        self.gold.upsert(_metrics(self.silver.read(days), self.gold.keys), batch, removing=old_groups)
+        release(superseded)
+
+
+def _metrics(silver: DataFrame, groups: list[str]) -> DataFrame:
+    means = [F.mean(column).alias(name) for name, column in _MEANS.items()]
+    return accepted(silver).groupBy(groups).agg(F.count("*").alias("trip_count"), *means)

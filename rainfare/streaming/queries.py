@@ -1,13 +1,14 @@
 """Named queries that replay a table of a data folder through a streaming job and return its final result.
 
-The table arrives in two batches. If it is a single file, the job also stops between them and resumes.
+The table arrives in two or more batches. The job stops after the first, and resumes from its checkpoint.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.operators.rules import reasons_text
+from rainfare.operators.rules import accepted, reasons_text
+from rainfare.policy import Period
 from rainfare.sinks.workspace import working_folder
-from rainfare.sources.catalog import table_path
+from rainfare.sources.catalog import read_table, table_path
 from rainfare.streaming import activity, decisions, intake, lakehouse, payments
 from rainfare.streaming.job import StreamJob
 
@@ -50,6 +51,25 @@ def stream_fleet_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.result()
 
 
+def stream_late_weather_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid trip's weather before and after the observations of one week arrive, later than all else."""
+    weather = read_table(spark, data_dir, "city_weather")
+    is_late = Period("2024-01-15", "2024-01-22", "UTC").contains("observed_at")
+    output_dir = working_folder(spark, "lakehouse")
+    job = lakehouse.FleetLakehouse(spark, output_dir, read_table(spark, data_dir, "cities"), weather.where(~is_late))
+    inbox = job.replay(table_path(data_dir, "fleet_events"))
+    repair_batch = job.gold.next_batch()
+    job.receive_weather(weather.where(is_late))
+    job.start(inbox).awaitTermination()
+    job.verify_against_bronze()
+
+    before = job.silver.read(before=repair_batch).selectExpr(
+        "trip_id", "temperature_2m AS temperature_before", "weather_category AS category_before"
+    )
+    weather_columns = [*before.columns[1:], "temperature_2m", "precipitation", "weather_category"]
+    return accepted(job.silver.read()).join(before, "trip_id").select("trip_id", "city", "local_date", *weather_columns)
+
+
 def stream_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups per city and hour of event time, and how many of them arrived late."""
     return _replayed(activity.HourlyDemand, spark, data_dir).result()

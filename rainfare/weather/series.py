@@ -41,13 +41,9 @@ def duplicate_hours(lines: DataFrame) -> DataFrame:
 
 
 def resolve_conflicts(lines: DataFrame) -> DataFrame:
-    """The winning line of each series and hour, with the number of lines it stands for.
-
-    The result can be resolved again together with others, which adds up their ``candidate_count``.
-    """
-    candidates = F.col("candidate_count") if "candidate_count" in lines.columns else F.lit(1)
-    narrow = lines.select(*SERIES_HOUR, *SOURCE_PRECEDENCE, *MEASURES, candidates.alias("candidate_count"))
-    return best_per_key(narrow, SERIES_HOUR, SOURCE_PRECEDENCE, candidate_count=F.sum("candidate_count"))
+    """The winning line of each series and hour, with the number of lines it stands for."""
+    narrow = lines.select(*SERIES_HOUR, *SOURCE_PRECEDENCE, *MEASURES)
+    return best_per_key(narrow, SERIES_HOUR, SOURCE_PRECEDENCE, candidate_count=F.count("*"))
 
 
 def calendar_gaps(lines: DataFrame, all_series: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from rainfare.session import build_session, scoped_settings
+from rainfare.session import MOUNTED_CHECKPOINT_SETTINGS, build_session, scoped_settings
 from tests.distorted import write_distorted_tables, write_empty_tables
 from tests.support import Tables
 
@@ -15,6 +15,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "rainfare-tests",
         "local[*]",
         {
+            **MOUNTED_CHECKPOINT_SETTINGS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # The inputs are too small to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -36,19 +37,25 @@ def any_session(spark, request) -> SparkSession:
         yield spark
 
 
+def _data_folder(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Tables(f"{os.environ['TEST_DATA_DIR']}/{name}")
+
+
 @pytest.fixture(scope="session")
 def small() -> Tables:
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> Tables:
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> Tables:
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of Spark results with expected rows."""
 
 import math
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -95,6 +96,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the session's tasks read from files and caches while the action ran."""
+
+    def total() -> int:
+        metrics = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+        return metrics.METRIC_INPUT_RECORDS_READ().getCount()
+
+    before = total()
+    action()
+    return total() - before
+
+
 def trip(pickup: str | None = "2024-01-10 08:15", seconds: float | None = 900, **fields) -> dict:
     """A row of ``taxi_trips`` that is valid unless the arguments spoil it."""
     start = wall(pickup or "2024-01-10 08:15")

@@ -14,6 +14,7 @@ from rainfare.models.demand_forecast import forecast_zone_demand
 from rainfare.models.trip_duration import fit_duration_model
 from rainfare.models.zone_profiles import cluster_profiles, demand_profiles
 from rainfare.sources.catalog import read_table
+from rainfare.streaming.queries import live_fraud_decisions
 from rainfare.trips.validation import accepted_trips
 from rainfare.weather.enrichment import accept_and_enrich, weather_calendar
 from tests.support import NOON, assert_same_rows, event, frame, record, rows_of, trip, values_of
@@ -173,3 +174,14 @@ def test_risk_is_even_without_training_trips(spark):
     scored = score_later_trips(frame(spark, "fleet_events", log), NOON - timedelta(days=1))
 
     assert rows_of(scored) == [(5, 1, False, 0.5)]
+
+
+def test_held_trips_are_charged_back_far_more_often_than_passed_ones(spark, large):
+    charged_back = set(large.rows("SELECT trip_id FROM fleet_events WHERE event_type = 'chargeback'"))
+
+    outcomes = defaultdict(list)
+    for trip_id, decision in rows_of(live_fraud_decisions(spark, large.folder), "trip_id", "decision"):
+        outcomes[decision].append((trip_id,) in charged_back)
+
+    assert sum(outcomes["hold"]) >= 315 and np.mean(outcomes["hold"]) > 0.25
+    assert len(outcomes["pass"]) > 12_000 and np.mean(outcomes["pass"]) < 0.0085

@@ -20,7 +20,7 @@ from rainfare.operators.ranks import exact_median, nearest_rank, values_at_ranks
 from rainfare.operators.sampling import sample_per_group
 from rainfare.operators.sequences import with_previous, with_running_total
 from rainfare.session import scoped_settings
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
 
 
 def smallest_members(edges) -> dict:
@@ -177,9 +177,19 @@ def test_key_lookups_match_nulls_and_never_multiply_rows(spark):
     assert_same_rows(keyed.lacking_keys(rows, wanted, ["k"]), [(2,)])
 
 
-@pytest.mark.parametrize(("wanted", "kept"), [(0, 0), (3, 3), (1001, 5000)])
-def test_pruning_gives_up_rather_than_lose_a_wanted_row(spark, wanted, kept):
-    assert keyed.pruned_to(spark.range(5000), spark.range(wanted), "id").count() == kept
+def test_a_hot_key_is_split_even_against_an_aggregate(spark):
+    rows = spark.range(40_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS k", "md5(string(id)) AS filler")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+
+    with scoped_settings(spark, settings):
+        joined = keyed.join_hot_keys(rows, rows.groupBy("k").count(), ["k"])
+        assert "skew=true" in executed_plan(joined)
+
+    assert_same_rows(joined.groupBy("count").agg(F.count("*")), [(1, 20_000), (20_000, 20_000)])
 
 
 @pytest.mark.parametrize("positions", [[], [7] * 9, [None, *range(30)]], ids=["none", "equal", "spread"])

@@ -85,7 +85,38 @@ def test_commands_are_unique_expire_and_lead_to_another_zone_of_the_city(command
 
 def test_the_stream_issues_what_one_plan_over_the_whole_log_would(spark, commands, tables):
     signals = positioning_signals(read_table(spark, tables.folder, "fleet_events"))
-    closed = signals.where(signals.tick < signals.groupBy().max("tick").first()[0])
     context = (read_table(spark, tables.folder, table) for table in VehiclePositioning.static_tables)
 
-    assert_same_rows(commands, plan_commands(closed, closed, *context))
+    assert_same_rows(commands, plan_commands(signals, signals, *context))
+
+
+@pytest.fixture
+def job(spark, tmp_path) -> VehiclePositioning:
+    tables = {"taxi_zones": ZONES, "city_weather": [], "vehicle_commands": []}
+    return VehiclePositioning(spark, str(tmp_path / "job"), *(frame(spark, *table) for table in tables.items()), POLICY)
+
+
+def test_another_city_closes_no_tick_and_what_comes_too_late_is_kept_aside(spark, job, tmp_path):
+    def deliver(*rows):
+        frame(spark, "fleet_events", list(rows)).write.mode("append").parquet(str(tmp_path / "inbox"))
+        job.start(str(tmp_path / "inbox")).awaitTermination()
+        return rows_of(job.result(), "vehicle_id", "target_zone_id", "issued_at")
+
+    def heard(number, minute, zone):
+        return event(number, "position", minute, vehicle_id=50, zone_id=zone)
+
+    assert deliver(*pickups_yesterday(NEARBY, 5), heard(10, 600, 4), heard(11, 15.99, QUIET)) == []
+    assert deliver(free(1), heard(12, 16, QUIET)) == [(1, NEARBY, after(15))]
+    assert deliver(free(2)) == [(1, NEARBY, after(15))]
+    assert rows_of(job.late_signals.read(), "vehicle_id") == [(2,)]
+
+
+def test_a_replay_loses_nothing_to_the_order_of_its_files_and_plans_the_last_tick(spark, job, tmp_path):
+    last = free(2, event_time=after(40), ingested_at=after(40))
+    for rows in ([last], [free(1)], pickups_yesterday(NEARBY, 1)):
+        frame(spark, "fleet_events", rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "archive"))
+
+    job.replay(str(tmp_path / "archive"), batches=3)
+
+    assert job.late_signals.batches() == [0, 1, 2]
+    assert_same_rows(job.result().select("vehicle_id", "issued_at"), [(1, after(15)), (2, after(45))])

@@ -2,15 +2,18 @@
 
 import random
 import threading
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from rainfare.session import run_together, scoped_settings
 from rainfare.sinks.datasets import Dataset
-from rainfare.sinks.tables import BatchTable, KeyedTable, NothingWrittenError
-from rainfare.sinks.workspace import SHARED_FOLDER_SETTING, materialize, working_folder
+from rainfare.sinks.tables import BatchTable, DailyTable, KeyedTable, NothingWrittenError
+from rainfare.sinks.workspace import SHARED_FOLDER_SETTING, materialize, release, working_folder
 from tests.support import assert_same_rows, data_files, frame, values_of
 
 
@@ -45,28 +48,68 @@ def test_a_batch_counts_once_it_is_finished_and_can_be_written_again(spark, tmp_
         reopened.write(spark.range(1), 0)
 
 
-def test_a_keyed_table_follows_a_dictionary_through_merges_removals_and_snapshots(spark, tmp_path):
-    chance, keys, schema, model = random.Random(6), [None, *range(7)], "k int, version int, batch_of int", {}
+def test_a_failed_replacement_leaves_the_earlier_content(spark, tmp_path):
+    Dataset(spark, str(tmp_path), "report").replace(spark.range(2))
+
+    failing = spark.range(9).where("assert_true(id < 8, 'lost halfway') IS NULL")
+    with pytest.raises(Exception, match="lost halfway"):
+        Dataset(spark, str(tmp_path), "report").replace(failing)
+
+    assert sorted(values_of(Dataset(spark, str(tmp_path), "report").read(), "id")) == [0, 1]
+
+
+@pytest.mark.parametrize("kind", ["keyed", "daily"])
+def test_a_table_follows_a_dictionary_through_upserts_removals_and_repeats(spark, tmp_path, kind):
+    chance, model, schema = random.Random(6), {}, "day date, k int, batch_of int"
+    keys = [(date(2024, 1, day), k) for day in (1, 2) for k in (None, 1, 2, 3)]
 
     for batch in range(6):
-        table = KeyedTable(spark, str(tmp_path), "current", ["k"], snapshot_every=2)
-        before = dict(model)
-        offered = [(key, chance.randrange(4), batch) for key in chance.sample(keys, 4)]
-        if batch % 3 == 1:
-            removed = chance.sample(keys, 4)
-            table.upsert(frame(spark, schema, offered), batch, frame(spark, "k int", [(key,) for key in removed]))
-            model = {key: row for key, row in model.items() if key not in removed} | {row[0]: row for row in offered}
-        else:
-            for _ in range(2):
-                table.merge(frame(spark, schema, offered * 2), batch, ["version"])
-            winners = {row[0]: row for row in offered if row[0] not in model or row[1] > model[row[0]][1]}
-            assert table.replaced_any(batch) == bool(winners.keys() & model.keys())
-            model |= winners
+        keyed = KeyedTable(spark, str(tmp_path), "current", ["day", "k"], snapshot_every=2)
+        table = keyed if kind == "keyed" else DailyTable(spark, str(tmp_path), "current", ["k"])
+        offered, removed = [(*key, batch) for key in chance.sample(keys, 4)], chance.sample(keys, 4)
+        for _ in range(1 + batch % 2):
+            table.upsert(frame(spark, schema, offered), batch, frame(spark, "day date, k int", removed))
+        before = list(model.values())
+        model = {key: row for key, row in model.items() if key not in removed} | {row[:2]: row for row in offered}
 
         assert_same_rows(table.read(), list(model.values()))
-        assert_same_rows(table.changed_in(batch), list(set(before.values()) ^ set(model.values())))
-    wanted = frame(spark, "k int", [(key,) for key in keys[:4]])
-    assert_same_rows(table.lookup(wanted), [model[key] for key in keys[:4] if key in model])
+    assert_same_rows(table.read(before=5), before)
+
+
+def test_a_large_snapshot_is_not_rewritten_for_small_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "current", ["id"], snapshot_every=2)
+
+    for batch in range(7):
+        table.upsert(spark.range(1 if batch else 50_000).selectExpr("id", "md5(string(id)) AS value"), batch)
+
+    assert [folder.name for folder in (tmp_path / "current" / "snapshots").iterdir()] == ["batch=1"]
+
+
+def test_reading_some_days_opens_no_file_of_the_others(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path), "current", ["id"])
+    table.upsert(spark.range(3).selectExpr("id", "DATE '2024-01-01' + int(id) AS day"), 0)
+
+    wanted = table.read(["2024-01-02", "1999-01-01"])
+
+    assert values_of(wanted, "id") == [1]
+    assert len(wanted.inputFiles()) == 1
+    assert table.read([]).collect() == []
+
+
+def test_only_working_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, step = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3, numPartitions=1))
+    [file] = step.inputFiles()
+
+    release(given, step)
+
+    assert data_files(tmp_path) and not Path(urlparse(file).path).exists()
+
+
+def test_a_single_process_needs_no_setting_and_its_context_stays_as_it_is():
+    context = SimpleNamespace(master="local[2]", applicationId="app", getCheckpointDir=lambda: None)
+
+    assert "rainfare-app" in working_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
 
 
 def test_working_tables_go_to_the_folder_that_the_session_names(spark):

@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainfare import GateError
 from rainfare.operators.rules import reasons_text
 from rainfare.session import scoped_settings
 from rainfare.sources.catalog import read_table
 from rainfare.streaming.catalog import STREAM_JOBS
 from rainfare.streaming.job import StreamJob
-from tests.support import NOON, after, assert_same_rows, event, frame, record, rows_of
+from tests.support import NOON, after, assert_same_rows, data_files, event, frame, observation, record, rows_of, utc
 
 SPECIFIED_BY = {
     "trip-intake": "stream_trip_validation",
@@ -66,13 +67,20 @@ def test_random_order_and_a_crash_before_the_commit_change_nothing(spark, distor
     assert_same_rows(found.select(columns), expected)
 
 
-def test_a_folder_of_files_is_replayed_where_it_lies(spark, distorted, tmp_path):
-    read_table(spark, distorted.folder, "fleet_events").repartition(5).write.parquet(str(tmp_path / "archive"))
-    job = STREAM_JOBS["vehicle-state"](spark, str(tmp_path / "job"))
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_replay_stops_and_resumes_on_any_layout_and_copies_only_a_single_file(spark, distorted, tmp_path, files):
+    archive, stored_before_start = str(tmp_path / "archive"), []
+    read_table(spark, distorted.folder, "fleet_events").repartition(files).write.parquet(archive)
 
-    job.replay(str(tmp_path / "archive"), batches=3)
+    class Watched(STREAM_JOBS["vehicle-state"]):
+        def start(self, *arguments, **options):
+            stored_before_start.append(self.vehicles.next_batch())
+            return super().start(*arguments, **options)
 
-    assert job.vehicles.next_batch() == 3
+    job = Watched(spark, str(tmp_path / "job"))
+    inbox = job.replay(archive, batches=3)
+
+    assert (stored_before_start, job.vehicles.next_batch(), inbox == archive) == ([0, 1], 3, files > 1)
     assert_same_rows(job.result(), distorted.specified("stream_vehicle_state"))
 
 
@@ -139,3 +147,92 @@ def test_fraud_decisions_are_revised_as_evidence_arrives(deliver):
         ("review", ["impossible_move"]),
         ("review", ["payment_mismatch"]),
     ]
+
+
+def test_a_false_fix_is_reported_and_cannot_hide_a_padded_meter(deliver):
+    def fix(number, trip_id, minute, latitude):
+        return event(number, "position", minute, trip_id=trip_id, latitude=latitude, longitude=-74.0)
+
+    completed = [record(trip_id, trip_id, latitude=40.7, longitude=-74.0) for trip_id in (1, 2, 3)]
+    deliver("fraud-decisions", [*completed, fix(4, 1, -20, 40.71), fix(5, 2, -20, 40.71), fix(6, 3, -20, 40.75)])
+
+    there_and_back = [fix(7, 1, -11, 40.705), fix(8, 1, -10, 41.0), fix(9, 1, -9, 40.705)]
+    job = deliver("fraud-decisions", [*there_and_back, fix(10, 2, -19, 41.01), fix(11, 3, -19, 41.01)])
+
+    padded = ("hold", ["padded_meter", "impossible_move"])
+    assert rows_of(job.result().sort("trip_id"), "decision", "signals") == [padded, padded, ("review", padded[1][1:])]
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["copies last", "copies first"])
+def test_changed_redeliveries_leave_no_trace_in_fraud_decisions(deliver, order):
+    def payments(first_number, amounts, card):
+        numbers, fields = enumerate(amounts, first_number), {"trip_id": 1, "card_token": card}
+        return [event(n, "payment", event_id=n % 10, total_amount=paid, **fields) for n, paid in numbers]
+
+    firsts = [record(1, 1), *payments(2, [10.0, 5.0, 5.0], None)]
+    copies = [record(11, 1, 9, event_id=1, total_amount=-1.0), record(15, 2, event_id=1)]
+    copies += payments(12, [21.0] * 3, "card-a")
+
+    *_, job = (deliver("fraud-decisions", piece) for piece in [firsts, copies][::order])
+
+    assert rows_of(job.result(), "trip_id", "decision", "signals", "paid_amount") == [(1, "pass", [], 20.0)]
+
+
+def test_late_weather_repairs_only_its_own_date_and_gold_follows(spark, deliver, tmp_path):
+    def ride(number, pickup):
+        return record(number, number, pickup_time=utc(f"{pickup}:10"), dropoff_time=utc(f"{pickup}:40"))
+
+    job = deliver("fleet-lakehouse", [ride(1, "2025-03-04 15"), ride(2, "2025-03-06 15")])
+    assert set(rows_of(job.result(), "weather_category")) == {("Unknown",)}
+    stored = data_files(tmp_path / "job" / "silver_trips")
+
+    job.receive_weather(frame(spark, "city_weather", [observation("2025-03-04 16:00", precipitation=0.5)]))
+    job.start(str(tmp_path / "inbox")).awaitTermination()
+
+    found = rows_of(job.silver.read().sort("trip_id"), "temperature_2m", "weather_category")
+    assert found == [(None, "Precipitation"), (None, "Unknown")]
+    assert_same_rows(job.result().select("weather_category", "trip_count"), [("Precipitation", 1), ("Unknown", 1)])
+    assert {file.parts[-3] for file in data_files(tmp_path / "job" / "silver_trips") - stored} == {"day=2025-03-04"}
+    job.verify_against_bronze()
+
+    job.gold.upsert(job.gold.read().withColumn("average_total_amount", F.lit(20.001)), job.gold.next_batch())
+    with pytest.raises(GateError, match="gold groups differ"):
+        job.verify_against_bronze()
+
+
+def test_a_trip_is_late_only_if_no_delivery_came_within_ten_minutes_of_its_hour(deliver):
+    def start(number, trip_id, arrival, minute=59.999):
+        return event(number, "trip_started", minute, trip_id=trip_id, ingested_at=after(arrival))
+
+    deliver("hourly-demand", [start(1, 1, 70), start(2, 2, 70.001), start(3, 3, 500), start(4, None, 0)])
+    job = deliver("hourly-demand", [start(5, 3, 65), start(6, 1, 900), start(7, 1, 60, minute=60)])
+
+    assert_same_rows(job.result(), [("new_york", NOON, 3, 1), ("new_york", after(60), 1, 0)])
+
+
+def test_a_vehicle_keeps_its_latest_honest_fix(deliver):
+    def fix(number, minute, zone_id, **fields):
+        return {**event(number, "position", minute, zone_id=zone_id, latitude=0.0, longitude=180.0), **fields}
+
+    deliver("vehicle-state", [fix(5, 0, 1), fix(9, 0, 2, event_id=6), fix(10, 9, 3, ingested_at=after(8.999))])
+    job = deliver("vehicle-state", [fix(6, 0, None), fix(11, -1, 4), fix(12, 5, 5, longitude=0.0)])
+
+    assert rows_of(job.result()) == [(1, 6, NOON, "new_york", None, 0.0, 180.0, None)]
+
+
+def test_a_card_window_includes_its_start_but_not_its_end(deliver):
+    def pay(number, card, minute, trip_id=None, **fields):
+        return event(number, "payment", minute, card_token=card, trip_id=trip_id, **fields)
+
+    deliver("card-velocity", [pay(1, "a", 0, 1), pay(2, "a", 15, 1), pay(3, "b", 0), pay(4, "b", 15)])
+    job = deliver("card-velocity", [pay(5, "a", 29.999), pay(6, "b", 30), pay(7, "b", 15, event_id=4), pay(8, "B", 9)])
+
+    assert rows_of(job.result()) == [("a", NOON, 3, 1)]
+
+
+def test_the_lowest_delivery_wins_whenever_it_comes_and_equal_events_stay_apart(deliver):
+    deliver("event-deduplication", [event(5, "payment", event_id=1), event(2, "position"), event(3, "position")])
+    job = deliver("event-deduplication", [event(1, "refund", -10**7), event(9, "refund", 10**7, event_id=2)])
+
+    found = job.result().select("event_id", "delivery_id", "event_type")
+    assert_same_rows(found, [(1, 1, "refund"), (2, 2, "position"), (3, 3, "position")])
