@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.functions import clock
-from rainfare.operators.gates import require_same_rows
+from rainfare.operators.gates import require_no_rows, require_same_rows
 from rainfare.sinks.datasets import MAX_ROWS_PER_FILE, Dataset
 
 UNKNOWN_REGION = "unknown"
@@ -19,8 +19,20 @@ class EventArchive:
         self.compacted = Dataset(spark, output_dir, "events_by_region", _LAYOUT, max_rows_per_file)
 
     def archive(self, deliveries: DataFrame) -> None:
-        """Store whole UTC days of arrivals. A day that is archived again is replaced."""
-        self.arrivals.replace_partitions(deliveries.withColumn("arrival_date", clock.utc_date("ingested_at")))
+        """Add the deliveries that the archive lacks, by UTC date of arrival, and verify that all are there.
+
+        Nothing is ever replaced, so a day may come in any number of pieces, and a repeated piece adds nothing.
+        """
+        dated = deliveries.withColumn("arrival_date", clock.utc_date("ingested_at"))
+        days = [day for (day,) in dated.select(F.unix_date("arrival_date")).distinct().collect()]
+
+        def missing() -> DataFrame:
+            stored = self.arrivals.read().where(F.unix_date("arrival_date").isin(days))
+            return dated.join(stored, "delivery_id", "left_anti").select(dated.columns)
+
+        self.arrivals.append(dated.limit(0))
+        self.arrivals.append(missing())
+        require_no_rows(missing().select("delivery_id"), "rows_differ", "the archive lacks deliveries")
 
     def compact(self, cities: DataFrame) -> None:
         """Rewrite the arrivals by region and UTC event date, and verify that no row was lost or added.

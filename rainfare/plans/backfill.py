@@ -21,7 +21,7 @@ class EnrichedTripTable:
         self.dataset = Dataset(spark, output_dir, "enriched_trips", partition_by=["pickup_date"])
 
     def store(self, trips: DataFrame, exports: DataFrame, series: str, policy: TripPolicy) -> None:
-        """Write the dates of the policy's period that have trips, and leave all other dates untouched.
+        """Replace every date of the policy's period, even by nothing, and leave all other dates untouched.
 
         This is both the first load and a backfill, and repeating it gives the same table. Overlapping
         downloads of the series are resolved, and its gaps give unknown weather instead of stopping the job.
@@ -29,7 +29,8 @@ class EnrichedTripTable:
         observations = _resolved(exports, series, policy.period)
         enriched = accept_and_enrich(trips, observations, policy, checked=True).drop(*RAW_TIMES)
         pickup_date = policy.period.clock.date("pickup_time")
-        self.dataset.replace_partitions(enriched.withColumns({"series": F.lit(series), "pickup_date": pickup_date}))
+        dated = enriched.withColumns({"series": F.lit(series), "pickup_date": pickup_date})
+        self.dataset.replace_partitions(dated, covering=policy.period.dates)
 
     def daily_summary(self) -> DataFrame:
         """Stored trips and their mean amount per date and weather category, with the series in use."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rainfare.demand.summaries import COVERAGE_PERCENT
 from rainfare.operators import rules
 from rainfare.operators.columns import union_by_name
+from rainfare.operators.gates import GateError
 from rainfare.plans.quarantine import REJECTED_TRIPS, REJECTED_WEATHER, quarantine
 from rainfare.policy import DEFAULT_POLICY, Period, TripPolicy
 from rainfare.session import run_together
@@ -40,8 +41,8 @@ def run_month(
     """Run from a Parquet trip file and one location's CSV exports, replacing the previous run's outputs.
 
     The report has one ``figure`` per ``section`` and ``item``. ``GateError`` is raised for a bad header, no
-    accepted weather, a gap in the period's hours or a repeated hour. Whatever happens, the run releases what
-    it cached and leaves the session open.
+    accepted weather, a gap in the period's hours or a repeated hour, and instead of a report whose accepted and
+    enriched trips differ. Whatever happens, the run releases what it cached and leaves the session open.
     """
     with cached(validate_weather(read_weather(spark, weather_path), policy.period)) as lines:
         observations = rules.accepted(lines)
@@ -63,7 +64,9 @@ def run_month(
             _hourly_figures(totals),
         )
         report = Dataset(spark, output_dir, "report")
-        report.replace(figures.hint("rebalance").sortWithinPartitions("section", "item"))
+        with cached(figures.repartition(1).sortWithinPartitions("section", "item")) as figures:
+            _require_all_enriched(figures)
+            report.replace(figures)
     return MonthlyOutputs(report.read(), rejected_trips, rejected_weather)
 
 
@@ -100,6 +103,12 @@ def _counts(trips: DataFrame, rejected_trips: DataFrame, lines: DataFrame, total
     return counts.unpivot(F.lit("counts").alias("section"), counts.columns, "item", "figure")
 
 
+def _require_all_enriched(figures: DataFrame) -> None:
+    counts = dict(figures.where("section = 'counts'").select("item", "figure").collect())
+    if (accepted := counts["accepted_trips"]) != (enriched := counts["enriched_trips"]):
+        raise GateError("rows_differ", f"{accepted:.0f} trips were accepted, but {enriched:.0f} were enriched")
+
+
 def _reasons(section: str, rejected: DataFrame) -> DataFrame:
     return rules.reason_counts(rejected).toDF("item", "figure").withColumn("section", F.lit(section))
 

@@ -51,6 +51,12 @@ class Period:
         """Elapsed hours, so a day with a clock change has 23 or 25."""
         return math.ceil((self.end - self.start) / timedelta(hours=1))
 
+    @property
+    def dates(self) -> list[date]:
+        """Every local date of the period."""
+        first, end = (date.fromisoformat(day).toordinal() for day in (self.start_date, self.end_date))
+        return [date.fromordinal(day) for day in range(first, end)]
+
     @cached_property
     def clock(self) -> LocalClock:
         """The clock of the period's zone. It converts times outside the period too, only more slowly."""
