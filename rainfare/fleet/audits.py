@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.fleet.events import first_deliveries, of_type
+from rainfare.fleet.trips import is_trip_record
 from rainfare.functions import clock
+from rainfare.functions.numeric import HALF_CENT, is_finite
 from rainfare.operators.rules import Rule, tag
 from rainfare.sinks.workspace import materialize
 
@@ -18,6 +20,8 @@ LIFECYCLE_RULES = (
     Rule("repeated_completion", "completions > 1"),
     Rule("completed_before_start", "completed_at < started_at"),
     Rule("unpaid", "completions > 0 AND payments = 0"),
+    Rule("repeated_payment", f"payments > 1 AND overpaid_by > {HALF_CENT}"),
+    Rule("paid_before_start", "paid_at < started_at"),
     Rule("reversal_without_payment", "reversals > 0 AND payments = 0"),
     Rule("several_vehicles", "several_vehicles"),
 )
@@ -49,19 +53,27 @@ def redelivered_events(deliveries: DataFrame) -> DataFrame:
 
 
 def incomplete_trips(deliveries: DataFrame) -> DataFrame:
-    """The trips that are not one start, one completion and a payment from one vehicle, with all their ``findings``."""
-    started, completed = of_type("trip_started"), of_type("trip_completed")
+    """The trips that are not one start, one completion and a payment from one vehicle, with all their ``findings``.
+
+    Several payments are repeated if they exceed every amount that the trip was billed. A split one that adds up is not.
+    """
+    started, completed, paid = of_type("trip_started"), of_type("trip_completed"), of_type("payment")
+    amount = F.when(is_finite("total_amount"), F.col("total_amount"))
+    columns = ["trip_id", "vehicle_id", "event_type", "event_time", "total_amount"]
     stages = (
-        first_deliveries(deliveries, ["trip_id", "vehicle_id", "event_type", "event_time"], F.isnotnull("trip_id"))
+        first_deliveries(deliveries, columns, F.isnotnull("trip_id"))
         .groupBy("trip_id")
         .agg(
             F.min(F.when(started, F.col("event_time"))).alias("started_at"),
             F.min(F.when(completed, F.col("event_time"))).alias("completed_at"),
+            F.min(F.when(paid, F.col("event_time"))).alias("paid_at"),
             F.count_if(started).alias("starts"),
             F.count_if(completed).alias("completions"),
-            F.count_if(of_type("payment")).alias("payments"),
+            F.count_if(paid).alias("payments"),
             F.count_if(of_type("refund", "chargeback")).alias("reversals"),
+            (F.sum(F.when(paid, amount)) - F.max(F.when(is_trip_record(), amount))).alias("overpaid_by"),
             F.expr("min(vehicle_id) != max(vehicle_id) AS several_vehicles"),
         )
     )
-    return tag(stages, LIFECYCLE_RULES, into="findings").where("size(findings) > 0").drop("several_vehicles")
+    found = tag(stages, LIFECYCLE_RULES, into="findings").where("size(findings) > 0")
+    return found.drop("overpaid_by", "several_vehicles")

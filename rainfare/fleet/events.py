@@ -26,3 +26,13 @@ def first_deliveries(deliveries: DataFrame, columns: Sequence[str], where: Colum
         content = F.when(where, content)
     firsts = deliveries.groupBy("event_id").agg(F.min_by(content, "delivery_id").alias("_first"))
     return firsts.where("_first IS NOT NULL").select("event_id", "_first.*")
+
+
+def rare_first_deliveries(deliveries: DataFrame, columns: Sequence[str], where: Column) -> DataFrame:
+    """``first_deliveries`` for a condition that few rows meet.
+
+    The condition reaches the scan, and of all other rows only two numbers are read, into a hash aggregate.
+    """
+    firsts = deliveries.groupBy("event_id").agg(F.min("delivery_id").alias("first_id"))
+    candidates = deliveries.where(where).select("event_id", "delivery_id", *columns)
+    return candidates.join(firsts, "event_id").where("delivery_id <= first_id").select("event_id", *columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.fleet.events import first_deliveries, of_type
+from rainfare.fleet.events import first_deliveries, of_type, rare_first_deliveries
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators.columns import union_by_name
@@ -43,10 +43,10 @@ def ingestion_delays(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def with_acknowledgement(commands: DataFrame, deliveries: DataFrame) -> DataFrame:
+def with_acknowledgement(commands: DataFrame, events: DataFrame) -> DataFrame:
     """Add ``acked_at``: when the command's own vehicle first acknowledged it after its issue, if it did."""
     addressed = ["command_id", "vehicle_id"]
-    acks = first_deliveries(deliveries, [*addressed, "event_time"], of_type("command_ack"))
+    acks = events.where(of_type("command_ack")).select(*addressed, "event_time")
     # An inner join, because Spark can split a flood of acknowledgements for one command only in that.
     earliest = (
         acks.join(commands, addressed)
@@ -60,8 +60,9 @@ def with_acknowledgement(commands: DataFrame, deliveries: DataFrame) -> DataFram
 def acknowledgement_rates(commands: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per city and UTC date of issue, the commands that their vehicle acknowledged in time, late or never."""
     in_time = F.expr("acked_at <= expires_at")
+    columns = ["event_type", "command_id", "vehicle_id", "event_time"]
     return (
-        with_acknowledgement(commands, deliveries)
+        with_acknowledgement(commands, rare_first_deliveries(deliveries, columns, of_type("command_ack")))
         .groupBy("city", clock.utc_date("issued_at").alias("issue_date"))
         .agg(
             F.count("*").alias("commands"),

@@ -9,12 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.fleet.events import first_deliveries
+from rainfare.fleet.events import first_deliveries, of_type
 from rainfare.fleet.monitoring import with_acknowledgement
 from rainfare.fleet.trips import RECORD_COLUMNS, enrich_city_trips, is_trip_record, latest_records
 from rainfare.functions import clock
 from rainfare.operators.columns import union_by_name
 from rainfare.operators.rules import is_rejected
+from rainfare.sinks.workspace import materialize
+
+_OF_EVERY_EVENT = ("city", "event_time", "ingested_at")
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,8 @@ def daily_attainment(
     """Per objective, city and UTC date: the share of cases that went well, on that day and in the week up to it.
 
     ``status`` is 'met' on a day that reaches the target. Otherwise it is 'alert' if the week misses the target
-    too, and 'warning' if it does not, so that one bad day in a small city wakes nobody.
+    too, and 'warning' if it does not, so that one bad day in a small city wakes nobody. An event that is
+    stamped after its own arrival has a wrong clock, and says nothing about the speed of ingestion.
     """
 
     def cases(rows: DataFrame, instant: str, **went_well: Column) -> DataFrame:
@@ -59,10 +63,15 @@ def daily_attainment(
     def within(seconds: int, start: str, end: str) -> Column:
         return (clock.seconds_between(start, end) <= seconds).eqNullSafe(True)
 
-    events = first_deliveries(deliveries, ["city", "event_time", "ingested_at"])
-    trips = latest_records(first_deliveries(deliveries, RECORD_COLUMNS, is_trip_record()))
+    # One pass over the log serves three objectives. Only records and acknowledgements carry their details.
+    details = [name for name in (*RECORD_COLUMNS, "command_id") if name not in _OF_EVERY_EVENT]
+    detailed = deliveries.withColumn("details", F.when(is_trip_record() | of_type("command_ack"), F.struct(details)))
+    firsts = first_deliveries(detailed, [*_OF_EVERY_EVENT, "details"])
+    events = materialize(firsts.select("event_id", *_OF_EVERY_EVENT, "details.*"))
+    trips = latest_records(events)
     has_weather = F.expr("temperature_2m IS NOT NULL AND precipitation IS NOT NULL")
-    ingested = within(objectives.ingestion_seconds, "event_time", "ingested_at")
+    has_honest_clock = F.expr("event_time <= ingested_at")
+    ingested = F.when(has_honest_clock, within(objectives.ingestion_seconds, "event_time", "ingested_at"))
     delivered = within(objectives.receipt_seconds, "created_at", "delivered_at")
     all_cases = union_by_name(
         cases(events, "ingested_at", prompt_ingestion=ingested),
@@ -74,7 +83,7 @@ def daily_attainment(
             weather_coverage=F.when(~is_rejected(), has_weather),
         ),
         cases(
-            with_acknowledgement(commands, deliveries),
+            with_acknowledgement(commands, events),
             "issued_at",
             command_acknowledgement=F.expr("acked_at <= expires_at IS TRUE"),
         ),

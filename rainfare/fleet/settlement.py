@@ -11,27 +11,36 @@ from rainfare.operators.rules import is_rejected
 from rainfare.policy import DEFAULT_LIMITS, Limits
 
 
-def reconcile_payments(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+def reconcile_payments(deliveries: DataFrame, cities: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One row per trip whose money does not add up, with the first ``finding`` that applies.
 
-    The findings are 'no_valid_trip', 'unpaid', 'underpaid', 'overpaid' and 'reversed_beyond_payment'. Split
-    payments are added up whenever they were made, and set against the trip's latest record, in its own currency.
+    The findings are 'no_valid_trip', 'currency_mismatch', 'unpaid', 'underpaid', 'overpaid' and
+    'reversed_beyond_payment'. Split payments are added up whenever they were made, and set against the trip's latest
+    record, in its own currency. An event that names no currency, as in schema version 1, is in that of its city.
     """
     moves_money = of_type("payment", "refund", "chargeback") & F.isnotnull("trip_id") & is_finite("total_amount")
 
     def total_of(*event_types: str) -> Column:
         return sum_or_zero(F.when(of_type(*event_types), F.col("total_amount")))
 
+    events = (
+        first_deliveries(deliveries, RECORD_COLUMNS, is_trip_record() | moves_money)
+        .join(cities.selectExpr("city", "currency AS city_currency"), "city", "left")
+        .withColumn("currency", F.coalesce("currency", "city_currency"))
+    )
+    moved_in = F.when(moves_money, F.col("currency"))
     trips = best_per_key(
-        first_deliveries(deliveries, RECORD_COLUMNS, is_trip_record() | moves_money),
+        events,
         ["trip_id"],
         [is_trip_record(), *LATEST_RECORD],
         payment_count=F.count_if(of_type("payment")),
         paid_amount=total_of("payment"),
         reversed_amount=total_of("refund", "chargeback"),
+        currencies=F.array(F.min(moved_in), F.max(moved_in)),
     )
     finding = f"""CASE
         WHEN billed_amount IS NULL THEN IF(paid_amount != 0 OR reversed_amount != 0, 'no_valid_trip', NULL)
+        WHEN exists(currencies, other -> other != currency) THEN 'currency_mismatch'
         WHEN billed_amount - paid_amount > {HALF_CENT} THEN IF(payment_count = 0, 'unpaid', 'underpaid')
         WHEN paid_amount - billed_amount > {HALF_CENT} THEN 'overpaid'
         WHEN reversed_amount - paid_amount > {HALF_CENT} THEN 'reversed_beyond_payment'

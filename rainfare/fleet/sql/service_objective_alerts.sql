@@ -2,6 +2,7 @@
 WITH outcomes (objective, target, city, instant, went_well) AS (
     SELECT 'prompt_ingestion', 0.9, city, ingested_at, ingested_at <= event_time + INTERVAL 5 MINUTE
     FROM first_deliveries
+    WHERE event_time <= ingested_at
     UNION ALL
     SELECT 'valid_trip_records', 0.95, city, event_time, rejection_reasons = '' FROM latest_trip_records
     UNION ALL

@@ -3,6 +3,7 @@ WITH stages AS (
     SELECT trip_id,
         min(event_time) FILTER (event_type = 'trip_started') AS started_at,
         min(event_time) FILTER (event_type = 'trip_completed') AS completed_at,
+        min(event_time) FILTER (event_type = 'payment') AS paid_at,
         count(*) FILTER (event_type = 'trip_started') AS starts,
         count(*) FILTER (event_type = 'trip_completed') AS completions,
         count(*) FILTER (event_type = 'payment') AS payments,
@@ -14,6 +15,11 @@ WITH stages AS (
             CASE WHEN completions > 1 THEN 'repeated_completion' END,
             CASE WHEN completed_at < started_at THEN 'completed_before_start' END,
             CASE WHEN completions > 0 AND payments = 0 THEN 'unpaid' END,
+            CASE WHEN payments > 1
+                AND sum(total_amount) FILTER (event_type = 'payment' AND isfinite(total_amount)) - max(total_amount)
+                    FILTER (event_type IN ('trip_completed', 'trip_corrected') AND isfinite(total_amount)) > 0.005
+                THEN 'repeated_payment' END,
+            CASE WHEN paid_at < started_at THEN 'paid_before_start' END,
             CASE WHEN reversals > 0 AND payments = 0 THEN 'reversal_without_payment' END,
             CASE WHEN count(DISTINCT vehicle_id) > 1 THEN 'several_vehicles' END
         ) AS findings

@@ -16,6 +16,11 @@ def money(number: int, event_type: str, trip_id: int, amount: float, **fields) -
     return event(number, event_type, 5, trip_id=trip_id, total_amount=amount, **fields)
 
 
+def settled(spark, log: list[dict]) -> dict:
+    found = settlement.reconcile_payments(frame(spark, "fleet_events", log), frame(spark, "cities", [NEW_YORK_CITY]))
+    return dict(rows_of(found, "trip_id", "finding"))
+
+
 def test_a_city_has_its_own_hour_and_an_unknown_zone_loses_no_trip(any_session):
     zones = {"half": "Asia/Kolkata", "mars": "Mars/Olympus", "offset": "+02:00"}
     cities = frame(any_session, "cities", [(city, "far", zone, "USD") for city, zone in zones.items()])
@@ -53,7 +58,7 @@ def test_payments_are_set_against_the_latest_record(spark):
         money(19, "payment", 6, 8.0),
     ]
 
-    findings = dict(rows_of(settlement.reconcile_payments(frame(spark, "fleet_events", log)), "trip_id", "finding"))
+    findings = settled(spark, log)
 
     assert findings == {2: "unpaid", 3: "underpaid", 4: "overpaid", 5: "reversed_beyond_payment", 6: "no_valid_trip"}
 
@@ -125,3 +130,35 @@ def test_a_missed_objective_warns_first_and_alerts_once_the_week_misses_too(spar
     days = daily_attainment(*(frame(spark, name, rows) for name, rows in tables.items())).sort("service_date")
 
     assert rows_of(days, "weekly_attainment", "status") == [(1, "met"), (0.9, "warning"), (9 / 11, "alert")]
+
+
+def test_money_in_another_currency_settles_nothing_and_no_currency_is_that_of_the_city(spark):
+    currencies = [("USD", "JPY"), (None, "JPY"), ("EUR", None), ("USD", None), (None, "USD"), ("JPY", "JPY")]
+    bills = [record(n, n, currency=billed) for n, (billed, _) in enumerate(currencies)]
+    payments = [money(10 + n, "payment", n, 20.0, currency=paid) for n, (_, paid) in enumerate(currencies)]
+
+    assert settled(spark, bills + payments) == dict.fromkeys([0, 1, 2], "currency_mismatch")
+
+
+def test_repeated_and_early_payments_are_found_but_a_split_that_adds_up_is_not(spark):
+    log = [
+        *(row for n in range(1, 5) for row in (event(n, "trip_started", -20, trip_id=n), record(10 + n, n))),
+        *(money(number, "payment", 1, 20.0) for number in (21, 22)),
+        *(money(number, "payment", 2, 10.0) for number in (23, 24)),
+        record(25, 2, 30, event_type="trip_corrected", total_amount=15.0),
+        money(26, "payment", 3, 20.0, event_time=after(-20.001)),
+        *(money(number, "payment", 4, 20.0, event_id=27, event_time=after(-20)) for number in (27, 28)),
+    ]
+
+    found = audits.incomplete_trips(frame(spark, "fleet_events", log))
+
+    assert dict(rows_of(found, "trip_id", "findings")) == {1: ["repeated_payment"], 3: ["paid_before_start"]}
+
+
+def test_a_clock_that_runs_ahead_does_not_count_as_prompt(spark):
+    log = [event(n, "position", ingested_at=NOON, event_time=after(-delay)) for n, delay in enumerate([-600, 5, 5.001])]
+    tables = {"fleet_events": log, "receipts": [], "vehicle_commands": [], "cities": [], "city_weather": []}
+
+    days = daily_attainment(*(frame(spark, name, rows) for name, rows in tables.items()))
+
+    assert rows_of(days, "objective", "cases", "good_cases") == [("prompt_ingestion", 2, 1)]

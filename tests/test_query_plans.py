@@ -50,6 +50,13 @@ def test_exact_medians_scan_the_trips_once(plan_of):
     assert len(trip_scans(plan_of("route_weather_slowdown"))) == 1
 
 
+def test_service_objectives_deduplicate_the_log_once(plan_of):
+    plan = plan_of("service_objective_alerts")
+
+    assert "fleet_events" not in plan and "delivery_id" not in plan
+    assert len(set(re.findall(r"step-\w+", plan))) == 1
+
+
 def test_the_lookup_of_a_very_long_period_is_not_forced_into_a_broadcast(spark):
     hours = period_hours(spark, Period())
 
