@@ -15,7 +15,9 @@ from rainfare.operators.gates import GateError
 from rainfare.plans.archive import EventArchive
 from rainfare.plans.backfill import EnrichedTripTable
 from rainfare.plans.current_trips import CurrentTrips
+from rainfare.plans.evolving_trips import EvolvingTripTable
 from rainfare.plans.monthly import run_month
+from rainfare.plans.outboxes import CommandOutbox, ReceiptRecovery
 from rainfare.plans.quarantine import TripStore
 from rainfare.plans.receipt_store import ReceiptStore
 from rainfare.plans.reporting import REVENUE_INPUTS, publish_city_revenue
@@ -53,6 +55,13 @@ def load_trips(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.census()
 
 
+def load_deliveries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder of trip files whose schemas drift into one validated table, and show how its schema changed."""
+    table = EvolvingTripTable(spark, args.output, dict(args.rename), args.policy)
+    table.load_folder(args.trips)
+    return table.history().where("size(changes) > 0").orderBy("entry_number")
+
+
 def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Judge the quarantine of load-trips under another policy, and release the trips that now pass."""
     store = TripStore(spark, args.output)
@@ -61,7 +70,7 @@ def replay_quarantine(spark: SparkSession, args: argparse.Namespace) -> DataFram
 
 
 def archive_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Archive whole days of the fleet's log, and compact the archive by region and event date."""
+    """Add a piece of the fleet's log to the archive, and compact that by region and event date."""
     archive = EventArchive(spark, args.output)
     archive.archive(read_table(spark, args.data, "fleet_events"))
     archive.compact(read_table(spark, args.data, "cities"))
@@ -83,6 +92,18 @@ def issue_receipts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return store.outbox.read()
 
 
+def recover_receipts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Queue undelivered receipts again under their first key, and dead-letter those that were refused."""
+    inputs = (read_table(spark, args.data, table) for table in ReceiptRecovery.inputs)
+    return ReceiptRecovery(spark, args.output).run(*inputs)
+
+
+def resend_commands(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Queue unacknowledged vehicle commands again, at doubling intervals, until they expire."""
+    inputs = (read_table(spark, args.data, table) for table in CommandOutbox.inputs)
+    return CommandOutbox(spark, args.output).run(*inputs)
+
+
 def publish_revenue(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the reporting table of daily revenue and refunds per city, in dollars."""
     return publish_city_revenue(*(read_table(spark, args.data, table) for table in REVENUE_INPUTS), args.output)
@@ -161,10 +182,15 @@ def _parser() -> argparse.ArgumentParser:
     add(monthly, trips, weather, policy)
     add(backfill, data, policy).add_argument("--series", required=True, help="weather series to attach")
     add(load_trips, trips, policy)
+    add(load_deliveries, trips, policy).add_argument(
+        "--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"), help="a column that changed its name"
+    )
     add(replay_quarantine, policy)
     add(archive_events, data)
     add(merge_trips, data)
     add(issue_receipts, data)
+    add(recover_receipts, data)
+    add(resend_commands, data)
     add(publish_revenue, data)
     streaming = add(stream, inbox, data)
     streaming.add_argument("job", choices=STREAM_JOBS)

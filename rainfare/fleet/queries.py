@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainfare.fleet import audits, monitoring, objectives, receipts, settlement, tracks, trips
+from rainfare.fleet import audits, commands, monitoring, objectives, receipts, settlement, tracks, trips
 from rainfare.operators.rules import reasons_text
 from rainfare.policy import Period
 from rainfare.sources import gateway_messages
@@ -32,8 +32,8 @@ def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips that were paid too little or too much, or had more given back than was paid."""
-    return settlement.reconcile_payments(_log(spark, data_dir))
+    """Trips that were paid too little, too much or in another currency, or had more given back than was paid."""
+    return settlement.reconcile_payments(_log(spark, data_dir), read_table(spark, data_dir, "cities"))
 
 
 def receipt_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,11 @@ def command_ack_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.acknowledgement_rates(read_table(spark, data_dir, "vehicle_commands"), _log(spark, data_dir))
 
 
+def reposition_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each positioning command with its vehicle's next pickup, and whether it was followed after it expired."""
+    return commands.reposition_outcomes(read_table(spark, data_dir, "vehicle_commands"), _log(spark, data_dir))
+
+
 def vehicle_offline_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a vehicle buffered its events and replayed them later."""
     return monitoring.offline_periods(_log(spark, data_dir))

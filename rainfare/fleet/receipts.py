@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainfare.functions import clock
 from rainfare.functions.numeric import amounts_differ, is_finite
-from rainfare.operators.keyed import best_per_key
+from rainfare.operators.keyed import best_per_key, join_hot_keys
 from rainfare.policy import Period
 from rainfare.weather.calendar import hour_start
 
@@ -39,7 +39,8 @@ def reconcile(trips: DataFrame, receipts: DataFrame) -> DataFrame:
 def receipts_due(trips: DataFrame, receipts: DataFrame) -> DataFrame:
     """The receipts to add: version 1 where there is none, and the next version where the amount is stale.
 
-    The ``idempotency_key`` follows from trip and version alone, so every attempt arrives at the same one.
+    The ``idempotency_key`` and ``receipt_id`` follow from trip and version alone, so every attempt arrives at the
+    same ones. The id is a negative hash, which keeps it apart from those that another system counted up.
     """
     return (
         reconcile(trips, receipts)
@@ -47,9 +48,47 @@ def receipts_due(trips: DataFrame, receipts: DataFrame) -> DataFrame:
         .withColumn("receipt_version", F.expr("coalesce(receipt_version, 0) + 1"))
         .selectExpr("trip_id", "receipt_version", "city", "trip_amount AS total_amount")
         .withColumn("idempotency_key", F.concat_ws("-", F.lit("receipt"), "trip_id", "receipt_version"))
+        .withColumn("receipt_id", F.xxhash64("idempotency_key").bitwiseOR(-(2**63)))
     )
 
 
+def delivery_status(receipts: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each receipt with its ``attempts``, the ``copies_delivered``, its ``original_key`` and its ``status``.
+
+    That is the first to apply of 'duplicated', 'delivered', 'superseded', 'dead_letter' (it was refused) and 'retry'.
+    Rows of the log that are equal in time, key and outcome are one attempt. A recipient discards the repeats of a key,
+    but cannot recognise a copy without one.
+    """
+    tries = attempts.where("receipt_id IS NOT NULL").groupBy("receipt_id", "idempotency_key", "attempted_at", "outcome")
+    per_key = (
+        tries.agg(F.min("log_id").alias("log_id"))
+        .groupBy("receipt_id", "idempotency_key")
+        .agg(
+            F.count("*").alias("attempts"),
+            F.expr("count_if(outcome = 'delivered') AS successes"),
+            F.expr("bool_or(outcome = 'refused') AS refused"),
+            F.expr("min(struct(attempted_at, log_id)) AS first_use"),
+        )
+    )
+    logged = per_key.groupBy("receipt_id").agg(
+        F.sum("attempts").alias("attempts"),
+        F.expr("sum(IF(idempotency_key IS NULL, successes, least(successes, 1))) AS copies_delivered"),
+        F.bool_or("refused").alias("refused"),
+        F.expr("min_by(idempotency_key, first_use) FILTER (WHERE idempotency_key IS NOT NULL) AS original_key"),
+    )
+    status = """CASE
+        WHEN copies_delivered > 1 THEN 'duplicated'
+        WHEN copies_delivered = 1 OR delivered_at IS NOT NULL THEN 'delivered'
+        WHEN receipt_version < newest_version THEN 'superseded'
+        WHEN refused THEN 'dead_letter'
+        ELSE 'retry'
+    END"""
+    newest = receipts.groupBy("trip_id").agg(F.max("receipt_version").alias("newest_version"))
+    known = join_hot_keys(receipts, newest, ["trip_id"]).join(logged, "receipt_id", "left")
+    judged = known.fillna(0, ["attempts", "copies_delivered"]).withColumn("status", F.expr(status))
+    return judged.drop("newest_version", "refused")
+
+
 def hourly_backlog(receipts: DataFrame, period: Period) -> DataFrame:
     """Per city, the receipts pending at each whole hour of the period, and the age of the oldest.
 

@@ -1,6 +1,6 @@
 """Named queries that run a batch job from a data folder into a new working folder and report on its tables.
 
-Jobs that must be safe to repeat are repeated here, so that the result also shows that they are.
+Some of the jobs are repeated here, so that the result also shows that this is safe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from rainfare.plans.archive import EventArchive
 from rainfare.plans.backfill import EnrichedTripTable, revision_impact
 from rainfare.plans.current_trips import CurrentTrips
 from rainfare.plans.monthly import MonthlyOutputs, run_month
+from rainfare.plans.outboxes import CommandOutbox, ReceiptRecovery
 from rainfare.plans.quarantine import REJECTED_TRIPS, REJECTED_WEATHER, QuarantineHistory, TripStore, quarantine
 from rainfare.plans.receipt_store import ReceiptStore
 from rainfare.plans.reporting import REVENUE_INPUTS, publish_city_revenue
@@ -148,8 +149,9 @@ def silver_trips_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current fleet trips, merged from three batches of the log and a repeat of the first."""
     batches = in_arrival_order(read_table(spark, data_dir, "fleet_events"), F.col("delivery_id"), 3)
     trips = CurrentTrips(spark, working_folder(spark, "silver"))
-    for batch in (*batches, batches[0]):
-        trips.apply(batch)
+    with trips.sized_for(table_path(data_dir, "fleet_events")):
+        for batch in (*batches, batches[0]):
+            trips.apply(batch)
     return trips.table.read().select(
         "trip_id",
         "event_id",
@@ -181,3 +183,15 @@ def receipt_issue(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.receipts.read().selectExpr(
         "trip_id", "receipt_version", "total_amount", "idempotency_key IS NOT NULL AS is_new", "idempotency_key"
     )
+
+
+def command_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unacknowledged commands queued for resending until they expire, and what each one cost in attempts."""
+    inputs = (read_table(spark, data_dir, table) for table in CommandOutbox.inputs)
+    return CommandOutbox(spark, working_folder(spark, "commands")).run(*inputs)
+
+
+def receipt_outbox_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each receipt's delivery status, after retries were queued and refused receipts were dead-lettered."""
+    inputs = (read_table(spark, data_dir, table) for table in ReceiptRecovery.inputs)
+    return ReceiptRecovery(spark, working_folder(spark, "receipts")).run(*inputs)

@@ -29,7 +29,7 @@ class ReceiptStore:
         self.add_tasks()
 
     def add_receipts(self, trips: DataFrame) -> None:
-        """The first step of ``issue``. A new receipt is known by its key and has no ``receipt_id``."""
+        """The first step of ``issue``."""
         stored = self.receipts.read()
         due = receipts_due(trips, stored).withColumn("created_at", F.current_timestamp())
         self.receipts.write(due.to(stored.schema), self.receipts.next_batch())
@@ -38,6 +38,4 @@ class ReceiptStore:
         """The second step of ``issue``."""
         issued = self.receipts.read().where("idempotency_key IS NOT NULL")
         tasks = issued.select("idempotency_key", "trip_id", "receipt_version", "created_at")
-        if self.outbox.batches():
-            tasks = tasks.join(self.outbox.read(), "idempotency_key", "left_anti")
-        self.outbox.write(tasks, self.outbox.next_batch())
+        self.outbox.add_missing(tasks, ["idempotency_key"])

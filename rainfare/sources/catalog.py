@@ -34,6 +34,9 @@ SCHEMAS = {
     "vehicle_commands": """
         command_id bigint, vehicle_id bigint, city string, command_type string, target_zone_id bigint,
         issued_at timestamp, expires_at timestamp""",
+    "delivery_attempts": """
+        log_id bigint, command_id bigint, receipt_id bigint, idempotency_key string, attempted_at timestamp,
+        outcome string""",
 }
 
 # Trip files come from outside and differ in time types and optional columns, so they describe themselves.

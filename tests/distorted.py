@@ -26,6 +26,7 @@ NEVER_NULL = {
     "gateway_messages": "message_id gateway_region received_at",
     "receipts": "receipt_id trip_id receipt_version created_at",
     "vehicle_commands": "command_id vehicle_id issued_at expires_at",
+    "delivery_attempts": "log_id attempted_at",
 }
 
 
@@ -121,6 +122,14 @@ def _receipts(rows: list[dict], chance: random.Random) -> None:
         row["delivered_at"] = row["created_at"] + timedelta(minutes=30 * chance.randrange(-3, 100))
 
 
+def _attempts(rows: list[dict], chance: random.Random) -> None:
+    for original in chance.choices(rows, k=len(rows) // 4):
+        changed = chance.choice(["log_id", "idempotency_key", "attempted_at", "outcome"])
+        rows.append({**original, changed: chance.choice(rows)[changed]})
+    for log_id, row in zip(chance.sample(range(len(rows)), len(rows)), rows):
+        row["log_id"] = log_id
+
+
 _DISTORTIONS = {
     "taxi_trips": _trips,
     "weather_files": _exports,
@@ -128,4 +137,5 @@ _DISTORTIONS = {
     "fleet_events": _events,
     "gateway_messages": _messages,
     "receipts": _receipts,
+    "delivery_attempts": _attempts,
 }

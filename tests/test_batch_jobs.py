@@ -87,6 +87,26 @@ def test_a_backfill_rewrites_only_its_dates_and_does_what_the_impact_report_said
     assert changes == [(1, 0, True), (1, 0, True), (0, 1, False)]
 
 
+def test_a_backfill_empties_a_date_that_has_lost_its_trips(spark, tmp_path):
+    trips = [trip(f"2024-01-{day} 10:00") for day in (10, 11, 12)]
+    table, exports = EnrichedTripTable(spark, str(tmp_path)), frame(spark, "weather_files", [])
+    table.store(frame(spark, "taxi_trips", trips), exports, "early", TripPolicy())
+
+    for _ in range(2):
+        table.store(frame(spark, "taxi_trips", trips[:1]), exports, "final", TripPolicy(Period(end_date="2024-01-12")))
+
+    stored = EnrichedTripTable(spark, str(tmp_path)).daily_summary()
+    assert_same_rows(stored.selectExpr("day(pickup_date)", "series"), [(10, "final"), (12, "early")])
+
+
+def test_two_pieces_of_one_day_both_stay_in_the_archive_and_a_repeat_adds_nothing(spark, tmp_path):
+    for piece in ([1, 2], [3], [2, 3]):
+        archive = EventArchive(spark, str(tmp_path))
+        archive.archive(frame(spark, "fleet_events", [event(number, "position") for number in piece]))
+
+    assert sorted(values_of(EventArchive(spark, str(tmp_path)).arrivals.read(), "delivery_id")) == [1, 2, 3]
+
+
 def test_compaction_bounds_its_files_and_notices_multiplied_rows(spark, tmp_path):
     log = [event(number, "position", event_id=number // 2) for number in range(5)]
     log.append(event(9, "position", city="nowhere", event_time=utc("2000-01-01")))
@@ -140,5 +160,6 @@ def test_every_new_receipt_gets_one_task_even_after_a_stop_between_the_steps(spa
     added = store.receipts.read().where("idempotency_key IS NOT NULL")
     assert_same_rows(added.select("trip_id", "receipt_version"), [(2, 3), (3, 2), (4, 1)])
     assert set(values_of(added, "total_amount")) == {20}
+    assert len({receipt_id for receipt_id in values_of(added, "receipt_id") if receipt_id < 0}) == 3
     assert_same_rows(store.outbox.read().select("idempotency_key"), added.select("idempotency_key").distinct())
     assert_same_rows(store.receipts.read().where("idempotency_key IS NULL").drop("idempotency_key"), existing)
