@@ -23,7 +23,7 @@ _COLUMNS_PER_STRIP = 60
 def clustered_cells(points: DataFrame, group: Sequence[str], reach: int, /, **aggregates: Column) -> DataFrame:
     """The grid cells of all clusters of two or more points; cells of one cluster have the same ``cluster``.
 
-    ``points`` has the non-null integer columns ``x`` and ``y``, and is read twice. A cell has the group's
+    ``points`` has the non-null integer columns ``x`` and ``y``, and may be read twice. A cell has the group's
     columns, its number of ``points``, their ``min_x``, ``max_x``, ``min_y`` and ``max_y``, and the given
     aggregates. A few points that are linked to nothing are returned too, as clusters of their own.
     """
@@ -36,8 +36,9 @@ def clustered_cells(points: DataFrame, group: Sequence[str], reach: int, /, **ag
     cells = materialize(_without_loners(cells, group).withColumn("node", F.monotonically_increasing_id()))
 
     pairs = materialize(_pairs_with_close_bounds(cells, cell, reach))
-    links = pairs.where("settled").select("source", "target")
-    links = links.union(_pairs_with_close_points(pairs.where("NOT settled"), placed, cell, reach))
+    links, unsettled = pairs.where("settled").select("source", "target"), pairs.where("NOT settled")
+    if not unsettled.isEmpty():
+        links = links.union(_pairs_with_close_points(unsettled, placed, cell, reach))
     merged = cells.join(connected_components(links), "node", "left")
     return merged.withColumn("cluster", F.coalesce("component", "node")).drop("node", "component", "cell_x", "cell_y")
 
