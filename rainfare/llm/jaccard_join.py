@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.llm.arrays import gram_hashes, mix, offsets_of, owners_of, ranges, span_hashes, true_spans
+from rainfare.llm.arrays import gram_hashes, mix, offsets_of, ranges, span_hashes, true_spans
 from rainfare.llm.batches import Batches, chunks, flat_bytes, flat_lists, list_array, map_batches, map_groups
 from rainfare.llm.tables import (
     DOCUMENT,
