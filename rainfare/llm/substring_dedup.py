@@ -36,8 +36,10 @@ _WINDOWS_PER_BLOCK = 2**16
 _STRETCHES_PER_BATCH = 8192
 
 # A stretch is one long: its first window's start, its number of windows, and the bytes before its anchor.
-_FIELD_BITS = 12
-_FIELD = 2**_FIELD_BITS
+_FIELD = 2**12
+
+# In place of the last field, this marks windows that are known to repeat earlier ones.
+_ECHO = _FIELD - 1
 
 _PLACE = [*DOCUMENT, "start"]
 _RESULT = "doc_id long, kept binary, removed array<struct<start: long, end: long>>"
@@ -86,26 +88,29 @@ def _packed(starts: np.ndarray, windows: np.ndarray, leads: np.ndarray | int = 0
 
 
 def _unpacked(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return stretches >> 2 * _FIELD_BITS, stretches >> _FIELD_BITS & _FIELD - 1, stretches & _FIELD - 1
+    return stretches // _FIELD**2, stretches // _FIELD % _FIELD, stretches % _FIELD
 
 
 def _find_anchors(batches: Batches, window: int, anchor: int) -> Batches:
     for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
-        blocks = range(0, len(data) - window + 1, _WINDOWS_PER_BLOCK)
-        if not blocks:
-            continue
-        keys, places, firsts, ends = np.hstack([_stretches(data, start, window, anchor) for start in blocks])
-        row = np.searchsorted(offsets, places, "right") - 1
-        firsts, ends = np.maximum(firsts, offsets[row]), np.minimum(ends, offsets[row + 1] - window + 1)
-        stretches = _packed(firsts - offsets[row], ends - firsts, places - firsts)
-        entries = batch.select(DOCUMENT).take(row).add_column(0, "key", keys).append_column("stretch", stretches)
-        yield salted(entries.filter(ends > firsts))
-
-
-def _stretches(data: np.ndarray, start: int, window: int, anchor: int) -> np.ndarray:
-    """For a block of windows, regardless of documents: each anchor's hash and place, and its first and end window."""
-    block = data[start : start + _WINDOWS_PER_BLOCK + window - 1]
+        (data, offsets), blocks = flat_bytes(batch["text"]), []
+        for start in range(0, len(data) - window + 1, _WINDOWS_PER_BLOCK):
+            block = data[start : start + _WINDOWS_PER_BLOCK + window - 1]
+            keys, places, runs = _anchors(block, window, anchor)
+            row = np.searchsorted(offsets, start + places, "right") - 1
+            firsts = np.maximum(runs[:-1], offsets[row] - start)
+            windows = np.minimum(runs[1:], offsets[row + 1] - start - window + 1) - firsts
+            stretches = np.array([row, keys, windows, places - firsts, firsts])[:, windows > 0]
+            row, keys, windows, leads, firsts = _with_echoes_joined(stretches, block, window)
+            blocks.append([row, keys, _packed(start + firsts - offsets[row], windows, leads)])
+        if blocks:
+            row, keys, stretches = np.hstack(blocks)
+            documents = batch.select(DOCUMENT).take(row)
+            yield salted(documents.add_column(0, "key", keys).append_column("stretch", stretches))
+
+
+def _anchors(block: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and place of each anchor in a block, regardless of documents, and the offsets of their windows."""
     words, count = mix(eight_bytes(block).copy()), len(block) - anchor + 1
     hashes = words[:count].copy()
     for offset in range(8, anchor, 8):
@@ -117,14 +122,31 @@ def _stretches(data: np.ndarray, start: int, window: int, anchor: int) -> np.nda
     while step := min(reach, window - anchor + 1 - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     runs = run_offsets(least)
-    places = (least[runs[:-1]] & 2**24 - 1).view(np.int64)
-    return np.array([hashes[places].view(np.int64), start + places, start + runs[:-1], start + runs[1:]])
+    places = (least[runs[:-1]] & (2**24 - 1)).view(np.int64)
+    return hashes[places].view(np.int64), places, runs
+
+
+def _with_echoes_joined(stretches: np.ndarray, block: np.ndarray, window: int) -> np.ndarray:
+    """Text with a short period has a stretch per period. Those that equal the one before are settled on the spot."""
+    windows, firsts = stretches[2], stretches[4]
+    is_echo = np.zeros(len(firsts), bool)
+    is_echo[1:] = (stretches[:4, 1:] == stretches[:4, :-1]).all(axis=0)
+    if not is_echo.any():
+        return stretches
+    for period in np.unique(windows[is_echo]):
+        own, changes = is_echo & (windows == period), np.flatnonzero(block[period:] != block[:-period])
+        is_echo[own] = np.equal(*np.searchsorted(changes, [firsts[own] - period, firsts[own] + window - 1]))
+    runs = run_offsets(np.where(is_echo, -1 - firsts // (_FIELD - window), firsts))[:-1]
+    joined = stretches[:, runs]
+    joined[2], joined[3, is_echo[runs]] = np.add.reduceat(windows, runs), _ECHO
+    return joined
 
 
 def _cut_out(batches: Batches, window: int) -> Batches:
     for batch in batches:
         (data, offsets), (stretches, stretch_offsets) = flat_bytes(batch["text"]), flat_lists(batch["suspect"])
-        owners = owners_of(stretch_offsets)
+        in_doubt = _unpacked(stretches)[2] != _ECHO
+        stretches, owners = stretches[in_doubt], owners_of(stretch_offsets)[in_doubt]
         for first in range(0, len(stretches), _STRETCHES_PER_BATCH):
             part = slice(first, first + _STRETCHES_PER_BATCH)
             (starts, windows, leads), row = _unpacked(stretches[part]), owners[part]
