@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The band has a bit per diagonal, and a sum of two bands must not overflow a long.
 MAX_EDITS = 30
 
+_CHARACTER_BYTES = 4
+
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     """Whether at most ``max_edits`` insertions, deletions and substitutions of characters turn one into the other.
@@ -35,16 +37,20 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
     def distance(pair: Column) -> Column:
         def step(state: Column, column: Column) -> Column:
-            equal = [F.get(pair["rows"], column + (bit - max_edits)) == pair["columns"][column] for bit in range(width)]
-            matches = _any(*(F.when(same, _long(2**bit)).otherwise(_long(0)) for bit, same in enumerate(equal)))
-            advanced = _once(matches, lambda matches: advance(state, matches, pair["last_diagonal"]))
+            def matches(wanted: Column) -> Column:
+                equal = (_character(pair["rows"], column + bit) == wanted for bit in range(width))
+                return _any(*(F.when(same, _long(2**bit)).otherwise(_long(0)) for bit, same in enumerate(equal)))
+
+            matched = _once(_character(pair["columns"], column), matches)
+            advanced = _once(matched, lambda matched: advance(state, matched, pair["last_diagonal"]))
             return F.when(state["edits"] > max_edits, state).otherwise(advanced)
 
-        start = _state(band - above_start, above_start, F.abs(surplus))
-        return F.aggregate(F.sequence(F.lit(0), F.size(pair["columns"]) - 1), start, step)["edits"]
+        return F.aggregate(_positions(right), _state(band - above_start, above_start, F.abs(surplus)), step)["edits"]
 
-    last_diagonal = F.call_function("shiftleft", _long(1), surplus + max_edits).alias("last_diagonal")
-    pair = F.struct(F.split(left, "").alias("rows"), F.split(right, "").alias("columns"), last_diagonal)
+    # The band starts above the first row, on bytes that equal no character.
+    rows = F.concat(F.lit(b"\xff" * _CHARACTER_BYTES * max_edits), _fixed_width(left))
+    last_diagonal = F.call_function("shiftleft", _long(1), surplus + max_edits)
+    pair = F.struct(rows.alias("rows"), _fixed_width(right).alias("columns"), last_diagonal.alias("last_diagonal"))
     return (F.abs(surplus) <= max_edits) & ((right == "") | (_once(pair, distance) <= max_edits))
 
 
@@ -59,7 +65,8 @@ def parity_sketch(text: Column) -> Column:
         return F.struct(flip(state["singles"], code).alias("singles"), pairs.alias("pairs"), code.alias("previous"))
 
     start = F.struct(_long(0).alias("singles"), _long(0).alias("pairs"), F.lit(0).alias("previous"))
-    return F.aggregate(F.transform(F.split(text, ""), lambda character: F.hash(character)), start, add)
+    codes = _once(_fixed_width(text), lambda wide: F.transform(_positions(text), lambda n: F.hash(_character(wide, n))))
+    return F.when(text == "", start).otherwise(F.aggregate(codes, start, add))
 
 
 def may_be_within_edits(left: Column, right: Column, max_edits: int) -> Column:
@@ -73,6 +80,19 @@ def _once(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _fixed_width(text: Column) -> Column:
+    """In this form any character is found at once, and a long text needs far less memory than as an array."""
+    return F.encode(text, "UTF-32")
+
+
+def _character(fixed_width: Column, position: Column) -> Column:
+    return F.substring(fixed_width, position * _CHARACTER_BYTES + 1, _CHARACTER_BYTES)
+
+
+def _positions(text: Column) -> Column:
+    return F.sequence(F.lit(0), F.length(text) - 1)
+
+
 def _state(up: Column, down: Column, edits: Column) -> Column:
     return F.struct(up.alias("up"), down.alias("down"), edits.alias("edits"))
 
