@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import owners_of, run_offsets, span_hashes, true_spans
-from rainfare.llm.batches import Batches, chunks, flat_lists, folded_characters, list_array, map_batches
+from rainfare.llm.batches import CHUNK_BYTES, Batches, chunks, flat_lists, folded_characters, list_array, map_batches
 from rainfare.llm.tables import bounded_sample, text_or_empty, unpacked
 from rainfare.operators.columns import with_costly_columns
 from rainfare.session import share_package
@@ -152,6 +152,19 @@ def _fit_family(languages: tuple[str, ...], examples: Mapping[str, list[_Example
 def _unit_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, feature and weight of each entry of the texts' vectors: square roots of relative frequencies."""
     codes, offsets = folded_characters(texts, digits=False)
+    # Only the first text of a chunk can be very long. It is counted in blocks, which bounds the temporary arrays.
+    blocks = pairwise([0, *range(CHUNK_BYTES, offsets[1], CHUNK_BYTES), len(codes)])
+    parts = [_feature_counts(codes[start:end], offsets.clip(start, end) - start) for start, end in blocks]
+    keys, counts = map(np.concatenate, zip(*parts, strict=True))
+    if len(parts) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts)
+    rows = keys >> _FEATURE_BITS
+    return rows, keys & (_FEATURES - 1), np.sqrt(counts / np.bincount(rows, counts)[rows])
+
+
+def _feature_counts(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, each a row above a feature, and how often they occur."""
     starts, ends, word_offsets = true_spans(codes != 0, offsets)
     words = (span_hashes(codes, starts, ends) >> (64 - _FEATURE_BITS)).astype(np.uint32)
     keys = [owners_of(word_offsets, np.uint32) << _FEATURE_BITS | words]
@@ -165,9 +178,7 @@ def _unit_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     keys = np.sort(np.concatenate(keys))
     runs = run_offsets(keys)
-    keys, counts = keys[runs[:-1]].astype(np.int64), np.diff(runs)
-    rows = keys >> _FEATURE_BITS
-    return rows, keys & (_FEATURES - 1), np.sqrt(counts / np.bincount(rows, counts)[rows])
+    return keys[runs[:-1]].astype(np.int64), np.diff(runs)
 
 
 def _vectorize(batches: Batches) -> Batches:
