@@ -5,6 +5,8 @@ the shared working folder and read again, so a lost executor never costs more th
 stages but the last return the columns that they were given, whatever those are called. An empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rainfare.llm.language import fit_language_model, keep_identified
 from rainfare.llm.line_dedup import remove_repeated_lines
 from rainfare.llm.queries import training_pieces
 from rainfare.llm.tables import store, unpacked
+from rainfare.session import build_session
 from rainfare.sinks.workspace import release
 from rainfare.sources.catalog import table_path
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs, superseded = store(stage(spark, docs, sf_dir)), docs
         release(superseded)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the sequences")
+    paths = parser.parse_args()
+    run(build_session("corpus-pipeline"), paths.data).write.parquet(paths.output)
