@@ -1,17 +1,20 @@
 """Find benchmark items in training documents, also where they were reworded or edited.
 
-Seeds are the word n-grams of the items. One scan finds where they occur in the corpus, and counts the texts that hold
-each. The rare ones join documents to items, and Smith-Waterman alignment scores each item against the passages
-around its seeds. Words are runs of letters and digits in lower case, so case and punctuation hide nothing.
+Seeds are the word n-grams of the items. A first scan counts the texts that hold each seed. A second cuts out the
+passages around the rare ones, which join those passages to items, and Smith-Waterman alignment scores each pair. The
+corpus itself is never shuffled for that. Words are runs of letters and digits in lower case, so case and punctuation
+hide nothing.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.llm.alignment import MATCH, align
 from rainfare.llm.arrays import gram_hashes, span_hashes, true_spans
@@ -20,8 +23,11 @@ from rainfare.llm.tables import DOCUMENT, beside_documents, document_key, store,
 from rainfare.operators.keyed import join_hot_keys
 from rainfare.sinks.workspace import release
 
-# The scan tests n-grams against a table of flags that never exceeds 64 MB. A fuller one lets more through to the join.
-_FLAGS_PER_SEED, _MAX_FLAG_BITS = 512, 26
+# Scans look n-grams up in a table of bytes that never exceeds 64 MB. A fuller one lets more through to the join.
+_SLOTS_PER_SEED, _MAX_SLOT_BITS = 512, 26
+
+# An alignment with a positive score spans fewer than so many words for each word of the item.
+_REACH = 3
 
 # A seed that so few texts hold is rare in any corpus.
 _ALWAYS_RARE = 10
@@ -29,9 +35,12 @@ _ALWAYS_RARE = 10
 # A seed of a widely leaked item is still rare if it is at most so many times as common as the item's median seed.
 _LEAK_SPREAD = 4
 
-_LONG = pa.int64()
-_LEAK = pa.struct({"item_id": _LONG, "score": _LONG, "similarity": pa.float64(), "start": _LONG, "end": _LONG})
 _LEAKS = "array<struct<item_id: long, score: long, similarity: double, start: long, end: long>>"
+_PASSAGE = [*DOCUMENT, "origin"]
+_ALIGNED = pa.schema(
+    {"id": pa.int64(), "variant": pa.int32()}
+    | dict.fromkeys(["item", "item_id", "words", "score", "start", "end"], pa.int64())
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +70,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``start`` and ``end`` in code points. The most similar comes first, then the smaller id, and of equal alignments
     the earliest counts.
 
-    Null and empty texts hold no leaks, and items with fewer words than a seed match nothing. Repeated items count
+    Null and empty texts hold no leaks, and items no longer than a seed match nothing. Repeated items count
     once; repeated rows and null ids each get their result. An empty table stays empty, and an empty benchmark finds
     nothing. Other columns pass through, but one called ``leaks`` is replaced.
     """
@@ -78,39 +87,55 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     identity = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long")]
     schema = "item long, item_id long, words array<long>, seeds array<long>"
     items = store(map_batches(benchmark.select(*identity, text_or_empty()).distinct(), _seed_items, schema, rule=rule))
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"))
-
-    texts, flags = docs.select(*document_key(), text_or_empty()), _seed_flags(seeds)
-    hits = store(map_batches(texts, _scan, "id long, variant int, seed long, position long", flags=flags, rule=rule))
-    seeded = hits.join(_rare(seeds, hits, _ALWAYS_RARE + rule.rare_share * docs.count()), "seed")
-    pairs = seeded.groupBy(*DOCUMENT, "item").agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    pairs = join_hot_keys(pairs, items, ["item"]).where("size(positions) >= least(2, size(seeds))")
-    wanted = store(pairs.groupBy(*DOCUMENT).agg(F.expr("collect_list(struct(item_id, words, positions)) AS items")))
-
-    schema = f"id long, variant int, leaks {_LEAKS}"
-    aligned = map_batches(texts.join(wanted, DOCUMENT), _align_items, schema, rule=rule)
-    found = store(aligned.where("size(leaks) > 0").dropDuplicates(DOCUMENT))
-    release(items, hits, wanted)
-    flags.unpersist()
+    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"), F.size("words").alias("length"))
+
+    texts = docs.select(*document_key(), text_or_empty())
+    hits = map_batches(texts.drop("id"), _find_seeds, "seed long, variant int", reaches=_reaches(seeds), rule=rule)
+    rare = store(_rare(seeds, hits, _ALWAYS_RARE + rule.rare_share * docs.count()))
+    schema = "id long, variant int, origin long, text string, hits array<struct<seed: long, position: long>>"
+    passages = store(map_batches(texts, _cut_passages, schema, reaches=_reaches(rare), rule=rule))
+
+    seeded = passages.select(*_PASSAGE, F.inline("hits")).join(rare, "seed")
+    pairs = seeded.groupBy(*_PASSAGE, "item").agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    pairs = join_hot_keys(pairs.where("size(positions) > 1"), items, ["item"])
+    wanted = pairs.groupBy(_PASSAGE).agg(F.expr("collect_list(struct(item, item_id, words, positions)) AS items"))
+    candidates = passages.drop("hits").join(wanted, _PASSAGE)
+    found = store(_best_per_item(map_batches(candidates, _align_items, from_arrow_schema(_ALIGNED), rule=rule)))
+    release(items, rare, passages)
     return found
 
 
-def _seed_flags(seeds: DataFrame) -> Broadcast:
-    """Flags that are set at the low bits of every seed. Their number is bounded whatever the benchmark's size."""
-    bits = min((seeds.count() * _FLAGS_PER_SEED + 63).bit_length(), _MAX_FLAG_BITS)
-    slots = seeds.selectExpr(f"seed & {2**bits - 1} AS slot")
-    packed = slots.groupBy(F.expr("slot div 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
-    packed, words = packed.toArrow(), np.zeros(2**bits // 64, "<i8")
-    words[packed["word"].to_numpy()] = packed["bits"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+def _reaches(seeds: DataFrame) -> Broadcast:
+    """A byte at the low bits of every seed, which says how far to look around it: that power of two, in words.
+
+    The table's size is bounded whatever the benchmark's.
+    """
+    slots = 2 ** min((seeds.count() * _SLOTS_PER_SEED + 7).bit_length(), _MAX_SLOT_BITS)
+    packed = (
+        seeds.groupBy(F.pmod("seed", F.lit(slots)).alias("slot"))
+        .agg(F.ceil(F.log2(F.max("length") * _REACH)).alias("reach"))
+        .groupBy(F.expr("slot div 8 AS word"))
+        .agg(F.expr("sum(shiftleft(reach, int(slot % 8) * 8)) AS reaches"))
+        .toArrow()
+    )
+    words = np.zeros(slots // 8, "<i8")
+    words[packed["word"].to_numpy()] = packed["reaches"].to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
 
 def _rare(seeds: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
     """Copies of a text count once, and so does each item, which makes the wording of a template common."""
-    holders = hits.select("seed", "variant").union(seeds.select("seed", F.hash("item"))).distinct()
+    holders = hits.union(seeds.select("seed", F.hash("item"))).distinct()
     counted = join_hot_keys(seeds, holders.groupBy("seed").count(), ["seed"])
     typical = counted.withColumn("median", F.median("count").over(Window.partitionBy("item")))
-    return typical.where(F.col("count") <= limit + _LEAK_SPREAD * F.col("median")).select("seed", "item")
+    return typical.where(F.col("count") <= limit + _LEAK_SPREAD * F.col("median")).select(seeds.columns)
+
+
+def _best_per_item(aligned: DataFrame) -> DataFrame:
+    leak = F.expr(f"struct(item_id, score, score / ({MATCH} * words) AS similarity, start, end)")
+    best = aligned.groupBy(*DOCUMENT, "item").agg(F.min_by(leak, F.expr("struct(-score, start)")).alias("leak"))
+    ranked = F.expr("struct(-leak.similarity, leak.item_id IS NULL, leak)")
+    return best.groupBy(DOCUMENT).agg(F.sort_array(F.collect_list(ranked))["leak"].alias("leaks"))
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,34 +154,56 @@ def _seed_items(batches: Batches, rule: LeakRule) -> Batches:
         yield worded.append_column("seeds", list_array(seeds.view(np.int64), seed_offsets))
 
 
-def _scan(batches: Batches, flags: Broadcast, rule: LeakRule) -> Batches:
+def _find_seeds(batches: Batches, reaches: Broadcast, rule: LeakRule) -> Batches:
+    for chunk in chunks(batches):
+        seeds, row, _, _ = _hits(*_words(chunk["text"])[:2], reaches.value, rule)
+        yield pa.record_batch({"seed": seeds, "variant": chunk["variant"].take(row)})
+
+
+def _hits(words: np.ndarray, offsets: np.ndarray, reaches: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, ...]:
+    """The n-grams that may be seeds, each with its row, its place among all the words, and its reach."""
+    grams, gram_offsets = gram_hashes(words, offsets, rule.seed_words)
+    found = reaches[grams.view(np.int64) & len(reaches) - 1]
+    hits = np.flatnonzero(found)
+    row = np.searchsorted(gram_offsets, hits, "right") - 1
+    return grams[hits].view(np.int64), row, hits - gram_offsets[row] + offsets[row], 1 << found[hits].astype(np.int64)
+
+
+def _cut_passages(batches: Batches, reaches: Broadcast, rule: LeakRule) -> Batches:
+    """A passage is as far as two or more seeds reach without a gap. It starts at the code point ``origin``."""
     for chunk in chunks(batches):
-        grams, offsets = gram_hashes(*_words(chunk["text"])[:2], rule.seed_words)
-        grams = grams.view(np.int64)
-        hits = np.flatnonzero(flags.value[grams & len(flags.value) - 1])
-        row = np.searchsorted(offsets, hits, "right") - 1
-        located = chunk.select(DOCUMENT).take(row).append_column("seed", grams[hits])
-        yield located.append_column("position", hits - offsets[row])
+        words, offsets, starts, ends = _words(chunk["text"])
+        seeds, row, places, reach = _hits(words, offsets, reaches.value, rule)
+        firsts = np.minimum.accumulate(np.maximum(places - reach, offsets[row])[::-1])[::-1]
+        lasts = np.maximum.accumulate(np.minimum(places + reach, offsets[row + 1] - 1))
+        bounds = np.concatenate([[0], np.flatnonzero(firsts[1:] > lasts[:-1]) + 1, [len(places)]])
+        opening, closing = bounds[:-1][np.diff(bounds) > 1], bounds[1:][np.diff(bounds) > 1] - 1
+
+        texts = {number: chunk["text"][number].as_py() for number in set(row[opening])}
+        origins = starts[firsts[opening]]
+        cut = [texts[n][start:end] for n, start, end in zip(row[opening], origins, ends[lasts[closing]], strict=True)]
+        positions = places - np.repeat(np.append(firsts, 0)[bounds[:-1]], np.diff(bounds))
+        hits = list_array(pa.StructArray.from_arrays([seeds, positions], ["seed", "position"]), bounds)
+        columns = [*chunk.select(DOCUMENT).take(row[opening]).columns, origins, pa.array(cut, pa.string())]
+        yield pa.record_batch([*columns, hits.filter(np.diff(bounds) > 1)], [*_PASSAGE, "text", "hits"])
 
 
 def _align_items(batches: Batches, rule: LeakRule) -> Batches:
     for chunk in chunks(batches):
         (words, offsets, starts, ends), found = _words(chunk["text"]), []
-        for first, last, items in zip(offsets[:-1], offsets[1:], chunk["items"], strict=True):
-            leaks = []
-            for item in items:
-                sought, positions = (item[name].values.to_numpy() for name in ("words", "positions"))
-                score, start, end = _best_passage(sought, words[first:last].view(np.int64), positions)
+        for passage, (first, last) in zip(chunk.drop_columns("text").to_pylist(), pairwise(offsets), strict=True):
+            for item in passage["items"]:
+                sought, positions = np.array(item["words"]), np.array(item["positions"])
+                score, start, end = _best_alignment(sought, words[first:last].view(np.int64), positions)
                 if score >= rule.required_score(len(sought)):
-                    span = starts[first + start], ends[first + end - 1]
-                    leaks.append((item["item_id"].as_py(), score, score / (MATCH * len(sought)), *span))
-            found.append(sorted(leaks, key=lambda leak: (-leak[2], leak[0] is None, leak)))
-        yield chunk.select(DOCUMENT).append_column("leaks", pa.array(found, pa.list_(_LEAK)))
+                    start, end = passage["origin"] + starts[first + start], passage["origin"] + ends[first + end - 1]
+                    found.append(passage | item | {"words": len(sought), "score": score, "start": start, "end": end})
+        yield pa.RecordBatch.from_pylist(found, _ALIGNED)
 
 
-def _best_passage(item: np.ndarray, words: np.ndarray, positions: np.ndarray) -> tuple[int, int, int]:
-    """The best alignment near any seed. One with a positive score spans under three words for each of the item's."""
-    reach, best = 3 * len(item), (0, 0, 0)
+def _best_alignment(item: np.ndarray, words: np.ndarray, positions: np.ndarray) -> tuple[int, int, int]:
+    """The best alignment of an item within reach of any of its seeds."""
+    reach, best = _REACH * len(item), (0, 0, 0)
     for near in np.split(positions, np.flatnonzero(np.diff(positions) > 2 * reach) + 1):
         first = max(near[0] - reach, 0)
         score, start, end = align(item, words[first : near[-1] + reach])
