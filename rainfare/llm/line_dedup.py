@@ -51,36 +51,39 @@ def _is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t\r")) == ""
 
 
-def _segment_key(max_edits: int, number: int, shorter_by: int = 0, shift: int = 0) -> Column:
+def _segment_key(max_edits: int, number: Column, shorter_by: Column | int = 0, shift: Column | int = 0) -> Column:
     """The index key of the substring that would be a segment of a shorter line, displaced by ``shift``."""
     length = F.col("length") - shorter_by
-    start, end = (F.floor(length.cast("long") * part / (max_edits + 1)).cast("int") for part in (number, number + 1))
-    return F.xxhash64("scope", length, F.lit(number), F.substring("line", start + shift + 1, end - start))
+    start, end = ((length.cast("long") * part / (max_edits + 1)).cast("int") for part in (number, number + 1))
+    position, size = start + shift + 1, end - start
+    # Where every character is one byte, a substring is found without counting characters. The hash is the same.
+    by_bytes, by_characters = F.substring("bytes", position, size), F.substring("line", position, size).cast("binary")
+    segment = F.when(F.col("length") == F.length("bytes"), by_bytes).otherwise(by_characters)
+    return F.xxhash64("scope", length, number, segment)
 
 
-def _own_keys(max_edits: int) -> Column:
-    return F.array(*(_segment_key(max_edits, number) for number in range(max_edits + 1)))
+def _measured(lines: DataFrame, **more: Column) -> DataFrame:
+    return with_costly_columns(lines, {"length": F.length("line"), "bytes": F.col("line").cast("binary"), **more})
 
 
-def _probe_keys(max_edits: int) -> Column:
+def _probes(max_edits: int) -> Column:
     """Some unchanged segment has no more edits on either side than it has segments there, which limits its shift."""
-    return F.array(
-        *(
-            _segment_key(max_edits, number, shorter_by, shift)
-            for shorter_by in range(max_edits + 1)
-            for number in range(max_edits + 1)
-            for shift in range(-number, number + 1)
-            if abs(shorter_by - shift) <= max_edits - number
-        )
-    )
+    probes = [
+        F.struct(F.lit(number).alias("number"), F.lit(shorter_by).alias("shorter_by"), F.lit(shift).alias("shift"))
+        for shorter_by in range(max_edits + 1)
+        for number in range(max_edits + 1)
+        for shift in range(-number, number + 1)
+        if abs(shorter_by - shift) <= max_edits - number
+    ]
+    return F.inline(F.array(probes))
 
 
 def _with_shared_segments(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Store each distinct line with the ``keys`` under which it meets another. Without any, its text is left out."""
-    long_enough = with_costly_columns(lines, {"length": F.length("line")}).where(F.col("length") >= min_length)
-    segments = long_enough.select("hash", F.explode(_own_keys(max_edits)).alias("key"))
+    key = _segment_key(max_edits, F.col("number"), F.col("shorter_by"), F.col("shift"))
+    probes = _measured(lines).where(f"length >= {min_length}").select("*", _probes(max_edits)).withColumn("key", key)
+    segments = probes.where("shorter_by = 0 AND shift = 0")
     index = segments.groupBy("key").agg(F.when(F.count("*") == 1, F.min("hash")).alias("sole_owner"))
-    probes = long_enough.select("hash", F.explode(_probe_keys(max_edits)).alias("key"))
     met = join_hot_keys(probes, index.hint("shuffle_hash"), ["key"]).where("NOT hash <=> sole_owner")
     both_sides = met.select("key", F.explode(F.array_compact(F.array("hash", "sole_owner"))).alias("hash"))
     shared = both_sides.groupBy("hash").agg(F.collect_set("key").alias("keys"))
@@ -96,14 +99,10 @@ def _edited_places(lines: DataFrame, max_edits: int, lines_per_tile: int, trim:
     """
     members = lines.select("place", "scope", "line", F.explode("keys").alias("key"))
     crowds = store(_crowds(members, lines_per_tile))
-    trimmed = F.lit(False)
-    if trim and not crowds.where("head + tail > 0").isEmpty():
-        trimmed = F.expr("coalesce(head + tail, 0) > 0")
-    else:
-        trim = False
-
-    measures = {"length": F.length("line"), "sketch": parity_sketch(F.col("line"))}
-    measured = with_costly_columns(lines.where("keys IS NOT NULL"), measures)
+    trim = trim and not crowds.where("head + tail > 0").isEmpty()
+    trimmed = F.expr("coalesce(head + tail, 0) > 0") & F.lit(trim)
+
+    measured = _measured(lines.where("keys IS NOT NULL"), sketch=parity_sketch(F.col("line")))
     sketched = measured.select("*", F.explode("keys").alias("key")).drop("keys").join(crowds, "key", "left")
     found = _compared_in_tiles(sketched.where(~trimmed), max_edits, lines_per_tile)
     if not trim:
@@ -132,7 +131,7 @@ def _crowds(members: DataFrame, lines_per_tile: int) -> DataFrame:
 
 def _compared_in_tiles(members: DataFrame, max_edits: int, lines_per_tile: int) -> DataFrame:
     blocks = F.coalesce(F.ceil(F.col("size") / lines_per_tile), F.lit(1))
-    indexed = F.array_contains(_own_keys(max_edits), F.col("key"))
+    indexed = F.col("key").isin([_segment_key(max_edits, F.lit(number)) for number in range(max_edits + 1)])
     members = members.withColumns({"left_blocks": blocks, "right_blocks": blocks, "indexed": indexed})
     later, earlier = (
         members.select("key", "place", "line", "sketch", "indexed", tiles(F.xxhash64("place"))).alias(name)
