@@ -26,7 +26,9 @@ _WORDS_PER_CALL = 2000
 
 # In UTF-8, every white-space character outside ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = "It's  4 o'clock in the U.S.A.\nNew York, of the\n\nworld:\n    élan 1 000 \n- (x) ;\r\nend of it.\n"
+_PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]"
+_LOWER_CASE = 0x20
+_PROBE = "It's  4 o'clock in the U.S.A.\nNew York, of the\n\nworld:\n    élan 1 000 \n- (x) ;\r\nend of it, e.g.!\n"
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,16 @@ class Vocabulary:
 class Encoder:
     """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
 
-    Most tokenizers never join characters across the last space or line feed before a word. Texts are then cut
-    there, and a bounded number of words is remembered. One that fails a probe of this gets whole texts.
+    Most tokenizers never join characters across the last space or line feed before a word, nor a letter with the
+    punctuation after it. Texts are then cut there, and a bounded number of words is remembered. Some also encode a
+    word alike after any white space and in any case, which leaves fewer to remember. A probe tells what holds for
+    this one, and if nothing does, it gets whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[list(_WIDE_SPACE_LEADS)] = False
+        self._ends_word = np.isin(np.arange(256), list(_PUNCTUATION))
         if vocabulary.library == "sentencepiece":
             pieces = SentencePieceProcessor(model_proto=vocabulary.content)
             self.size = pieces.vocab_size()
@@ -73,24 +78,38 @@ class Encoder:
             model.no_padding()
             self.size = model.get_vocab_size()
             self._ask = lambda texts: [row.ids for row in model.encode_batch_fast(texts, add_special_tokens=False)]
-            # White space before a special string is encoded as if the text ended there.
+            # A special string must stay whole, and white space before it is encoded as if the text ended there.
             for special in model.get_added_tokens_decoder().values():
                 self._starts_word[special.content.encode()[0]] = False
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
-        self.by_word = self._encode_words(pa.array([_PROBE]))[0].tolist() == self._ask([_PROBE])[0]
+                self._ends_word[list(special.content.encode())] = False
+        self.by_word = self._passes_probe(folding=True) or self._passes_probe(folding=False)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and their offsets."""
         return self._encode_words(texts) if self.by_word else flat_lists(self._encode_each(texts))
 
-    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = flat_bytes(texts)
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    def _passes_probe(self, folding: bool) -> bool:
+        self._folding = folding
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        return self._encode_words(pa.array([_PROBE]))[0].tolist() == self._ask([_PROBE])[0]
+
+    def _cut_into_words(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[gaps] = self._starts_word[data[gaps + 1]]
-        is_cut[offsets - 1] = False
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        gaps = gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]
+        is_letter = (data | _LOWER_CASE) - ord("a") < 26
+        after_letters = np.flatnonzero(is_letter[:-1] > is_letter[1:]) + 1
+        is_cut[gaps] = is_cut[after_letters[self._ends_word[data[after_letters]]]] = True
+        if self._folding:
+            data = data.copy()
+            data[gaps] = ord(" ")
+            data[gaps[is_letter[gaps + 1]] + 1] |= _LOWER_CASE
+        return data, np.flatnonzero(is_cut)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(texts)
+        data, cuts = self._cut_into_words(data, offsets)
 
         # Remembered words come first, so they keep their numbers and the new ones follow.
         known = len(self._words)
