@@ -5,13 +5,16 @@ the lists nearest to it. Within a list, table lookups give its distance to each
 cosine unless that distance rules it out even after allowing for the code's own error, so quantisation loses nothing:
 only a list that was not probed can. Lists meet their queries in tiles of bounded size, and a tile returns one row
 per linked vector, never its pairs.
+
+A crowd of near copies would still cost the square of its size. So the sample also yields the centres of crowds. All
+vectors within half the limiting angle of one centre are linked for certain, and are counted without being compared.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import offsets_of, owners_of, ranges
@@ -20,13 +23,18 @@ from rainfare.llm.quantizer import SUBSPACE_WIDTH, Quantizer
 from rainfare.llm.tables import bounded_sample, left_tiles, right_tiles, store, with_leaders
 from rainfare.operators.graphs import smallest_reachable
 from rainfare.operators.keyed import join_hot_keys
+from rainfare.sinks.workspace import release
 
+_CELL = ["scope", "list", "crowd"]
 _SAMPLE_PER_LIST = 8
 _VECTORS_PER_STEP = 1024
 
-# Covers the rounding of table lookups in single precision.
+# Covers the rounding of distances and cosines in single precision.
 _ROUNDING = 2e-3
 
+# A vector is the centre of a crowd if it has so many close neighbours among so many vectors of the sample.
+_CROWD, _CROWD_SAMPLE = 8, 2048
+
 _USABLE = "label IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"
 
 
@@ -53,7 +61,7 @@ def link_near_duplicates(
     scope = F.first(F.xxhash64("label", F.size("embedding"))).alias("scope")
     nodes = store(folded.agg(scope, *map(F.expr, ["count(*) copies", "min(vec_id) first", "first(embedding) vector"])))
 
-    found = store(_search(nodes, cosine, recall, sample_size, tile_size))
+    found = _search(nodes, cosine, recall, sample_size, tile_size)
     led = with_leaders(nodes.drop("scope", "vector"), found.selectExpr("node AS source", "root AS target"))
     counted = led.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     return join_hot_keys(rows.select("vec_id", "node"), counted, ["node"], "left").selectExpr(
@@ -72,20 +80,42 @@ def _search(nodes: DataFrame, cosine: float, recall: float, sample_size: int, ti
     lists = max(min(math.isqrt(largest) // 2, len(sample) // _SAMPLE_PER_LIST), 1)
     quantizer = Quantizer.fit(_in_index_space(sample, width), lists, cosine, recall)
 
-    plain = nodes.drop("first")
-    schema = f"{plain.schema.toDDL()}, lists array<long>, codes binary, error float"
-    coded = store(map_batches(plain, _encode, schema, quantizer=quantizer))
+    plain, closeness = nodes.drop("first"), math.sqrt((1 + cosine) / 2) + _ROUNDING
+    centres = _crowd_centres(_in_index_space(sample[:_CROWD_SAMPLE], width), closeness)
+    schema = f"{plain.schema.toDDL()}, lists array<long>, codes binary, error float, crowd long"
+    coded = store(map_batches(plain, _encode, schema, quantizer=quantizer, centres=centres, closeness=closeness))
+
+    schema, tiles = "node long, root long, links long", _tiles(coded, tile_size)
+    compared = map_groups(tiles, [*_CELL, "tile"], _search_tile, schema, quantizer=quantizer, cosine=cosine)
+    crowded = coded.where("crowd > 0")
+    crowds = crowded.groupBy("scope", "crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    counted = join_hot_keys(crowded, crowds, ["scope", "crowd"]).selectExpr("node", "root", "size - copies")
+    found = store(compared.union(counted))
+    release(coded)
+    return found
+
+
+def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
+    """A list has a cell for each crowd, and cell 0 for the rest. A query visits all but that of its own crowd."""
     probing = coded.select("*", F.explode("lists").alias("list")).withColumn("at_home", F.expr("list = lists[0]"))
-    grids = probing.groupBy("scope", "list").agg(
-        F.ceil(F.count("*") / tile_size).alias("left_blocks"),
-        F.ceil(F.count_if("at_home") / tile_size).alias("right_blocks"),
-    )
-    placed = join_hot_keys(probing, grids.where("right_blocks > 0"), ["scope", "list"])
-    carried = ["scope", "list", "node", "copies", "vector", "codes", "error", "at_home"]
-    queries = placed.select(*carried, F.lit(True).alias("is_query"), left_tiles("node"))
-    tiles = queries.union(placed.where("at_home").select(*carried, F.lit(False), right_tiles("node")))
-    schema = "node long, root long, links long"
-    return map_groups(tiles, ["scope", "list", "tile"], _search_tile, schema, quantizer=quantizer, cosine=cosine)
+    loads = probing.groupBy(_CELL).agg(F.count("*").alias("probing"), F.count_if("at_home").alias("stored"))
+    visitors = F.sum("probing").over(Window.partitionBy("scope", "list")) - F.expr("IF(crowd > 0, probing, 0)")
+    blocks = {"left_blocks": F.ceil(visitors / tile_size), "right_blocks": F.ceil(F.col("stored") / tile_size)}
+    grids = store(loads.withColumns(blocks).where("left_blocks > 0 AND right_blocks > 0").select(*_CELL, *blocks))
+
+    carried = [*_CELL, "node", "copies", "vector", "codes", "error", "at_home"]
+    visits = join_hot_keys(probing.withColumnRenamed("crowd", "own_crowd"), grids, ["scope", "list"])
+    queries = visits.where("crowd = 0 OR crowd != own_crowd").select(*carried, left_tiles("node"))
+    stored = join_hot_keys(probing.where("at_home"), grids, _CELL).select(*carried, right_tiles("node"))
+    return queries.withColumn("is_query", F.lit(True)).union(stored.withColumn("is_query", F.lit(False)))
+
+
+def _crowd_centres(units: np.ndarray, closeness: float) -> np.ndarray:
+    close, centres = units @ units.T >= closeness, []
+    while (sizes := close.sum(axis=1)).max() >= _CROWD:
+        centres.append(sizes.argmax())
+        close = close[:, ~close[centres[-1]]]
+    return units[centres]
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +135,7 @@ def _in_index_space(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarr
     return units
 
 
-def _encode(batches: Batches, quantizer: Quantizer) -> Batches:
+def _encode(batches: Batches, quantizer: Quantizer, centres: np.ndarray, closeness: float) -> Batches:
     """A pair in two lists is looked for only from the lower one, so that it is counted once."""
     for batch in batches:
         for start in range(0, len(batch), _VECTORS_PER_STEP):
@@ -116,7 +146,8 @@ def _encode(batches: Batches, quantizer: Quantizer) -> Batches:
             probed = lists >= lists[:, :1]
             step = step.append_column("lists", list_array(lists[probed], offsets_of(probed.sum(axis=1))))
             step = step.append_column("codes", binary_array(codes.ravel(), np.arange(len(step) + 1) * codes.shape[1]))
-            yield step.append_column("error", errors)
+            crowds = np.column_stack([np.full(len(step), closeness), units @ centres.T]).argmax(axis=1)
+            yield step.append_column("error", errors).append_column("crowd", crowds)
 
 
 def _search_tile(tile: pa.Table, quantizer: Quantizer, cosine: float) -> pa.Table:

@@ -58,6 +58,15 @@ def test_calibrated_probes_find_nearly_all_links_at_the_limit_and_no_others(spar
     assert found[:, 1].sum() >= 0.97 * sum(links for _, links, _ in expected)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    noise = np.random.default_rng(2).normal(size=(60_000, 16))
+    rows = [(number, vector, 0) for number, vector in enumerate((1 + 0.01 * noise).tolist())]
+
+    found = link_near_duplicates(frame(spark, SCHEMA, [*rows, (-1, [-1.0] * 16, 0)]), tile_size=100)
+
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(59_999, 0, 60_000), (0, -1, 1)])
+
+
 def test_table_lookups_are_within_the_error_of_the_code_and_few_lists_are_probed():
     units = unit(np.random.default_rng(0).normal(size=(4000, 64))).astype(np.float32)
     quantizer = Quantizer.fit(units, lists=64, cosine=0.93, recall=0.99)
