@@ -60,10 +60,11 @@ def bounded_sample(rows: DataFrame, stratum: Column, counts: Mapping[object, int
 def salted(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Add the ``salt`` that ``with_repeated_key`` needs: it divides a batch's rows of one ``key`` into twos and threes.
 
-    So a key is as cool as after a partial aggregate, and each of its rows is still seen to have company.
+    So a key is as cool as after a partial aggregate, and each of its rows is still seen to have company. A retried
+    task gives the same salts if it gets its rows in the same order, as it does from a stored table.
     """
     keys = entries["key"].to_numpy()
-    order, salt = np.argsort(keys), np.empty(len(keys), np.int32)
+    order, salt = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int32)
     counts = np.diff(run_offsets(keys[order]))
     salt[order] = np.minimum(ranges(0, counts) // 2, np.repeat(np.maximum(counts // 2 - 1, 0), counts))
     return entries.append_column("salt", salt)
