@@ -25,8 +25,8 @@ from rainfare.llm.weak_supervision import LabelModel, fit_logistic
 # The counts that are collected have a row per kind and combination of votes, which this bounds.
 MAX_LABELERS = 16
 
-_FEATURES = 2**15
-_FEATURE_GROUPS = ("look", "wording", "voters")
+_FEATURE_GROUPS, _PER_GROUP = ("look", "wording", "voters"), 2**14
+_FEATURES = len(_FEATURE_GROUPS) * _PER_GROUP
 _CONTEXT_CHARACTERS = 40
 
 _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -99,12 +99,14 @@ def _described(candidate: Column, labelers: Sequence[Labeler]) -> Column:
     fired = F.array_compact(F.array(*(F.when(F.getbit(votes, F.lit(bit)) == 1, bit) for bit in range(len(labelers)))))
     shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
     previous_word = F.lower(F.substring_index(F.rtrim(candidate["before"]), " ", -1))
-    traits = [F.array(kind, shape), F.array_append(F.split(F.lower(value), " "), previous_word), fired]
+    words = F.array_union(F.split(F.lower(value), " "), F.array(previous_word))
 
-    def hashed(group: str, traits: Column) -> Column:
-        return F.transform(traits, lambda trait: F.pmod(F.hash(kind, F.lit(group), trait), F.lit(_FEATURES)))
+    def hashed(group: int, traits: Column) -> Column:
+        """Each group has numbers of its own, so that no word can take on the weight of a vote."""
+        numbers = F.transform(traits, lambda trait: F.pmod(F.hash(kind, trait), F.lit(_PER_GROUP)) + group * _PER_GROUP)
+        return numbers.alias(_FEATURE_GROUPS[group])
 
-    features = [hashed(group, own).alias(group) for group, own in zip(_FEATURE_GROUPS, traits, strict=True)]
+    features = [hashed(group, traits) for group, traits in enumerate([F.array(kind, shape), words, fired])]
     return F.struct(*(candidate[name].alias(name) for name in [*_SPAN, "votes"]), *features)
 
 
