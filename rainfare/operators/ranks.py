@@ -46,6 +46,8 @@ def values_at_ranks(rows: DataFrame, keys: Sequence[str], value: str, ranks: Map
     ]
     return (
         join_null_safe(counted, wanted_bins, [*keys, "_bin"])
+        # A group has only a few wanted bins, so one shuffle can serve both the window and the aggregate.
+        .repartition(*keys)
         .withColumn("_before", F.sum("_copies").over(in_bin) + F.expr("_before_bin - _copies"))
         .groupBy(*keys, "value_count")
         .agg(*at_ranks)
