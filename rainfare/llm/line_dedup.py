@@ -34,7 +34,9 @@ def remove_repeated_lines(
     """
     if not 0 <= max_edits <= MAX_EDITS or min_length <= max_edits:
         raise ValueError(f"max_edits must lie between 0 and {MAX_EDITS}, and below min_length")
-    numbered = docs.select(*document_key(), F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    # In one select with the generator, the key would hash the whole text again for each of its lines.
+    keyed = docs.select(*document_key(), "text")
+    numbered = keyed.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
     first = F.min(F.struct(F.struct(*DOCUMENT, "number").alias("place"), "line")).alias("first")
     distinct = numbered.where(~_is_blank(F.col("line"))).groupBy(F.xxhash64("line").alias("hash")).agg(first)
     lines = _with_shared_segments(distinct.select("hash", "first.*", F.lit(0).alias("scope")), max_edits, min_length)

@@ -90,6 +90,12 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)])
 
 
+def test_a_text_of_very_many_lines_takes_linear_time(spark):
+    found = remove_repeated_lines(documents(spark, [(1, "a line\n" * 500_000)]))
+
+    assert rows_of(found) == [(1, "a line\n", 500_000, 499_999)]
+
+
 def test_odd_rows_and_extra_columns(spark):
     found = remove_repeated_lines(with_clashing_columns(documents(spark, odd_rows())))
 
