@@ -8,8 +8,9 @@ size can differ in, say d. Among any d + 1 of a set's words, one is therefore eq
 offers its d + 1 rarest, which keeps boilerplate out of the join. A set with d + 1 unique words needs no partner.
 
 *Verification.* The sets that offer a word are verified against one of them, the pivot. Those that are similar to it
-are connected already, so a group of near copies takes linear work. Only the loose ones meet all the others, in tiles
-of bounded size, where a sketch of one bit per shingle rules most pairs out and the rest are intersected.
+are connected already, so a group of near copies takes linear work. The loose ones meet the others, unless too many of
+their shingles are theirs alone. That happens in tiles of bounded size, where a sketch of one bit per shingle rules most
+pairs out and the rest are intersected.
 """
 
 import math
@@ -21,7 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import gram_hashes, mix, offsets_of, ranges, span_hashes, true_spans
@@ -38,6 +39,7 @@ from rainfare.llm.tables import (
     with_leaders,
     with_repeated_key,
 )
+from rainfare.operators.columns import with_costly_columns
 from rainfare.operators.keyed import join_hot_keys
 from rainfare.sinks.workspace import release
 
@@ -52,6 +54,7 @@ _BITS_PER_DIFFERENCE = 16
 
 # A set counts as so many shingles more, which bounds the number of small sets in a tile.
 _SET_LOAD = 512
+_SMALL_BLOCK = 64
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,7 @@ class Similarity:
     def max_difference(self, size):
         """The greatest symmetric difference between a set of this size and a similar one."""
         above, below = self.ratio
-        return size * (below - above) // above
+        return F.floor(size * (below - above) / above) if isinstance(size, Column) else size * (below - above) // above
 
     def smallest_partner(self, size):
         """The least size of a set that is similar to one of this size."""
@@ -125,8 +128,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, tile_load: int) -> Da
 
     pivot_sets = sets.selectExpr("node AS pivot", "set AS pivot_set")
     members = join_hot_keys(sets.select("node", "set", F.explode("pivots").alias("pivot")), pivot_sets, ["pivot"])
-    shared, total = F.size(F.array_intersect("set", "pivot_set")).cast("long"), F.size("set") + F.size("pivot_set")
-    members = store(members.select("pivot", "node", "set", (~similarity.holds(shared, total)).alias("loose")))
+    members = with_costly_columns(members, {"unlike": F.array_except("set", "pivot_set")})
+    shared, total = (F.size("set") - F.size("unlike")).cast("long"), F.size("set") + F.size("pivot_set")
+    members = store(members.select("pivot", "node", "set", "unlike", (~similarity.holds(shared, total)).alias("loose")))
     edges = members.where("NOT loose").selectExpr("node AS source", "pivot AS target")
     led = with_leaders(nodes, edges.union(_links_of_loose(members, similarity, tile_load))).select("node", "leader")
     release(neighbourhoods, sets, members)
@@ -154,16 +158,39 @@ def _pivots(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links_of_loose(members: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    load = F.when(F.col("node") != F.col("pivot"), F.size("set") + _SET_LOAD)
-    grids = members.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(F.col("loose"), load)) / tile_load).alias("left_blocks"),
-        F.ceil(F.sum(load) / tile_load).alias("right_blocks"),
-        F.count(load).alias("others"),
-    )
-    placed = join_hot_keys(members.where("node != pivot"), grids.where("left_blocks > 0 AND others > 1"), ["pivot"])
-    left = placed.where("loose").select("pivot", "node", "set", "loose", F.lit(True).alias("left"), left_tiles("node"))
-    right = placed.select("pivot", "node", "set", "loose", F.lit(False), right_tiles("node"))
-    return map_groups(left.union(right), ["pivot", "tile"], _link, "source long, target long", similarity=similarity)
+    side = math.isqrt(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def blocks(chosen: Column) -> Column:
+        """Enough to bound a tile, and to give a crowd's tiles to all tasks as long as each is worth sending."""
+        load = F.sum(F.when(chosen, F.size("set") + _SET_LOAD))
+        return F.greatest(F.ceil(load / tile_load), F.least(F.ceil(F.count_if(chosen) / _SMALL_BLOCK), F.lit(side)))
+
+    sides, grid = store(_sides(members.where("node != pivot"), similarity)), ["pivot", "grid"]
+    shape = [blocks(F.col("left")).alias("left_blocks"), blocks(~F.col("left")).alias("right_blocks")]
+    grids = sides.groupBy(grid).agg(*shape, F.expr("min(node) < max(node) AS has_pairs"))
+    placed = join_hot_keys(sides, grids.where("has_pairs AND left_blocks * right_blocks > 0"), grid)
+    left, right = placed.where("left"), placed.where("NOT left")
+    tiles = left.select(*sides.columns, left_tiles("node")).union(right.select(*sides.columns, right_tiles("node")))
+    links = store(map_groups(tiles, [*grid, "tile"], _link, "source long, target long", similarity=similarity))
+    release(sides)
+    return links
+
+
+def _sides(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put the sets around each pivot on the ``left`` and right of two grids that hold every pair still in question.
+
+    Shingles that only one of them has count against each of its pairs. A set with too many of those is left out, and
+    one with over half as many is peripheral: it can only be similar to a central one, which has fewer.
+    """
+    holders = members.select("pivot", "node", F.explode("unlike").alias("shingle")).groupBy("pivot", "shingle")
+    private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
+    counted = members.join(private.groupBy("pivot", "node").count(), ["pivot", "node"], "left").fillna(0, "count")
+    allowed = similarity.max_difference(F.size("set") - F.col("count"))
+    hopeful = counted.where(F.col("count") <= allowed).withColumn("central", 2 * F.col("count") <= allowed)
+    roles = """stack(4,
+        0, true, loose AND central,      0, false, true,
+        1, true, loose AND NOT central,  1, false, central AND NOT loose) AS (grid, left, takes_part)"""
+    return hopeful.selectExpr("pivot", "node", "set", "loose", roles).where("takes_part").drop("takes_part")
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from rainfare.llm.arrays import ranges, run_offsets
 from rainfare.operators.graphs import connected_components
 from rainfare.operators.keyed import join_hot_keys
 from rainfare.session import scoped_settings
-from rainfare.sinks.workspace import materialize
+from rainfare.sinks.workspace import materialize, release
 
 DOCUMENT = ["id", "variant"]
 
@@ -95,5 +95,6 @@ def with_leaders(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``leader``, the smallest ``first`` among the nodes that ``edges`` connect it to."""
     linked = store(nodes.select("node", "first").join(connected_components(edges), "node"))
     leaders = linked.groupBy("component").agg(F.min("first").alias("leader"))
-    led = join_hot_keys(linked, leaders, ["component"]).select("node", "leader")
+    led = store(join_hot_keys(linked, leaders, ["component"]).select("node", "leader"))
+    release(linked)
     return nodes.join(led, "node", "left").withColumn("leader", F.coalesce("leader", "first"))

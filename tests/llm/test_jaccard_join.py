@@ -69,6 +69,18 @@ def test_chains_of_near_copies_equal_brute_force(spark, size, threshold, tile_lo
     assert_same_rows(found, brute_force(rows, size, threshold))
 
 
+@pytest.mark.parametrize("threshold", ["0.9", "0.8"])
+def test_a_crowd_around_the_threshold_and_shared_boilerplate_equal_brute_force(spark, threshold):
+    choose, base = random.Random(4), prose("base", 100)
+    changes = [(choose.sample(range(0, 100, 3), choose.randint(2, 8)), choose.randrange(40)) for _ in range(500)]
+    texts = [reworded(base, *positions, salt=salt) for positions, salt in changes]
+    rows = list(enumerate(texts + [f"{base} {prose(number, number % 40)}" for number in range(1, 200, 2)]))
+
+    found = similar_components(documents(spark, rows), Similarity(3, float(threshold)), tile_load=30_000)
+
+    assert_same_rows(found, brute_force(rows, 3, threshold))
+
+
 def test_pairs_right_on_the_threshold_link_at_every_size(spark):
     rows = []
     for tenth in range(1, 60):
