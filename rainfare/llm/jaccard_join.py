@@ -14,19 +14,16 @@ pairs out and the rest are intersected.
 """
 
 import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import cached_property
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.llm.arrays import gram_hashes, mix, offsets_of, ranges, span_hashes, true_spans
-from rainfare.llm.batches import Batches, chunks, flat_bytes, flat_lists, list_array, map_batches, map_groups
+from rainfare.llm.arrays import mix, offsets_of, ranges
+from rainfare.llm.batches import Batches, chunks, flat_lists, list_array, map_batches, map_groups
+from rainfare.llm.shingles import Similarity, parity_sketches, set_digests, shingle_sets
 from rainfare.llm.tables import (
     DOCUMENT,
     beside_documents,
@@ -57,41 +54,6 @@ _SET_LOAD = 512
 _SMALL_BLOCK = 64
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are similar if the Jaccard index of their distinct ``words``-word shingles reaches ``threshold``.
-
-    Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words is one shingle.
-    """
-
-    words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if self.words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("words must be at least 1, and threshold must lie above 0 and not above 1")
-
-    @cached_property
-    def ratio(self) -> tuple[int, int]:
-        """The threshold as a numerator and a denominator, so that a pair right on it is judged exactly."""
-        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
-
-    def holds(self, shared, total):
-        """Whether two sets are similar, given the size of their intersection and the sum of their sizes."""
-        above, below = self.ratio
-        return shared * below >= (total - shared) * above
-
-    def max_difference(self, size):
-        """The greatest symmetric difference between a set of this size and a similar one."""
-        above, below = self.ratio
-        return F.floor(size * (below - above) / above) if isinstance(size, Column) else size * (below - above) // above
-
-    def smallest_partner(self, size):
-        """The least size of a set that is similar to one of this size."""
-        above, below = self.ratio
-        return -(-size * above // below)
-
-
 def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 2**19) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that similar texts lead to.
 
@@ -103,24 +65,45 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity(), t
     an empty table stays empty, and other columns are ignored.
     """
     led = _with_leaders(docs, similarity, tile_load)
-    return led.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
+    return led.select("itself.doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 2**19) -> DataFrame:
     """One unchanged row for each component of ``similar_components``: the one with the smallest id."""
     led = _with_leaders(docs, similarity, tile_load)
-    leaders = led.where("id = leader.id AND variant = leader.variant").select(*DOCUMENT)
+    leaders = led.where("itself = leader").select("itself.id", "itself.variant")
     return beside_documents(docs, leaders, "semi").dropDuplicates(DOCUMENT).select("doc.*")
 
 
-def _with_leaders(docs: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
-    """Equal sets are one ``node``, so copies are never compared with each other."""
-    texts = docs.select(F.col("doc_id").cast("long"), *document_key(), text_or_empty())
-    schema = "doc_id long, id long, variant int, n_shingles long, node long"
-    profiles = store(map_batches(texts, _profile, schema, similarity=similarity))
-    itself = F.struct(*DOCUMENT, "doc_id")
-    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min(itself).alias("first"))
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 2**19) -> DataFrame:
+    """The links behind ``similar_components``: a ``doc_id``, an ``earlier_id`` and their ``jaccard`` index.
 
+    Each copy of a set is paired with its first holder only, and different sets are paired once, through their first
+    holders. A crowd of near copies has as many pairs as the square of its size, which the components avoid.
+    """
+    profiles, nodes = _profiles(docs, similarity)
+    members = _members(docs, nodes, similarity)
+    found = _tiled_links(members.withColumn("loose", F.lit(True)), similarity, tile_load, spanning=False).distinct()
+    release(members)
+    for end in ("source", "target"):
+        found = join_hot_keys(found, nodes.selectExpr(f"node AS {end}", f"first AS first_{end}"), [end])
+    different = found.selectExpr("greatest(first_source, first_target)", "least(first_source, first_target)", "jaccard")
+    copies = join_hot_keys(profiles, nodes, ["node"]).where("itself != first").selectExpr("itself", "first", "1D")
+    pairs = copies.distinct().union(different).toDF("later", "earlier", "jaccard")
+    return pairs.selectExpr("later.doc_id", "earlier.doc_id AS earlier_id", "jaccard")
+
+
+def _profiles(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each row with the ``node`` of its set, and each node with its ``first`` holder. Copies are never compared."""
+    texts = docs.select(F.struct(*document_key(), F.col("doc_id").cast("long").alias("doc_id")), text_or_empty())
+    schema = "itself struct<id: long, variant: int, doc_id: long>, n_shingles long, node long"
+    profiles = store(map_batches(texts.toDF("itself", "text"), _profile, schema, similarity=similarity))
+    return profiles, profiles.where("n_shingles > 0").groupBy("node").agg(F.min("itself").alias("first"))
+
+
+def _members(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set that may have a partner, once per pivot: with what is ``unlike`` the pivot, and whether it is loose."""
+    texts = docs.select(*document_key(), text_or_empty())
     neighbourhoods = _pivots(texts.select("text"), similarity)
     wanted = nodes.join(neighbourhoods, "node").select("first.id", "first.variant", "pivots")
     fetched = texts.join(wanted, DOCUMENT).dropDuplicates(DOCUMENT).select("pivots", "text")
@@ -131,10 +114,18 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, tile_load: int) -> Da
     members = with_costly_columns(members, {"unlike": F.array_except("set", "pivot_set")})
     shared, total = (F.size("set") - F.size("unlike")).cast("long"), F.size("set") + F.size("pivot_set")
     members = store(members.select("pivot", "node", "set", "unlike", (~similarity.holds(shared, total)).alias("loose")))
-    edges = members.where("NOT loose").selectExpr("node AS source", "pivot AS target")
-    led = with_leaders(nodes, edges.union(_links_of_loose(members, similarity, tile_load))).select("node", "leader")
-    release(neighbourhoods, sets, members)
-    return join_hot_keys(profiles, led, ["node"], "left").withColumn("leader", F.coalesce("leader", itself))
+    release(neighbourhoods, sets)
+    return members
+
+
+def _with_leaders(docs: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
+    profiles, nodes = _profiles(docs, similarity)
+    members = _members(docs, nodes, similarity)
+    others = members.where("node != pivot")
+    edges = _tiled_links(others, similarity, tile_load, spanning=True).drop("jaccard")
+    led = with_leaders(nodes, edges.union(others.where("NOT loose").select("node", "pivot"))).select("node", "leader")
+    release(members)
+    return join_hot_keys(profiles, led, ["node"], "left").withColumn("leader", F.coalesce("leader", "itself"))
 
 
 def _pivots(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -157,7 +148,8 @@ def _pivots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return pivots
 
 
-def _links_of_loose(members: DataFrame, similarity: Similarity, tile_load: int) -> DataFrame:
+def _tiled_links(members: DataFrame, similarity: Similarity, tile_load: int, spanning: bool) -> DataFrame:
+    """The links of the loose sets around each pivot: all of them, or if ``spanning`` enough to connect the same."""
     side = math.isqrt(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def blocks(chosen: Column) -> Column:
@@ -165,13 +157,14 @@ def _links_of_loose(members: DataFrame, similarity: Similarity, tile_load: int)
         load = F.sum(F.when(chosen, F.size("set") + _SET_LOAD))
         return F.greatest(F.ceil(load / tile_load), F.least(F.ceil(F.count_if(chosen) / _SMALL_BLOCK), F.lit(side)))
 
-    sides, grid = store(_sides(members.where("node != pivot"), similarity)), ["pivot", "grid"]
+    sides, grid = store(_sides(members, similarity)), ["pivot", "grid"]
     shape = [blocks(F.col("left")).alias("left_blocks"), blocks(~F.col("left")).alias("right_blocks")]
     grids = sides.groupBy(grid).agg(*shape, F.expr("min(node) < max(node) AS has_pairs"))
     placed = join_hot_keys(sides, grids.where("has_pairs AND left_blocks * right_blocks > 0"), grid)
     left, right = placed.where("left"), placed.where("NOT left")
     tiles = left.select(*sides.columns, left_tiles("node")).union(right.select(*sides.columns, right_tiles("node")))
-    links = store(map_groups(tiles, [*grid, "tile"], _link, "source long, target long", similarity=similarity))
+    schema = "source long, target long, jaccard double"
+    links = store(map_groups(tiles, [*grid, "tile"], _link_tile, schema, similarity=similarity, spanning=spanning))
     release(sides)
     return links
 
@@ -193,49 +186,18 @@ def _sides(members: DataFrame, similarity: Similarity) -> DataFrame:
     return hopeful.selectExpr("pivot", "node", "set", "loose", roles).where("takes_part").drop("takes_part")
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, end to end, and their offsets."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    starts, ends, offsets = true_spans((data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t")), offsets)
-    words, counts = span_hashes(data, starts, ends), np.diff(offsets)
-    lacking = np.where(counts > 0, np.maximum(size - counts, 0), 0)
-    padded = np.insert(words, np.repeat(offsets[1:], lacking), 0)
-    shingles, offsets = gram_hashes(padded, offsets_of(counts + lacking), size)
-    for start, end in pairwise(offsets.tolist()):
-        shingles[start:end].sort()
-    is_new = np.ones(len(shingles) + 1, bool)
-    np.not_equal(shingles[1:], shingles[:-1], out=is_new[1:-1])
-    is_new[offsets] = True
-    kept = np.flatnonzero(is_new[:-1])
-    return shingles[kept], np.searchsorted(kept, offsets)
-
-
-def parity_sketches(flips: np.ndarray, shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """One sketch per set, end to end: each shingle XORs its ``flips`` into the word that its hash chooses."""
-    sizes, sketch_offsets = np.diff(offsets), offsets_of(widths)
-    places = np.repeat(sketch_offsets[:-1], sizes) + ((shingles >> 33).view(np.int64) * np.repeat(widths, sizes) >> 31)
-    sketches = np.zeros(sketch_offsets[-1], np.uint64)
-    np.bitwise_xor.at(sketches, places, flips)
-    return sketches
-
-
-def _nodes(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A digest of each set."""
-    return mix(np.diff(np.cumulative_sum(shingles, include_initial=True)[offsets])).view(np.int64)
-
-
 def _profile(batches: Batches, similarity: Similarity) -> Batches:
     for chunk in chunks(batches):
         shingles, offsets = shingle_sets(chunk["text"], similarity.words)
         sized = chunk.drop_columns("text").append_column("n_shingles", np.diff(offsets))
-        yield sized.append_column("node", _nodes(shingles, offsets))
+        yield sized.append_column("node", set_digests(shingles, offsets))
 
 
 def _sets(batches: Batches, similarity: Similarity) -> Batches:
     for chunk in chunks(batches):
         shingles, offsets = shingle_sets(chunk["text"], similarity.words)
         sets = list_array(shingles.view(np.int64), offsets)
-        yield pa.record_batch({"pivots": chunk["pivots"], "node": _nodes(shingles, offsets), "set": sets})
+        yield pa.record_batch({"pivots": chunk["pivots"], "node": set_digests(shingles, offsets), "set": sets})
 
 
 def _sketch_words(batches: Batches, similarity: Similarity) -> Batches:
@@ -256,29 +218,34 @@ def _words(texts: pa.Array, similarity: Similarity) -> pa.RecordBatch:
     spare = widths - similarity.max_difference(np.minimum(sizes[row], tops)) - 1
     banded = shingles[ranges(offsets[row], sizes[row])]
     words = parity_sketches(banded, banded, offsets_of(sizes[row]), widths)
-    sketch = {"node": _nodes(shingles, offsets)[row], "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
+    sketch = {"node": set_digests(shingles, offsets)[row], "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
     keys = (words + mix(ranges(band << 32, widths))).view(np.int64)
     return pa.record_batch({"key": keys} | {name: np.repeat(values, widths) for name, values in sketch.items()})
 
 
-def _link(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Enough links between the two sides of a tile to connect what all of its links would."""
+def _link_tile(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
+    links = np.fromiter(_links(tile, similarity, spanning), [("source", "i8"), ("target", "i8"), ("jaccard", "f8")])
+    return pa.table({name: links[name] for name in links.dtype.names})
+
+
+def _links(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[tuple[int, int, float]]:
     (shingles, offsets), nodes = flat_lists(tile["set"]), tile["node"].to_numpy()
     shingles, sizes, on_left = shingles.view(np.uint64), np.diff(offsets), tile["left"].to_numpy()
     width = similarity.max_difference(int(sizes.max())) * _BITS_PER_DIFFERENCE // 64 + 1
     sketches = parity_sketches(1 << (shingles & 63), shingles, offsets, np.full(len(tile), width)).reshape(-1, width)
-    sets, links = np.split(shingles, offsets[1:-1]), []
+    sets = np.split(shingles, offsets[1:-1])
 
     component = np.where(tile["loose"].to_numpy(), nodes, tile["pivot"].to_numpy())
     for one in np.flatnonzero(on_left):
         others = np.flatnonzero(~on_left & (component != component[one]))
         distance = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
-        nearest, total = np.argsort(distance), sizes[others] + sizes[one]
-        others = others[nearest[similarity.holds((total - distance) // 2, total)[nearest]]]
+        nearest, totals = np.argsort(distance), sizes[others] + sizes[one]
+        others = others[nearest[similarity.holds((totals - distance) // 2, totals)[nearest]]]
         while len(others):
             other, others = others[0], others[1:]
-            if similarity.holds(len(np.intersect1d(sets[one], sets[other], True)), sizes[one] + sizes[other]):
-                links.append((nodes[one], nodes[other]))
-                component[component == component[other]] = component[one]
-                others = others[component[others] != component[one]]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
+            shared, total = len(np.intersect1d(sets[one], sets[other], assume_unique=True)), sizes[one] + sizes[other]
+            if similarity.holds(shared, total):
+                yield *sorted(nodes[[one, other]]), shared / (total - shared)
+                if spanning:
+                    component[component == component[other]] = component[one]
+                    others = others[component[others] != component[one]]

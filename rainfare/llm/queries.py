@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.decontamination import with_leaks
 from rainfare.llm.embedding_dedup import link_near_duplicates
-from rainfare.llm.jaccard_join import Similarity, similar_components
+from rainfare.llm.jaccard_join import similar_components
 from rainfare.llm.language import fit_language_model, identify_languages
 from rainfare.llm.line_dedup import remove_repeated_lines
 from rainfare.llm.packing import pack_by_retrieval
 from rainfare.llm.pii import find_personal_data
 from rainfare.llm.pii_spans import CERTAIN_KINDS
 from rainfare.llm.sharding import record_size, write_shards
+from rainfare.llm.shingles import Similarity
 from rainfare.llm.substring_dedup import remove_repeated_substrings
 from rainfare.llm.tables import text_or_empty
 from rainfare.llm.token_counts import CountCache, count_tokens

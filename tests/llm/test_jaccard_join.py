@@ -6,14 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rainfare.llm.jaccard_join import (
-    Similarity,
-    drop_near_duplicates,
-    parity_sketches,
-    shingle_sets,
-    similar_components,
-)
+from rainfare.llm.jaccard_join import drop_near_duplicates, similar_components, similar_pairs
 from rainfare.llm.queries import similar_documents
+from rainfare.llm.shingles import Similarity, parity_sketches, shingle_sets
 from tests.llm.corpus import (
     documents,
     odd_rows,
@@ -81,6 +76,16 @@ def test_a_crowd_around_the_threshold_and_shared_boilerplate_equal_brute_force(s
     assert_same_rows(found, brute_force(rows, 3, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_once_and_copies_point_to_their_first(spark):
+    rows, first, expected = drifting_copies(9), {}, []
+    for doc_id, own in ((doc_id, frozenset(shingles(text, 3))) for doc_id, text in sorted(rows) if text):
+        indices = [(doc_id, earlier, len(own & other) / len(own | other)) for other, earlier in first.items()]
+        expected += [(doc_id, first[own], 1.0)] if own in first else [pair for pair in indices if pair[2] >= 0.8]
+        first.setdefault(own, doc_id)
+
+    assert_same_rows(similar_pairs(documents(spark, rows + rows[:50]), Similarity(3, 0.8), 9000), expected)
+
+
 def test_pairs_right_on_the_threshold_link_at_every_size(spark):
     rows = []
     for tenth in range(1, 60):
