@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainfare.llm.decontamination import drop_contaminated
-from rainfare.llm.jaccard_join import Similarity, drop_near_duplicates
+from rainfare.llm.jaccard_join import drop_near_duplicates
 from rainfare.llm.language import fit_language_model, keep_identified
 from rainfare.llm.line_dedup import remove_repeated_lines
 from rainfare.llm.queries import training_pieces
+from rainfare.llm.shingles import Similarity
 from rainfare.llm.tables import store, unpacked
 from rainfare.session import build_session
 from rainfare.sinks.workspace import release
