@@ -27,12 +27,15 @@ def record_size() -> Column:
     return F.octet_length(text_or_empty()).cast("long") + _ID_BYTES
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 16 * 2**20) -> DataFrame:
+def shuffle_into_shards(
+    docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = 16 * 2**20, max_tasks: int = 100_000
+) -> DataFrame:
     """Every row with its ``shard`` and its ``slot`` there, counted from 0. Shards differ by one row at most.
 
     The order depends on the ids, texts and arguments, and not on partitioning or on retried tasks. Equal texts
     scatter like any others. Null ids and null, empty or very long texts are ordinary records, and repeated rows
     each get a slot. An empty table stays empty. Input columns called ``shard`` or ``slot`` are replaced.
+    Each bucket has a task of its own up to ``max_tasks``. Beyond that, a task takes successive ones in turn.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be at least 1")
@@ -42,10 +45,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
 
-    # Each bucket starts with a row that says where it lies in the permutation. A task takes successive buckets.
+    # Each bucket starts with a row that says where it lies in the permutation.
     heads = _first_positions(sizes.groupBy(bucket).count())
     records = union_by_name(docs.select(draw, F.struct("*").alias("doc")).select("*", bucket), heads)
-    tasks = min(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(buckets, max_tasks)
     scattered = records.repartitionById(tasks, F.expr(f"int(bucket * {tasks} div {buckets})"))
     schema = StructType([records.schema["doc"]]).add("shard", "integer").add("slot", "long")
     ordered = scattered.sortWithinPartitions("bucket", "draw")

@@ -37,13 +37,13 @@ def test_every_permutation_is_equally_likely():
 def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):
     docs = documents(spark, [(number, "a copy" if number % 3 else str(number)) for number in range(3000)])
 
-    def order(source, seed):
-        placed = shuffle_into_shards(source, 5, seed, bucket_bytes=8)
+    def order(source, seed, tasks=8):
+        placed = shuffle_into_shards(source, 5, seed, bucket_bytes=8, max_tasks=tasks)
         return [doc_id for _, _, doc_id in sorted(rows_of(placed, "shard", "slot", "doc_id"))]
 
     first = order(docs, 1)
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": 2, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        assert order(docs.repartition(7), 1) == first
+    with scoped_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert order(docs.repartition(7), 1, tasks=2) == first
     assert abs(np.corrcoef([first, order(docs, 2), range(3000)])[0, 1:]).max() < 0.08
 
 
