@@ -26,6 +26,8 @@ from rainfare.operators.keyed import join_hot_keys
 from rainfare.sinks.workspace import release
 
 _CELL = ["scope", "list", "crowd"]
+_LINKS = "node long, root long, links long"
+_PROBES_PER_TURN, _MAX_TURNS = 4, 16
 _SAMPLE_PER_LIST = 8
 _VECTORS_PER_STEP = 1024
 
@@ -57,9 +59,13 @@ def link_near_duplicates(
         raise ValueError("cosine and recall must lie above 0 and not above 1")
     node = F.when(F.expr(_USABLE), F.xxhash64("label", "embedding")).alias("node")
     rows = vectors.select(F.col("vec_id").cast("long"), node, "label", "embedding")
-    folded = rows.where("node IS NOT NULL").groupBy("node")
-    scope = F.first(F.xxhash64("label", F.size("embedding"))).alias("scope")
-    nodes = store(folded.agg(scope, *map(F.expr, ["count(*) copies", "min(vec_id) first", "first(embedding) vector"])))
+    folded = rows.where("node IS NOT NULL").groupBy("node").agg(
+        F.first(F.xxhash64("label", F.size("embedding"))).alias("scope"),
+        F.first("embedding").alias("vector"),
+        F.count("*").alias("copies"),
+        F.min("vec_id").alias("first"),
+    )
+    nodes = store(folded)
 
     found = _search(nodes, cosine, recall, sample_size, tile_size)
     led = with_leaders(nodes.drop("scope", "vector"), found.selectExpr("node AS source", "root AS target"))
@@ -85,24 +91,33 @@ def _search(nodes: DataFrame, cosine: float, recall: float, sample_size: int, ti
     schema = f"{plain.schema.toDDL()}, lists array<long>, codes binary, error float, crowd long"
     coded = store(map_batches(plain, _encode, schema, quantizer=quantizer, centres=centres, closeness=closeness))
 
-    schema, tiles = "node long, root long, links long", _tiles(coded, tile_size)
-    compared = map_groups(tiles, [*_CELL, "tile"], _search_tile, schema, quantizer=quantizer, cosine=cosine)
+    probing = coded.select("*", F.explode("lists").alias("list")).withColumn("at_home", F.expr("list = lists[0]"))
+    grids, found = store(_grids(probing, tile_size)), store(_links_within_crowds(coded))
+    # Vectors travel to every list that they probe, so the lists take turns and each turn frees its shuffle.
+    turns = min(math.ceil(quantizer.probes / _PROBES_PER_TURN), _MAX_TURNS)
+    for turn in range(turns):
+        tiles = _tiles(probing.where(F.col("list") % turns == turn), grids)
+        compared = map_groups(tiles, [*_CELL, "tile"], _search_tile, _LINKS, quantizer=quantizer, cosine=cosine)
+        found = found.union(store(compared))
+    release(coded, grids)
+    return found
+
+
+def _links_within_crowds(coded: DataFrame) -> DataFrame:
     crowded = coded.where("crowd > 0")
     crowds = crowded.groupBy("scope", "crowd").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-    counted = join_hot_keys(crowded, crowds, ["scope", "crowd"]).selectExpr("node", "root", "size - copies")
-    found = store(compared.union(counted))
-    release(coded)
-    return found
+    return join_hot_keys(crowded, crowds, ["scope", "crowd"]).selectExpr("node", "root", "size - copies AS links")
 
 
-def _tiles(coded: DataFrame, tile_size: int) -> DataFrame:
+def _grids(probing: DataFrame, tile_size: int) -> DataFrame:
     """A list has a cell for each crowd, and cell 0 for the rest. A query visits all but that of its own crowd."""
-    probing = coded.select("*", F.explode("lists").alias("list")).withColumn("at_home", F.expr("list = lists[0]"))
     loads = probing.groupBy(_CELL).agg(F.count("*").alias("probing"), F.count_if("at_home").alias("stored"))
     visitors = F.sum("probing").over(Window.partitionBy("scope", "list")) - F.expr("IF(crowd > 0, probing, 0)")
     blocks = {"left_blocks": F.ceil(visitors / tile_size), "right_blocks": F.ceil(F.col("stored") / tile_size)}
-    grids = store(loads.withColumns(blocks).where("left_blocks > 0 AND right_blocks > 0").select(*_CELL, *blocks))
+    return loads.withColumns(blocks).where("left_blocks > 0 AND right_blocks > 0").select(*_CELL, *blocks)
+
 
+def _tiles(probing: DataFrame, grids: DataFrame) -> DataFrame:
     carried = [*_CELL, "node", "copies", "vector", "codes", "error", "at_home"]
     visits = join_hot_keys(probing.withColumnRenamed("crowd", "own_crowd"), grids, ["scope", "list"])
     queries = visits.where("crowd = 0 OR crowd != own_crowd").select(*carried, left_tiles("node"))
