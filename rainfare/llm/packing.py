@@ -11,12 +11,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets
 from rainfare.llm.batches import Batches, binary_array, chunks, flat_bytes, map_batches, map_groups
-from rainfare.llm.tables import store, text_or_empty
+from rainfare.llm.tables import store, text_or_empty, with_positions
 from rainfare.llm.tokenizer import ENCODING_CHUNK_BYTES, Vocabulary, encoder_for
 
 # BM25's saturation of repeated terms, and its allowance for document length.
@@ -149,8 +149,8 @@ def _count_terms(batches: Batches, terms: int, id_type: np.dtype) -> Batches:
 def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the routes end to end and cut that line into equal shards. A busy route is spread over several."""
     load = F.sum(F.least("tokens", F.lit(shard_tokens)) + _DOCUMENT_LOAD).alias("load")
-    routes = encoded.groupBy("route").agg(load).withColumn("end", F.sum("load").over(Window.orderBy("route")))
-    shard = F.expr(f"(end - 1 - pmod(draw, load)) div {shard_tokens}")
+    routes = with_positions(encoded.groupBy("route").agg(load), "route", "load")
+    shard = F.expr(f"(position + pmod(draw, load)) div {shard_tokens}")
     return encoded.join(F.broadcast(routes), "route").withColumn("shard", shard)
 
 

@@ -9,17 +9,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainfare.llm.arrays import mix, run_offsets
 from rainfare.llm.batches import Batches, map_batches, whole_groups
-from rainfare.llm.tables import store, text_or_empty, unpacked
+from rainfare.llm.tables import store, text_or_empty, unpacked, with_positions
 from rainfare.operators.columns import union_by_name
 
 _ID_BYTES = 8
-_BUCKETS_PER_BLOCK = 4096
 
 
 def record_size() -> Column:
@@ -46,7 +45,7 @@ def shuffle_into_shards(
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
 
     # Each bucket starts with a row that says where it lies in the permutation.
-    heads = _first_positions(sizes.groupBy(bucket).count())
+    heads = with_positions(sizes.groupBy(bucket).count(), "bucket", "count").drop("count")
     records = union_by_name(docs.select(draw, F.struct("*").alias("doc")).select("*", bucket), heads)
     tasks = min(buckets, max_tasks)
     scattered = records.repartitionById(tasks, F.expr(f"int(bucket * {tasks} div {buckets})"))
@@ -74,21 +73,12 @@ def fisher_yates(count: int, seed: int, stream: int) -> list[int]:
     return order
 
 
-def _first_positions(counts: DataFrame) -> DataFrame:
-    """The number of rows in all earlier buckets, summed in two levels so that no task sees every bucket."""
-    blocked = counts.withColumn("block", F.expr(f"bucket div {_BUCKETS_PER_BLOCK}"))
-    blocks = blocked.groupBy("block").agg(F.sum("count").alias("rows"))
-    before = blocks.select("block", (F.sum("rows").over(Window.orderBy("block")) - F.col("rows")).alias("before"))
-    within = F.sum("count").over(Window.partitionBy("block").orderBy("bucket")) - F.col("count")
-    return blocked.join(before, "block").select("bucket", (F.col("before") + within).alias("first_position"))
-
-
 def _shuffle_buckets(batches: Batches, seed: int, rows: int, shards: int) -> Batches:
     for table in whole_groups(batches, "bucket"):
         docs = table["doc"].combine_chunks()
         for head, end in pairwise(run_offsets(table["bucket"].to_numpy())):
             order = np.array(fisher_yates(end - head - 1, seed, table["bucket"][head].as_py()))
-            position = table["first_position"][head].as_py() + np.arange(len(order))
+            position = table["position"][head].as_py() + np.arange(len(order))
             shard = position * shards // rows
             slot = position - (shard * rows + shards - 1) // shards
             yield pa.record_batch({"doc": docs.take(head + 1 + order), "shard": shard.astype(np.int32), "slot": slot})

@@ -17,6 +17,7 @@ DOCUMENT = ["id", "variant"]
 
 _LAST_ID = 2**63 - 1
 _DRAWS = 2**52
+_KEYS_PER_BLOCK = 256
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -57,6 +58,18 @@ def bounded_sample(rows: DataFrame, stratum: Column, counts: Mapping[object, int
     return rows.where(F.pmod("draw", F.lit(_DRAWS)) < share * _DRAWS).orderBy("draw").limit(size)
 
 
+def with_positions(totals: DataFrame, key: str, size: str) -> DataFrame:
+    """Lay rows end to end by a unique integer key, and add the ``position`` at which each starts.
+
+    Sizes are summed in two levels, so that no task sees every key.
+    """
+    blocked = totals.withColumn("_block", F.floor(F.col(key) / _KEYS_PER_BLOCK))
+    blocks = blocked.groupBy("_block").agg(F.sum(size).alias("_size"))
+    before = blocks.select("_block", (F.sum("_size").over(Window.orderBy("_block")) - F.col("_size")).alias("_before"))
+    within = F.sum(size).over(Window.partitionBy("_block").orderBy(key)) - F.col(size)
+    return blocked.join(before, "_block").select(*totals.columns, (F.col("_before") + within).alias("position"))
+
+
 def salted(entries: pa.RecordBatch) -> pa.RecordBatch:
     """Add the ``salt`` that ``with_repeated_key`` needs: it divides a batch's rows of one ``key`` into twos and threes.
 
