@@ -22,8 +22,14 @@ _ROW_BYTES = 64
 
 def map_batches(rows: DataFrame, work: Callable[..., Batches], schema: object, /, **arguments: object) -> DataFrame:
     """Pass each partition through ``work(batches, **arguments)``."""
+
+    def run(batches: Batches) -> Batches:
+        yield from work(batches, **arguments)
+        # The worker process outlives its task, and Arrow would hold on to all that it ever needed at once.
+        pa.default_memory_pool().release_unused()
+
     share_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: work(batches, **arguments), schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_groups(
