@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the following aggregate a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same plans again and again. These two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike INT96, these timestamps carry statistics, so time filters skip row groups of written tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs about a millisecond per expression.
