@@ -94,9 +94,9 @@ def _search(nodes: DataFrame, cosine: float, recall: float, sample_size: int, ti
     probing = coded.select("*", F.explode("lists").alias("list")).withColumn("at_home", F.expr("list = lists[0]"))
     grids, found = store(_grids(probing, tile_size)), store(_links_within_crowds(coded))
     # Vectors travel to every list that they probe, so the lists take turns and each turn frees its shuffle.
-    turns = min(math.ceil(quantizer.probes / _PROBES_PER_TURN), _MAX_TURNS)
-    for turn in range(turns):
-        tiles = _tiles(probing.where(F.col("list") % turns == turn), grids)
+    turn = F.col("list") % min(math.ceil(quantizer.probes / _PROBES_PER_TURN), _MAX_TURNS)
+    for (number,) in grids.select(turn).distinct().collect():
+        tiles = _tiles(probing.where(turn == number), grids)
         compared = map_groups(tiles, [*_CELL, "tile"], _search_tile, _LINKS, quantizer=quantizer, cosine=cosine)
         found = found.union(store(compared))
     release(coded, grids)

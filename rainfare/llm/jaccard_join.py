@@ -218,7 +218,8 @@ def _words(texts: pa.Array, similarity: Similarity) -> pa.RecordBatch:
     spare = widths - similarity.max_difference(np.minimum(sizes[row], tops)) - 1
     banded = shingles[ranges(offsets[row], sizes[row])]
     words = parity_sketches(banded, banded, offsets_of(sizes[row]), widths)
-    sketch = {"node": set_digests(shingles, offsets)[row], "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
+    nodes = set_digests(shingles, offsets)[row]
+    sketch = {"node": nodes, "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
     keys = (words + mix(ranges(band << 32, widths))).view(np.int64)
     return pa.record_batch({"key": keys} | {name: np.repeat(values, widths) for name, values in sketch.items()})
 
