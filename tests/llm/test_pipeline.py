@@ -1,9 +1,11 @@
+import threading
+
 import pytest
 
 import corpus_pipeline
 from rainfare.llm.tables import store
 from tests.llm.corpus import odd_rows, prose, reworded, stored_documents, with_clashing_columns
-from tests.support import frame, rows_of, values_of
+from tests.support import assert_same_rows, frame, rows_of, values_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -52,7 +54,24 @@ def test_odd_and_empty_tables_pass_all_stages(spark, data_dir, rows):
     assert sorted(values_of(pieces.where("start = 0"), "doc_id")) == (rows and [-(2**63), 4, 5, 6, 7, 7])
 
 
-def test_most_of_an_ordinary_corpus_is_packed(spark, small):
-    packed = set(values_of(corpus_pipeline.run(spark, small.folder), "doc_id"))
+@pytest.fixture(scope="module")
+def pieces(spark, small) -> list[tuple]:
+    return rows_of(corpus_pipeline.run(spark, small.folder))
+
+
+def test_most_of_an_ordinary_corpus_is_packed(small, pieces):
+    assert 0.75 < len({doc_id for doc_id, *_ in pieces}) / len(stored_documents(small)) < 1
+
+
+def test_lost_shuffle_output_is_recomputed_and_changes_nothing(spark, small, pieces):
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.sparkContext._jsc.sc().env().executorId()
+    losses = [threading.Timer(seconds, tracker.removeOutputsOnExecutor, [executor]) for seconds in (1, 2, 3)]
+
+    for loss in losses:
+        loss.start()
+    disturbed = rows_of(corpus_pipeline.run(spark, small.folder))
+    for loss in losses:
+        loss.join()
 
-    assert 0.75 < len(packed) / len(stored_documents(small)) < 1
+    assert_same_rows(disturbed, pieces)
