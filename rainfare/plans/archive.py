@@ -30,6 +30,7 @@ class EventArchive:
             stored = self.arrivals.read().where(F.unix_date("arrival_date").isin(days))
             return dated.join(stored, "delivery_id", "left_anti").select(dated.columns)
 
+        # An empty first write gives even a new archive the columns to compare with.
         self.arrivals.append(dated.limit(0))
         self.arrivals.append(missing())
         require_no_rows(missing().select("delivery_id"), "rows_differ", "the archive lacks deliveries")
