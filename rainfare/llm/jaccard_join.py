@@ -1,13 +1,14 @@
 """Group documents whose sets of word shingles are similar, with an exact join on parity sketches.
 
-A parity sketch is an array of words into which each shingle is XOR-ed at a place that its hash decides. Shingles
+A parity sketch is an array of cells into which each shingle is XOR-ed at a place that its hash decides. Shingles
 that two sets share cancel out, so the Hamming distance of their sketches is at most their symmetric difference.
 
-*Pigeonhole join.* Sets fall into bands by size, and a band has a sketch with more words than two similar sets of that
-size can differ in, say d. Among any d + 1 of a set's words, one is therefore equal in every similar set. Each set
-offers its d + 1 rarest, which keeps boilerplate out of the join. A set with d + 1 unique words needs no partner.
+*Pigeonhole join.* Sets fall into bands by size, and a band has a sketch with more 64-bit cells than two similar sets of
+that size can differ in, say d. Among any d + 1 of a set's cells, one is therefore equal in every similar set. Each set
+offers its d + 1 rarest and keeps the *spare* ones back, which keeps boilerplate out of the join. A set with d + 1
+unique cells has no partner.
 
-*Verification.* The sets that offer a word are verified against one of them, the pivot. Those that are similar to it
+*Verification.* The sets that offer a cell are verified against one of them, the pivot. Those that are similar to it
 are connected already, so a group of near copies takes linear work. The loose ones meet the others, unless too many of
 their shingles are theirs alone. That happens in tiles of bounded size, where a sketch of one bit per shingle rules most
 pairs out and the rest are intersected.
@@ -43,14 +44,16 @@ from rainfare.sinks.workspace import release
 # The greatest set size of each band.
 _BAND_TOPS = np.array([math.ceil(8 * 1.5**band) for band in range(50)])
 
-# A band's sketch has this many words for each that may differ, and a few more, so that a set can choose.
-_WORDS_PER_DIFFERENCE, _EXTRA_WORDS = 1.25, 4
+# A band's sketch has this many cells for each that may differ, and a few more, so that a set can choose.
+_CELLS_PER_DIFFERENCE, _EXTRA_CELLS = 1.25, 4
 
 # With so many bits for each shingle that may differ, few differences cancel out by chance.
 _BITS_PER_DIFFERENCE = 16
 
 # A set counts as so many shingles more, which bounds the number of small sets in a tile.
 _SET_LOAD = 512
+
+# Spreading a crowd over more tasks does not pay with fewer sets than this on a side of a tile.
 _SMALL_BLOCK = 64
 
 
@@ -131,7 +134,7 @@ def _with_leaders(docs: DataFrame, similarity: Similarity, tile_load: int) -> Da
 def _pivots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` that may have a partner, with its ``pivots``. Two similar sets always have one in common."""
     schema, sketch = "key long, node long, band short, spare int, salt int", ["node", "band", "spare"]
-    shared = with_repeated_key(map_batches(texts, _sketch_words, schema, similarity=similarity))
+    shared = with_repeated_key(map_batches(texts, _sketch, schema, similarity=similarity))
     candidates = store(shared.groupBy(*sketch).agg(F.collect_set("key").alias("keys")).where("size(keys) > spare"))
 
     held = candidates.select(*sketch, F.explode("keys").alias("key"))
@@ -200,27 +203,27 @@ def _sets(batches: Batches, similarity: Similarity) -> Batches:
         yield pa.record_batch({"pivots": chunk["pivots"], "node": set_digests(shingles, offsets), "set": sets})
 
 
-def _sketch_words(batches: Batches, similarity: Similarity) -> Batches:
+def _sketch(batches: Batches, similarity: Similarity) -> Batches:
     for batch in chunks(batches, max_bytes=2**23):
-        yield salted(pa.concat_batches([_words(chunk["text"], similarity) for chunk in chunks([batch])]))
+        yield salted(pa.concat_batches([_cells(chunk["text"], similarity) for chunk in chunks([batch])]))
 
 
-def _words(texts: pa.Array, similarity: Similarity) -> pa.RecordBatch:
+def _cells(texts: pa.Array, similarity: Similarity) -> pa.RecordBatch:
     """A pair meets in the band of its smaller set, so a set is sketched in every band that a partner may lie in."""
     shingles, offsets = shingle_sets(texts, similarity.words)
-    sizes = np.diff(offsets)
-    lowest, own = np.searchsorted(_BAND_TOPS, [similarity.smallest_partner(sizes), sizes])
-    counts = np.where(sizes > 0, own - lowest + 1, 0)
-    row, band = np.repeat(np.arange(len(sizes)), counts), ranges(lowest, counts)
+    sizes, nodes = np.diff(offsets), set_digests(shingles, offsets)
+    distinct = np.unique(nodes, return_index=True)[1]
+    lowest, own = np.searchsorted(_BAND_TOPS, [similarity.smallest_partner(sizes[distinct]), sizes[distinct]])
+    counts = np.where(sizes[distinct] > 0, own - lowest + 1, 0)
+    row, band = np.repeat(distinct, counts), ranges(lowest, counts)
 
     tops = _BAND_TOPS[band]
-    widths = (similarity.max_difference(tops) * _WORDS_PER_DIFFERENCE).astype(np.int64) + _EXTRA_WORDS
+    widths = (similarity.max_difference(tops) * _CELLS_PER_DIFFERENCE).astype(np.int64) + _EXTRA_CELLS
     spare = widths - similarity.max_difference(np.minimum(sizes[row], tops)) - 1
     banded = shingles[ranges(offsets[row], sizes[row])]
-    words = parity_sketches(banded, banded, offsets_of(sizes[row]), widths)
-    nodes = set_digests(shingles, offsets)[row]
-    sketch = {"node": nodes, "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
-    keys = (words + mix(ranges(band << 32, widths))).view(np.int64)
+    cells = parity_sketches(banded, banded, offsets_of(sizes[row]), widths)
+    sketch = {"node": nodes[row], "band": band.astype(np.int16), "spare": spare.astype(np.int32)}
+    keys = (cells + mix(ranges(band << 32, widths))).view(np.int64)
     return pa.record_batch({"key": keys} | {name: np.repeat(values, widths) for name, values in sketch.items()})
 
 

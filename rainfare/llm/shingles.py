@@ -69,7 +69,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def parity_sketches(flips: np.ndarray, shingles: np.ndarray, offsets: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """One sketch per set, end to end: each shingle XORs its ``flips`` into the word that its hash chooses."""
+    """One sketch per set, end to end: each shingle XORs its ``flips`` into the cell that its hash chooses."""
     sizes, sketch_offsets = np.diff(offsets), offsets_of(widths)
     places = np.repeat(sketch_offsets[:-1], sizes) + ((shingles >> 33).view(np.int64) * np.repeat(widths, sizes) >> 31)
     sketches = np.zeros(sketch_offsets[-1], np.uint64)
