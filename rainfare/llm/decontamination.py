@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rainfare.llm.alignment import MATCH, align
 from rainfare.llm.arrays import gram_hashes, span_hashes, true_spans
 from rainfare.llm.batches import Batches, chunks, folded_characters, list_array, map_batches
-from rainfare.llm.tables import DOCUMENT, beside_documents, document_key, store, text_or_empty, unpacked
+from rainfare.llm.tables import DOCUMENT, beside_documents, document_key, readable_text, store, unpacked
 from rainfare.operators.keyed import join_hot_keys
 from rainfare.sinks.workspace import release
 
@@ -86,10 +86,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     identity = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long")]
     schema = "item long, item_id long, words array<long>, seeds array<long>"
-    items = store(map_batches(benchmark.select(*identity, text_or_empty()).distinct(), _seed_items, schema, rule=rule))
+    items = store(map_batches(benchmark.select(*identity, readable_text()).distinct(), _seed_items, schema, rule=rule))
     seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"), F.size("words").alias("length"))
 
-    texts = docs.select(*document_key(), text_or_empty())
+    texts = docs.select(*document_key(), readable_text())
     hits = map_batches(texts.drop("id"), _find_seeds, "seed long, variant int", reaches=_reaches(seeds), rule=rule)
     rare = store(_rare(seeds, hits, _ALWAYS_RARE + rule.rare_share * docs.count()))
     schema = "id long, variant int, origin long, text string, hits array<struct<seed: long, position: long>>"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import owners_of, run_offsets, span_hashes, true_spans
 from rainfare.llm.batches import CHUNK_BYTES, Batches, chunks, flat_lists, folded_characters, list_array, map_batches
-from rainfare.llm.tables import bounded_sample, text_or_empty, unpacked
+from rainfare.llm.tables import bounded_sample, readable_text, unpacked
 from rainfare.operators.columns import with_costly_columns
 from rainfare.session import share_package
 
@@ -71,7 +71,7 @@ def fit_language_model(
     nothing, and if there are no others the model is empty. ``doc_id`` only helps to draw the sample.
     """
     draw = F.xxhash64("doc_id", "text", "lang").alias("draw")
-    usable = labelled.where("lang IS NOT NULL").select("lang", text_or_empty(), draw)
+    usable = labelled.where("lang IS NOT NULL").select("lang", readable_text(), draw)
     counts = dict(usable.groupBy("lang").count().take(MAX_MACHINES + 1))
     if sum(1 + len(group) * (len(group) - 1) // 2 for group in _grouped(set(counts), families)) > MAX_MACHINES:
         raise ValueError(f"the labels in lang need more than {MAX_MACHINES} classifiers")
@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, model: list[Family]) -> DataFrame:
     def predict(texts: pa.Array) -> pa.Array:
         return _predict_all(texts, shared)
 
-    packed = docs.select(F.struct("*").alias("doc"), text_or_empty())
+    packed = docs.select(F.struct("*").alias("doc"), readable_text())
     judged = with_costly_columns(packed, {"verdict": predict("text")})
     return unpacked(judged, lang_pred=F.col("verdict.language"), score=F.col("verdict.score"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets
 from rainfare.llm.batches import Batches, binary_array, chunks, flat_bytes, map_batches, map_groups
-from rainfare.llm.tables import store, text_or_empty, with_positions
+from rainfare.llm.tables import readable_text, store, with_positions
 from rainfare.llm.tokenizer import ENCODING_CHUNK_BYTES, Vocabulary, encoder_for
 
 # BM25's saturation of repeated terms, and its allowance for document length.
@@ -52,7 +52,7 @@ def pack_by_retrieval(
         raise ValueError("window, shard_tokens and query_terms must be at least 1, and end_id at least 0")
     terms = max(encoder_for(vocabulary).size, end_id + 1)
     id_type = np.dtype("<u2" if terms <= 2**16 else "<u4")
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("draw"), text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("draw"), readable_text())
     schema = "doc_id long, draw long, route long, tokens long, ids binary"
     encoded = store(map_batches(texts, _encode, schema, vocabulary=vocabulary, end_id=end_id, id_type=id_type))
 

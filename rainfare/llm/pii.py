@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rainfare.llm.batches import Batches, chunks, flat_lists, map_batches
 from rainfare.llm.pii_labelers import LABELERS, Labeler
 from rainfare.llm.pii_spans import KINDS, candidate_spans, certain_spans, check_digits_hold
-from rainfare.llm.tables import bounded_sample, store, text_or_empty
+from rainfare.llm.tables import bounded_sample, readable_text, store
 from rainfare.llm.weak_supervision import LabelModel, fit_logistic
 
 # The counts that are collected have a row per kind and combination of votes, which this bounds.
@@ -50,7 +50,7 @@ def find_personal_data(
     """
     if len(labelers) > MAX_LABELERS or not any(labeler.supports for labeler in labelers):
         raise ValueError(f"there must be at most {MAX_LABELERS} labelers, and one that supports")
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+    texts = docs.select(F.col("doc_id").cast("long"), readable_text())
     scanned = map_batches(texts, _scan, from_arrow_schema(_SCANNED))
     voted = F.transform("candidates", lambda candidate: candidate.withField("votes", _votes(candidate, labelers)))
     described = F.transform(voted, lambda candidate: _described(candidate, labelers))

@@ -31,6 +31,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit("")).alias("text")
 
 
+def readable_text() -> Column:
+    """``text_or_empty`` for operators that decode it: a replacement character stands for any invalid UTF-8."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def document_key() -> list[Column]:
     """The columns ``DOCUMENT``, which identify and order documents and are never null.
 

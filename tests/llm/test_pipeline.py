@@ -1,6 +1,7 @@
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rainfare.llm.tables import store
@@ -54,6 +55,17 @@ def test_odd_and_empty_tables_pass_all_stages(spark, data_dir, rows):
     assert sorted(values_of(pieces.where("start = 0"), "doc_id")) == (rows and [-(2**63), 4, 5, 6, 7, 7])
 
 
+def test_invalid_utf8_stops_no_stage(spark, data_dir):
+    # The stray byte is deliberate, and made up for the test.
+    docs = frame(spark, DOCUMENTS, [(1, prose(1, 50), "en", None, None)])
+    docs = docs.withColumn("text", F.expr("text || string(X'FF')"))
+
+    for _, stage in corpus_pipeline.STAGES:
+        docs = store(stage(spark, docs, data_dir))
+
+    assert values_of(docs, "doc_id") == [1]
+
+
 @pytest.fixture(scope="module")
 def pieces(spark, small) -> list[tuple]:
     return rows_of(corpus_pipeline.run(spark, small.folder))
