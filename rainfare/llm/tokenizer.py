@@ -2,8 +2,9 @@
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib.metadata import version
 from pathlib import Path
 
@@ -28,6 +29,7 @@ _WORDS_PER_CALL = 2000
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]"
 _LOWER_CASE = 0x20
+_PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 _PROBE = "It's  4 o'clock in the U.S.A.\nNew York, of the\n\nworld:\n    élan 1 000 \n- (x) ;\r\nend of it, e.g.!\n"
 
 
@@ -77,7 +79,7 @@ class Encoder:
             model.no_truncation()
             model.no_padding()
             self.size = model.get_vocab_size()
-            self._ask = lambda texts: [row.ids for row in model.encode_batch_fast(texts, add_special_tokens=False)]
+            self._ask = partial(_ask_tokenizer, model, _plain_spelling(model))
             # A special string must stay whole, and white space before it is encoded as if the text ended there.
             for special in model.get_added_tokens_decoder().values():
                 self._starts_word[special.content.encode()[0]] = False
@@ -133,6 +135,32 @@ class Encoder:
         return pa.concat_arrays([pa.array(self._ask(call.to_pylist()), self._ids.type) for call in calls])
 
 
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the characters of a plain word have become when it reaches the model. Empty if it does not stay whole."""
+
+    def parts(word: str) -> list[str]:
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)] if tokenizer.pre_tokenizer else []
+
+    words = {code: parts(f" x{chr(code)}") for code in range(256) if _PLAIN_WORD.fullmatch(f" {chr(code)}")}
+    added = [f" {token.content.strip()}" for token in tokenizer.get_added_tokens_decoder().values()]
+    if any(len(word) != 1 for word in words.values()) or any(map(_PLAIN_WORD.fullmatch, added)):
+        return {}
+    [start] = parts(" x")
+    return {ord(" "): start.removesuffix("x")} | {code: word.removeprefix(start) for code, [word] in words.items()}
+
+
+def _ask_tokenizer(tokenizer: Tokenizer, spelling: dict[int, str], texts: list[str]) -> list[list[int]]:
+    """A plain word goes straight to the tokenizer's model, in a third of the time that the whole tokenizer takes."""
+    plain, split = [spelling and _PLAIN_WORD.fullmatch(text) for text in texts], tokenizer.model.tokenize
+    others = [text for text, is_plain in zip(texts, plain, strict=True) if not is_plain]
+    encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+    return [
+        [token.id for token in split(text.translate(spelling))] if is_plain else next(encoded).ids
+        for text, is_plain in zip(texts, plain, strict=True)
+    ]
+
+
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """The encoder of this process, which later tasks reuse together with the words that it remembers."""

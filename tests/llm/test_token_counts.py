@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, data_files, rows_of
 
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　́\0<.'sΣİé1😀日", "  ", "\n\n", "the", "'ll"]
-FRAGMENTS += ["The", "E", ",", "=\u0338", "<|endoftext|>", "<|Endoftext|>"]
+FRAGMENTS += [" the", " ß", "àÿ", "The", "E", ",", "=\u0338", "<|endoftext|>", "<|Endoftext|>"]
 
 
 @cache
