@@ -22,6 +22,8 @@ def write_text_files(rows: DataFrame, text: str, folder: str) -> None:
         rows.select(text, (F.spark_partition_id() % MAX_FOLDERS).alias("shard"))
         .write.partitionBy("shard")
         .option("maxRecordsPerFile", 1)
+        # Tasks move their own files into place. The folder is new, so nobody can see it half filled.
+        .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         .text(folder, compression="none", lineSep=ADDED_ENDING)
     )
 
