@@ -40,6 +40,8 @@ def test_a_query_is_stored_under_its_name(spark, small, tmp_path):
         (["archive-events"], "events_by_region"),
         (["merge-trips"], "silver_trips"),
         (["issue-receipts"], "receipt_outbox"),
+        (["recover-receipts"], "receipt_retries"),
+        (["resend-commands"], "command_outbox"),
         (["publish-revenue"], "city_daily_revenue"),
     ],
 )
