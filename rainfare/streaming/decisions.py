@@ -127,7 +127,11 @@ class VehiclePositioning(StreamJob):
         return self.commands.read()
 
     def _plan(self, news: DataFrame, closed: Column, batch: int) -> DataFrame:
-        """Move each city on to the epoch second ``closed``, plan the ticks on the way, and return its progress."""
+        """Move each city on to the epoch second ``closed``, plan the ticks on the way, and return its progress.
+
+        That holds the city's ``first_tick``, how far it has been heard, and how far it was planned before and after
+        this batch. It stops short of an ``unread_tick`` in the news.
+        """
         earlier = [self.progress.read([batch - 1])] if batch else []
         unknown = self.spark.range(0).selectExpr("id AS planned_until", "id AS unread_tick")
         cities = union_by_name(news, unknown, *earlier).where("zone_city IS NOT NULL").groupBy("zone_city").agg(
