@@ -27,8 +27,11 @@ _WORDS_PER_CALL = 2000
 
 # In UTF-8, every white-space character outside ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+
+# Marks that end the word before them, and the bit that lower-cases an ASCII letter.
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]"
 _LOWER_CASE = 0x20
+
 _PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 _PROBE = "It's  4 o'clock in the U.S.A.\nNew York, of the\n\nworld:\n    élan 1 000 \n- (x) ;\r\nend of it, e.g.!\n"
 
