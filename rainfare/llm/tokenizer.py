@@ -28,9 +28,9 @@ _WORDS_PER_CALL = 2000
 # In UTF-8, every white-space character outside ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 
-# Marks that end the word before them, and the bit that lower-cases an ASCII letter.
+# Marks that end the word before them, the bit that lower-cases an ASCII letter, and the first byte beyond ASCII.
 _PUNCTUATION = b"!\"#$%&()*+,-./:;=?@[]"
-_LOWER_CASE = 0x20
+_LOWER_CASE, _ASCII_END = 0x20, 0x80
 
 _PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 _PROBE = "It's  4 o'clock in the U.S.A.\nNew York, of the\n\nworld:\n    élan 1 000 \n- (x) ;\r\nend of it, e.g.!\n"
@@ -109,7 +109,9 @@ class Encoder:
         if self._folding:
             data = data.copy()
             data[gaps] = ord(" ")
-            data[gaps[is_letter[gaps + 1]] + 1] |= _LOWER_CASE
+            # Some combining marks compose with a small letter but not with its capital, so ASCII must follow.
+            initials = gaps[is_letter[gaps + 1]] + 1
+            data[initials[data.take(initials + 1, mode="clip") < _ASCII_END]] |= _LOWER_CASE
         return data, np.flatnonzero(is_cut)
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

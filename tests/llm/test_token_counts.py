@@ -1,4 +1,5 @@
 import os
+import string
 from functools import cache
 from itertools import pairwise
 
@@ -46,6 +47,15 @@ def test_the_encoder_gives_the_ids_of_the_library(name, texts):
     assert encoder.by_word == (name != PIECES)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_a_mark_that_composes_only_with_the_small_letter_stays_apart_from_the_capital(name):
+    texts = [f"a {capital}{chr(mark)}b" for capital in string.ascii_uppercase for mark in range(0x300, 0x370)]
+
+    ids, offsets = encoder_for(Vocabulary.load(name)).encode(pa.array(texts))
+
+    assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [*map(library(name), texts)]
+
+
 def test_the_query_counts_like_the_library(spark, medium):
     expected = [(*row, row[2] > 512) for row in counted(stored_documents(medium))]
 
