@@ -25,7 +25,7 @@ def remove_repeated_lines(
 
     A line goes if an earlier one (smaller ``doc_id``, or the same document and an earlier position) is equal to it,
     or if both have at least ``min_length`` characters and are at most ``max_edits`` edits apart. Lines are judged
-    on the input, whatever their length. They end at line feeds, and are told apart by a 64-bit hash.
+    on the input, whatever their length. They end at line feeds.
 
     Blank lines stay, and so do null and empty texts. A null id counts as the greatest. Different texts under one id
     are ordered by a hash, and rows equal in id and text are one document and all get its result. An empty table
@@ -37,9 +37,10 @@ def remove_repeated_lines(
     # In one select with the generator, the key would hash the whole text again for each of its lines.
     keyed = docs.select(*document_key(), "text")
     numbered = keyed.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    first = F.min(F.struct(F.struct(*DOCUMENT, "number").alias("place"), "line")).alias("first")
-    distinct = numbered.where(~_is_blank(F.col("line"))).groupBy(F.xxhash64("line").alias("hash")).agg(first)
-    lines = _with_shared_segments(distinct.select("hash", "first.*", F.lit(0).alias("scope")), max_edits, min_length)
+    # Hashes only speed up the sort and propose candidates. A line is never removed on their word.
+    copies = numbered.where(~_is_blank(F.col("line"))).groupBy(F.xxhash64("line").alias("hash"), "line")
+    distinct = copies.agg(F.min(F.struct(*DOCUMENT, "number")).alias("place"))
+    lines = _with_shared_segments(distinct.withColumn("scope", F.lit(0)), max_edits, min_length)
 
     edited = _edited_places(lines, max_edits, lines_per_tile)
     verdicts = lines.selectExpr("place.*", "true AS first").union(edited.selectExpr("place.*", "false"))

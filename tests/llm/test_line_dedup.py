@@ -90,6 +90,17 @@ def test_very_long_lines_are_compared_to_their_ends(spark):
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)])
 
 
+def test_different_lines_with_the_same_hash_both_stay(spark):
+    # The second line is made up so that its 64-bit hash equals that of the first.
+    rows = list(enumerate(["an ordinary line", "poglpsqtpwXMjCVE", "poglpsqtpwXMjCVE", "an ordinary lime"]))
+    docs = documents(spark, rows)
+    assert docs.select(F.xxhash64("text")).distinct().count() == 2
+
+    found = remove_repeated_lines(docs, min_length=8)
+
+    assert_same_rows(found.select("doc_id", "n_removed"), [(0, 0), (1, 0), (2, 1), (3, 1)])
+
+
 def test_a_text_of_very_many_lines_takes_linear_time(spark):
     found = remove_repeated_lines(documents(spark, [(1, "a line\n" * 500_000)]))
 
