@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rainfare.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets
 from rainfare.llm.batches import Batches, binary_array, chunks, flat_bytes, map_batches, map_groups
-from rainfare.llm.tables import readable_text, store, with_positions
+from rainfare.llm.tables import readable_text, repeated_draws, store, with_own_draws, with_positions
 from rainfare.llm.tokenizer import ENCODING_CHUNK_BYTES, Vocabulary, encoder_for
 
 # BM25's saturation of repeated terms, and its allowance for document length.
@@ -147,11 +147,12 @@ def _count_terms(batches: Batches, terms: int, id_type: np.dtype) -> Batches:
 
 
 def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
-    """Lay the routes end to end and cut that line into equal shards. A busy route is spread over several."""
+    """Lay the routes end to end and cut that line into equal shards. A busy route or repeated row fills several."""
     load = F.sum(F.least("tokens", F.lit(shard_tokens)) + _DOCUMENT_LOAD).alias("load")
     routes = with_positions(encoded.groupBy("route").agg(load), "route", "load")
     shard = F.expr(f"(position + pmod(draw, load)) div {shard_tokens}")
-    return encoded.join(F.broadcast(routes), "route").withColumn("shard", shard)
+    drawn = with_own_draws(encoded, repeated_draws(encoded))
+    return drawn.join(F.broadcast(routes), "route").withColumn("shard", shard)
 
 
 def _pack_shard(docs: pa.Table, window: int, id_type: np.dtype, **ranking: object) -> pa.Table:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from rainfare.llm.arrays import mix, run_offsets
 from rainfare.llm.batches import Batches, map_batches, whole_groups
-from rainfare.llm.tables import store, text_or_empty, unpacked, with_positions
+from rainfare.llm.tables import repeated_draws, store, text_or_empty, unpacked, with_own_draws, with_positions
 from rainfare.operators.columns import union_by_name
 
 _ID_BYTES = 8
@@ -32,21 +32,23 @@ def shuffle_into_shards(
     """Every row with its ``shard`` and its ``slot`` there, counted from 0. Shards differ by one row at most.
 
     The order depends on the ids, texts and arguments, and not on partitioning or on retried tasks. Equal texts
-    scatter like any others. Null ids and null, empty or very long texts are ordinary records, and repeated rows
-    each get a slot. An empty table stays empty. Input columns called ``shard`` or ``slot`` are replaced.
+    and repeated rows scatter like any others, and each get a slot. Null ids and null, empty or very long texts are
+    ordinary records. An empty table stays empty. Input columns called ``shard`` or ``slot`` are replaced.
     Each bucket has a task of its own up to ``max_tasks``. Beyond that, a task takes successive ones in turn.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be at least 1")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
     sizes = store(docs.select(draw, record_size().alias("size")))
+    repeated = repeated_draws(sizes)
+    drawn = with_own_draws(docs.select(draw, F.struct("*").alias("doc")), repeated)
     rows, total_bytes = sizes.agg(F.count("*"), F.sum("size")).first()
     buckets = max(shards, math.ceil((total_bytes or 0) / bucket_bytes))
     bucket = F.pmod("draw", F.lit(buckets)).alias("bucket")
 
     # Each bucket starts with a row that says where it lies in the permutation.
-    heads = with_positions(sizes.groupBy(bucket).count(), "bucket", "count").drop("count")
-    records = union_by_name(docs.select(draw, F.struct("*").alias("doc")).select("*", bucket), heads)
+    heads = with_positions(with_own_draws(sizes, repeated).groupBy(bucket).count(), "bucket", "count").drop("count")
+    records = union_by_name(drawn.select("*", bucket), heads)
     tasks = min(buckets, max_tasks)
     scattered = records.repartitionById(tasks, F.expr(f"int(bucket * {tasks} div {buckets})"))
     schema = StructType([records.schema["doc"]]).add("shard", "integer").add("slot", "long")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rainfare.llm.arrays import ranges, run_offsets
 from rainfare.operators.graphs import connected_components
 from rainfare.operators.keyed import join_hot_keys
+from rainfare.operators.sequences import with_running_total
 from rainfare.session import scoped_settings
 from rainfare.sinks.workspace import materialize, release
 
@@ -19,6 +20,9 @@ _LAST_ID = 2**63 - 1
 _DRAWS = 2**52
 _KEYS_PER_BLOCK = 256
 
+# Equal rows are numbered in blocks of 4,096.
+_BLOCK_BITS = 12
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Write a working table to the shared folder, and free the shuffle files that led to it at once."""
@@ -63,6 +67,26 @@ def bounded_sample(rows: DataFrame, stratum: Column, counts: Mapping[object, int
     return rows.where(F.pmod("draw", F.lit(_DRAWS)) < share * _DRAWS).orderBy("draw").limit(size)
 
 
+def repeated_draws(rows: DataFrame) -> DataFrame:
+    """A stored table of the values of the hash ``draw`` that occur more than once."""
+    return store(rows.groupBy("draw").count().where("count > 1").select("draw"))
+
+
+def with_own_draws(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each row with one of the ``repeated_draws`` a new ``draw``, so that any number of equal rows scatters.
+
+    The rows of a draw are numbered in bounded blocks, and the number is hashed in. So the new draws do not depend on
+    partitioning. They are stored, which gives a retried task the same row under each.
+    """
+    if repeated.isEmpty():
+        return rows
+    copies = store(rows.join(repeated, "draw", "semi").withColumn("_row", F.monotonically_increasing_id()))
+    numbered = with_running_total(copies, ["draw"], ["_row"], F.shiftright("_row", _BLOCK_BITS), F.lit(1), "_copy")
+    redrawn = store(numbered.withColumn("draw", F.xxhash64("draw", "_copy")).select(rows.columns))
+    release(copies)
+    return rows.join(repeated, "draw", "anti").unionByName(redrawn)
+
+
 def with_positions(totals: DataFrame, key: str, size: str) -> DataFrame:
     """Lay rows end to end by a unique integer key, and add the ``position`` at which each starts.
 

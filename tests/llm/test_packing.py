@@ -71,12 +71,15 @@ def test_a_sequence_holds_documents_on_one_topic(spark, shard_tokens):
     assert np.mean([max(counts.values()) / counts.total() for counts in tokens.values()]) > 0.9
 
 
-def test_copies_spread_over_bounded_shards_whatever_the_partitioning(spark):
-    docs = documents(spark, [(number, prose(number % 3 and number, 30)) for number in range(900)])
+@pytest.mark.parametrize("own_ids", [True, False])
+def test_copies_spread_over_bounded_shards_whatever_the_partitioning(spark, own_ids):
+    docs = documents(spark, [(n if n % 3 or own_ids else None, prose(n % 3 and n, 30)) for n in range(900)])
 
     pieces = rows_of(pack_by_retrieval(docs, Vocabulary.load(FILE), 1, 128, 8000))
 
-    assert max(Counter(piece[4] >> 32 for piece in pieces if piece[1] == 0).values()) < 120
+    documents_per_shard = Counter(piece[4] >> 32 for piece in pieces if piece[1] == 0)
+    assert max(documents_per_shard.values()) < 120
+    assert documents_per_shard.total() == 900
     with scoped_settings(spark, {"spark.sql.shuffle.partitions": 3}):
         assert_same_rows(pack_by_retrieval(docs.repartition(5), Vocabulary.load(FILE), 1, 128, 8000), pieces)
 

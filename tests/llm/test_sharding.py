@@ -47,6 +47,19 @@ def test_the_seed_decides_the_order_and_the_partitioning_does_not(spark):
     assert abs(np.corrcoef([first, order(docs, 2), range(3000)])[0, 1:]).max() < 0.08
 
 
+def test_rows_equal_in_id_and_text_scatter_like_any_others(spark):
+    rows = [(number, "text") if number % 3 else (None, None) for number in range(3000)]
+    docs = documents(spark, rows)
+
+    placed = rows_of(shuffle_into_shards(docs, 5, bucket_bytes=400, max_tasks=8))
+
+    assert_same_rows([row[:2] for row in placed], rows)
+    assert_even_and_gapless([row[2:] for row in placed], 5)
+    repeats = Counter(shard for doc_id, _, shard, _ in placed if doc_id is None)
+    assert all(160 < repeats[shard] < 240 for shard in range(5))
+    assert_same_rows(shuffle_into_shards(docs.repartition(7), 5, bucket_bytes=400, max_tasks=3), placed)
+
+
 @pytest.mark.parametrize("shards", [1, 4, 50])
 def test_odd_rows_and_extra_columns_each_get_a_slot(spark, shards):
     found = shuffle_into_shards(with_clashing_columns(documents(spark, odd_rows())), shards)
