@@ -81,17 +81,20 @@ def _probes(max_edits: int) -> Column:
     return F.inline(F.array(probes))
 
 
-def _with_shared_segments(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _with_shared_segments(distinct: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Store each distinct line with the ``keys`` under which it meets another. Without any, its text is left out."""
+    lines = store(distinct)
     key = _segment_key(max_edits, F.col("number"), F.col("shorter_by"), F.col("shift"))
     probes = _measured(lines).where(f"length >= {min_length}").select("*", _probes(max_edits)).withColumn("key", key)
     segments = probes.where("shorter_by = 0 AND shift = 0")
     index = segments.groupBy("key").agg(F.when(F.count("*") == 1, F.min("hash")).alias("sole_owner"))
     met = join_hot_keys(probes, index.hint("shuffle_hash"), ["key"]).where("NOT hash <=> sole_owner")
     both_sides = met.select("key", F.explode(F.array_compact(F.array("hash", "sole_owner"))).alias("hash"))
-    shared = both_sides.groupBy("hash").agg(F.collect_set("key").alias("keys"))
+    shared = store(both_sides.groupBy("hash").agg(F.collect_set("key").alias("keys")))
     text = F.when(F.col("keys").isNotNull(), F.col("line")).alias("line")
-    return store(lines.join(shared, "hash", "left").select("place", "scope", "keys", text))
+    keyed = store(lines.join(shared.hint("merge"), "hash", "left").select("place", "scope", "keys", text))
+    release(lines, shared)
+    return keyed
 
 
 def _edited_places(lines: DataFrame, max_edits: int, lines_per_tile: int, trim: bool = True) -> DataFrame:
@@ -115,7 +118,7 @@ def _edited_places(lines: DataFrame, max_edits: int, lines_per_tile: int, trim:
         "xxhash64(head, left(line, head), right(line, tail)) AS scope",
         "substring(line, head + 1, length(line) - head - tail) AS line",
     )
-    cores = store(cores.distinct().withColumn("hash", F.xxhash64("scope", "line")))
+    cores = cores.distinct().withColumn("hash", F.xxhash64("scope", "line"))
     return found.union(_edited_places(_with_shared_segments(cores, max_edits, 0), max_edits, lines_per_tile, False))
 
 
