@@ -9,6 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rainfare.functions import clock
+from rainfare.operators.sequences import with_bounded_blocks
+
+EVENT_ORDER = ("event_time", "event_id")
+
 
 def of_type(*event_types: str) -> Column:
     """Whether a row has one of these event types, spelt exactly so."""
@@ -36,3 +41,11 @@ def rare_first_deliveries(deliveries: DataFrame, columns: Sequence[str], where:
     firsts = deliveries.groupBy("event_id").agg(F.min("delivery_id").alias("first_id"))
     candidates = deliveries.where(where).select("event_id", "delivery_id", *columns)
     return candidates.join(firsts, "event_id").where("delivery_id <= first_id").select("event_id", *columns)
+
+
+def in_blocks(events: DataFrame, key: str, deliveries: DataFrame | None = None) -> DataFrame:
+    """Add the ``block`` in which a key's events are put in ``EVENT_ORDER``: their hour, or part of a crowded one.
+
+    Passing the ``deliveries`` that the events come from saves deduplicating them just to find the crowded hours.
+    """
+    return with_bounded_blocks(events, [key], EVENT_ORDER, clock.time_block("event_time", clock.HOUR), deliveries)

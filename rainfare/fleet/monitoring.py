@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainfare.fleet.events import first_deliveries, of_type, rare_first_deliveries
+from rainfare.fleet.events import EVENT_ORDER, first_deliveries, in_blocks, of_type, rare_first_deliveries
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators.columns import union_by_name
@@ -77,11 +77,11 @@ def acknowledgement_rates(commands: DataFrame, deliveries: DataFrame) -> DataFra
 
 def offline_periods(deliveries: DataFrame, buffered_after_seconds: int = 5 * clock.MINUTE) -> DataFrame:
     """Each vehicle's runs of successive events that arrived late because it had buffered them."""
-    sequence = (["vehicle_id"], ["event_time", "event_id"], clock.time_block("event_time", clock.HOUR))
+    sequence = (["vehicle_id"], EVENT_ORDER, F.col("block"))
     events = first_deliveries(deliveries, ["vehicle_id", "event_time", "ingested_at"]).withColumn(
         "buffered", clock.seconds_between("event_time", "ingested_at") > buffered_after_seconds
     )
-    buffered = with_previous(events, *sequence, ["buffered"]).where("buffered")
+    buffered = with_previous(in_blocks(events, "vehicle_id", deliveries), *sequence, ["buffered"]).where("buffered")
     opens_period = F.when(F.col("previous.buffered"), 0).otherwise(1)
     return (
         with_running_total(buffered, *sequence, opens_period, into="period_number")

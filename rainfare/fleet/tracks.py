@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainfare.fleet.events import first_deliveries
+from rainfare.fleet.events import EVENT_ORDER, first_deliveries, in_blocks
 from rainfare.fleet.trips import RECORD_COLUMNS, is_trip_record, latest_records
 from rainfare.functions import clock
 from rainfare.functions.geo import great_circle_miles, is_fix
@@ -23,9 +23,8 @@ _SAME_MILES = 1e-6
 
 
 def legs(fixes: DataFrame, key: str) -> DataFrame:
-    """Each fix with the ``previous`` one of its key, and the ``miles`` and ``elapsed_seconds`` since."""
-    hour = clock.time_block("event_time", clock.HOUR)
-    return with_previous(fixes, [key], ["event_time", "event_id"], hour, ["event_id", *FIX_COLUMNS]).withColumns(
+    """Each fix of ``in_blocks`` with its key's ``previous`` one, and the ``miles`` and ``elapsed_seconds`` since."""
+    return with_previous(fixes, [key], EVENT_ORDER, F.col("block"), ["event_id", *FIX_COLUMNS]).withColumns(
         {
             "miles": great_circle_miles("previous.latitude", "previous.longitude", "latitude", "longitude"),
             "elapsed_seconds": clock.seconds_between("previous.event_time", "event_time"),
@@ -43,7 +42,7 @@ def impossible_moves(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) ->
     """The fixes that a vehicle cannot have reached from its fix before."""
     fixes = first_deliveries(deliveries, ["vehicle_id", *FIX_COLUMNS], is_fix())
     return (
-        legs(fixes, "vehicle_id")
+        legs(in_blocks(fixes, "vehicle_id", deliveries), "vehicle_id")
         .where(is_impossible("miles", "elapsed_seconds", limits))
         .withColumn("previous_event_id", F.col("previous.event_id"))
         .select("event_id", "vehicle_id", "event_time", "previous_event_id", "miles", "elapsed_seconds")
@@ -56,7 +55,7 @@ def trusted_tracks(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     Of the two ends of an impossible move, the one further from the middle of the trip's fixes is taken to be false.
     It is left out of the track, where it would pass for distance driven.
     """
-    fixes = events.where(is_fix() & F.isnotnull("trip_id")).select("trip_id", "event_id", *FIX_COLUMNS)
+    fixes = in_blocks(_trip_fixes(events), "trip_id")
     impossible = is_impossible("miles", "elapsed_seconds", limits)
     middles = fixes.groupBy("trip_id").agg(F.mean("latitude").alias("north"), F.mean("longitude").alias("east"))
     start, end = (great_circle_miles("north", "east", f"{fix}latitude", f"{fix}longitude") for fix in ("previous.", ""))
@@ -77,10 +76,9 @@ def trusted_tracks(events: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
 
 def meter_versus_track(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Each valid trip's billed distance beside the length of its recorded track, and the ratio of the two."""
-    on_track = is_fix() & F.isnotnull("trip_id")
-    events = first_deliveries(deliveries, [*RECORD_COLUMNS, *FIX_COLUMNS], is_trip_record() | on_track)
+    events = first_deliveries(deliveries, [*RECORD_COLUMNS, *FIX_COLUMNS], is_trip_record() | _is_trip_fix())
     tracks = (
-        legs(events.where(on_track).select("trip_id", "event_id", *FIX_COLUMNS), "trip_id")
+        legs(in_blocks(_trip_fixes(events), "trip_id", _trip_fixes(deliveries)), "trip_id")
         .groupBy("trip_id")
         .agg(F.count("*").alias("fix_count"), F.sum("miles").alias("track_miles"))
     )
@@ -91,3 +89,11 @@ def meter_versus_track(deliveries: DataFrame, limits: Limits = DEFAULT_LIMITS) -
         .withColumn("meter_ratio", F.try_divide("trip_distance", "track_miles"))
         .select("trip_id", "vehicle_id", "trip_distance", "fix_count", "track_miles", "meter_ratio")
     )
+
+
+def _is_trip_fix() -> Column:
+    return is_fix() & F.isnotnull("trip_id")
+
+
+def _trip_fixes(events: DataFrame) -> DataFrame:
+    return events.where(_is_trip_fix()).select("trip_id", "event_id", *FIX_COLUMNS)

@@ -2,17 +2,44 @@
 
 A window partitioned by key alone sorts all of a hot key's rows in one task. Here a key's rows are cut into
 *blocks* along their order, for example by the hour. Windows run inside the blocks, and at most two rows per
-block take part in the step that links the blocks of a key.
+block take part in the step that links the blocks of a key. ``with_bounded_blocks`` divides an hour that is
+too full.
 
 ``block`` must never decrease along ``order``, ``order`` must be unique within a key, and neither keys nor
 blocks may be null.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainfare.sinks.workspace import materialize
+
+ROWS_PER_BLOCK = 1_000_000
+
+
+def with_bounded_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: Column, census: DataFrame | None = None
+) -> DataFrame:
+    """Add a ``block`` of at most about ``ROWS_PER_BLOCK`` of a key's rows: their integer ``span``, or a part of it.
+
+    A stuck clock puts any number of rows into one hour. Such a span is cut into ranges of ``order``, which are stored
+    because Spark samples their bounds anew in every run. Spans are counted in ``census`` if it is given: a table that
+    is cheaper to read than ``rows`` and holds them all, such as a log before its copies are removed.
+    """
+    by_span = [*keys, "block"]
+    counts = (rows if census is None else census).withColumn("block", span).groupBy(by_span).count()
+    crowded, spanned = counts.where(F.col("count") > ROWS_PER_BLOCK), rows.withColumn("block", span)
+    (crowded_rows,) = crowded.agg(F.sum("count")).first()
+    if not crowded_rows:
+        return spanned
+    crowded, parts = materialize(crowded), math.ceil(crowded_rows / ROWS_PER_BLOCK)
+    ranged = spanned.join(crowded, by_span, "left_semi").repartitionByRange(parts, *keys, *order)
+    divided = materialize(ranged.withColumn("block", F.col("block") * parts + F.spark_partition_id()))
+    return spanned.join(crowded, by_span, "left_anti").withColumn("block", F.col("block") * parts).unionByName(divided)
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, values: Sequence[str]

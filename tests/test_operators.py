@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rainfare import GateError
-from rainfare.operators import graphs, keyed
+from rainfare.operators import graphs, keyed, sequences
 from rainfare.operators.batches import in_arrival_order
 from rainfare.operators.gates import require_same_rows
 from rainfare.operators.nearest import nearest_site
@@ -18,7 +18,8 @@ from rainfare.operators.profiling import positive_quantiles
 from rainfare.operators.proximity import clustered_cells
 from rainfare.operators.ranks import exact_median, nearest_rank, values_at_ranks
 from rainfare.operators.sampling import sample_per_group
-from rainfare.operators.sequences import with_previous, with_running_total
+from rainfare.operators.sequences import with_bounded_blocks, with_previous, with_running_total
+from rainfare.registry import named_queries
 from rainfare.session import scoped_settings
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
 
@@ -150,6 +151,40 @@ def test_previous_rows_and_running_totals_carry_across_blocks(spark):
     assert_same_rows(totals, [(k, *pair) for k, vs in steps.items() for pair in zip(vs, accumulate(vs), strict=True)])
 
 
+def test_the_rows_of_a_stuck_clock_are_ordered_in_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 100)
+    hours = {"stuck": [-1, 4, *[5] * 1000, 6, 6], "twice": [*[5] * 150, *[6] * 150], "quiet": [4, 5, 5, 9]}
+    rows = [(key, hour, step) for key, values in hours.items() for step, hour in enumerate(values)]
+    table = frame(spark, "k string, hour long, step int", rows).repartition(3)
+
+    blocked = with_bounded_blocks(table, ["k"], ["hour", "step"], F.col("hour"))
+
+    assert max(Counter(rows_of(blocked, "k", "block")).values()) < 150
+    sequence = (["k"], ["hour", "step"], F.col("block"))
+    found = with_running_total(with_previous(blocked, *sequence, ["step"]), *sequence, F.lit(1), into="total")
+    assert_same_rows(
+        found.select("k", "step", F.col("previous.step").alias("before"), "total"),
+        [(key, step, step - 1 if step else None, step + 1) for key, _, step in rows],
+    )
+
+
+@pytest.mark.parametrize("name", ["impossible_vehicle_moves", "meter_versus_track", "vehicle_offline_periods"])
+def test_dividing_crowded_hours_changes_no_report(spark, small, tmp_path, monkeypatch, name):
+    log = spark.read.parquet(f"{small.folder}/fleet_events.parquet")
+    stuck = log.where("event_type = 'trip_completed' AND trip_id IS NOT NULL").first()
+    is_stuck = F.expr("event_type = 'position' AND event_id % 2 = 0")
+    for column in ("vehicle_id", "trip_id", "event_time"):
+        log = log.withColumn(column, F.when(is_stuck, stuck[column]).otherwise(F.col(column)))
+    log.write.parquet(f"{tmp_path}/fleet_events.parquet")
+    undivided = rows_of(named_queries()[name](spark, str(tmp_path)))
+
+    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", log.where(is_stuck).count() // 8)
+    divided = named_queries()[name](spark, str(tmp_path))
+
+    assert undivided and any("step-" in file for file in divided.inputFiles())
+    assert_same_rows(divided, undivided)
+
+
 def test_a_sample_ignores_order_and_gives_every_copy_its_own_chance(spark):
     rows = [(group, value) for group in range(300) for value in [None] * 30 + list(range(10))]
     table = frame(spark, "g int, v int", rows)
