@@ -1,42 +1,38 @@
 """Find benchmark items in training documents, also where they were reworded or edited.
 
-Seeds are the word n-grams of the items. A first scan counts the texts that hold each seed. A second cuts out the
-passages around the rare ones, which join those passages to items, and Smith-Waterman alignment scores each pair. The
-corpus itself is never shuffled for that. Words are runs of letters and digits in lower case, so case and punctuation
-hide nothing.
+Seeds are the word n-grams of the items, however many texts hold them. A scan looks them up in an index of the items,
+and Smith-Waterman alignment scores the passages around them, unless too few of their words are the item's to reach the
+required score. The corpus itself is never shuffled for that: a large benchmark is indexed in parts of bounded size,
+with a scan for each. Words are runs of letters and digits in lower case, so case and punctuation hide nothing.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rainfare.llm.alignment import MATCH, align
-from rainfare.llm.arrays import gram_hashes, span_hashes, true_spans
-from rainfare.llm.batches import Batches, chunks, folded_characters, list_array, map_batches
+from rainfare.llm.arrays import span_hashes, true_spans
+from rainfare.llm.batches import Batches, chunks, flat_lists, folded_characters, list_array, map_batches
+from rainfare.llm.seed_index import SeedIndex
 from rainfare.llm.tables import DOCUMENT, beside_documents, document_key, readable_text, store, unpacked
-from rainfare.operators.keyed import join_hot_keys
 from rainfare.sinks.workspace import release
 
-# Scans look n-grams up in a table of bytes that never exceeds 64 MB. A fuller one lets more through to the join.
-_SLOTS_PER_SEED, _MAX_SLOT_BITS = 512, 26
+# A part of the benchmark has about so many words, which makes an index of about 60 MB.
+_PART_WORDS = 2**20
 
-# An alignment with a positive score spans fewer than so many words for each word of the item.
-_REACH = 3
-
-# A seed that so few texts hold is rare in any corpus.
-_ALWAYS_RARE = 10
-
-# A seed of a widely leaked item is still rare if it is at most so many times as common as the item's median seed.
-_LEAK_SPREAD = 4
+_REMEMBERED_PASSAGES = 4096
+_LEAKS_PER_BATCH = 4096
 
 _LEAKS = "array<struct<item_id: long, score: long, similarity: double, start: long, end: long>>"
-_PASSAGE = [*DOCUMENT, "origin"]
 _ALIGNED = pa.schema(
     {"id": pa.int64(), "variant": pa.int32()}
     | dict.fromkeys(["item", "item_id", "words", "score", "start", "end"], pa.int64())
@@ -49,14 +45,13 @@ class LeakRule:
 
     An alignment must score like a verbatim copy of a ``share`` of the item's words. But ``always_words`` verbatim
     words are enough for any item, and fewer than ``min_words`` only if they are the whole item. It is looked for
-    where two rare seeds of ``seed_words`` words occur; a seed is rare if at most ``rare_share`` of the texts hold it.
+    wherever ``seed_words`` successive words of the item occur, so no text's result depends on the other texts.
     """
 
     share: float = 0.5
     min_words: int = 8
     always_words: int = 13
     seed_words: int = 3
-    rare_share: float = 1e-4
 
     def required_score(self, words: int) -> float:
         """The least alignment score for an item of so many words."""
@@ -70,7 +65,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``start`` and ``end`` in code points. The most similar comes first, then the smaller id, and of equal alignments
     the earliest counts.
 
-    Null and empty texts hold no leaks, and items no longer than a seed match nothing. Repeated items count
+    Null and empty texts hold no leaks, and items shorter than a seed match nothing. Repeated items count
     once; repeated rows and null ids each get their result. An empty table stays empty, and an empty benchmark finds
     nothing. Other columns pass through, but one called ``leaks`` is replaced.
     """
@@ -85,50 +80,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = Le
 
 def _find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     identity = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long")]
-    schema = "item long, item_id long, words array<long>, seeds array<long>"
-    items = store(map_batches(benchmark.select(*identity, readable_text()).distinct(), _seed_items, schema, rule=rule))
-    seeds = items.select("item", F.explode(F.array_distinct("seeds")).alias("seed"), F.size("words").alias("length"))
-
-    texts = docs.select(*document_key(), readable_text())
-    hits = map_batches(texts.drop("id"), _find_seeds, "seed long, variant int", reaches=_reaches(seeds), rule=rule)
-    rare = store(_rare(seeds, hits, _ALWAYS_RARE + rule.rare_share * docs.count()))
-    schema = "id long, variant int, origin long, text string, hits array<struct<seed: long, position: long>>"
-    passages = store(map_batches(texts, _cut_passages, schema, reaches=_reaches(rare), rule=rule))
-
-    seeded = passages.select(*_PASSAGE, F.inline("hits")).join(rare, "seed")
-    pairs = seeded.groupBy(*_PASSAGE, "item").agg(F.sort_array(F.collect_set("position")).alias("positions"))
-    pairs = join_hot_keys(pairs.where("size(positions) > 1"), items, ["item"])
-    wanted = pairs.groupBy(_PASSAGE).agg(F.expr("collect_list(struct(item, item_id, words, positions)) AS items"))
-    candidates = passages.drop("hits").join(wanted, _PASSAGE)
-    found = store(_best_per_item(map_batches(candidates, _align_items, from_arrow_schema(_ALIGNED), rule=rule)))
-    release(items, rare, passages)
+    schema = "item long, item_id long, words array<long>"
+    worded = map_batches(benchmark.select(*identity, readable_text()).distinct(), _split_items, schema)
+    items = store(worded.where(F.size("words") >= rule.seed_words))
+    parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / _PART_WORDS)
+
+    texts, part = docs.select(*document_key(), readable_text()), F.pmod("item", F.lit(parts))
+    aligned = [_align_part(texts, items.where(part == number).toArrow(), rule) for number in range(parts)]
+    found = store(_best_per_item(reduce(lambda one, other: one.union(other), aligned)))
+    release(items, *aligned)
     return found
 
 
-def _reaches(seeds: DataFrame) -> Broadcast:
-    """A byte at the low bits of every seed, which says how far to look around it: that power of two, in words.
-
-    The table's size is bounded whatever the benchmark's.
-    """
-    slots = 2 ** min((seeds.count() * _SLOTS_PER_SEED + 7).bit_length(), _MAX_SLOT_BITS)
-    packed = (
-        seeds.groupBy(F.pmod("seed", F.lit(slots)).alias("slot"))
-        .agg(F.ceil(F.log2(F.max("length") * _REACH)).alias("reach"))
-        .groupBy(F.expr("slot div 8 AS word"))
-        .agg(F.expr("sum(shiftleft(reach, int(slot % 8) * 8)) AS reaches"))
-        .toArrow()
-    )
-    words = np.zeros(slots // 8, "<i8")
-    words[packed["word"].to_numpy()] = packed["reaches"].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(words.view(np.uint8))
-
-
-def _rare(seeds: DataFrame, hits: DataFrame, limit: float) -> DataFrame:
-    """Copies of a text count once, and so does each item, which makes the wording of a template common."""
-    holders = hits.union(seeds.select("seed", F.hash("item"))).distinct()
-    counted = join_hot_keys(seeds, holders.groupBy("seed").count(), ["seed"])
-    typical = counted.withColumn("median", F.median("count").over(Window.partitionBy("item")))
-    return typical.where(F.col("count") <= limit + _LEAK_SPREAD * F.col("median")).select(seeds.columns)
+def _align_part(texts: DataFrame, items: pa.Table, rule: LeakRule) -> DataFrame:
+    """A stored table of the alignments of these items that score as required."""
+    spark, schema = texts.sparkSession, from_arrow_schema(_ALIGNED)
+    if not len(items):
+        return store(spark.createDataFrame([], schema))
+    words, offsets = flat_lists(items["words"])
+    index = SeedIndex(words.view(np.uint64), offsets, rule.seed_words, rule.required_score)
+    part = spark.sparkContext.broadcast((index, items.drop_columns("words").to_pydict()))
+    aligned = store(map_batches(texts, _align_items, schema, part=part))
+    part.destroy()
+    return aligned
 
 
 def _best_per_item(aligned: DataFrame) -> DataFrame:
@@ -146,67 +120,33 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return span_hashes(codes, starts, ends), word_offsets, starts - origins, ends - origins
 
 
-def _seed_items(batches: Batches, rule: LeakRule) -> Batches:
+def _split_items(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         words, offsets, _, _ = _words(chunk["text"])
-        seeds, seed_offsets = gram_hashes(words, offsets, rule.seed_words)
-        worded = chunk.drop_columns("text").append_column("words", list_array(words.view(np.int64), offsets))
-        yield worded.append_column("seeds", list_array(seeds.view(np.int64), seed_offsets))
+        yield chunk.drop_columns("text").append_column("words", list_array(words.view(np.int64), offsets))
 
 
-def _find_seeds(batches: Batches, reaches: Broadcast, rule: LeakRule) -> Batches:
-    for chunk in chunks(batches):
-        seeds, row, _, _ = _hits(*_words(chunk["text"])[:2], reaches.value, rule)
-        yield pa.record_batch({"seed": seeds, "variant": chunk["variant"].take(row)})
+def _align_items(batches: Batches, part: Broadcast) -> Batches:
+    for found in batched(_alignments(batches, *part.value), _LEAKS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(found), _ALIGNED)
 
 
-def _hits(words: np.ndarray, offsets: np.ndarray, reaches: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, ...]:
-    """The n-grams that may be seeds, each with its row, its place among all the words, and its reach."""
-    grams, gram_offsets = gram_hashes(words, offsets, rule.seed_words)
-    found = reaches[grams.view(np.int64) & len(reaches) - 1]
-    hits = np.flatnonzero(found)
-    row = np.searchsorted(gram_offsets, hits, "right") - 1
-    return grams[hits].view(np.int64), row, hits - gram_offsets[row] + offsets[row], 1 << found[hits].astype(np.int64)
+def _alignments(batches: Batches, index: SeedIndex, identities: dict[str, list]) -> Iterator[dict]:
+    """A passage that many texts share is aligned once for as long as the task remembers it."""
 
+    @lru_cache(_REMEMBERED_PASSAGES)
+    def aligned(item: int, passage: bytes) -> tuple[int, int, int]:
+        return align(index.words_of(item), np.frombuffer(passage, np.uint64))
 
-def _cut_passages(batches: Batches, reaches: Broadcast, rule: LeakRule) -> Batches:
-    """A passage is as far as two or more seeds reach without a gap. It starts at the code point ``origin``."""
     for chunk in chunks(batches):
         words, offsets, starts, ends = _words(chunk["text"])
-        seeds, row, places, reach = _hits(words, offsets, reaches.value, rule)
-        firsts = np.minimum.accumulate(np.maximum(places - reach, offsets[row])[::-1])[::-1]
-        lasts = np.maximum.accumulate(np.minimum(places + reach, offsets[row + 1] - 1))
-        bounds = np.concatenate([[0], np.flatnonzero(firsts[1:] > lasts[:-1]) + 1, [len(places)]])
-        opening, closing = bounds[:-1][np.diff(bounds) > 1], bounds[1:][np.diff(bounds) > 1] - 1
-
-        texts = {number: chunk["text"][number].as_py() for number in set(row[opening])}
-        origins = starts[firsts[opening]]
-        cut = [texts[n][start:end] for n, start, end in zip(row[opening], origins, ends[lasts[closing]], strict=True)]
-        positions = places - np.repeat(np.append(firsts, 0)[bounds[:-1]], np.diff(bounds))
-        hits = list_array(pa.StructArray.from_arrays([seeds, positions], ["seed", "position"]), bounds)
-        columns = [*chunk.select(DOCUMENT).take(row[opening]).columns, origins, pa.array(cut, pa.string())]
-        yield pa.record_batch([*columns, hits.filter(np.diff(bounds) > 1)], [*_PASSAGE, "text", "hits"])
-
-
-def _align_items(batches: Batches, rule: LeakRule) -> Batches:
-    for chunk in chunks(batches):
-        (words, offsets, starts, ends), found = _words(chunk["text"]), []
-        for passage, (first, last) in zip(chunk.drop_columns("text").to_pylist(), pairwise(offsets), strict=True):
-            for item in passage["items"]:
-                sought, positions = np.array(item["words"]), np.array(item["positions"])
-                score, start, end = _best_alignment(sought, words[first:last].view(np.int64), positions)
-                if score >= rule.required_score(len(sought)):
-                    start, end = passage["origin"] + starts[first + start], passage["origin"] + ends[first + end - 1]
-                    found.append(passage | item | {"words": len(sought), "score": score, "start": start, "end": end})
-        yield pa.RecordBatch.from_pylist(found, _ALIGNED)
-
-
-def _best_alignment(item: np.ndarray, words: np.ndarray, positions: np.ndarray) -> tuple[int, int, int]:
-    """The best alignment of an item within reach of any of its seeds."""
-    reach, best = _REACH * len(item), (0, 0, 0)
-    for near in np.split(positions, np.flatnonzero(np.diff(positions) > 2 * reach) + 1):
-        first = max(near[0] - reach, 0)
-        score, start, end = align(item, words[first : near[-1] + reach])
-        if score > best[0]:
-            best = (score, first + start, first + end)
-    return best
+        for item, first, last in index.passages(words, offsets):
+            score, start, end = aligned(item, words[first:last].tobytes())
+            if score >= index.required[item]:
+                row = np.searchsorted(offsets, first, "right") - 1
+                yield (
+                    {name: chunk[name][row].as_py() for name in DOCUMENT}
+                    | {name: values[item] for name, values in identities.items()}
+                    | {"words": len(index.words_of(item)), "score": score}
+                    | {"start": starts[first + start], "end": ends[first + end - 1]}
+                )

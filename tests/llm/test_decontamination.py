@@ -67,13 +67,29 @@ def test_edited_copies_are_caught_and_fragments_are_not(spark):
     assert found == [[0]] * len(copies) + [[1]] + [[]] * len(harmless)
 
 
-def test_a_widely_leaked_item_is_caught_but_boilerplate_in_an_item_is_no_seed(spark):
+def test_a_widely_leaked_item_is_caught_and_so_is_a_long_enough_common_passage(spark):
     boilerplate = prose("boilerplate", 15)
     other = f"{boilerplate} {prose('question', 30)}"
 
     found = leaked_items(spark, [ITEM] * 100 + [boilerplate] * 100 + [other], [ITEM, other])
 
-    assert found == [[0]] * 100 + [[]] * 100 + [[1]]
+    assert found == [[0]] * 100 + [[1]] * 100 + [[1]]
+
+
+def test_a_passage_is_judged_alike_in_one_text_and_in_a_thousand(spark):
+    long_item = prose("long", 59)
+    edited, partial = reworded(ITEM, *range(3, 24, 4)), " ".join(long_item.split()[20:33])
+    passages = [edited, partial, " ".join(long_item.split()[:12])]
+
+    assert leaked_items(spark, passages, [ITEM, long_item]) == [[0], [1], []]
+    assert leaked_items(spark, passages * 1000, [ITEM, long_item]) == [[0], [1], []] * 1000
+
+
+def test_a_benchmark_in_several_parts_loses_no_item(spark, monkeypatch):
+    monkeypatch.setattr("rainfare.llm.decontamination._PART_WORDS", 50)
+    items = [f"which of the following {prose(f'item {n}', 20)}" for n in range(6)]
+
+    assert leaked_items(spark, [*items, " ".join(items)], items) == [*([n] for n in range(6)), list(range(6))]
 
 
 def test_a_leak_tells_its_place_and_ties_are_ordered(spark):
