@@ -46,6 +46,7 @@ class LeakRule:
     An alignment must score like a verbatim copy of a ``share`` of the item's words. But ``always_words`` verbatim
     words are enough for any item, and fewer than ``min_words`` only if they are the whole item. It is looked for
     wherever ``seed_words`` successive words of the item occur, so no text's result depends on the other texts.
+    An item with fewer words is its own seed.
     """
 
     share: float = 0.5
@@ -65,7 +66,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     ``start`` and ``end`` in code points. The most similar comes first, then the smaller id, and of equal alignments
     the earliest counts.
 
-    Null and empty texts hold no leaks, and items shorter than a seed match nothing. Repeated items count
+    Null and empty texts hold no leaks, and items without a word match nothing. Repeated items count
     once; repeated rows and null ids each get their result. An empty table stays empty, and an empty benchmark finds
     nothing. Other columns pass through, but one called ``leaks`` is replaced.
     """
@@ -82,7 +83,7 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFr
     identity = [F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long")]
     schema = "item long, item_id long, words array<long>"
     worded = map_batches(benchmark.select(*identity, readable_text()).distinct(), _split_items, schema)
-    items = store(worded.where(F.size("words") >= rule.seed_words))
+    items = store(worded.where("size(words) > 0"))
     parts = math.ceil((items.agg(F.sum(F.size("words"))).first()[0] or 1) / _PART_WORDS)
 
     texts, part = docs.select(*document_key(), readable_text()), F.pmod("item", F.lit(parts))

@@ -28,9 +28,9 @@ class SeedIndex:
         self.required = np.array([required_score(length) for length in self._lengths.tolist()])
         self._salts = mix(np.add.reduceat(words, offsets[:-1]))
 
-        self._seed_words = seed_words
-        seeds, seed_offsets = gram_hashes(words, offsets, seed_words)
-        items = owners_of(seed_offsets)
+        sizes = np.minimum(self._lengths, seed_words)
+        self._seed_sizes = np.unique(sizes).tolist()
+        seeds, items = _seeds(words, offsets, sizes)
         order = np.lexsort((items, seeds))
         distinct = order[np.union1d(run_offsets(seeds[order]), run_offsets(items[order]))[:-1]]
         self._seeds, self._items = seeds[distinct], items[distinct]
@@ -45,9 +45,10 @@ class SeedIndex:
 
     def passages(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """An item, a start and an end for each stretch of the texts, near a seed, that could score as required."""
-        for items, firsts, lasts in self._windows(words, offsets, self._seed_words):
-            for start, end in pairwise(run_offsets(np.cumsum(lasts - firsts) // _STEP)):
-                yield from self._promising(words, items[start:end], firsts[start:end], lasts[start:end])
+        for size in self._seed_sizes:
+            for items, firsts, lasts in self._windows(words, offsets, size):
+                for start, end in pairwise(run_offsets(np.cumsum(lasts - firsts) // _STEP)):
+                    yield from self._promising(words, items[start:end], firsts[start:end], lasts[start:end])
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & len(self._marks) - 1
@@ -93,3 +94,14 @@ class SeedIndex:
         closing = run_offsets(starts)[1:] - 1
         starts, ends = starts[closing], enough[closing]
         return zip(items[window[starts]].tolist(), places[starts].tolist(), (places[ends] + 1).tolist(), strict=True)
+
+
+def _seeds(words: np.ndarray, offsets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram of every item, with as many words as that item's size says, and the item that it belongs to."""
+    seeds, items = [], []
+    for size in np.unique(sizes).tolist():
+        grams, gram_offsets = gram_hashes(words, offsets, size)
+        owners = owners_of(gram_offsets)
+        seeds.append(grams[sizes[owners] == size])
+        items.append(owners[sizes[owners] == size])
+    return np.concatenate(seeds), np.concatenate(items)

@@ -7,8 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rainfare.llm.alignment import align
-from rainfare.llm.decontamination import drop_contaminated, with_leaks
+from rainfare.llm.arrays import mix, offsets_of
+from rainfare.llm.decontamination import LeakRule, drop_contaminated, with_leaks
 from rainfare.llm.queries import benchmark_leaks
+from rainfare.llm.seed_index import SeedIndex
 from tests.llm.corpus import documents, odd_rows, prose, reworded, stored_documents, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of, values_of
 
@@ -85,6 +87,37 @@ def test_a_passage_is_judged_alike_in_one_text_and_in_a_thousand(spark):
     assert leaked_items(spark, passages * 1000, [ITEM, long_item]) == [[0], [1], []] * 1000
 
 
+def test_short_items_and_copies_with_a_single_seed_are_caught(spark):
+    items = ["name three rivers", "define entropy", "地球为什么是圆的", prose("short", 15)]
+    passages = [*items[:3], reworded(items[3], 2, 5, 8, 11), "name three lakes", "entropy define"]
+
+    assert leaked_items(spark, passages, items) == [[0], [1], [2], [3], [], []]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.integers(0, 5), min_size=1, max_size=30), min_size=1, max_size=4),
+    st.lists(st.lists(st.integers(0, 7), max_size=30), max_size=4),
+)
+def test_the_index_keeps_the_best_alignment_of_every_text_with_a_seed(items, texts):
+    def hashed(sequences):
+        return mix(np.array(sum(sequences, []), np.int64)), offsets_of([*map(len, sequences)])
+
+    def seeds(words, size):
+        return {tuple(words[start : start + size]) for start in range(len(words) - size + 1)}
+
+    texts = [*texts, *(item[:3] + [9] + item[4:] for item in items)]
+    index, (words, offsets), found = SeedIndex(*hashed(items), 3, LeakRule().required_score), hashed(texts), {}
+    for item, start, end in index.passages(words, offsets):
+        pair = item, np.searchsorted(offsets, start, "right") - 1
+        found[pair] = max(found.get(pair, 0), align(index.words_of(item), words[start:end])[0])
+
+    for item, text in np.ndindex(len(items), len(texts)):
+        score, size = full_matrix_score(items[item], texts[text]), min(len(items[item]), 3)
+        if score >= index.required[item] and seeds(items[item], size) & seeds(texts[text], size):
+            assert found[item, text] == score
+
+
 def test_a_benchmark_in_several_parts_loses_no_item(spark, monkeypatch):
     monkeypatch.setattr("rainfare.llm.decontamination._PART_WORDS", 50)
     items = [f"which of the following {prose(f'item {n}', 20)}" for n in range(6)]
@@ -109,7 +142,8 @@ def test_odd_rows_and_extra_columns(spark):
     found = with_leaks(docs, benchmark).selectExpr("doc_id", "size(leaks)", "variant")
 
     shared = prose("shared", 60)
-    assert_same_rows(found, [(doc_id, int(text == shared), "extra") for doc_id, text in odd_rows()])
-    assert_same_rows(drop_contaminated(docs, benchmark), docs.where(~docs.text.eqNullSafe(shared)))
+    clean = docs.where(~docs.text.eqNullSafe(shared) & ~docs.text.eqNullSafe("x"))
+    assert_same_rows(found, [(doc_id, int(text in (shared, "x")), "extra") for doc_id, text in odd_rows()])
+    assert_same_rows(drop_contaminated(docs, benchmark), clean)
     assert_same_rows(drop_contaminated(docs, benchmark.limit(0)), docs)
     assert with_leaks(documents(spark, []), benchmark).collect() == []
