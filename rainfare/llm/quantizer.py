@@ -12,6 +12,9 @@ _ROUNDS = 8
 _VECTORS_PER_STEP = 1024
 _CALIBRATION_PAIRS = 2048
 
+# One in so many vectors is held out to calibrate the probes.
+_HELD_OUT_ONE_IN = 8
+
 
 @dataclass(frozen=True)
 class Quantizer:
@@ -23,11 +26,16 @@ class Quantizer:
 
     @classmethod
     def fit(cls, units: np.ndarray, lists: int, cosine: float, recall: float) -> "Quantizer":
-        """Fit to unit vectors, with enough probes to find a share ``recall`` of partners at exactly this cosine."""
-        centroids = _k_means(units, lists)
+        """Fit to unit vectors, with enough probes to find a share ``recall`` of partners at exactly this cosine.
+
+        A vector draws its own centroid towards itself, and so needs fewer probes than one outside the sample. That is
+        why the probes are calibrated on vectors that the centroids never saw.
+        """
+        training, held_out = np.split(units, [len(units) - len(units) // _HELD_OUT_ONE_IN])
+        centroids = _k_means(training, lists)
         residuals = _subspaces(units - centroids[_nearest(units, centroids)])
         codebooks = np.array([_k_means(part, _CODES) for part in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(units, centroids, cosine, recall))
+        return cls(centroids, codebooks, _sufficient_probes(held_out, centroids, cosine, recall))
 
     def nearest_lists(self, units: np.ndarray) -> np.ndarray:
         """The lists that each vector probes, nearest first. The first is its home."""
@@ -77,7 +85,8 @@ def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
 
 def _sufficient_probes(units: np.ndarray, centroids: np.ndarray, cosine: float, recall: float) -> int:
     """Turn vectors by the limiting angle, in directions in which the data varies, and see in which lists they land."""
-    if recall == 1:
+    # Too few vectors to expect one miss among them cannot vouch for leaving any list out.
+    if len(units) * (1 - recall) < 1:
         return len(centroids)
     starts, one, other = units[np.random.default_rng(0).integers(len(units), size=(3, _CALIBRATION_PAIRS))]
     aside = one - other - ((one - other) * starts).sum(axis=1, keepdims=True) * starts

@@ -80,6 +80,25 @@ def test_table_lookups_are_within_the_error_of_the_code_and_few_lists_are_probed
     assert 1 < quantizer.probes < 20
 
 
+def test_recall_holds_for_unseen_vectors_when_a_list_has_only_eight_sampled_ones():
+    random = np.random.default_rng(1)
+    sample, unseen = (unit(random.normal(size=(count, 64))) for count in (16_384, 4000))
+    partners = turned(unseen, np.full(len(unseen), 0.9301), random)
+    one, other = np.nonzero(unseen @ partners.T >= 0.93)
+
+    quantizer = Quantizer.fit(sample.astype(np.float32), lists=2048, cosine=0.93, recall=0.99)
+
+    probed, homes = quantizer.nearest_lists(unseen), quantizer.nearest_lists(partners)[:, :1]
+    assert (probed[one] == homes[other]).any(axis=1).mean() >= 0.98
+    assert len(quantizer.centroids) == 2048 and quantizer.probes < 200
+
+
+def test_a_sample_too_small_to_calibrate_on_probes_every_list():
+    sample = unit(np.random.default_rng(0).normal(size=(80, 64))).astype(np.float32)
+
+    assert Quantizer.fit(sample, lists=10, cosine=0.93, recall=0.99).probes == 10
+
+
 def test_the_query_equals_brute_force(spark, medium):
     rows = sorted(rows_of(spark.read.parquet(f"{medium.folder}/embeddings.parquet")))
 
