@@ -28,6 +28,9 @@ _ROUTE_HASHES, _ROUTE_BITS = 4, 4
 # A document counts as so many tokens more, which bounds the number of tiny documents in a shard.
 _DOCUMENT_LOAD = 32
 
+# A term in more than one of so many documents of a shard gets a weight for each, which adds up faster than postings.
+_DENSE_ONE_IN = 16
+
 _PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
 
@@ -37,19 +40,18 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = 2**21,
-    query_terms: int = 24,
 ) -> DataFrame:
     """One row per piece of a document, such that each id lies in one piece and no sequence exceeds ``window``.
 
     A document is the ids of its whole text and then ``end_id``: ``doc_tokens`` in all. A piece has ``length`` of them
     from ``start`` on, as little-endian unsigned 32-bit ``token_ids``, and lies at ``offset`` in ``sequence_id``. A
-    seed's query is its ``query_terms`` weightiest terms. The result does not depend on partitioning.
+    seed's query is all of its terms. The result does not depend on partitioning.
 
     A null or empty text is ``end_id`` alone, and a very long one spans many sequences. Ties go to the smaller id, and
     null ids come last. Repeated rows are each packed. An empty table gives no pieces. Other columns are ignored.
     """
-    if min(window, shard_tokens, query_terms) < 1 or end_id < 0:
-        raise ValueError("window, shard_tokens and query_terms must be at least 1, and end_id at least 0")
+    if min(window, shard_tokens) < 1 or end_id < 0:
+        raise ValueError("window and shard_tokens must be at least 1, and end_id at least 0")
     terms = max(encoder_for(vocabulary).size, end_id + 1)
     id_type = np.dtype("<u2" if terms <= 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("draw"), readable_text())
@@ -62,7 +64,7 @@ def pack_by_retrieval(
     holders = np.bincount(frequencies["term"].to_numpy(), frequencies["holders"].to_numpy(), terms)
     rarity = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
 
-    ranking = {"rarity": rarity, "mean_length": mean_length, "query_terms": query_terms}
+    ranking = {"rarity": rarity, "mean_length": mean_length}
     sharded = _with_shards(encoded, shard_tokens).select("shard", "doc_id", "draw", "ids")
     return map_groups(sharded, ["shard"], _pack_shard, _PIECE, window=window, id_type=id_type, **ranking)
 
@@ -70,27 +72,30 @@ def pack_by_retrieval(
 class ShardIndex:
     """A BM25 inverted index over the documents of one shard, with term rarities from the whole corpus."""
 
-    def __init__(
-        self, ids: np.ndarray, offsets: np.ndarray, rarity: np.ndarray, mean_length: float, query_terms: int
-    ) -> None:
-        self._documents, self._query_terms = len(offsets) - 1, query_terms
+    def __init__(self, ids: np.ndarray, offsets: np.ndarray, rarity: np.ndarray, mean_length: float) -> None:
+        self._documents = len(offsets) - 1
         rows, self._terms, counts = _term_counts(ids, offsets, len(rarity))
         damping = K1 * (1 - B + B * np.diff(offsets) / mean_length)
         weights = rarity[self._terms] * counts * (K1 + 1) / (counts + damping[rows])
         self._term_offsets = np.searchsorted(rows, np.arange(len(offsets)))
 
-        by_term, self._lengths = np.argsort(self._terms, kind="stable"), np.bincount(self._terms)
+        holders = np.bincount(self._terms)
+        self._is_dense = holders * _DENSE_ONE_IN > self._documents
+        self._dense_numbers, dense = np.cumsum(self._is_dense) - 1, self._is_dense[self._terms]
+        self._dense_weights = np.zeros((self._is_dense.sum(), self._documents), np.float32)
+        self._dense_weights[self._dense_numbers[self._terms[dense]], rows[dense]] = weights[dense]
+
+        by_term = np.flatnonzero(~dense)[np.argsort(self._terms[~dense], kind="stable")]
         self._posted_rows, self._posted_weights = rows[by_term], weights[by_term]
+        self._lengths = np.where(self._is_dense, 0, holders)
         self._starts = offsets_of(self._lengths)
-        # A term that no other document here has would waste a place in the query.
-        self._usefulness = weights * (self._lengths > 1)[self._terms]
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the query that stands for ``seed``."""
-        own = slice(self._term_offsets[seed], self._term_offsets[seed + 1])
-        query = self._terms[own][np.argsort(self._usefulness[own], kind="stable")[-self._query_terms :]]
+        """The BM25 score of every document for the query of all the terms of ``seed``."""
+        query = self._terms[self._term_offsets[seed] : self._term_offsets[seed + 1]]
         postings = ranges(self._starts[query], self._lengths[query])
-        return np.bincount(self._posted_rows[postings], self._posted_weights[postings], self._documents)
+        posted = np.bincount(self._posted_rows[postings], self._posted_weights[postings], self._documents)
+        return posted + self._dense_weights[self._dense_numbers[query[self._is_dense[query]]]].sum(axis=0)
 
 
 def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator[int]:

@@ -51,7 +51,7 @@ def test_scores_are_those_of_the_bm25_formula():
     docs = [[1, 2, 2, 3], [2, 3, 3, 3, 4, 5], [6], [1, 1, 7]]
     rarity = np.array([math.log(1 + (4 - n + 0.5) / (n + 0.5)) for n in (0, 2, 2, 2, 1, 1, 1, 1)])
 
-    index = ShardIndex(np.array(sum(docs, []), "<u2"), offsets_of([*map(len, docs)]), rarity, 3.5, query_terms=9)
+    index = ShardIndex(np.array(sum(docs, []), "<u2"), offsets_of([*map(len, docs)]), rarity, 3.5)
 
     def weight(term, doc):
         return rarity[term] * doc.count(term) * 2.2 / (doc.count(term) + 1.2 * (0.25 + 0.75 * len(doc) / 3.5))
@@ -59,6 +59,26 @@ def test_scores_are_those_of_the_bm25_formula():
     assert index.scores(0) == pytest.approx([sum(weight(term, doc) for term in (1, 2, 3)) for doc in docs])
 
 
+def test_scores_count_every_rare_and_common_term_of_a_long_seed():
+    docs = np.random.default_rng(0).zipf(1.3, (200, 300)) % 2000
+    counts, rarity = np.array([np.bincount(doc, minlength=2000) for doc in docs]), np.linspace(0.1, 5, 2000)
+    weights = rarity * counts * 2.2 / (counts + 1.2)
+
+    index = ShardIndex(docs.ravel().astype("<u2"), offsets_of([300] * 200), rarity, 300)
+
+    for seed in range(0, 200, 20):
+        assert index.scores(seed) == pytest.approx(weights @ (counts[seed] > 0))
+
+
+def test_a_document_that_shares_only_light_terms_of_the_seed_is_its_neighbour(spark):
+    heavy, light = prose("heavy", 100), " ".join(TOPICS[:2])
+    rows = [(0, f"{heavy} {heavy} {light}"), (1, heavy), (2, "12345"), (3, light)]
+
+    pieces = pack_by_retrieval(documents(spark, rows), Vocabulary.load(FILE), 1)
+
+    assert [doc_id for *_, doc_id in sorted(rows_of(pieces, "sequence_id", "offset", "doc_id"))] == [0, 1, 3, 2]
+
+
 @pytest.mark.parametrize("shard_tokens", [10**6, 6000])
 def test_a_sequence_holds_documents_on_one_topic(spark, shard_tokens):
     rows = [(n, prose(n, 10, [f"{word} the " for word in TOPICS[n % 4].split()])) for n in range(400)]
