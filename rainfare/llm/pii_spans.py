@@ -40,11 +40,11 @@ _SPELLED_DOT = r"(?: dot | ?\[dot\] ?| ?\(dot\) ?|\.)"
 _CAPITALISED = r"[A-ZÀ-ÖØ-Þ](?<!\w.)[a-zß-öø-ÿ]{1,20}+"
 _CANDIDATES: dict[str, tuple[re.Pattern, re.Pattern]] = {
     "mailbox": (
-        re.compile(r"at[\])]|dot[ \])]"),
+        re.compile(r"at(?:(?<= at) |(?<=\[at)\]|(?<=\(at)\))"),
         re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_SPELLED_AT}[\w-]{{1,63}}+(?:{_SPELLED_DOT}[\w-]{{1,63}}+){{1,4}}"),
     ),
     "account": (_DIGIT, re.compile(r"\b(?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?|[0-9]{11,19})\b")),
-    "secret": (_DIGIT, re.compile(r"(?<![\w-])(?=[A-Za-z_-]{0,127}[0-9])[A-Za-z0-9_-]{20,128}+(?![\w-])")),
+    "secret": (_DIGIT, re.compile(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![\w-])")),
     "ssn": (_DIGIT, re.compile(r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])")),
     "telephone": (_DIGIT, re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-]?)[0-9]{3,4}[ .-]?[0-9]{4}\b")),
     "address": (_DIGIT, re.compile(rf"\b[0-9]{{1,5}}(?: {_CAPITALISED}){{2,3}}\b")),

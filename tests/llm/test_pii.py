@@ -77,6 +77,23 @@ def test_votes_add_personal_data_and_leave_look_alikes(spark):
     assert found_values(spark, list(cases)) == list(cases.values())
 
 
+@pytest.mark.parametrize("at", [" at ", "[at]", " [at] ", "(at)", " (at) "])
+@pytest.mark.parametrize("dot", [".", " dot ", "[dot]", " (dot) "])
+def test_every_spelling_of_a_mailbox_is_a_candidate(at, dot):
+    mailbox = f"kim{at}example{dot}org"
+
+    assert candidate_spans(mailbox, []) == [("mailbox", 0, len(mailbox))]
+
+
+def test_a_mailbox_with_a_plain_dot_and_secrets_of_any_length_get_spans(spark):
+    # The mailbox and the keys are made up for the test.
+    keys = ["sk-" + "a1B2" * 40, "sk-" + "aB" * 100 + "7", "sk-" + "a1B2" * 50_000]
+
+    found = found_values(spark, ["contact john at gmail.com", *(f'token = "{key}"' for key in keys)])
+
+    assert found == [[("mailbox", "john at gmail.com")], *([("secret", key)] for key in keys)]
+
+
 def test_the_classifier_accepts_a_name_that_no_labeler_knows(spark):
     taught = [f"{prose(n, 3)} Dr. Zorv Quenth said so" for n in range(40)]
     places = [f"{prose(n, 3)} in {prose(-n, 2).title()} today" for n in range(1, 40)]
