@@ -1,5 +1,10 @@
 """Write texts as files of their own, on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +19,49 @@ ADDED_ENDING = "\r\n"
 def write_text_files(rows: DataFrame, text: str, folder: str) -> None:
     """Write the column ``text`` of each row as one UTF-8 file, into a bounded number of subfolders of a new folder.
 
-    Spark names the files, so no name is too long or odd for the storage. ``content_key`` tells which is which.
+    The files are numbered, so no name is too long or odd for the storage. ``content_key`` tells which is which.
+    Their content is the same on every storage.
     """
-    if folders.exists(rows.sparkSession, folder):
+    file_system, location = folders.locate(rows.sparkSession, folder)
+    if file_system.exists(location):
         raise FileExistsError(f"{folder} exists already")
+    address = file_system.makeQualified(location).toUri()
+    if address.getScheme() == "file":
+        _write_mounted(rows, text, Path(address.getPath()))
+    else:
+        _write_remote(rows, text, folder)
+
+
+def content_key(text: str, written: bool) -> Column:
+    """A digest that is the same for a text before it is written, and for the whole content of its file afterwards."""
+    return F.sha2(text if written else F.concat(text, F.lit(ADDED_ENDING)), 256).alias("content_key")
+
+
+def _write_mounted(rows: DataFrame, text: str, folder: Path) -> None:
+    """Tasks write the files themselves: without its native library, Hadoop starts two shell commands for each."""
+
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, files = TaskContext.get(), 0
+        # Readers skip the draft, so a task that fails or runs twice leaves no partial or repeated file in sight.
+        draft, shard = folder / f"_draft-{task.taskAttemptId()}", folder / f"shard={task.partitionId()}"
+        for content in (value.as_py() for batch in batches for value in batch.column(0)):
+            if not files:
+                draft.mkdir()
+            (draft / f"{files}.txt").write_bytes((content or b"") + ADDED_ENDING.encode())
+            files += 1
+        if files:
+            try:
+                draft.rename(shard)
+            except OSError:
+                if not shard.is_dir():
+                    raise
+        return iter(())
+
+    folder.mkdir(parents=True)
+    rows.select(F.col(text).cast("binary")).coalesce(MAX_FOLDERS).mapInArrow(write_shard, "nothing int").collect()
+
+
+def _write_remote(rows: DataFrame, text: str, folder: str) -> None:
     (
         rows.select(text, (F.spark_partition_id() % MAX_FOLDERS).alias("shard"))
         .write.partitionBy("shard")
@@ -26,8 +70,3 @@ def write_text_files(rows: DataFrame, text: str, folder: str) -> None:
         .option("mapreduce.fileoutputcommitter.algorithm.version", 2)
         .text(folder, compression="none", lineSep=ADDED_ENDING)
     )
-
-
-def content_key(text: str, written: bool) -> Column:
-    """A digest that is the same for a text before it is written, and for the whole content of its file afterwards."""
-    return F.sha2(text if written else F.concat(text, F.lit(ADDED_ENDING)), 256).alias("content_key")

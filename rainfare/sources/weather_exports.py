@@ -28,6 +28,9 @@ BAD_HEADER = "bad_header"
 # A CSV field and its comma. Commas within quotes belong to the field, and an unclosed quote runs to the line's end.
 _FIELD_PATTERN = r'(?:"(?:[^"\\]++|\\.?|"")*+"?+)?+[^,]*+,'
 
+# Spark counts every file as at least 4 MB, so one of its splits holds no more than 32 exports of a few KB.
+_SPLITS_PER_TASK = 64
+
 
 def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """The typed lines of the exports at a file, folder or glob path.
@@ -45,20 +48,27 @@ def read_weather(spark: SparkSession, path: str, strict: bool = True) -> DataFra
     return parse_exports(exports)
 
 
-def read_export_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The UTF-8 exports at a file, folder or glob path, each as one row. Subfolders are included."""
+def read_export_folder(spark: SparkSession, path: str, decompress: bool = True) -> DataFrame:
+    """The UTF-8 exports at a file, folder or glob path, each as one row. Subfolders are included.
+
+    Turn ``decompress`` off if no file is compressed: setting up Hadoop's text reader costs more than a small file.
+    """
     # By default Spark would start one listing task per subfolder.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     with scoped_settings(spark, listing):
-        files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+        if decompress:
+            files, text = spark.read.text(path, wholetext=True, recursiveFileLookup=True), F.col("value")
+        else:
+            files, text = spark.read.load(path, "binaryFile", recursiveFileLookup=True), F.col("content").cast("string")
     name = F.url_decode(F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B")))
-    return files.select(name, "value").toDF("file_name", "file_text")
+    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    return files.select(name, text).toDF("file_name", "file_text").coalesce(tasks)
 
 
 def unpack_exports(exports: DataFrame, folder: str) -> DataFrame:
     """Restore packed downloads as files in a new folder, and return those files under their original names."""
     write_text_files(exports, "file_text", folder)
-    files = read_export_folder(exports.sparkSession, folder)
+    files = read_export_folder(exports.sparkSession, folder, decompress=False)
     distinct = files.groupBy(content_key("file_text", written=True)).agg(F.first("file_text").alias("file_text"))
     names = exports.select("file_name", content_key("file_text", written=False))
     named = join_hot_keys(names, distinct, ["content_key"]).drop("content_key")

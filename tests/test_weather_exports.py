@@ -1,5 +1,7 @@
 """Reading export files. All broken headers and lines here are made up for the tests."""
 
+import gzip
+
 import pytest
 
 from rainfare import GateError
@@ -8,6 +10,7 @@ from rainfare.sources.weather_exports import (
     audit_headers,
     export_metadata,
     parse_exports,
+    read_export_folder,
     read_weather,
     unpack_exports,
 )
@@ -118,3 +121,43 @@ def test_unpacked_exports_read_back_like_the_packed_ones(spark, tmp_path):
     assert len({file.parent for file in tmp_path.rglob("*.txt")}) == 2
     with pytest.raises(FileExistsError):
         unpack_exports(exports, str(tmp_path / "files"))
+
+
+def test_many_small_exports_share_tasks_and_cost_one_file_each(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    packed = [export(f"{number}.csv", [GOOD_LINE], offset=number) for number in range(100 * cores)]
+
+    unpacked = unpack_exports(frame(spark, "weather_files", packed), str(tmp_path / "files"))
+
+    assert unpacked.rdd.getNumPartitions() == cores
+    assert read_export_folder(spark, str(tmp_path / "files")).rdd.getNumPartitions() == cores
+    assert sum(entry.is_file() for entry in tmp_path.rglob("*")) == len(packed)
+    assert_same_rows(
+        parse_exports(unpacked).select("file_name", "utc_offset_seconds"),
+        [(f"{number}.csv", number) for number in range(len(packed))],
+    )
+
+
+@pytest.mark.parametrize("storage", ["file", "viewfs"])
+def test_unpacking_writes_the_same_bytes_on_any_storage(spark, tmp_path, storage):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./store", tmp_path.as_uri())
+    root = tmp_path.as_uri() if storage == "file" else "viewfs://exports/store"
+    texts = [b"", None, b"twin", b"twin", "°C\r".encode(), b"\xff no UTF-8"]
+    packed = frame(spark, "file_name string, content binary", [(str(n), text) for n, text in enumerate(texts)])
+    exports = packed.selectExpr("file_name", "string(content) AS file_text")
+
+    unpacked = unpack_exports(exports, f"{root}/all files")
+
+    written = [file.read_bytes() for file in (tmp_path / "all files").rglob("*.txt")]
+    assert sorted(written) == sorted((text or b"") + b"\r\n" for text in texts)
+    assert_same_rows(
+        unpacked.selectExpr("file_name", "lower(hex(file_text))"),
+        [(str(n), f"{text.hex()}0d0a") for n, text in enumerate(texts) if text is not None],
+    )
+    assert unpack_exports(exports.limit(0), f"{root}/none").collect() == []
+
+
+def test_a_compressed_export_is_read_like_a_plain_one(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(export_text([GOOD_LINE]).encode()))
+
+    assert rows_of(read_weather(spark, str(tmp_path)), "file_name", "raw_weather_row") == [("a.csv.gz", GOOD_LINE)]
