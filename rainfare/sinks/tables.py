@@ -5,7 +5,7 @@ those, so an at-least-once caller such as ``foreachBatch`` stores every row exac
 writer, which numbers its batches one after the other.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +126,39 @@ class KeyedTable:
         return snapshot, [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=-1)]
 
 
+class MergedTable(KeyedTable):
+    """A ``KeyedTable`` in which an upserted row is merged with the key's current one, instead of replacing it.
+
+    ``merge`` reduces rows to one per key with the same columns, and must give the same result in any order and
+    grouping. Readers and snapshots apply it, so the writer need not know what the table holds.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        keys: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        snapshot_every: int = 32,
+    ) -> None:
+        super().__init__(spark, folder, name, keys, snapshot_every)
+        self._merge = merge
+
+    def read(self, before: int | None = None) -> DataFrame:
+        snapshot, recent = self._parts(before)
+        if len(snapshot) + len(recent) < 2:
+            return super().read(before)
+        changes = _present(self._changes.read_numbered(recent))
+        return self._merge(changes.unionByName(self._snapshots.read(snapshot)) if snapshot else changes)
+
+    def upsert(self, rows: DataFrame, batch: int, removing: DataFrame | None = None) -> None:
+        """Merge in ``rows``, which hold each key once. Keys cannot be removed."""
+        if removing is not None:
+            raise ValueError("a merged table cannot remove keys")
+        super().upsert(rows, batch)
+
+
 class DailyLog:
     """Appended rows filed under their non-null ``day``, for jobs that must look back but not at everything.
 

@@ -6,19 +6,19 @@ from pyspark.sql import functions as F
 from rainfare.functions import clock
 from rainfare.functions.numeric import sum_or_zero
 from rainfare.operators import rules
-from rainfare.operators.columns import bundled, unbundled, union_by_name
+from rainfare.operators.columns import union_by_name
 from rainfare.operators.gates import require_same_rows
 from rainfare.operators.keyed import best_per_key, lowest
 from rainfare.policy import DEFAULT_POLICY, TripPolicy
 from rainfare.session import run_together
-from rainfare.sinks.tables import BatchTable, KeyedTable
+from rainfare.sinks.tables import BatchTable, KeyedTable, MergedTable
 from rainfare.sinks.workspace import cached
 from rainfare.sources.gateway_messages import DECODED_COLUMNS, OK, decode_messages
 from rainfare.sources.weather_exports import audit_headers, parse_exports
 from rainfare.streaming.job import StreamJob
 from rainfare.trips.validation import RAW_TIMES, SOURCE_DROPOFF, validate_trips
 from rainfare.weather.enrichment import accept_and_enrich
-from rainfare.weather.series import SERIES_HOUR, resolve_conflicts
+from rainfare.weather.series import MEASURES, SERIES_HOUR, SOURCE_PRECEDENCE, merge_resolved, resolve_conflicts
 from rainfare.weather.validation import usable_city_weather, validate_weather
 
 
@@ -60,36 +60,36 @@ class TripIntake(StreamJob):
 class WeatherIntake(StreamJob):
     """Set aside bad exports and lines, and keep the winning observation of every series and hour.
 
-    The winners are streaming state, so a batch writes the hours that it touches and reads no table.
+    A batch upserts its own winners and reads no table. The table merges them by the precedence of their downloads,
+    so the order of arrival does not matter and the stream keeps no state.
     """
 
     source_table = "weather_files"
-    output_mode = "update"
+    # This much compressed text is about two million lines, which a task can hold and sort in memory.
+    batch_bytes_per_core = 8 * 2**20
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         self.received = BatchTable(spark, output_dir, "received_files")
         self.dead_letters = BatchTable(spark, output_dir, "refused_files")
         self.quarantine = BatchTable(spark, output_dir, "rejected_weather")
-        self.hours = KeyedTable(spark, output_dir, "weather_hours", SERIES_HOUR)
+        self.hours = MergedTable(spark, output_dir, "weather_hours", SERIES_HOUR, merge_resolved)
 
     def arrival_position(self) -> Column:
         return F.unix_micros("fetched_at")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        lines = rules.accepted(validate_weather(parse_exports(_spread(stream, "file_name"))))
-        return bundled(export=stream, hour=resolve_conflicts(lines))
-
     def store(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            exports = unbundled(rows, "export")
-            rejected = rules.rejected(validate_weather(parse_exports(_spread(exports, "file_name"))))
-            self.hours.upsert(unbundled(rows, "hour"), batch)
+        lines = validate_weather(parse_exports(_spread(rows, "file_name")))
+        # Lines are parsed once for both tables. Only the few rejected ones are kept whole in between.
+        whole = F.when(rules.is_rejected(), F.struct("*")).alias("line")
+        judged = lines.select(*SERIES_HOUR, *SOURCE_PRECEDENCE, *MEASURES, rules.REASONS, whole)
+        with cached(judged):
+            self.hours.upsert(resolve_conflicts(rules.accepted(judged)), batch)
             run_together(
                 self.spark,
-                lambda: self.received.write(exports.drop("file_text"), batch),
-                lambda: self.dead_letters.write(audit_headers(exports).where("NOT passes"), batch),
-                lambda: self.quarantine.write(rejected, batch),
+                lambda: self.received.write(rows.drop("file_text"), batch),
+                lambda: self.dead_letters.write(audit_headers(rows).where("NOT passes"), batch),
+                lambda: self.quarantine.write(rules.rejected(judged).select("line.*"), batch),
             )
 
     def result(self) -> DataFrame:

@@ -42,6 +42,7 @@ class StreamJob(ABC):
     source_table: ClassVar[str] = "fleet_events"
     static_tables: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
+    batch_bytes_per_core: ClassVar[int] = _BYTES_PER_CORE
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
@@ -126,4 +127,4 @@ class StreamJob(ABC):
 
     @property
     def _batch_bytes(self) -> int:
-        return _BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return self.batch_bytes_per_core * self.spark.sparkContext.defaultParallelism

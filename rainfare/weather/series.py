@@ -46,6 +46,11 @@ def resolve_conflicts(lines: DataFrame) -> DataFrame:
     return best_per_key(narrow, SERIES_HOUR, SOURCE_PRECEDENCE, candidate_count=F.count("*"))
 
 
+def merge_resolved(hours: DataFrame) -> DataFrame:
+    """What ``resolve_conflicts`` gives for all lines, from its results for separate parts of them."""
+    return best_per_key(hours, SERIES_HOUR, SOURCE_PRECEDENCE, candidate_count=F.sum("candidate_count"))
+
+
 def calendar_gaps(lines: DataFrame, all_series: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """The pickup hours for which a series of ``all_series`` lacks an observation.
 

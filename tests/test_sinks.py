@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rainfare.session import run_together, scoped_settings
 from rainfare.sinks.datasets import Dataset
-from rainfare.sinks.tables import BatchTable, DailyTable, KeyedTable, NothingWrittenError
+from rainfare.sinks.tables import BatchTable, DailyTable, KeyedTable, MergedTable, NothingWrittenError
 from rainfare.sinks.workspace import SHARED_FOLDER_SETTING, materialize, release, working_folder
 from tests.support import assert_same_rows, data_files, frame, values_of
 
@@ -85,6 +85,24 @@ def test_a_large_snapshot_is_not_rewritten_for_small_changes(spark, tmp_path):
     assert [folder.name for folder in (tmp_path / "current" / "snapshots").iterdir()] == ["batch=1"]
 
 
+def test_a_merged_table_counts_every_batch_once_through_snapshots_and_repeats(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    for batch in range(5):
+        table = MergedTable(spark, str(tmp_path), "totals", ["k"], add_up, snapshot_every=2)
+        offered = frame(spark, "k int, n bigint", [(None, 1), (batch, 7)])
+        for _ in range(2 - batch % 2):
+            table.upsert(offered, batch)
+
+        assert_same_rows(table.read(), [(None, batch + 1), *((k, 7) for k in range(batch + 1))])
+
+    assert data_files(tmp_path / "totals" / "snapshots")
+    assert_same_rows(table.read(before=2), [(None, 2), (0, 7), (1, 7)])
+    with pytest.raises(ValueError, match="cannot remove"):
+        table.upsert(offered, 5, removing=offered)
+
+
 def test_reading_some_days_opens_no_file_of_the_others(spark, tmp_path):
     table = DailyTable(spark, str(tmp_path), "current", ["id"])
     table.upsert(spark.range(3).selectExpr("id", "DATE '2024-01-01' + int(id) AS day"), 0)

@@ -9,7 +9,7 @@ import pytest
 from rainfare.plans.current_trips import CurrentTrips
 from rainfare.session import scoped_settings
 from rainfare.streaming.catalog import STREAM_JOBS
-from tests.support import NOON, export, frame, hourly_lines, record, rows_read_by
+from tests.support import NOON, assert_same_rows, export, frame, hourly_lines, record, rows_read_by
 
 JOBS = {**STREAM_JOBS, "current-trips": CurrentTrips}
 
@@ -56,3 +56,24 @@ def test_a_batch_costs_what_it_touches(spark, small, tmp_path, name, batches):
     cost_of(*map(history, range(2, batches)))
 
     assert 0 < cost_of(revision(1)) <= after_short_history
+
+
+def test_weather_intake_keeps_the_latest_download_without_state_per_hour(spark, tmp_path):
+    job, inbox = JOBS["weather-intake"](spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    newer = export("a.csv", hourly_lines("2024-01-01", 2, 0.5), fetched_at="2024-02-02")
+    older = export("b.csv", [*hourly_lines("2024-01-01", 3) * 2, "2024-01-01T05:00,1,3,-1"], fetched_at="2024-02-01")
+
+    for delivery in (newer, older):
+        frame(spark, job.source_table, [delivery]).write.mode("append").parquet(inbox)
+        run = job.start(inbox)
+        run.awaitTermination()
+        assert run.lastProgress["stateOperators"] == []
+
+    assert_same_rows(
+        job.hours.read().select("file_name", "line_number", "precipitation", "candidate_count"),
+        [("a.csv", 5, 0.5, 3), ("a.csv", 6, 0.5, 3), ("b.csv", 10, 0.0, 2)],
+    )
+    assert_same_rows(
+        job.quarantine.read().selectExpr("file_name", "raw_weather_row", "array_join(rejection_reasons, ',')"),
+        [("b.csv", "2024-01-01T05:00,1,3,-1", "invalid_precipitation")],
+    )
