@@ -5,7 +5,7 @@ it against the rest. Within the chosen family, one machine per pair of languages
 are told apart by weights that were fitted to nothing else.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
@@ -52,6 +52,9 @@ _FAMILIAR_MARGIN = 0.05
 
 _Example = tuple[np.ndarray, np.ndarray]
 
+# A duel is the places of two of a family's languages. Without one, the machine sets the family against the rest.
+_MACHINE = "languages array<string>, duel array<int>, weights array<float>"
+
 
 @dataclass(frozen=True)
 class Family:
@@ -69,6 +72,7 @@ def fit_language_model(
 
     Each of them teaches twice: whole, and by a short excerpt. Rows with a null label or without a letter teach
     nothing, and if there are no others the model is empty. ``doc_id`` only helps to draw the sample.
+    The task that holds the sample also fits the machines, so only their weights are collected.
     """
     draw = F.xxhash64("doc_id", "text", "lang").alias("draw")
     usable = labelled.where("lang IS NOT NULL").select("lang", readable_text(), draw)
@@ -79,16 +83,15 @@ def fit_language_model(
         return []
     length = _SHORTEST_EXCERPT + F.pmod(F.hash("draw"), F.lit(_LONGEST_EXCERPT - _SHORTEST_EXCERPT))
     excerpt = F.substring("text", F.pmod(F.hash("draw", "lang"), F.length("text") + 1), length)
-    sample = bounded_sample(usable, F.col("lang"), counts, sample_size)
+    sample = bounded_sample(usable, F.col("lang"), counts, sample_size).coalesce(1)
     texts = sample.select("lang", F.explode(F.array("text", excerpt)).alias("text"))
-    vectors = map_batches(texts, _vectorize, "lang string, features array<int>, weights array<float>").toArrow()
+    fitted = map_batches(texts, _fit_machines, _MACHINE, families=dict(families)).toArrow()
 
-    (features, offsets), (weights, _) = flat_lists(vectors["features"]), flat_lists(vectors["weights"])
-    examples: dict[str, list[_Example]] = {}
-    for language, (start, end) in zip(vectors["lang"].to_pylist(), pairwise(offsets), strict=True):
-        if end > start:
-            examples.setdefault(language, []).append((features[start:end], weights[start:end]))
-    return [_fit_family(group, examples) for group in _grouped(set(examples), families)]
+    machines: dict[tuple[str, ...], dict] = {}
+    weights = flat_lists(fitted["weights"])[0].reshape(-1, _FEATURES)
+    for machine, own in zip(fitted.drop_columns("weights").to_pylist(), weights, strict=True):
+        machines.setdefault(tuple(machine["languages"]), {})[tuple(machine["duel"])] = own
+    return [Family(languages, duels.pop(()), duels) for languages, duels in machines.items()]
 
 
 def identify_languages(docs: DataFrame, model: list[Family]) -> DataFrame:
@@ -141,12 +144,22 @@ def _grouped(languages: set[str], families: Mapping[str, tuple[str, ...]]) -> li
     return sorted([*filter(None, related), *((language,) for language in languages.difference(*related))])
 
 
-def _fit_family(languages: tuple[str, ...], examples: Mapping[str, list[_Example]]) -> Family:
+def _fit_machines(batches: Batches, families: Mapping[str, tuple[str, ...]]) -> Batches:
+    examples = _examples(batches)
+    for languages in _grouped(set(examples), families):
+        for duel, weights in _fit_family(languages, examples):
+            lists = {"languages": pa.array(languages), "duel": pa.array(duel, pa.int32()), "weights": weights}
+            yield pa.record_batch({name: list_array(part, np.array([0, len(part)])) for name, part in lists.items()})
+
+
+def _fit_family(
+    languages: tuple[str, ...], examples: Mapping[str, list[_Example]]
+) -> Iterator[tuple[tuple[int, ...], np.ndarray]]:
     own = [example for language in languages for example in examples[language]]
     others = [example for language in sorted(examples.keys() - languages) for example in examples[language]]
-    pairs = combinations(range(len(languages)), 2)
-    duels = {(one, other): fit_svm(examples[languages[one]], examples[languages[other]]) for one, other in pairs}
-    return Family(languages, fit_svm(own, others), duels)
+    yield (), fit_svm(own, others)
+    for one, other in combinations(range(len(languages)), 2):
+        yield (one, other), fit_svm(examples[languages[one]], examples[languages[other]])
 
 
 def _unit_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,12 +194,16 @@ def _feature_counts(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return keys[runs[:-1]].astype(np.int64), np.diff(runs)
 
 
-def _vectorize(batches: Batches) -> Batches:
+def _examples(batches: Batches) -> dict[str, list[_Example]]:
+    examples: dict[str, list[_Example]] = {}
     for chunk in chunks(batches):
         rows, features, weights = _unit_vectors(chunk["text"])
         offsets = np.searchsorted(rows, np.arange(len(chunk) + 1))
-        lists = [list_array(features.astype(np.int32), offsets), list_array(weights.astype(np.float32), offsets)]
-        yield pa.record_batch([chunk["lang"], *lists], ["lang", "features", "weights"])
+        features, weights = features.astype(np.int32), weights.astype(np.float32)
+        for language, (start, end) in zip(chunk["lang"].to_pylist(), pairwise(offsets), strict=True):
+            if end > start:
+                examples.setdefault(language, []).append((features[start:end], weights[start:end]))
+    return examples
 
 
 def _predict_all(texts: pa.Array, model: Broadcast) -> pa.Array:

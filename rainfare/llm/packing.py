@@ -52,13 +52,13 @@ def pack_by_retrieval(
     """
     if min(window, shard_tokens) < 1 or end_id < 0:
         raise ValueError("window and shard_tokens must be at least 1, and end_id at least 0")
-    terms = max(encoder_for(vocabulary).size, end_id + 1)
-    id_type = np.dtype("<u2" if terms <= 2**16 else "<u4")
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("draw"), readable_text())
-    schema = "doc_id long, draw long, route long, tokens long, ids binary"
-    encoded = store(map_batches(texts, _encode, schema, vocabulary=vocabulary, end_id=end_id, id_type=id_type))
+    schema = "doc_id long, draw long, route long, tokens long, ids binary, terms long"
+    encoded = store(map_batches(texts, _encode, schema, vocabulary=vocabulary, end_id=end_id))
 
-    documents, mean_length = encoded.agg(F.count("*"), F.avg("tokens")).first()
+    # The tasks report the size of the vocabulary, since a tokenizer takes many times the memory of its file.
+    documents, mean_length, terms = encoded.selectExpr("count(*)", "avg(tokens)", "coalesce(max(terms), 1)").first()
+    id_type = _id_type(terms)
     counted = map_batches(encoded.select("ids"), _count_terms, "term long, holders long", terms=terms, id_type=id_type)
     frequencies = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.bincount(frequencies["term"].to_numpy(), frequencies["holders"].to_numpy(), terms)
@@ -114,12 +114,18 @@ def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator
                 break
 
 
-def _encode(batches: Batches, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> Batches:
+def _id_type(terms: int) -> np.dtype:
+    return np.dtype("<u2" if terms <= 2**16 else "<u4")
+
+
+def _encode(batches: Batches, vocabulary: Vocabulary, end_id: int) -> Batches:
+    encoder = encoder_for(vocabulary)
+    terms, names = max(encoder.size, end_id + 1), ["doc_id", "draw", "route", "tokens", "ids", "terms"]
     for chunk in chunks(batches, max_bytes=ENCODING_CHUNK_BYTES):
-        ids, offsets = encoder_for(vocabulary).encode(chunk["text"])
-        ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
-        columns = [_routes(ids, offsets), np.diff(offsets), binary_array(ids, offsets)]
-        yield pa.record_batch([chunk["doc_id"], chunk["draw"], *columns], ["doc_id", "draw", "route", "tokens", "ids"])
+        ids, offsets = encoder.encode(chunk["text"])
+        ids, offsets = np.insert(ids.astype(_id_type(terms)), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        columns = [_routes(ids, offsets), np.diff(offsets), binary_array(ids, offsets), np.full(len(chunk), terms)]
+        yield pa.record_batch([chunk["doc_id"], chunk["draw"], *columns], names)
 
 
 def _routes(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

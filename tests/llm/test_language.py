@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainfare.llm.language import fit_language_model, identify_languages, keep_identified
 from rainfare.llm.queries import document_languages
 from tests.llm.corpus import documents, odd_rows, prose, stored_documents, with_clashing_columns
-from tests.support import assert_same_rows, executed_plan, frame, rows_of, values_of
+from tests.support import assert_same_rows, bytes_collected_by, executed_plan, frame, rows_of, values_of
 
 # Made-up languages under real codes. The first three share all but two syllables.
 COMMON = "la de que os ar men to ri ca no".split()
@@ -62,6 +62,21 @@ def test_close_relatives_get_a_machine_per_pair_and_are_told_apart(spark, model)
     assert "Exchange" not in executed_plan(judged)
 
 
+def test_fitting_collects_the_weights_and_not_the_sample(spark):
+    rows = [(n, prose(n, 300, LANGUAGES[lang]), lang) for n, lang in enumerate(["de", "es"] * 500)]
+    docs, model = frame(spark, LABELLED, rows).repartition(3), []
+
+    collected = bytes_collected_by(spark, lambda: model.extend(fit_language_model(docs)))
+
+    assert [family.languages for family in model] == [("de",), ("es",)]
+    weights = sum(family.against_rest.nbytes for family in model)
+    assert weights <= collected < 2 * weights
+
+
+def test_labelled_texts_without_letters_teach_nothing(spark):
+    assert fit_language_model(frame(spark, LABELLED, [(1, "123", "de"), (2, None, "es")])) == []
+
+
 def test_the_whole_text_decides(spark, model):
     text = f"{prose(1, 3000, LANGUAGES['xx'])} {prose(2, 120_000, LANGUAGES['de'])}"
 

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from rainfare.llm.arrays import offsets_of
 from rainfare.llm.packing import ShardIndex, pack_by_retrieval
 from rainfare.llm.queries import packed_sequences
-from rainfare.llm.tokenizer import Vocabulary
+from rainfare.llm.tokenizer import Vocabulary, encoder_for
 from rainfare.session import scoped_settings
 from tests.llm.corpus import documents, odd_rows, prose, stored_documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -104,6 +104,17 @@ def test_copies_spread_over_bounded_shards_whatever_the_partitioning(spark, own_
         assert_same_rows(pack_by_retrieval(docs.repartition(5), Vocabulary.load(FILE), 1, 128, 8000), pieces)
 
 
+@pytest.mark.parametrize("end_id", [1, 2**16])
+def test_only_tasks_build_the_tokenizer_and_ids_keep_their_width(spark, ids_of, end_id):
+    text = prose(1, 20)
+    encoder_for.cache_clear()
+
+    pieces = pack_by_retrieval(documents(spark, [(1, text)]), Vocabulary.load(FILE), end_id)
+
+    assert rows_of(pieces, "token_ids") == [(np.array([*ids_of(text)[:-1], end_id], "<u4").tobytes(),)]
+    assert encoder_for.cache_info().misses == 0
+
+
 def test_odd_rows_and_extra_columns_come_back_from_their_pieces(spark, ids_of):
     pieces = pack_by_retrieval(with_clashing_columns(documents(spark, odd_rows())), Vocabulary.load(FILE), 1, 64)
 

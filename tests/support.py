@@ -108,6 +108,14 @@ def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return total() - before
 
 
+def bytes_collected_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes of results the session's tasks sent back while the action ran."""
+    sent = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().METRIC_RESULT_SIZE()
+    before = sent.getCount()
+    action()
+    return sent.getCount() - before
+
+
 def trip(pickup: str | None = "2024-01-10 08:15", seconds: float | None = 900, **fields) -> dict:
     """A row of ``taxi_trips`` that is valid unless the arguments spoil it."""
     start = wall(pickup or "2024-01-10 08:15")
